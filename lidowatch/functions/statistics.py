@@ -1,4 +1,4 @@
-"""Aggregates for paired measures. They merge partial sums, so no group is gathered in one place."""
+"""Statistical aggregates that stay well defined on constant and on decimal input."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def varies(measure: Column | str) -> Column:
     return F.min(measure) < F.max(measure)
 
 
+def decimal_median(measure: Column | str) -> Column:
+    """Aggregate: the median, without the binary noise that averaging the middle two as doubles leaves."""
+    return F.round(F.median(measure), 12)
+
+
 def correlation(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson's correlation of non-null pairs; null, not an error, if either side is constant."""
     spreads = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))

@@ -16,8 +16,8 @@ TRAILING_ROWS = {"precip_24h_mm": 1, "precip_48h_mm": 2, "precip_72h_mm": 3}
 # A day with at least this much rain counts as wet.
 WET_DAY_MM = 1
 
-# Short enough that the daily decay to the power of minus this many days stays far inside a double.
-_DECAY_BLOCK_DAYS = 256
+# Few enough that a decay to the power of minus this many steps stays inside a double.
+_DECAY_BLOCK_STEPS = 256
 
 
 def with_trailing_totals(days: DataFrame) -> DataFrame:
@@ -41,30 +41,36 @@ def wettest_per_day(days: DataFrame, sites: DataFrame, count: int = 10) -> DataF
     return named.select("day", "place", "site_id", "name", "precip_72h_mm")
 
 
-def antecedent_index(days: DataFrame, daily_decay: float = 0.85) -> DataFrame:
-    """``rain_index``: all of a site's rain so far, each amount faded by ``daily_decay`` per calendar day.
+def with_faded_sum(rows: DataFrame, name: str, amount: str, step: Column, decay: float) -> DataFrame:
+    """Add all of a site's ``amount`` so far, each faded by ``decay`` for every unit that ``step`` has risen.
 
-    The recursion is a running sum of amounts scaled to a common day. That scale would overflow over
-    years, so it restarts in every block of days, and the earlier blocks' sums are faded and added back.
+    The recursion is a running sum of amounts scaled to a common step. That scale would overflow over
+    years, so it restarts in every block of steps, and the earlier blocks' sums are faded and added back.
     """
-    if not 0.1 <= daily_decay <= 1:
-        raise ValueError("daily_decay must be between 0.1 and 1")
-    day_number, block = F.col("day_number"), F.col("block")
-    by_day = Window.partitionBy("site_id").orderBy("day_number")
-    in_block = Window.partitionBy("site_id", "block").orderBy("day_number")
+    if not 0.1 <= decay <= 1:
+        raise ValueError("decay must be between 0.1 and 1")
+    now, block = F.col("_step"), F.col("_block")
+    in_order = Window.partitionBy("site_id").orderBy(now)
+    in_block = Window.partitionBy("site_id", block).orderBy(now)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-    def faded(amount: Column, since: Column) -> Column:
-        return amount * F.pow(daily_decay, day_number - since)
+    def faded(total: Column, since: Column) -> Column:
+        return total * F.pow(decay, now - since)
 
-    scaled = F.zeroifnull("precip_mm") * F.pow(daily_decay, block - day_number)
-    block_end = F.when(F.lead(block).over(by_day) != block, F.struct("day_number", "own_block"))
+    scaled = F.zeroifnull(amount) * F.pow(decay, block - now)
     summed = (
-        days.select("site_id", "day", "precip_mm", F.unix_date("day").alias("day_number"))
+        rows.withColumn("_step", step)
         .repartition("site_id")
-        .withColumn("block", floor_to(day_number, _DECAY_BLOCK_DAYS))
-        .withColumn("own_block", faded(F.sum(scaled).over(in_block), block))
-        .withColumn("block_end", block_end)
-        .withColumn("earlier", F.collect_list("block_end").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_block", floor_to(now, _DECAY_BLOCK_STEPS))
+        .withColumn("_own", faded(F.sum(scaled).over(in_block), block))
+        .withColumn("_end", F.when(F.lead(block).over(in_order) != block, F.struct("_step", "_own")))
+        .withColumn("_ends", F.collect_list("_end").over(earlier))
     )
-    index = F.aggregate("earlier", "own_block", lambda total, end: total + faded(end.own_block, end.day_number))
-    return summed.select("site_id", "day", index.alias("rain_index"))
+    total = F.aggregate("_ends", "_own", lambda so_far, end: so_far + faded(end["_own"], end["_step"]))
+    return summed.select(*rows.columns, total.alias(name))
+
+
+def antecedent_index(days: DataFrame, daily_decay: float = 0.85) -> DataFrame:
+    """``rain_index`` per site and day: its whole rain history, faded by ``daily_decay`` per calendar day."""
+    indexed = with_faded_sum(days, "rain_index", "precip_mm", F.unix_date("day"), daily_decay)
+    return indexed.select("site_id", "day", "rain_index")

@@ -37,14 +37,14 @@ def usable(readings: DataFrame) -> DataFrame:
 
 
 def corrected(readings: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
-    """One usable reading per series and instant, the last one sent: ``at``, ``value`` and ``reading_id``.
+    """One usable reading per series and instant ``at``, the last one sent, with its id, value and offset.
 
     This is an aggregation, so copies of a reading collapse before they are shuffled.
     """
     if prefixes:
         readings = readings.where(F.col("prefix").isin(*prefixes))
-    instants = usable(readings).groupBy(*SERIES, "at")
-    return instants.agg(F.max_by("value", "reading_id").alias("value"), F.max("reading_id").alias("reading_id"))
+    last_sent = [F.max_by(name, "reading_id").alias(name) for name in ("value", "utc_offset_min")]
+    return usable(readings).groupBy(*SERIES, "at").agg(F.max("reading_id").alias("reading_id"), *last_sent)
 
 
 def of_series(prefix: str, column: Column | str = "value") -> Column:

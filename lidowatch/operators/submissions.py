@@ -36,15 +36,19 @@ def rejected(submissions: DataFrame) -> DataFrame:
     return undated.select("seq", "site_id", *named_cells(F.col("cells")), "reason").distinct()
 
 
-def typed(submissions: DataFrame) -> DataFrame:
-    """The accepted submissions as rows of the samples table, with their ``seq``."""
-    cells = accepted(submissions).drop("day")
-    return compute_once(cells, sample=typed_sample(F.col("cells"))).select("site_id", "sample.*", "seq")
+def _winners(submissions: DataFrame) -> DataFrame:
+    return first_per_key(accepted(submissions), SITE_DAY, F.desc("seq"))
+
+
+def winning_samples(submissions: DataFrame) -> DataFrame:
+    """The last accepted submission of each site and day as a row of the samples table, with its ``seq``."""
+    typed = compute_once(_winners(submissions), sample=typed_sample(F.col("cells")))
+    return typed.select("site_id", "sample.*", "seq")
 
 
 def apply_to_table(samples: DataFrame, submissions: DataFrame) -> DataFrame:
     """The samples table after the last submission of each site and day has replaced that row whole."""
-    return upsert(samples, typed(submissions), SITE_DAY, "seq")
+    return upsert(samples, winning_samples(submissions), SITE_DAY, "seq")
 
 
 def apply_to_files(file_rows: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -52,8 +56,7 @@ def apply_to_files(file_rows: DataFrame, submissions: DataFrame) -> DataFrame:
 
     Stored rows keep their ``pos``, by which rows of one day are to be ordered; new rows have none.
     """
-    newest = first_per_key(accepted(submissions), SITE_DAY, F.desc("seq"))
-    winners = newest.select("site_id", *named_cells(F.col("cells")))
+    winners = _winners(submissions).select("site_id", *named_cells(F.col("cells")))
     changed_files = file_rows.join(winners.select("site_id").distinct(), "site_id", "left_semi")
     return without_keys(changed_files, winners, SITE_DAY).unionByName(winners, allowMissingColumns=True)
 

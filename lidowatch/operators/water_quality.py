@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lidowatch.fields import COMPARISON_POINTS, GERMS, SITE_DAY
-from lidowatch.functions.numbers import exact, exact_difference, whole_or_null
-from lidowatch.functions.statistics import correlation
+from lidowatch.functions.numbers import exact_difference, whole_or_null
+from lidowatch.functions.statistics import correlation, decimal_median
 from lidowatch.operators.merge import top_per_key
 from lidowatch.operators.rain import WET_DAY_MM, with_trailing_totals
 from lidowatch.operators.shaping import rows_of
@@ -113,8 +113,7 @@ def point_differences(samples: DataFrame) -> DataFrame:
             F.count("*").alias("pairs"),
             F.count_if(difference > 0).alias("focus_higher"),
             F.count_if(difference < 0).alias("focus_lower"),
-            # Spark averages the middle two as doubles; rounding takes the binary noise out again.
-            F.round(exact(F.median(difference)), 12).cast("double").alias("median_difference"),
+            decimal_median(difference).alias("median_difference"),
         )
     )
 

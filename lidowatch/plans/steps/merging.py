@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidowatch.fields import GAUGE_COLUMNS, SITE_DAY
+from lidowatch.fields import FORECAST_FIELDS, GAUGE_COLUMNS, SITE_DAY
 from lidowatch.operators import history, merge, submissions, weather
 from lidowatch.operators.forecasts import latest_issue
 from lidowatch.operators.gauge_days import accessible_series
@@ -38,7 +38,7 @@ def filter_time_range(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 def filter_forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven days of each site's newest forecast issue, unconverted."""
-    return latest_issue(read_table(spark, data_dir, "forecast_issues"))
+    return latest_issue(read_table(spark, data_dir, "forecast_issues")).select(*SITE_DAY, "issued_at", *FORECAST_FIELDS)
 
 
 def join_hourly_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def all_of_type(names: Iterable[str], data_type: str) -> str:
     return ddl(dict.fromkeys(names, data_type))
 
 
-_FORECAST_VALUES = ddl(dict.fromkeys(FORECAST_FIELDS, "double") | {"weathercode": "int"})
+FORECAST_VALUES = ddl(dict.fromkeys(FORECAST_FIELDS, "double") | {"weathercode": "int"})
 
 TABLES = {
     "sites": "site_id bigint, name string, lat double, lon double, time_zone string, gauge_access boolean",
@@ -37,7 +37,7 @@ TABLES = {
     "weather_hourly": (
         "site_id bigint, ts_local timestamp_ntz, precipitation double, fetched_at timestamp_ntz"
     ),
-    "forecast_issues": f"site_id bigint, issued_at timestamp_ntz, day date, {_FORECAST_VALUES}",
+    "forecast_issues": f"site_id bigint, issued_at timestamp_ntz, day date, {FORECAST_VALUES}",
     "gauge_readings": (
         "reading_id bigint, site_id bigint, prefix string, ts_local timestamp_ntz, utc_offset_min int, "
         "value_text string, received_at timestamp_ntz"
