@@ -46,10 +46,10 @@ def _nowcast(
 def ecoli_nowcast(samples: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
     """The estimated log of one plus the E. coli count for each day from ``cutoff`` on, beside the actual."""
     days = _nowcast(samples, history, log_count("focus_ecoli"), ECOLI_FEATURES, GAUSSIAN, cutoff)
-    return days.select(*SITE_DAY, F.col("prediction").alias("predicted_log"), F.col("label").alias("actual_log"))
+    return days.selectExpr(*SITE_DAY, "prediction as predicted_log", "label as actual_log")
 
 
 def bloom_nowcast(samples: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
     """The chance of a visible bloom for each day from ``cutoff`` on, beside what was observed."""
     days = _nowcast(samples, history, bloom_flag(), BLOOM_FEATURES, BINOMIAL, cutoff)
-    return days.select(*SITE_DAY, F.col("prediction").alias("probability"), F.col("label").cast("int").alias("observed"))
+    return days.selectExpr(*SITE_DAY, "prediction as probability", "int(label) as observed")

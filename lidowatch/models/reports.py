@@ -9,32 +9,38 @@ from lidowatch.models.gauge_anomalies import score_readings
 from lidowatch.models.nowcasts import bloom_nowcast, ecoli_nowcast
 from lidowatch.models.site_clusters import cluster_profiles, quality_profiles
 from lidowatch.models.site_lines import rating_curves, water_temperature_lines
+from lidowatch.plans import plan
 from lidowatch.sources.tables import read_table, read_tables
 
 DEFAULT_SAMPLE_CUTOFF = date(2026, 9, 1)
 DEFAULT_FORECAST_CUTOFF = date(2026, 10, 26)
 
 
+@plan
 def predict_ecoli(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_SAMPLE_CUTOFF) -> DataFrame:
     """E. coli levels learned from rain, weather and flow, and estimated for every later stored day."""
     return ecoli_nowcast(*read_tables(spark, data_dir, "water_samples", "site_history"), cutoff)
 
 
+@plan
 def predict_cyanobacteria(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_SAMPLE_CUTOFF) -> DataFrame:
     """The chance of a bloom learned from warmth, sun, wind and rain, for every later stored day."""
     return bloom_nowcast(*read_tables(spark, data_dir, "water_samples", "site_history"), cutoff)
 
 
+@plan
 def fit_water_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each site's water temperature follows the past week's air temperature."""
     return water_temperature_lines(*read_tables(spark, data_dir, "water_samples", "site_history"))
 
 
+@plan
 def fit_rating_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's curve from water level to discharge, to estimate the flow when its sensor fails."""
     return rating_curves(read_table(spark, data_dir, "gauge_readings"))
 
 
+@plan
 def correct_forecast_temperature(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_FORECAST_CUTOFF
 ) -> DataFrame:
@@ -42,11 +48,13 @@ def correct_forecast_temperature(
     return corrected_temperatures(*read_tables(spark, data_dir, "forecast_issues", "weather_daily"), cutoff)
 
 
+@plan
 def cluster_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites in four groups of similar water quality, so that each group can share a sampling plan."""
     return cluster_profiles(quality_profiles(read_table(spark, data_dir, "water_samples")))
 
 
+@plan
 def detect_gauge_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading scored against the rain and the site's other gauges, to find outliers and slow drift."""
     return score_readings(*read_tables(spark, data_dir, "gauge_readings", "weather_hourly", "series_config"))

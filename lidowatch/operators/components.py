@@ -1,6 +1,6 @@
 """Connected groups of sites.
 
-Links are contracted by the large-star and small-star steps of Kiveris et al., "Connected Components in
+Chains are shortened by the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a chain's length. A link
 is always a row ``(high, low)`` with ``high > low``.
 """
@@ -19,10 +19,10 @@ from lidowatch.sinks.workspace import materialize
 _LINK_SCHEMA = "high bigint, low bigint"
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _combine_batches(links: DataFrame) -> DataFrame:
     """A combiner for links: within each Arrow batch, link every node straight to the lowest it reaches."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique(np.concatenate([batch["high"], batch["low"]]), return_inverse=True)
             ends, root = ends.reshape(2, -1), np.arange(len(nodes))
@@ -33,7 +33,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             linked = nodes != nodes[root]
             yield pa.record_batch({"high": nodes[linked], "low": nodes[root][linked]})
 
-    return links.mapInArrow(contract, _LINK_SCHEMA)
+    return links.mapInArrow(combine, _LINK_SCHEMA)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     """One link from every node to the lowest node of its component, which itself gets none."""
     # Neighbouring sites tend to have neighbouring ids, so sorted batches already hold whole chains.
     ordered = links.repartitionByRange("high", "low").sortWithinPartitions("high")
-    links = materialize(_contract_batches(ordered), "links")
+    links = materialize(_combine_batches(ordered), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links

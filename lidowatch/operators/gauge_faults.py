@@ -78,7 +78,11 @@ def flatlines(readings: DataFrame, min_readings: int = 4, min_duration: int = 6
         )
     )
     return stretches.where(lasts_long & (F.col("readings") >= min_readings)).select(
-        *SERIES, from_micros("first_at").alias("started_at"), from_micros("last_at").alias("ended_at"), "readings", value
+        *SERIES,
+        from_micros("first_at").alias("started_at"),
+        from_micros("last_at").alias("ended_at"),
+        "readings",
+        "value",
     )
 
 

@@ -19,10 +19,15 @@ FORM_PLACES = {"focus_temp_c": 1, "microcystins_ug_l": 2, "ref1_temp_c": 1, "ref
 
 def normalize(submissions: DataFrame) -> DataFrame:
     """``seq``, ``site_id``, the 16 trimmed ``cells``, and either the ``day`` or the ``reason`` it has none."""
-    trimmed = compute_once(submissions, cells=F.transform(F.array(SAMPLE_FIELDS), trim_space))
-    day_text = F.get("cells", 0)
-    dated = trimmed.select("seq", "site_id", "cells", parse_date(day_text).alias("day"))
-    return dated.withColumn("reason", F.when(day_text == "", "missing").when(F.isnull("day"), "bad_date"))
+    day_text = trim_space(F.col("day"))
+    day = parse_date(day_text)
+    return submissions.select(
+        "seq",
+        "site_id",
+        F.transform(F.array(SAMPLE_FIELDS), trim_space).alias("cells"),
+        day.alias("day"),
+        F.when(day_text == "", "missing").when(day.isNull(), "bad_date").alias("reason"),
+    )
 
 
 def accepted(submissions: DataFrame) -> DataFrame:

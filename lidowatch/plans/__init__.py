@@ -5,7 +5,17 @@ resume from it when run again; without one they write to a new folder under ``sp
 A ``.sql`` file beside a plan states the same result for DuckDB, and the tests compare the two.
 """
 
+from collections.abc import Callable
 from datetime import date
+from typing import TypeVar
 
 # The run date of plans that are called without one. The clock is never read, so a run can be repeated.
 DEFAULT_RUN_DATE = date(2026, 10, 31)
+
+_Function = TypeVar("_Function", bound=Callable)
+
+
+def plan(function: _Function) -> _Function:
+    """Mark a function as a job or report that the command line offers; the function is not wrapped."""
+    function.is_plan = True
+    return function

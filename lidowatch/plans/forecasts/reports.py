@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.operators import forecasts
+from lidowatch.plans import plan
 from lidowatch.sources.tables import read_tables
 
 
+@plan
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's forecasts scored against what was later observed, by lead time."""
     return forecasts.accuracy(*read_tables(spark, data_dir, "forecast_issues", "weather_daily"))
 
 
+@plan
 def rain_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forecast chance of rain matches how often it then rained, over all sites."""
     return forecasts.calibration(*read_tables(spark, data_dir, "forecast_issues", "weather_daily"))
 
 
+@plan
 def rain_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing rain totals of the forecast week, to see which coming days follow heavy rain."""
     return forecasts.outlook(*read_tables(spark, data_dir, "site_history", "forecast_issues"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.operators import gauge_curves, gauge_days, gauge_faults, gauge_sketches
 from lidowatch.operators.components import station_groups
+from lidowatch.plans import plan
 from lidowatch.sources.tables import read_table, read_tables
 
 
@@ -11,66 +12,79 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gauge_readings")
 
 
+@plan
 def daily_gauge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mean, maximum and optional minimum of each configured series, over every row delivered."""
     return gauge_days.configured_statistics(*read_tables(spark, data_dir, "gauge_readings", "series_config"))
 
 
+@plan
 def align_gauge_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A site's four series side by side per day, with corrections applied and repeats removed."""
     return gauge_days.corrected_days(_readings(spark, data_dir))
 
 
+@plan
 def gauge_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a series delivered no usable value for more than three hours."""
     return gauge_faults.outages(_readings(spark, data_dir))
 
 
+@plan
 def gauge_flatlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck sensors: stretches of six hours or more in which a series repeats exactly one value."""
     return gauge_faults.flatlines(_readings(spark, data_dir))
 
 
+@plan
 def gauge_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings that jump far from their neighbours and would distort a daily maximum."""
     return gauge_faults.spikes(_readings(spark, data_dir))
 
 
+@plan
 def time_weighted_gauge_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means weighted by time, so that uneven reporting does not bias them."""
     return gauge_curves.time_weighted_means(_readings(spark, data_dir))
 
 
+@plan
 def resample_gauges_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a common hourly grid, with gaps of up to six hours bridged by a straight line."""
     return gauge_curves.hourly_grid(_readings(spark, data_dir))
 
 
+@plan
 def downsample_gauge_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series thinned to four points per six hours, keeping each peak and trough visible."""
     return gauge_curves.chart_points(_readings(spark, data_dir))
 
 
+@plan
 def lock_level_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop across each site's lock at every upstream reading."""
     return gauge_curves.lock_drops(_readings(spark, data_dir))
 
 
+@plan
 def approx_gauge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the low, usual and high values of every series."""
     return gauge_sketches.value_quantiles(_readings(spark, data_dir))
 
 
+@plan
 def approx_gauge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many sites and distinct measurements the network delivered per day and week."""
     return gauge_sketches.coverage(_readings(spark, data_dir))
 
 
+@plan
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how long readings take to arrive, to choose how long to wait before freezing a day."""
     return gauge_sketches.delivery_delays(_readings(spark, data_dir))
 
 
+@plan
 def shared_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sites that depend on each other through shared gauge stations."""
     return station_groups(*read_tables(spark, data_dir, "sites", "series_config"))

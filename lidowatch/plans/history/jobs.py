@@ -9,16 +9,17 @@ from lidowatch.fields import GAUGE_COLUMNS, SITE_DAY
 from lidowatch.operators.history import missing_ranges, new_days, repair_gauges
 from lidowatch.operators.merge import keep_stored
 from lidowatch.operators.shaping import entries, spread
-from lidowatch.plans import DEFAULT_RUN_DATE
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.schemas import TABLES
 from lidowatch.sinks.store import Store, open_store
-from lidowatch.sinks.workspace import materialize, run_together, write_table
+from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources.documents import decode_documents, published_days
 from lidowatch.sources.files import read_site_files
 from lidowatch.sources.tables import read_table, read_tables
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
+@plan
 def append_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -36,8 +37,8 @@ def append_history(
         spark, data_dir, "sites", "series_config", "weather_daily", "weather_hourly", "gauge_readings"
     )
     stored = store.read_appended("days", TABLES["site_history"])
-    ranges = materialize(missing_ranges(sites, stored, run_date), "ranges")
-    with store.commit() as commit:
+    with scratch_tables(spark) as stage, store.commit() as commit:
+        ranges = stage(missing_ranges(sites, stored, run_date))
         new_days(ranges, sites, config, daily, hourly, readings).write.parquet(commit.path("days"))
     return store.read_appended("days", TABLES["site_history"])
 
@@ -52,6 +53,7 @@ def _commit_import(store: Store, history: DataFrame, documents: DataFrame) -> Da
     return written
 
 
+@plan
 def import_published_history(
     spark: SparkSession,
     data_dir: str,
@@ -64,20 +66,24 @@ def import_published_history(
         bodies = read_site_files(spark, documents_dir, "json", "body")
     else:
         bodies = read_table(spark, data_dir, "site_documents")
-    documents = materialize(decode_documents(spread(bodies), words=words), "documents")
-    return _commit_import(open_store(spark, output_dir, "history"), published_days(documents), documents)
+    with scratch_tables(spark) as stage:
+        documents = stage(decode_documents(spread(bodies), words=words))
+        return _commit_import(open_store(spark, output_dir, "history"), published_days(documents), documents)
 
 
+@plan
 def merge_documents_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the days found only in published documents to the daily table; ``origin`` tells them apart."""
     store = open_store(spark, output_dir, "history")
     initial, bodies = read_tables(spark, data_dir, "site_history", "site_documents")
     stored = store.read_latest("history", initial.withColumn("origin", F.lit("table")))
-    documents = materialize(decode_documents(spread(bodies)), "documents")
-    published = entries(documents, "daily", ["site_id"]).withColumn("origin", F.lit("document"))
-    return _commit_import(store, keep_stored(stored, published, SITE_DAY, "pos").drop("pos"), documents)
+    with scratch_tables(spark) as stage:
+        documents = stage(decode_documents(spread(bodies)))
+        published = entries(documents, "daily", ["site_id"]).withColumn("origin", F.lit("document"))
+        return _commit_import(store, keep_stored(stored, published, SITE_DAY, "pos").drop("pos"), documents)
 
 
+@plan
 def repair_gauge_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gauge values that stored days missed from readings that came later; return the gauge columns."""
     store = open_store(spark, output_dir, "history")

@@ -5,40 +5,47 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.operators import history, site_reports
-from lidowatch.plans import DEFAULT_RUN_DATE
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.sources.tables import read_table, read_tables
 
 
+@plan
 def combined_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored day with its trailing rain totals, that day's sample and the compass label."""
     return history.combined_days(*read_tables(spark, data_dir, "site_history", "water_samples"))
 
 
+@plan
 def missing_date_range(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The dates that each site still has to fetch, resuming after its latest stored day."""
     return history.missing_ranges(*read_tables(spark, data_dir, "sites", "site_history"), run_date)
 
 
+@plan
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes inside each site's history, which no run refetches, and how much the feed could fill."""
     return history.gaps(*read_tables(spark, data_dir, "site_history", "weather_daily"))
 
 
+@plan
 def frozen_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rain, temperature and wind values that the weather service revised afterwards."""
     return history.drift(*read_tables(spark, data_dir, "site_history", "weather_daily"))
 
 
+@plan
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how hard the wind blew from each compass point at each site."""
     return site_reports.wind_shares(read_table(spark, data_dir, "site_history"))
 
 
+@plan
 def site_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather, discharge and sampling per site by month, by year and overall."""
     return site_reports.period_summary(*read_tables(spark, data_dir, "site_history", "water_samples"))
 
 
+@plan
 def site_status_board(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """One dashboard line per site: latest sample, latest stored rain and the rain expected tomorrow."""
     tables = read_tables(spark, data_dir, "sites", "site_history", "water_samples", "forecast_issues")

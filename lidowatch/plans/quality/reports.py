@@ -3,34 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.operators import water_quality
+from lidowatch.plans import plan
 from lidowatch.sources.tables import read_table, read_tables
 
 
+@plan
 def samples_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample with its latest known weather and flow, also if its own day is not stored."""
     return water_quality.with_conditions(*read_tables(spark, data_dir, "water_samples", "site_history"))
 
 
+@plan
 def bacteria_by_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's E. coli counts after dry, light, moderate and heavy 72-hour rain."""
     return water_quality.ecoli_by_rain_class(*read_tables(spark, data_dir, "water_samples", "site_history"))
 
 
+@plan
 def rain_bacteria_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each site's bacteria counts follow the rain of zero to five days earlier."""
     return water_quality.rain_correlations(*read_tables(spark, data_dir, "water_samples", "site_history"))
 
 
+@plan
 def focus_versus_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swimming spot against its three comparison points on the days both were sampled."""
     return water_quality.point_differences(read_table(spark, data_dir, "water_samples"))
 
 
+@plan
 def yearly_sample_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly percentiles of bacteria counts at every sampling point."""
     return water_quality.yearly_percentiles(read_table(spark, data_dir, "water_samples"))
 
 
+@plan
 def cyano_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive sightings of cyanobacteria as bloom episodes, with their end and highest toxin level."""
     return water_quality.bloom_episodes(read_table(spark, data_dir, "water_samples"))

@@ -6,49 +6,59 @@ from lidowatch.fields import SITE_DAY
 from lidowatch.operators import hourly_rain, rain
 from lidowatch.operators.neighbours import estimate_missing_rain
 from lidowatch.operators.site_reports import level_response
+from lidowatch.plans import plan
 from lidowatch.sources.tables import read_table, read_tables
 
 
+@plan
 def trailing_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24, 48 and 72 hour rain totals of every stored day, counted in daily rows."""
     return rain.with_trailing_totals(read_table(spark, data_dir, "site_history").select(*SITE_DAY, "precip_mm"))
 
 
+@plan
 def wettest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten sites with the most rain over 72 hours, to decide where to sample first."""
     return rain.wettest_per_day(*read_tables(spark, data_dir, "site_history", "sites"))
 
 
+@plan
 def antecedent_rain_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soaked each catchment is: a rain total that fades day by day instead of ending after 72 hours."""
     return rain.antecedent_index(read_table(spark, data_dir, "site_history"))
 
 
+@plan
 def fill_rain_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for each missing daily rain amount from the three nearest sites within 10 km."""
     return estimate_missing_rain(*read_tables(spark, data_dir, "sites", "site_history"))
 
 
+@plan
 def level_response_to_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how soon each site's water level rises after rain."""
     return level_response(read_table(spark, data_dir, "site_history"))
 
 
+@plan
 def daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """How heavy the wettest hour of each local day was, and when it fell."""
     return hourly_rain.peak_hours(read_table(spark, data_dir, "weather_hourly"))
 
 
+@plan
 def rolling_hourly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24, 48 and 72 hour rain totals at every hour, counted by the clock."""
     return hourly_rain.rolling_totals(read_table(spark, data_dir, "weather_hourly"))
 
 
+@plan
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's separate rain events with their length, total and peak."""
     return hourly_rain.events(read_table(spark, data_dir, "weather_hourly"))
 
 
+@plan
 def reconcile_hourly_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's reported precipitation checked against the sum of its hours."""
     return hourly_rain.reconcile(*read_tables(spark, data_dir, "weather_daily", "weather_hourly"))

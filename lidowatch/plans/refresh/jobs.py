@@ -13,15 +13,16 @@ from lidowatch.fields import SITE_DAY
 from lidowatch.operators.documents import document_parts, serialize
 from lidowatch.operators.forecasts import latest_issue, published_values
 from lidowatch.operators.history import combined_days
-from lidowatch.operators.shaping import compute_once, spread
-from lidowatch.plans import DEFAULT_RUN_DATE
-from lidowatch.plans.payloads.fetching import read_landed
-from lidowatch.plans.refresh.update import DecodedInputs, Update
+from lidowatch.operators.shaping import compute_once, entries, spread
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
+from lidowatch.plans.payloads.fetching import Landing, fetch_run, read_landed
+from lidowatch.plans.refresh.update import Update, summarize
 from lidowatch.plans.samples.files import current_sample_files
 from lidowatch.schemas import TABLES
 from lidowatch.sinks.documents import daily_rows, read_documents, write_documents
 from lidowatch.sinks.store import Commit, Store, open_store
-from lidowatch.sinks.workspace import run_together
+from lidowatch.sinks.workspace import run_together, scratch_tables
+from lidowatch.sources.documents import decode_documents
 from lidowatch.sources.files import read_site_files
 from lidowatch.sources.tables import read_table, read_tables
 from lidowatch.vocabulary import DUTCH, ENGLISH, Vocabulary
@@ -42,6 +43,23 @@ def previous_documents(store: Store, data_dir: str, documents_dir: str | None =
     return read_table(store.spark, data_dir, "site_documents")
 
 
+def fetch_payloads(
+    landing: Landing,
+    data_dir: str,
+    published_dir: str,
+    run_date: date,
+    documents_dir: str | None = None,
+    words: Vocabulary = ENGLISH,
+) -> DataFrame:
+    """Ask the services for the days that the documents in ``published_dir`` lack, and for the forecast."""
+    spark = landing.store.spark
+    sites, config = read_tables(spark, data_dir, "sites", "series_config")
+    previous = previous_documents(Store(spark, published_dir), data_dir, documents_dir)
+    stored_days = entries(decode_documents(previous, [], words), "daily", ["site_id"])
+    return fetch_run(landing, sites, config, stored_days, run_date)
+
+
+@plan
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -68,26 +86,22 @@ def daily_refresh(
     previous = previous_documents(store, data_dir, documents_dir)
     files = current_sample_files(spark, data_dir, samples_dir, saved_samples_dir)
 
-    inputs = DecodedInputs.stage(spread(payloads), spread(previous), spread(files), words)
-    update = Update(sites, config, inputs, run_date, words)
-    carried_over = previous.join(update.published_sites(), "site_id", "left_anti")
-    with store.commit() as commit:
+    with scratch_tables(spark) as stage, store.commit() as commit:
+        update = Update.from_raw(stage, sites, config, spread(payloads), spread(previous), spread(files), words)
+        carried_over = previous.join(update.published_sites, "site_id", "left_anti")
         run_together(
             spark,
-            lambda: write_documents(update.documents(), commit.path("documents")),
+            lambda: write_documents(update.documents(run_date), commit.path("documents")),
             lambda: carried_over.write.parquet(commit.path("carried_over")),
             lambda: update.rejects().write.parquet(commit.path("rejects")),
         )
     return daily_rows(read_documents(spark, commit.path("documents")), words)
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@plan
+def run_summary(spark: SparkSession, data_dir: str, words: Vocabulary = ENGLISH) -> DataFrame:
     """For each site, how the daily job ends and how many days and samples it loads and publishes."""
-    sites, payloads, documents, files = read_tables(
-        spark, data_dir, "sites", "payloads", "site_documents", "sample_files"
-    )
-    deciding = payloads.where(F.col("kind").isin("weather", "forecast"))
-    return DecodedInputs.stage(spread(deciding), spread(documents), spread(files)).summary(sites)
+    return summarize(*read_tables(spark, data_dir, "sites", "payloads", "site_documents", "sample_files"), words)
 
 
 def stored_document_parts(
@@ -107,6 +121,7 @@ def _publish(parts: DataFrame, output_dir: str | None) -> DataFrame:
     return read_documents(parts.sparkSession, commit.path("documents"))
 
 
+@plan
 def publish_site_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -127,6 +142,7 @@ def publish_site_documents(
     )
 
 
+@plan
 def publish_dutch_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lidowatch.operators import submissions as form
 from lidowatch.operators.merge import first_per_key
 from lidowatch.operators.shaping import spread
+from lidowatch.plans import plan
 from lidowatch.sinks.sample_csv import write_site_files
 from lidowatch.sinks.store import Commit, Store, open_store
-from lidowatch.sinks.workspace import materialize, run_together, write_table
+from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources import sample_files
 from lidowatch.sources.files import read_site_files
 from lidowatch.sources.tables import read_table
@@ -39,6 +40,7 @@ def current_sample_files(
     return first_per_key(versions, ["site_id"], F.desc("save")).drop("save")
 
 
+@plan
 def save_sample_submissions(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +64,7 @@ def save_sample_submissions(
     return sample_files.rows_by_position(_saved_files(spark, commit))
 
 
+@plan
 def import_sample_files(
     spark: SparkSession,
     data_dir: str,
@@ -71,8 +74,8 @@ def import_sample_files(
 ) -> DataFrame:
     """Load sample files of differing layouts into one typed table, and list the files that are rejected."""
     files = spread(current_sample_files(spark, data_dir, samples_dir))
-    decoded = materialize(sample_files.decode_sample_files(files, words), "sample-files")
-    with open_store(spark, output_dir, "imported-samples").commit() as commit:
+    with scratch_tables(spark) as stage, open_store(spark, output_dir, "imported-samples").commit() as commit:
+        decoded = stage(sample_files.decode_sample_files(files, words))
         samples, _ = run_together(
             spark,
             lambda: write_table(sample_files.file_samples(decoded), commit.path("samples")),
@@ -81,6 +84,7 @@ def import_sample_files(
     return samples
 
 
+@plan
 def list_recent_samples(
     spark: SparkSession, data_dir: str, samples_dir: str | None = None, saved_samples_dir: str | None = None
 ) -> DataFrame:
@@ -89,6 +93,7 @@ def list_recent_samples(
     return sample_files.listing(sample_files.last_rows(files, RECENT_SAMPLES))
 
 
+@plan
 def audit_sample_files(spark: SparkSession, data_dir: str, samples_dir: str | None = None) -> DataFrame:
     """For each file, its layout and the numbers of ragged, undated, repeated and unsorted rows."""
     return sample_files.audit_files(current_sample_files(spark, data_dir, samples_dir))

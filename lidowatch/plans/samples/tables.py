@@ -6,6 +6,7 @@ from lidowatch.fields import SAMPLE_VALUES, SITE_DAY
 from lidowatch.operators import submissions as form
 from lidowatch.operators.shaping import conform, spread
 from lidowatch.operators.water_quality import FOCUS_COUNTS, count_changes
+from lidowatch.plans import plan
 from lidowatch.schemas import VERSIONED_SAMPLES
 from lidowatch.sinks.sample_csv import read_samples, write_samples
 from lidowatch.sinks.store import open_store
@@ -14,6 +15,7 @@ from lidowatch.sources.documents import decode_documents, published_days
 from lidowatch.sources.tables import read_table, read_tables
 
 
+@plan
 def upsert_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge submissions into the samples table; the newest entry for a date replaces the whole row."""
     store = open_store(spark, output_dir, "samples")
@@ -28,6 +30,7 @@ def upsert_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged
 
 
+@plan
 def export_samples_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the samples table as CSV and return the rows as read back, with their place in the file."""
     with open_store(spark, output_dir, "samples-csv").commit() as commit:
@@ -35,16 +38,19 @@ def export_samples_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_samples(spark, commit.path("samples")).select(*SITE_DAY, "pos", *SAMPLE_VALUES)
 
 
+@plan
 def check_sample_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted values that are no date, no number, off their step or not a flag."""
     return form.domain_violations(read_table(spark, data_dir, "submissions"))
 
 
+@plan
 def sample_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of every version of every sample, with the fields each edit changed or erased."""
     return form.versions(read_table(spark, data_dir, "submissions"))
 
 
+@plan
 def stale_published_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published bacteria counts that a republish from the samples table would add, change or clear."""
     documents, samples = read_tables(spark, data_dir, "site_documents", "water_samples")

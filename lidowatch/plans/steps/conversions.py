@@ -10,34 +10,39 @@ from lidowatch.functions import clock, numbers, weather
 from lidowatch.operators.history import missing_ranges, with_next_range
 from lidowatch.operators.readings import timed, with_value
 from lidowatch.operators.weather import stored_weather
-from lidowatch.plans import DEFAULT_RUN_DATE
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.sources.sample_files import rows_by_position
 from lidowatch.sources.tables import read_table, read_tables
 
 
+@plan
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch of the daily weather feed once, under the stored names and units."""
     return stored_weather(read_table(spark, data_dir, "weather_daily").distinct(), [*SITE_DAY, "fetched_at"])
 
 
+@plan
 def compass_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored wind direction with its compass point."""
     label = weather.compass_point(F.col("wind_dir_deg")).alias("wind_dir_label")
     return read_table(spark, data_dir, "site_history").select(*SITE_DAY, "wind_dir_deg", label)
 
 
+@plan
 def sunshine_hours_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched sunshine duration once, in seconds and in hours as it is stored."""
     seconds = read_table(spark, data_dir, "weather_daily").select(*SITE_DAY, "fetched_at", "sunshine_duration")
     return seconds.distinct().withColumn("sunshine_hours", weather.observed_sunshine_hours(F.col("sunshine_duration")))
 
 
+@plan
 def sunshine_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast sunshine duration once, in seconds and in hours as it is published."""
     seconds = read_table(spark, data_dir, "forecast_issues").select(*SITE_DAY, "issued_at", "sunshine_duration")
     return seconds.distinct().withColumn("sunshine_hours", weather.forecast_sunshine_hours(F.col("sunshine_duration")))
 
 
+@plan
 def round_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored day's discharge to one place and level to the centimetre, halves going to even."""
     return read_table(spark, data_dir, "site_history").select(
@@ -47,29 +52,34 @@ def round_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@plan
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the gauge feed with the number that its text is read as, null for junk."""
     return with_value(read_table(spark, data_dir, "gauge_readings")).select("reading_id", "value_text", "value")
 
 
+@plan
 def parse_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first cell of every sample file row with the date it is read as, null if it is none."""
     rows = rows_by_position(read_table(spark, data_dir, "sample_files"))
     return rows.select("site_id", "pos", F.col("day").alias("day_text"), clock.parse_date(F.col("day")).alias("day"))
 
 
+@plan
 def local_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed row of the gauge feed with the local day it counts for, and its instant in UTC."""
     readings = timed(read_table(spark, data_dir, "gauge_readings"))
     return readings.select("reading_id", "ts_local", "day", clock.from_micros("at").alias("instant"))
 
 
+@plan
 def shift_day(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every site with its last stored day and the day it would resume on, even if that is yet to come."""
     sites, history = read_tables(spark, data_dir, "sites", "site_history")
     return with_next_range(sites.select("site_id"), history, run_date)
 
 
+@plan
 def format_day(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each site's missing range as the weather service and as the gauge service want it written."""
     start_day, end_day = F.col("start_day"), F.col("end_day")

@@ -10,7 +10,7 @@ from lidowatch.operators.forecasts import latest_issue
 from lidowatch.operators.gauge_days import accessible_series
 from lidowatch.operators.shaping import conform, spread
 from lidowatch.operators.water_quality import FOCUS_COUNTS
-from lidowatch.plans import DEFAULT_RUN_DATE
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.schemas import TABLES
 from lidowatch.sources.documents import decode_documents, published_days
 from lidowatch.sources.tables import read_table, read_tables
@@ -25,27 +25,32 @@ def _published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_days(decode_documents(documents, ["precip_mm", *FOCUS_COUNTS]))
 
 
+@plan
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest stored day."""
     return history.last_stored_days(read_table(spark, data_dir, "site_history"))
 
 
+@plan
 def filter_time_range(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The rows of the hourly feed that fall on the days their site has yet to store."""
     sites, stored, hourly = read_tables(spark, data_dir, "sites", "site_history", "weather_hourly")
     return history.within_ranges(hourly, history.missing_ranges(sites, stored, run_date), "ts_local")
 
 
+@plan
 def filter_forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven days of each site's newest forecast issue, unconverted."""
     return latest_issue(read_table(spark, data_dir, "forecast_issues")).select(*SITE_DAY, "issued_at", *FORECAST_FIELDS)
 
 
+@plan
 def join_hourly_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched weather day with its wettest hour, null if it has no hours."""
     return weather.with_hourly_peak(_fetched_days(spark, data_dir), read_table(spark, data_dir, "weather_hourly"))
 
 
+@plan
 def join_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched weather day with its rain and the gauge columns of the series its site may read."""
     sites, config, readings = read_tables(spark, data_dir, "sites", "series_config", "gauge_readings")
@@ -53,32 +58,38 @@ def join_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*SITE_DAY, "precip_mm", *GAUGE_COLUMNS)
 
 
+@plan
 def conform_optional_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched weather days as they are stored when there are no hours or gauges: every column exists."""
     return conform(_fetched_days(spark, data_dir), TABLES["site_history"])
 
 
+@plan
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and fetched days in one table, before one of the two is chosen for each date."""
     return merge.stack(read_table(spark, data_dir, "site_history"), _fetched_days(spark, data_dir))
 
 
+@plan
 def dedup_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with every hole filled that the weather feed can fill; stored days win whole."""
     return merge.keep_stored(read_table(spark, data_dir, "site_history"), _fetched_days(spark, data_dir), SITE_DAY)
 
 
+@plan
 def drop_overlaid_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rain and counts once the columns that the samples table owns are taken out."""
     samples = read_table(spark, data_dir, "water_samples")
     return merge.drop_overlaid(_published_counts(spark, data_dir), samples, SITE_DAY)
 
 
+@plan
 def overlay_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days' rain with sample columns from the samples table in place of the published ones."""
     return merge.overlay(_published_counts(spark, data_dir), read_table(spark, data_dir, "water_samples"), SITE_DAY)
 
 
+@plan
 def remove_replaced_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored samples that no accepted submission replaces."""
     samples, entered = read_tables(spark, data_dir, "water_samples", "submissions")

@@ -9,37 +9,43 @@ from lidowatch.fields import SITE_DAY
 from lidowatch.functions.json_text import to_json_with_nulls
 from lidowatch.operators.documents import as_record, nest
 from lidowatch.operators.water_quality import newest_samples
-from lidowatch.plans import DEFAULT_RUN_DATE
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.plans.refresh.jobs import stored_document_parts
 from lidowatch.plans.samples.files import RECENT_SAMPLES
 from lidowatch.sources.sample_files import LISTED_MEASURES
 from lidowatch.sources.tables import read_table
 
 
+@plan
 def sort_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored day with the ``pos`` it has in its site's document."""
     pos = F.row_number().over(Window.partitionBy("site_id").orderBy("day"))
     return read_table(spark, data_dir, "site_history").select(*SITE_DAY, pos.alias("pos"))
 
 
+@plan
 def latest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest stored samples of each site, typed."""
     newest = newest_samples(read_table(spark, data_dir, "water_samples"), RECENT_SAMPLES)
     return newest.select("site_id", "pos", "day", *LISTED_MEASURES, "notes")
 
 
+@plan
 def records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored sample as the JSON object that is published for it."""
     samples = read_table(spark, data_dir, "water_samples")
     return samples.select(*SITE_DAY, to_json_with_nulls(as_record(samples)).alias("record"))
 
 
+@plan
 def nest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled site's list of samples as JSON, oldest first."""
     nested = nest(read_table(spark, data_dir, "water_samples"), "samples")
-    return nested.select("site_id", F.size("samples").alias("sample_count"), to_json_with_nulls(F.col("samples")).alias("samples"))
+    samples = F.col("samples")
+    return nested.select("site_id", F.size(samples).alias("sample_count"), to_json_with_nulls(samples).alias("samples"))
 
 
+@plan
 def build_site_document(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A dry run of publishing: each site's envelope and the lengths of its lists, with nothing written."""
     return stored_document_parts(spark, data_dir, run_date).select(

@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from lidowatch.fields import RUN, SERIES, WEATHER_FIELDS
 from lidowatch.functions.samples import named_cells
 from lidowatch.operators import runs, submissions
-from lidowatch.operators.shaping import entries, spread
+from lidowatch.operators.shaping import entries
+from lidowatch.plans import plan
 from lidowatch.plans.payloads.jobs import gauge_series_status, read_decoded
 from lidowatch.sources.payloads import is_sound
 from lidowatch.sources.sample_files import listing, rows_by_position
 from lidowatch.sources.tables import read_table
 
 
+@plan
 def scan_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed day of every sound weather payload, with the service's names and units."""
     sound = read_decoded(spark, data_dir, "weather").where(is_sound("weather"))
-    return entries(sound, "weather.daily", ["payload_id", *RUN]).select("payload_id", "pos", *RUN, "day", *WEATHER_FIELDS)
+    days = entries(sound, "weather.daily", ["payload_id", *RUN])
+    return days.select("payload_id", "pos", *RUN, "day", *WEATHER_FIELDS)
 
 
+@plan
 def scan_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series id of every sound catalog payload, in the order listed."""
     sound = read_decoded(spark, data_dir, "catalog").where(is_sound("catalog"))
@@ -26,32 +30,38 @@ def scan_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("payload_id", (F.col("index") + 1).alias("pos"), *SERIES, "series_id")
 
 
+@plan
 def first_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each run's lookup of a series chose, and how many it had to choose from."""
     return runs.first_listed_ids(read_decoded(spark, data_dir, "catalog")).drop("resolved_on")
 
 
+@plan
 def skip_failed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured series that each run leaves out, with the reason."""
     return runs.skipped_series(gauge_series_status(spark, data_dir))
 
 
+@plan
 def scan_samples_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every sample file as the entry form reads it: 16 text cells by position."""
     return rows_by_position(read_table(spark, data_dir, "sample_files"))
 
 
+@plan
 def fill_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every sample file as the entry form shows it, with a dash for each blank measure."""
     return listing(scan_samples_positional(spark, data_dir))
 
 
+@plan
 def normalize_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission once, with its 16 fields trimmed and absent ones blank."""
     normalized = submissions.normalize(read_table(spark, data_dir, "submissions"))
     return normalized.select("seq", "site_id", *named_cells(F.col("cells"))).distinct()
 
 
+@plan
 def require_sample_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission once, with the date it is saved under or the reason it is rejected."""
     return submissions.normalize(read_table(spark, data_dir, "submissions")).drop("cells").distinct()

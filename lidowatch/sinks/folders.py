@@ -1,5 +1,9 @@
 """The few file-system calls the jobs need, on whatever storage the session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +30,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it already exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name under ``parent``, and remove that folder when the block ends."""
+    path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

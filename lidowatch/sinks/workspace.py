@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lidowatch.sinks.folders import own_folder
+
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -34,10 +39,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute rows once for several readers, which then get column pruning and a short lineage."""
+    """Compute rows once for several readers, which then get column pruning and a short lineage.
+
+    The table stays, like any checkpoint, since a result that is handed to the caller may still read it.
+    """
     return write_table(rows, new_work_folder(rows.sparkSession, name))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like ``materialize`` whose tables are removed again when the block ends."""
+    with own_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

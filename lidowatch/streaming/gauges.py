@@ -10,7 +10,7 @@ from lidowatch.operators.merge import top_per_key
 from lidowatch.operators.readings import corrected, dated, usable, with_value
 from lidowatch.sinks.keyed_table import KeyedTable
 from lidowatch.sinks.store import Commit
-from lidowatch.sinks.workspace import materialize, run_together
+from lidowatch.sinks.workspace import run_together, scratch_tables
 from lidowatch.streaming.job import StreamJob
 
 _SERIES_DAY = [*SERIES, "day"]
@@ -97,16 +97,20 @@ class LateReadings(StreamJob):
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         readings = dated(batch).select("reading_id", *_SERIES_DAY)
-        arrived = readings.groupBy(_SERIES_DAY).agg(F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id"))
-        days = materialize(arrived.join(self.marks.read(), SERIES, "left"), "series-days")
-        marks = days.groupBy(SERIES).agg(
-            F.max(F.greatest("day", "mark")).alias("mark"), F.max(F.greatest("last_id", "seen_id")).alias("seen_id")
-        )
-        run_together(
-            self.spark,
-            lambda: self.marks.write(marks, commit),
-            lambda: self._late(readings, days).write.parquet(commit.path("late")),
+        arrived = readings.groupBy(_SERIES_DAY).agg(
+            F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id")
         )
+        with scratch_tables(self.spark) as stage:
+            days = stage(arrived.join(self.marks.read(), SERIES, "left"))
+            marks = days.groupBy(SERIES).agg(
+                F.max(F.greatest("day", "mark")).alias("mark"),
+                F.max(F.greatest("last_id", "seen_id")).alias("seen_id"),
+            )
+            run_together(
+                self.spark,
+                lambda: self.marks.write(marks, commit),
+                lambda: self._late(readings, days).write.parquet(commit.path("late")),
+            )
 
     @staticmethod
     def _late(readings: DataFrame, days: DataFrame) -> DataFrame:
@@ -132,8 +136,9 @@ class LateReadings(StreamJob):
             .where(F.isnull("seen_id") | (reading_id > F.col("seen_id")))
             .withColumn("high_water_day", F.greatest("mark", F.array_max(earlier_steps["day"])))
             .where(F.col("high_water_day") > F.col("day"))
-            .select("reading_id", *_SERIES_DAY, "high_water_day", F.datediff("high_water_day", "day").alias("days_late"))
+            .select("reading_id", *_SERIES_DAY, "high_water_day")
             .distinct()
+            .withColumn("days_late", F.datediff("high_water_day", "day"))
         )
 
     def result(self) -> DataFrame:

@@ -1,17 +1,15 @@
 """Keeping every site's document current as runs land."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidowatch.operators.shaping import spread
-from lidowatch.plans.refresh.update import REJECT_SCHEMA, DecodedInputs, Update
+from lidowatch.plans.refresh.update import REJECT_SCHEMA, Update
 from lidowatch.schemas import TABLES
 from lidowatch.sinks.documents import daily_rows, read_documents, write_documents
 from lidowatch.sinks.keyed_table import KeyedTable
 from lidowatch.sinks.store import Commit
-from lidowatch.sinks.workspace import run_together
+from lidowatch.sinks.workspace import run_together, scratch_tables
 from lidowatch.streaming.job import StreamJob
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
@@ -34,6 +32,7 @@ class DailyRefresh(StreamJob):
     """
 
     feed = "payloads"
+    tables = ("sites", "series_config", "site_documents", "sample_files")
 
     def __init__(
         self,
@@ -63,14 +62,15 @@ class DailyRefresh(StreamJob):
             return rows.join(active, "site_id", "left_semi")
 
         previous = self.republished.current(of_active_sites(self._document_versions()))
-        inputs = DecodedInputs.stage(spread(batch), previous, of_active_sites(self.sample_files), self.words)
-        run_date = inputs.payloads.agg(F.max("issued_on")).first()[0]
-        update = Update(self.sites, self.series_config, inputs, run_date, self.words)
-        run_together(
-            self.spark,
-            lambda: self.republished.write(update.documents(), commit),
-            lambda: update.rejects().write.parquet(commit.path("rejects")),
-        )
+        files = of_active_sites(self.sample_files)
+        with scratch_tables(self.spark) as stage:
+            update = Update.from_raw(stage, self.sites, self.series_config, spread(batch), previous, files, self.words)
+            run_date = update.payloads.agg(F.max("issued_on")).first()[0]
+            run_together(
+                self.spark,
+                lambda: self.republished.write(update.documents(run_date), commit),
+                lambda: update.rejects().write.parquet(commit.path("rejects")),
+            )
 
     def result(self) -> DataFrame:
         """The daily rows of the documents that the stream has republished."""

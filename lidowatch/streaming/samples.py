@@ -18,6 +18,7 @@ class SampleUpserts(StreamJob):
     """The samples table in which the highest ``seq`` of a site and day wins, whenever it arrives."""
 
     feed = "submissions"
+    tables = ("water_samples",)
 
     def __init__(self, spark: SparkSession, output_dir: str, water_samples: DataFrame):
         super().__init__(spark, output_dir)

@@ -68,10 +68,12 @@ class CurrentForecast(StreamJob):
         sites = entries.groupBy("site_id").agg(
             F.max("entry.issued_at").alias("newest"), F.array(*newest_by_lead).alias("leads")
         )
-        return sites.select("site_id", F.filter("leads", lambda entry: entry["issued_at"] == F.col("newest")).alias("week"))
+        week = F.filter("leads", lambda entry: entry["issued_at"] == F.col("newest"))
+        return sites.select("site_id", week.alias("week"))
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         self.forecasts.write(batch, commit)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read().select("site_id", F.inline("week")).select(*SITE_DAY, "issued_at", *FORECAST_FIELDS)
+        days = self.forecasts.read().select("site_id", F.inline("week"))
+        return days.select(*SITE_DAY, "issued_at", *FORECAST_FIELDS)

@@ -15,15 +15,11 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def run_sql(sql: str, folder: str, **tables: pa.Table) -> pa.Table:
-    """Run a statement in DuckDB over the tables in a folder, and over any given by name."""
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            path = os.path.join(folder, f"{name}.parquet")
-            if os.path.exists(path):
-                connection.read_parquet(os.path.join(path, "*.parquet") if os.path.isdir(path) else path).create_view(name)
-        for name, table in tables.items():
-            connection.register(name, table)
+            connection.read_parquet(os.path.join(folder, f"{name}.parquet")).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,0 +1,14 @@
+"""Every plan that has a SQL file beside it returns what that statement does in DuckDB."""
+
+import pytest
+
+from lidowatch.catalog import PLANS
+from lidowatch.sql_files import load_sql, sql_paths
+from tests.comparing import assert_same_rows, run_sql
+
+
+@pytest.mark.parametrize("name", sorted(PLANS.keys() & sql_paths().keys()))
+def test_plan_matches_its_sql(spark, any_dir, name):
+    expected = run_sql(load_sql(name), any_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(PLANS[name](spark, any_dir), expected)
