@@ -2,6 +2,7 @@
 
 SITE_DAY = ["site_id", "day"]
 SERIES = ["site_id", "prefix"]
+SERIES_DAY = [*SERIES, "day"]
 RUN = ["site_id", "issued_on"]
 
 # Daily variables of the weather service, each with the name it is stored under.

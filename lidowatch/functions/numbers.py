@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Loggers mark "no value" with huge numbers such as 9.9e37; nothing measured comes near this limit.
 MAGNITUDE_LIMIT = 1e12
 
+EXACT_TYPE = "decimal(38,16)"
+
 _NUMBER_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
@@ -44,7 +46,7 @@ def exact(measure: Column | str) -> Column:
     It keeps 16 places. Values from 1e22 up are not measurements and count as missing.
     """
     column = F.col(measure) if isinstance(measure, str) else measure
-    return column.try_cast("decimal(38,16)")
+    return column.try_cast(EXACT_TYPE)
 
 
 def exact_sum(measure: Column | str) -> Column:

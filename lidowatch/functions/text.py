@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps matching linear on long stretches of inner white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trim_space(text: Column) -> Column:
-    """Text without surrounding Unicode white space; null becomes "". Spark's ``trim`` only knows U+0020."""
-    return F.coalesce(F.regexp_replace(text, _OUTER_SPACE, ""), F.lit(""))
+    """Text without surrounding Unicode white space; null becomes the empty string."""
+    return F.coalesce(F.trim(text, F.lit(_WHITE_SPACE)), F.lit(""))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -13,7 +13,7 @@ from lidowatch.fields import GAUGE_STATISTICS, SERIES
 from lidowatch.functions.clock import HOUR, MINUTE, from_micros, to_micros
 from lidowatch.operators.hourly_rain import current_hours
 from lidowatch.operators.rain import with_faded_sum
-from lidowatch.operators.readings import corrected
+from lidowatch.operators.readings import corrected, of_series
 
 _WETNESS = "rain"
 _WETNESS_HALF_LIFE_HOURS = 48
@@ -31,79 +31,99 @@ def _lower_median(values: Column) -> Column:
     return F.get(F.sort_array(values), ((F.size(values) - 1) / 2).cast("int"))
 
 
-def _smooth_hours(values: DataFrame, series_config: DataFrame, baseline_share: float) -> DataFrame:
-    """Per series and hour its spike-free ``level``, the series' ``noise``, and whether it is baseline."""
-    hours = values.groupBy(*SERIES, "hour").agg(
-        F.median("value").alias("median"), F.min_by("value", "at").alias("one_reading")
+def _site_hours(values: DataFrame, hourly: DataFrame, series_config: DataFrame) -> DataFrame:
+    """One row per configured series and hour, and one without a prefix per site and hour of rain."""
+    gauges = values.groupBy(*SERIES, "hour").agg(
+        F.median("value").alias("median"), F.min_by("value", "reading_id").alias("one_reading")
     )
-    in_series = Window.partitionBy(SERIES)
-    in_order = in_series.orderBy("hour")
-    scatter = F.percentile(F.abs(F.col("one_reading") - F.col("level")), 0.8).over(in_series)
-    return (
-        hours.join(series_config, SERIES, "left_semi")
-        .repartition("site_id")
-        .withColumns(
-            {
-                "level": _lower_median(F.collect_list("median").over(in_order.rowsBetween(-2, 2))),
-                "is_baseline": F.percent_rank().over(in_order) <= baseline_share,
-            }
-        )
-        .withColumn("noise", scatter / _SIGMAS_AT_80_PERCENT)
+    rain = (
+        current_hours(hourly)
+        .where(F.col("precipitation") > 0)
+        .groupBy("site_id", F.floor(to_micros("ts_local") / HOUR).alias("hour"))
+        .agg(F.sum("precipitation").alias("rain"))
     )
+    return gauges.join(series_config.select(SERIES), SERIES).unionByName(rain, allowMissingColumns=True)
 
 
-def _with_witnesses(hours: DataFrame, hourly: DataFrame) -> DataFrame:
-    """One row per series, hour and ``witness`` that has a ``signal`` in that hour."""
-    rain = current_hours(hourly).select("site_id", F.floor(to_micros("ts_local") / HOUR).alias("hour"), "precipitation")
-    gauges = hours.select("site_id", "hour", F.struct("prefix", "level", "is_baseline", "noise").alias("gauge"))
-    site_hours = (
-        gauges.unionByName(rain, allowMissingColumns=True)
-        .groupBy("site_id", "hour")
-        .agg(F.collect_list("gauge").alias("gauges"), F.sum("precipitation").alias("rain"))
-    )
+def _with_signals(site_hours: DataFrame) -> DataFrame:
+    """The gauge rows with their spike-free ``smooth`` value and one column per prefix for that hour's witnesses.
+
+    A series is no witness of itself, so its own column holds the wetness instead.
+    """
     wet = with_faded_sum(site_hours, "wetness", "rain", F.col("hour"), 0.5 ** (1 / _WETNESS_HALF_LIFE_HOURS))
-    witnesses = F.arrays_zip(
-        F.array_append("gauges.prefix", _WETNESS).alias("witness"),
-        F.array_append("gauges.level", F.col("wetness")).alias("signal"),
+    five_hours = Window.partitionBy(SERIES).orderBy("hour").rowsBetween(-2, 2)
+    same_hour = Window.partitionBy("site_id", "hour")
+    # Before the first recorded rain, nothing is known of the wetness.
+    wetness = F.nullifzero("wetness")
+    signals = {
+        prefix: F.coalesce(of_series(prefix, wetness), F.max(of_series(prefix, "smooth")).over(same_hour))
+        for prefix in GAUGE_STATISTICS
+    }
+    gauges = wet.where(F.isnotnull("prefix"))
+    return gauges.withColumn("smooth", _lower_median(F.collect_list("median").over(five_hours))).withColumns(signals)
+
+
+def _baseline(witness: str, share: float) -> Column:
+    """The smooth value in the first ``share`` of the hours that a series has in common with a witness."""
+    in_series = Window.partitionBy(SERIES)
+    common_hours = F.count(witness)
+    is_early = common_hours.over(in_series.orderBy("hour")) <= share * common_hours.over(in_series)
+    return F.when(is_early, F.col("smooth"))
+
+
+def _line(witness: str) -> Column:
+    """The least-squares line from a witness to the baseline of each series; null if there is none."""
+    in_series = Window.partitionBy(SERIES)
+    hours, mean_signal, mean_value, sxx, sxy, syy = (
+        moment(f"{witness}_baseline", witness).over(in_series)
+        for moment in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy, F.regr_syy)
     )
-    return (
-        wet.select("site_id", "hour", "gauges", F.inline(witnesses))
-        .select("site_id", "hour", "witness", "signal", F.inline("gauges"))
-        .where(F.col("witness") != F.col("prefix"))
+    line = F.struct(
+        mean_signal.alias("mean_signal"),
+        mean_value.alias("mean_value"),
+        (sxy / sxx).alias("slope"),
+        F.sqrt(sxx / hours).alias("signal_spread"),
+        F.sqrt(F.greatest((syy - sxy * sxy / sxx) / hours, F.lit(_RESOLUTION**2))).alias("error"),
     )
+    return F.when((hours >= _MIN_BASELINE_HOURS) & (sxx > _RESOLUTION**2), line)
 
 
-def _expectations(testimony: DataFrame) -> DataFrame:
-    """Per series and hour: what its middle witness ``expected``, within which ``tolerance``, and the drift."""
-    pair = Window.partitionBy(*SERIES, "witness")
-    level, signal = F.col("level"), F.col("signal")
-    learned = F.when(F.col("is_baseline"), level)
-    moments = {
-        "hours": F.regr_count,
-        "mean_signal": F.regr_avgx,
-        "mean_level": F.regr_avgy,
-        "sxx": F.regr_sxx,
-        "sxy": F.regr_sxy,
-        "syy": F.regr_syy,
-    }
-    hours, mean_signal, mean_level, sxx, sxy, syy = (F.col(name) for name in moments)
-    fitted = testimony.withColumns({name: moment(learned, signal).over(pair) for name, moment in moments.items()})
-
-    expected = mean_level + sxy / sxx * (signal - mean_signal)
-    variance = F.greatest((syy - sxy * sxy / sxx) / hours, F.lit(_RESOLUTION**2))
+def _verdict(witness: str) -> Column:
+    """What one witness says of an hour, in a struct that sorts by the size of the departure, if it has any."""
+    line = F.col(f"{witness}_line")
+    shift = F.col(witness) - line["mean_signal"]
+    expected = line["mean_value"] + line["slope"] * shift
     # The further a witness is from anything seen in the baseline, the less its line is trusted.
-    tolerance = F.sqrt(variance * (1 + F.pow(signal - mean_signal, 2) / (sxx / hours)))
-    departure = (level - F.col("expected")) / F.col("tolerance")
-    verdict = F.struct(F.abs(departure), "witness", "expected", "tolerance", "noise", departure.alias("departure"))
+    tolerance = line["error"] * F.hypot(1.0, shift / line["signal_spread"])
+    verdict = F.struct(
+        F.abs((F.col("smooth") - expected) / tolerance),
+        F.when(F.col("prefix") == witness, _WETNESS).otherwise(witness).alias("witness"),
+        expected.alias("expected"),
+        tolerance.alias("tolerance"),
+    )
+    return F.when(shift.isNotNull(), verdict)
+
+
+def _expectations(signals: DataFrame, baseline_share: float) -> DataFrame:
+    """Per series and hour: what its middle witness ``expected``, within which ``tolerance``, and the drift."""
+    in_series = Window.partitionBy(SERIES)
+    in_order = in_series.orderBy("hour")
+    smooth = F.col("smooth")
+    verdicts = F.array_compact(F.array(*[_verdict(prefix) for prefix in GAUGE_STATISTICS]))
     judged = (
-        fitted.where((hours >= _MIN_BASELINE_HOURS) & (sxx > _RESOLUTION**2))
-        .withColumns({"expected": expected, "tolerance": tolerance})
-        .groupBy(*SERIES, "hour")
-        .agg(_lower_median(F.collect_list(verdict)).alias("verdict"))
-        .select(*SERIES, "hour", "verdict.*")
+        signals.withColumns({f"{prefix}_baseline": _baseline(prefix, baseline_share) for prefix in GAUGE_STATISTICS})
+        .withColumns({f"{prefix}_line": _line(prefix) for prefix in GAUGE_STATISTICS})
+        .withColumn("verdicts", verdicts)
+        .withColumn("verdict", _lower_median(F.col("verdicts")))
+        .select(*SERIES, "hour", smooth, "one_reading", "verdict.*")
+    )
+    departure = (smooth - F.col("expected")) / F.col("tolerance")
+    return judged.withColumns(
+        {
+            "drift_score": F.sum(departure).over(in_order.rangeBetween(1 - _DRIFT_HOURS, 0)) / _DRIFT_HOURS,
+            "noise": F.percentile(F.abs(F.col("one_reading") - smooth), 0.8).over(in_series) / _SIGMAS_AT_80_PERCENT,
+        }
     )
-    last_day = Window.partitionBy(SERIES).orderBy("hour").rangeBetween(1 - _DRIFT_HOURS, 0)
-    return judged.withColumn("drift_score", F.sum("departure").over(last_day) / _DRIFT_HOURS)
 
 
 def score_readings(
@@ -114,17 +134,17 @@ def score_readings(
     outlier_from: float = 6.0,
     drift_from: float = 3.0,
 ) -> DataFrame:
-    """Every corrected reading of the configured series with how far it is from what was ``expected``.
+    """Every corrected reading with how far it is from what was ``expected``.
 
     ``score`` is the reading's own departure and ``drift_score`` the series' mean departure over the last
     day, both in standard errors. ``finding`` is ``drift``, ``outlier``, ``normal``, or ``unscored`` where
-    no witness could be learned.
+    the series is not configured or no witness could be learned.
     """
     local_time = F.col("at") + F.col("utc_offset_min").cast("bigint") * MINUTE
-    values = corrected(readings, list(GAUGE_STATISTICS)).withColumn("hour", F.floor(local_time / HOUR))
-    hours = _smooth_hours(values, series_config, baseline_share)
-    series_hour = [*SERIES, "hour"]
-    judged = hours.select(series_hour).join(_expectations(_with_witnesses(hours, hourly)), series_hour, "left")
+    # Spark infers this filter for only one of the two uses of ``values``; stated here, they share one scan.
+    keyed = readings.where(F.isnotnull("site_id") & F.isnotnull("prefix"))
+    values = corrected(keyed, list(GAUGE_STATISTICS)).withColumn("hour", F.floor(local_time / HOUR))
+    judged = _expectations(_with_signals(_site_hours(values, hourly, series_config)), baseline_share)
 
     score = (F.col("value") - F.col("expected")) / F.hypot("tolerance", "noise")
     finding = (
@@ -133,7 +153,7 @@ def score_readings(
         .when(F.abs(score) >= outlier_from, "outlier")
         .otherwise("normal")
     )
-    return values.join(judged, series_hour).select(
+    return values.join(judged.hint("merge"), [*SERIES, "hour"], "left").select(
         "reading_id",
         *SERIES,
         from_micros("at").alias("instant"),

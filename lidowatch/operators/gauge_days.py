@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lidowatch.fields import GAUGE_STATISTICS, SERIES, SITE_DAY
+from lidowatch.fields import GAUGE_STATISTICS, SERIES, SERIES_DAY, SITE_DAY
 from lidowatch.functions.numbers import exact, round_decimal
 from lidowatch.operators.readings import dated, of_series, timed, with_value
 from lidowatch.operators.shaping import rows_of
@@ -23,20 +23,39 @@ def accessible_series(series_config: DataFrame, sites: DataFrame) -> DataFrame:
     return series_config.join(sites.where("gauge_access"), "site_id", "left_semi")
 
 
-def value_statistics(values: DataFrame, keys: Sequence[str] = (*SERIES, "day")) -> DataFrame:
-    """Counts, mean, maximum and minimum of ``value`` per key, to three places. Works on streams too.
-
-    The mean is per reading and summed in decimal. A key with only null values keeps its row.
-    """
+def partial_statistics(values: DataFrame, keys: Sequence[str] = SERIES_DAY) -> DataFrame:
+    """Counts, decimal total and extremes of ``value`` per key. A key with only nulls keeps its row."""
     return values.groupBy(*keys).agg(
         F.count("*").alias("readings"),
         F.count("value").alias("valid_readings"),
-        round_decimal(F.try_divide(F.sum(exact("value")), F.count("value")), _PLACES).alias("mean_value"),
-        round_decimal(F.max("value"), _PLACES).alias("max_value"),
-        round_decimal(F.min("value"), _PLACES).alias("min_value"),
+        F.sum(exact("value")).alias("total"),
+        F.max("value").alias("highest"),
+        F.min("value").alias("lowest"),
     )
 
 
+def merge_statistics(partials: DataFrame) -> DataFrame:
+    """One row of ``partial_statistics`` per series and day from several."""
+    merges = {"readings": F.sum, "valid_readings": F.sum, "total": F.sum, "highest": F.max, "lowest": F.min}
+    return partials.groupBy(SERIES_DAY).agg(*[merge(name).alias(name) for name, merge in merges.items()])
+
+
+def finish_statistics(partials: DataFrame) -> DataFrame:
+    """The mean per reading, the maximum and the minimum to three places, in place of total and extremes."""
+    figures = {
+        "mean_value": F.try_divide("total", "valid_readings"),
+        "max_value": F.col("highest"),
+        "min_value": F.col("lowest"),
+    }
+    rounded = partials.withColumns({name: round_decimal(figure, _PLACES) for name, figure in figures.items()})
+    return rounded.drop("total", "highest", "lowest")
+
+
+def value_statistics(values: DataFrame, keys: Sequence[str] = SERIES_DAY) -> DataFrame:
+    """Counts, mean, maximum and minimum of ``value`` per key."""
+    return finish_statistics(partial_statistics(values, keys))
+
+
 def daily_statistics(readings: DataFrame) -> DataFrame:
     """``value_statistics`` per series and local day over every row of the raw feed."""
     return value_statistics(with_value(dated(readings)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions.numbers import exact_sum
 from lidowatch.operators.merge import top_per_key
+from lidowatch.operators.salting import with_group_totals
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -97,6 +98,18 @@ def _descend(probes: DataFrame, donors: DataFrame, edge: float, count: int, radi
     )
 
 
+def _search_crowds(
+    probes: DataFrame, donors: DataFrame, edge: float, grids: int, count: int, radius_m: int
+) -> DataFrame:
+    """The probes joined to those donors in crowded cells that are left after ``grids`` refinements."""
+    # Of the sites at one position only the lowest ids can be among the nearest.
+    donors = top_per_key(donors, ["day", "position"], ["donor_id"], count, "place").drop("place", "cell")
+    for _ in range(grids):
+        probes = _descend(probes, donors, edge, count, radius_m)
+        edge /= _REFINEMENT
+    return probes.join(donors.withColumn("cell", _cell(F.col("position"), edge)), ["day", "cell"])
+
+
 def estimate_missing_rain(
     sites: DataFrame, history: DataFrame, count: int = 3, radius_m: int = 10_000, crowd: int = 64
 ) -> DataFrame:
@@ -105,30 +118,25 @@ def estimate_missing_rain(
     Distances are whole metres up to ``radius_m``, and ties go to the lower site id. ``crowd`` is the
     number of sites above which a cell is refined; it affects the work and never the result.
     """
-    positions = sites.select("site_id", _position().alias("position"))
-    missing = history.where(F.isnull("precip_mm")).select(SITE_DAY).join(positions, "site_id", "left")
-    donors = (
-        history.where(F.isnotnull("precip_mm"))
-        .join(positions, "site_id")
-        .select("day", "position", "precip_mm", F.col("site_id").alias("donor_id"))
-    )
-    missing = missing.withColumnRenamed("position", "origin")
-
     edge = 2.0 * (radius_m + 1)
+    positions = sites.select("site_id", _position().alias("position"), _cell(_position(), edge).alias("cell"))
+    missing = history.where(F.isnull("precip_mm")).join(positions, "site_id", "left")
+    missing = missing.select(*SITE_DAY, F.col("position").alias("origin"))
     probes = _cells_in_reach(missing.select(_SEARCH).dropna().distinct(), edge)
-    grids = _grids_needed(positions, edge, crowd)
-    if grids:
-        # Of the sites at one position only the lowest ids can be among the nearest.
-        donors = top_per_key(donors, ["day", "position"], ["donor_id"], count, "place").drop("place")
-    for _ in range(grids):
-        probes = _descend(probes, donors, edge, count, radius_m)
-        edge /= _REFINEMENT
 
-    candidates = (
-        probes.join(donors.withColumn("cell", _cell(F.col("position"), edge)), ["day", "cell"])
-        .select(*_SEARCH, "donor_id", "precip_mm", _metres_to("position").alias("metres"))
-        .where(F.col("metres") <= radius_m)
-    )
+    def donors_at(places: DataFrame) -> DataFrame:
+        amounts = history.where(F.isnotnull("precip_mm")).join(places, "site_id")
+        return amounts.select("day", "cell", "position", "precip_mm", F.col("site_id").alias("donor_id"))
+
+    if grids := _grids_needed(positions, edge, crowd):
+        counted = with_group_totals(positions, "cell", "site_id", members=(F.sum, F.lit(1)))
+        is_crowded = F.col("members") > crowd
+        in_crowds = _search_crowds(probes, donors_at(counted.where(is_crowded)), edge, grids, count, radius_m)
+        found = probes.join(donors_at(counted.where(~is_crowded)), ["day", "cell"]).unionByName(in_crowds)
+    else:
+        found = probes.join(donors_at(positions), ["day", "cell"])
+
+    candidates = found.withColumn("metres", _metres_to("position")).where(F.col("metres") <= radius_m)
     estimates = (
         top_per_key(candidates, _SEARCH, ["metres", "donor_id"], count, "place")
         .groupBy(_SEARCH)

@@ -3,6 +3,8 @@
 A site's partition in these windows is bounded by the calendar: a century is 36,525 rows.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ TRAILING_ROWS = {"precip_24h_mm": 1, "precip_48h_mm": 2, "precip_72h_mm": 3}
 # A day with at least this much rain counts as wet.
 WET_DAY_MM = 1
 
-# Few enough that a decay to the power of minus this many steps stays inside a double.
-_DECAY_BLOCK_STEPS = 256
+# Amounts are scaled up by this much at most, which leaves a double ample room.
+_LARGEST_SCALE = 1e150
 
 
 def with_trailing_totals(days: DataFrame) -> DataFrame:
@@ -47,10 +49,12 @@ def with_faded_sum(rows: DataFrame, name: str, amount: str, step: Column, decay:
     The recursion is a running sum of amounts scaled to a common step. That scale would overflow over
     years, so it restarts in every block of steps, and the earlier blocks' sums are faded and added back.
     """
-    if not 0.1 <= decay <= 1:
-        raise ValueError("decay must be between 0.1 and 1")
+    if not 0 < decay < 1:
+        raise ValueError("decay must be between 0 and 1")
+    block_steps = math.ceil(-math.log(_LARGEST_SCALE, decay))
     now, block = F.col("_step"), F.col("_block")
-    in_order = Window.partitionBy("site_id").orderBy(now)
+    # Ordering by block first changes nothing, but lets all three windows share one sort.
+    in_order = Window.partitionBy("site_id").orderBy(block, now)
     in_block = Window.partitionBy("site_id", block).orderBy(now)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -61,7 +65,7 @@ def with_faded_sum(rows: DataFrame, name: str, amount: str, step: Column, decay:
     summed = (
         rows.withColumn("_step", step)
         .repartition("site_id")
-        .withColumn("_block", floor_to(now, _DECAY_BLOCK_STEPS))
+        .withColumn("_block", floor_to(now, block_steps))
         .withColumn("_own", faded(F.sum(scaled).over(in_block), block))
         .withColumn("_end", F.when(F.lead(block).over(in_order) != block, F.struct("_step", "_own")))
         .withColumn("_ends", F.collect_list("_end").over(earlier))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BYTES_TO_BUSY_A_CORE = 32 * 2**20
+
 
 def select_renamed(rows: DataFrame, names: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the keys of ``names`` under their new names."""
@@ -50,9 +52,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores before costly parsing, if it has too few splits to busy them.
+    """Deal rows out to all cores before costly parsing, if their files are too small to keep the cores busy.
 
-    Text compresses so well that one split can hold minutes of work. Large inputs are left alone.
+    Text compresses so well that one Parquet row group can hold minutes of work. Large inputs are left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_TO_BUSY_A_CORE else rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_FIELDS, SAMPLE_TYPES, SAMPLE_VALUES, SITE_DAY
 from lidowatch.functions.arrays import without_first
-from lidowatch.functions.clock import parse_date
+from lidowatch.functions.clock import date_text, parse_date
 from lidowatch.functions.numbers import decimal_places, parse_number
 from lidowatch.functions.samples import named_cells, typed_sample
 from lidowatch.functions.text import trim_space
@@ -62,8 +62,9 @@ def apply_to_files(file_rows: DataFrame, submissions: DataFrame) -> DataFrame:
     Stored rows keep their ``pos``, by which rows of one day are to be ordered; new rows have none.
     """
     winners = _winners(submissions).select("site_id", *named_cells(F.col("cells")))
-    changed_files = file_rows.join(winners.select("site_id").distinct(), "site_id", "left_semi")
-    return without_keys(changed_files, winners, SITE_DAY).unionByName(winners, allowMissingColumns=True)
+    replaced = accepted(submissions).select("site_id", date_text(F.col("day")).alias("day"))
+    changed_files = file_rows.join(replaced.select("site_id").distinct(), "site_id", "left_semi")
+    return without_keys(changed_files, replaced, SITE_DAY).unionByName(winners, allowMissingColumns=True)
 
 
 def domain_violations(submissions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that write the stored daily table."""
+"""Jobs that write the stored daily table. Given the same output folder, they build on each other's work."""
 
 from datetime import date
 
@@ -10,14 +10,18 @@ from lidowatch.operators.history import missing_ranges, new_days, repair_gauges
 from lidowatch.operators.merge import keep_stored
 from lidowatch.operators.shaping import entries, spread
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
-from lidowatch.schemas import TABLES
-from lidowatch.sinks.store import Store, open_store
+from lidowatch.sinks.store import Commit, Store, open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources.documents import decode_documents, published_days
-from lidowatch.sources.files import read_site_files
-from lidowatch.sources.tables import read_table, read_tables
+from lidowatch.sources.tables import read_site_documents, read_table, read_tables
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
+_HISTORY = "site_history"
+
+
+def _stored_history(store: Store, data_dir: str) -> DataFrame:
+    return store.read(_HISTORY, read_table(store.spark, data_dir, _HISTORY))
+
 
 @plan
 def append_history(
@@ -29,25 +33,30 @@ def append_history(
     site's last stored one, so stored days are never revised and a repeated run adds nothing.
     """
     store = open_store(spark, output_dir, "history")
-    if not store.latest():
-        with store.commit() as commit:
-            read_table(spark, data_dir, "site_history").write.parquet(commit.path("days"))
-
+    stored = _stored_history(store, data_dir)
     sites, config, daily, hourly, readings = read_tables(
         spark, data_dir, "sites", "series_config", "weather_daily", "weather_hourly", "gauge_readings"
     )
-    stored = store.read_appended("days", TABLES["site_history"])
-    with scratch_tables(spark) as stage, store.commit() as commit:
-        ranges = stage(missing_ranges(sites, stored, run_date))
-        new_days(ranges, sites, config, daily, hourly, readings).write.parquet(commit.path("days"))
-    return store.read_appended("days", TABLES["site_history"])
+
+    def copy_on_first_run(commit: Commit) -> None:
+        if commit.number == 0:
+            stored.write.parquet(commit.path(_HISTORY))
+
+    def append(commit: Commit) -> None:
+        with scratch_tables(spark) as stage:
+            ranges = stage(missing_ranges(sites, stored, run_date))
+            new_days(ranges, sites, config, daily, hourly, readings).write.parquet(commit.additions(_HISTORY))
+
+    with store.commit() as commit:
+        run_together(spark, lambda: copy_on_first_run(commit), lambda: append(commit))
+    return _stored_history(store, data_dir)
 
 
 def _commit_import(store: Store, history: DataFrame, documents: DataFrame) -> DataFrame:
     with store.commit() as commit:
         written, _ = run_together(
             store.spark,
-            lambda: write_table(history, commit.path("history")),
+            lambda: write_table(history, commit.path(_HISTORY)),
             lambda: documents.select("site_id", "reason").dropna().write.parquet(commit.path("rejects")),
         )
     return written
@@ -62,10 +71,7 @@ def import_published_history(
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
     """Recover the daily table from each site's last published document, and list unreadable documents."""
-    if documents_dir:
-        bodies = read_site_files(spark, documents_dir, "json", "body")
-    else:
-        bodies = read_table(spark, data_dir, "site_documents")
+    bodies = read_site_documents(spark, data_dir, documents_dir)
     with scratch_tables(spark) as stage:
         documents = stage(decode_documents(spread(bodies), words=words))
         return _commit_import(open_store(spark, output_dir, "history"), published_days(documents), documents)
@@ -75,8 +81,8 @@ def import_published_history(
 def merge_documents_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the days found only in published documents to the daily table; ``origin`` tells them apart."""
     store = open_store(spark, output_dir, "history")
-    initial, bodies = read_tables(spark, data_dir, "site_history", "site_documents")
-    stored = store.read_latest("history", initial.withColumn("origin", F.lit("table")))
+    stored = _stored_history(store, data_dir).withColumn("origin", F.lit("table"))
+    bodies = read_table(spark, data_dir, "site_documents")
     with scratch_tables(spark) as stage:
         documents = stage(decode_documents(spread(bodies)))
         published = entries(documents, "daily", ["site_id"]).withColumn("origin", F.lit("document"))
@@ -87,7 +93,6 @@ def merge_documents_into_history(spark: SparkSession, data_dir: str, output_dir:
 def repair_gauge_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gauge values that stored days missed from readings that came later; return the gauge columns."""
     store = open_store(spark, output_dir, "history")
-    initial, readings = read_tables(spark, data_dir, "site_history", "gauge_readings")
-    repaired = repair_gauges(store.read_latest("history", initial), readings)
+    repaired = repair_gauges(_stored_history(store, data_dir), read_table(spark, data_dir, "gauge_readings"))
     with store.commit() as commit:
-        return write_table(repaired, commit.path("history")).select(*SITE_DAY, *GAUGE_COLUMNS, "repaired_series")
+        return write_table(repaired, commit.path(_HISTORY)).select(*SITE_DAY, *GAUGE_COLUMNS, "repaired_series")

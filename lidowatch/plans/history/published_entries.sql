@@ -1,11 +1,10 @@
--- The first entry of each day in the accepted documents, with its numbers by key.
+-- Every daily entry of the accepted documents, with its numbers by key.
 -- uses: judged_documents
 WITH listed AS (
     SELECT site_id, generate_subscripts(entries, 1) AS pos, unnest(entries) AS written
     FROM judged_documents WHERE accepted
 )
-SELECT site_id, (written ->> '$.day')::DATE AS day, map(json_keys(written), [
+SELECT site_id, pos::INTEGER AS pos, (written ->> '$.day')::DATE AS day, map(json_keys(written), [
     CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN item::DOUBLE END
     FOR item IN json_extract(written, '$.*')]) AS entry
 FROM listed
-QUALIFY row_number() OVER (PARTITION BY site_id, day ORDER BY pos) = 1

@@ -13,62 +13,25 @@ from lidowatch.fields import SITE_DAY
 from lidowatch.operators.documents import document_parts, serialize
 from lidowatch.operators.forecasts import latest_issue, published_values
 from lidowatch.operators.history import combined_days
-from lidowatch.operators.shaping import compute_once, entries, spread
+from lidowatch.operators.shaping import compute_once, spread
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
-from lidowatch.plans.payloads.fetching import Landing, fetch_run, read_landed
 from lidowatch.plans.refresh.update import Update, summarize
-from lidowatch.plans.samples.files import current_sample_files
-from lidowatch.schemas import TABLES
 from lidowatch.sinks.documents import daily_rows, read_documents, write_documents
-from lidowatch.sinks.store import Commit, Store, open_store
+from lidowatch.sinks.store import open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables
-from lidowatch.sources.documents import decode_documents
-from lidowatch.sources.files import read_site_files
-from lidowatch.sources.tables import read_table, read_tables
+from lidowatch.sources.tables import as_committed, read_sample_files, read_site_documents, read_tables
 from lidowatch.vocabulary import DUTCH, ENGLISH, Vocabulary
 
 
-def released_documents(spark: SparkSession, commit: Commit) -> DataFrame:
-    """Every site's document as of one commit of the daily job, new or carried over."""
-    carried_over = spark.read.schema(TABLES["site_documents"]).parquet(commit.path("carried_over"))
-    return read_documents(spark, commit.path("documents")).unionByName(carried_over)
-
-
-def previous_documents(store: Store, data_dir: str, documents_dir: str | None = None) -> DataFrame:
-    """The job's own last output; before its first run, the given files or the ``site_documents`` table."""
-    if latest := store.latest():
-        return released_documents(store.spark, latest)
-    if documents_dir:
-        return read_site_files(store.spark, documents_dir, "json", "body")
-    return read_table(store.spark, data_dir, "site_documents")
-
-
-def fetch_payloads(
-    landing: Landing,
-    data_dir: str,
-    published_dir: str,
-    run_date: date,
-    documents_dir: str | None = None,
-    words: Vocabulary = ENGLISH,
-) -> DataFrame:
-    """Ask the services for the days that the documents in ``published_dir`` lack, and for the forecast."""
-    spark = landing.store.spark
-    sites, config = read_tables(spark, data_dir, "sites", "series_config")
-    previous = previous_documents(Store(spark, published_dir), data_dir, documents_dir)
-    stored_days = entries(decode_documents(previous, [], words), "daily", ["site_id"])
-    return fetch_run(landing, sites, config, stored_days, run_date)
-
-
 @plan
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    landing_dir: str | None = None,
     documents_dir: str | None = None,
     samples_dir: str | None = None,
-    saved_samples_dir: str | None = None,
+    runs_from: date | None = None,
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
     """The daily job: extend and republish each site's document, and return the new documents' daily rows.
@@ -76,18 +39,17 @@ def daily_refresh(
     New weather and gauge days are added to the days of the previous document, rain totals are recomputed,
     and the samples and the forecast are replaced. Running it again on its own output changes nothing.
 
-    Inputs are the tables in ``data_dir``, unless a folder is named instead: ``landing_dir`` for the output
-    of the fetch job, ``documents_dir`` and ``samples_dir`` for files called ``<site_id>.json`` and ``.csv``.
-    ``saved_samples_dir`` is the output of the data-entry job, whose files replace those they were made from.
+    Every landed run is considered, unless ``runs_from`` says that the earlier ones need not be read again.
     """
     store = open_store(spark, output_dir, "documents")
-    sites, config = read_tables(spark, data_dir, "sites", "series_config")
-    payloads = read_landed(Store(spark, landing_dir)) if landing_dir else read_table(spark, data_dir, "payloads")
-    previous = previous_documents(store, data_dir, documents_dir)
-    files = current_sample_files(spark, data_dir, samples_dir, saved_samples_dir)
+    sites, config, payloads = read_tables(spark, data_dir, "sites", "series_config", "payloads")
+    if runs_from:
+        payloads = payloads.where(F.col("issued_on") >= F.lit(runs_from))
+    previous = as_committed(store, "site_documents", read_site_documents(spark, data_dir, documents_dir))
+    files = read_sample_files(spark, data_dir, samples_dir)
 
     with scratch_tables(spark) as stage, store.commit() as commit:
-        update = Update.from_raw(stage, sites, config, spread(payloads), spread(previous), spread(files), words)
+        update = Update.from_raw(stage, sites, config, spread(payloads), spread(previous), files, words)
         carried_over = previous.join(update.published_sites, "site_id", "left_anti")
         run_together(
             spark,

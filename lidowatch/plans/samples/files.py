@@ -1,45 +1,20 @@
 """Jobs on the sample files that each site keeps by hand."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lidowatch.operators import submissions as form
-from lidowatch.operators.merge import first_per_key
-from lidowatch.operators.shaping import spread
 from lidowatch.plans import plan
-from lidowatch.sinks.sample_csv import write_site_files
-from lidowatch.sinks.store import Commit, Store, open_store
+from lidowatch.sinks.sample_csv import write_sample_files
+from lidowatch.sinks.store import open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources import sample_files
 from lidowatch.sources.files import read_site_files
-from lidowatch.sources.tables import read_table
+from lidowatch.sources.tables import as_committed, read_sample_files, read_table
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 RECENT_SAMPLES = 10
 
 
-def _saved_files(spark: SparkSession, commit: Commit) -> DataFrame:
-    return read_site_files(spark, commit.path("sample_files"), "csv", "content")
-
-
-def current_sample_files(
-    spark: SparkSession, data_dir: str, samples_dir: str | None = None, saved_dir: str | None = None
-) -> DataFrame:
-    """Each site's file as last saved to ``saved_dir``, else as found in ``samples_dir`` or the table."""
-    if samples_dir:
-        files = read_site_files(spark, samples_dir, "csv", "content")
-    else:
-        files = read_table(spark, data_dir, "sample_files")
-    commits = Store(spark, saved_dir).commits() if saved_dir else []
-    if not commits:
-        return files
-    saves = [_saved_files(spark, commit).withColumn("save", F.lit(commit.number)) for commit in commits]
-    versions = reduce(DataFrame.unionByName, saves, files.withColumn("save", F.lit(-1)))
-    return first_per_key(versions, ["site_id"], F.desc("save")).drop("save")
-
-
 @plan
 def save_sample_submissions(
     spark: SparkSession,
@@ -54,14 +29,15 @@ def save_sample_submissions(
     """
     store = open_store(spark, output_dir, "sample-files")
     submissions = read_table(spark, data_dir, "submissions")
-    stored = sample_files.rows_by_position(current_sample_files(spark, data_dir, samples_dir, store.folder))
+    files = as_committed(store, "sample_files", read_sample_files(spark, data_dir, samples_dir))
+    rewritten = form.apply_to_files(sample_files.rows_by_position(files), submissions)
     with store.commit() as commit:
         run_together(
             spark,
-            lambda: write_site_files(form.apply_to_files(stored, submissions), commit.path("sample_files"), words),
+            lambda: write_sample_files(rewritten, commit.additions("sample_files"), words),
             lambda: form.rejected(submissions).write.parquet(commit.path("rejects")),
         )
-    return sample_files.rows_by_position(_saved_files(spark, commit))
+    return sample_files.rows_by_position(read_site_files(spark, commit.additions("sample_files"), "csv"))
 
 
 @plan
@@ -73,7 +49,7 @@ def import_sample_files(
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
     """Load sample files of differing layouts into one typed table, and list the files that are rejected."""
-    files = spread(current_sample_files(spark, data_dir, samples_dir))
+    files = read_sample_files(spark, data_dir, samples_dir)
     with scratch_tables(spark) as stage, open_store(spark, output_dir, "imported-samples").commit() as commit:
         decoded = stage(sample_files.decode_sample_files(files, words))
         samples, _ = run_together(
@@ -85,15 +61,13 @@ def import_sample_files(
 
 
 @plan
-def list_recent_samples(
-    spark: SparkSession, data_dir: str, samples_dir: str | None = None, saved_samples_dir: str | None = None
-) -> DataFrame:
+def list_recent_samples(spark: SparkSession, data_dir: str, samples_dir: str | None = None) -> DataFrame:
     """The last ten rows of each site's file, newest first, as the entry form lists them."""
-    files = current_sample_files(spark, data_dir, samples_dir, saved_samples_dir)
+    files = read_sample_files(spark, data_dir, samples_dir)
     return sample_files.listing(sample_files.last_rows(files, RECENT_SAMPLES))
 
 
 @plan
 def audit_sample_files(spark: SparkSession, data_dir: str, samples_dir: str | None = None) -> DataFrame:
     """For each file, its layout and the numbers of ragged, undated, repeated and unsorted rows."""
-    return sample_files.audit_files(current_sample_files(spark, data_dir, samples_dir))
+    return sample_files.audit_files(read_sample_files(spark, data_dir, samples_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.fields import SAMPLE_VALUES, SITE_DAY
 from lidowatch.operators import submissions as form
-from lidowatch.operators.shaping import conform, spread
+from lidowatch.operators.shaping import spread
 from lidowatch.operators.water_quality import FOCUS_COUNTS, count_changes
 from lidowatch.plans import plan
 from lidowatch.schemas import VERSIONED_SAMPLES
@@ -19,12 +19,12 @@ from lidowatch.sources.tables import read_table, read_tables
 def upsert_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge submissions into the samples table; the newest entry for a date replaces the whole row."""
     store = open_store(spark, output_dir, "samples")
-    initial, submissions = read_tables(spark, data_dir, "water_samples", "submissions")
-    stored = store.read_latest("samples", conform(initial, VERSIONED_SAMPLES))
+    submissions = read_table(spark, data_dir, "submissions")
+    stored = store.read("water_samples", read_table(spark, data_dir, "water_samples", VERSIONED_SAMPLES))
     with store.commit() as commit:
         merged, _ = run_together(
             spark,
-            lambda: write_table(form.apply_to_table(stored, submissions), commit.path("samples")),
+            lambda: write_table(form.apply_to_table(stored, submissions), commit.path("water_samples")),
             lambda: form.rejected(submissions).write.parquet(commit.path("rejects")),
         )
     return merged

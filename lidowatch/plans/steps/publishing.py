@@ -1,4 +1,4 @@
-"""The stages in which stored rows become a document."""
+"""The stages in which stored rows become documents and files."""
 
 from datetime import date
 
@@ -12,8 +12,13 @@ from lidowatch.operators.water_quality import newest_samples
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.plans.refresh.jobs import stored_document_parts
 from lidowatch.plans.samples.files import RECENT_SAMPLES
+from lidowatch.plans.steps.sources import scan_samples_csv
+from lidowatch.sinks.documents import daily_rows, write_document_files
+from lidowatch.sinks.sample_csv import write_sample_files
+from lidowatch.sinks.store import open_store
 from lidowatch.sources.sample_files import LISTED_MEASURES
-from lidowatch.sources.tables import read_table
+from lidowatch.sources.tables import read_site_documents, read_table
+from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
 @plan
@@ -56,3 +61,27 @@ def build_site_document(spark: SparkSession, data_dir: str, run_date: date = DEF
         F.size("samples").alias("sample_count"),
         F.size("forecast").alias("forecast_count"),
     )
+
+
+@plan
+def sink_site_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    words: Vocabulary = ENGLISH,
+) -> DataFrame:
+    """Write each site's document as a file of its own for a web server; return the daily rows read back."""
+    with open_store(spark, output_dir, "document-files").commit() as commit:
+        write_document_files(stored_document_parts(spark, data_dir, run_date, words), commit.path("files"))
+    return daily_rows(read_site_documents(spark, data_dir, commit.path("files")), words)
+
+
+@plan
+def sink_samples_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Vocabulary = ENGLISH
+) -> DataFrame:
+    """Write each site's stored samples as a file of its own to be kept by hand; return the rows read back."""
+    with open_store(spark, output_dir, "sample-files").commit() as commit:
+        write_sample_files(read_table(spark, data_dir, "water_samples"), commit.additions("sample_files"), words)
+    return scan_samples_csv(spark, data_dir, commit.additions("sample_files"), words)

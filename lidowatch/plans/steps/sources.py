@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from lidowatch.fields import RUN, SERIES, WEATHER_FIELDS
 from lidowatch.functions.samples import named_cells
 from lidowatch.operators import runs, submissions
-from lidowatch.operators.shaping import entries
+from lidowatch.operators.shaping import entries, spread
 from lidowatch.plans import plan
 from lidowatch.plans.payloads.jobs import gauge_series_status, read_decoded
+from lidowatch.sources.documents import decode_documents
 from lidowatch.sources.payloads import is_sound
-from lidowatch.sources.sample_files import listing, rows_by_position
-from lidowatch.sources.tables import read_table
+from lidowatch.sources.sample_files import decode_sample_files, file_samples, listing, rows_by_position
+from lidowatch.sources.tables import read_sample_files, read_site_documents, read_table
+from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
 @plan
@@ -42,6 +44,24 @@ def skip_failed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.skipped_series(gauge_series_status(spark, data_dir))
 
 
+@plan
+def scan_published_history(
+    spark: SparkSession, data_dir: str, documents_dir: str | None = None, words: Vocabulary = ENGLISH
+) -> DataFrame:
+    """Every daily entry of every readable document in the order listed, repeated days included."""
+    documents = spread(read_site_documents(spark, data_dir, documents_dir))
+    return entries(decode_documents(documents, words=words), "daily", ["site_id"])
+
+
+@plan
+def scan_samples_csv(
+    spark: SparkSession, data_dir: str, samples_dir: str | None = None, words: Vocabulary = ENGLISH
+) -> DataFrame:
+    """Every dated row of every readable sample file as the daily job reads it: typed, by header name."""
+    files = read_sample_files(spark, data_dir, samples_dir)
+    return file_samples(decode_sample_files(files, words)).where(F.isnotnull("day"))
+
+
 @plan
 def scan_samples_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every sample file as the entry form reads it: 16 text cells by position."""

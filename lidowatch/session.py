@@ -9,6 +9,13 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression dominates the time to build these wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These rows take much work per stored byte, so small inputs are still worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # No job emits anything on a watermark alone.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lidowatch.fields import SAMPLE_TYPES, STORED_MEASURES
 from lidowatch.operators.rain import TRAILING_ROWS
 from lidowatch.schemas import ddl
+from lidowatch.sinks.site_files import file_per_site
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 DAILY_TYPES = {
@@ -21,6 +22,11 @@ def write_documents(documents: DataFrame, path: str) -> None:
     documents.select("body").write.text(path)
 
 
+def write_document_files(parts: DataFrame, path: str) -> None:
+    """Write the nested rows of ``document_parts`` to a new folder as one JSON file per site."""
+    file_per_site(parts, parts.drop("site_id").columns).json(path, ignoreNullFields=False)
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``site_id`` and ``body`` of the documents that ``write_documents`` wrote. Each begins with its id."""
     site_id = F.regexp_extract("value", r'\A\{"site_id":(-?[0-9]+),', 1).cast("bigint")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lidowatch.operators.merge import first_per_key
 from lidowatch.operators.shaping import empty_table
-from lidowatch.sinks.folders import exists
 from lidowatch.sinks.store import Commit, Store
 
 
@@ -32,16 +31,12 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Every row since the last snapshot with the number of its ``commit``, superseded ones included."""
-        parts = []
-        for commit in reversed(self.store.commits()):
-            is_snapshot = exists(self.store.spark, self._path(commit, True))
-            parts.append(self._load(self._path(commit, is_snapshot)).withColumn("commit", F.lit(commit.number)))
-            if is_snapshot:
-                break
-        else:
-            seed = empty_table(self.store.spark, self.schema) if self.seed is None else self.seed
-            parts.append(seed.withColumn("commit", F.lit(-1)))
-        return reduce(DataFrame.unionByName, parts)
+        parts, is_whole = self.store.parts(self.name)
+        tables = {number: self._load(path) for number, path in parts}
+        if not is_whole:
+            tables[-1] = empty_table(self.store.spark, self.schema) if self.seed is None else self.seed
+        numbered = [rows.withColumn("commit", F.lit(number)) for number, rows in tables.items()]
+        return reduce(DataFrame.unionByName, numbered)
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The current row of each key among ``versions``."""
@@ -58,13 +53,11 @@ class KeyedTable:
 
     def write(self, changes: DataFrame, commit: Commit) -> None:
         """Store changed rows as part of an open commit."""
-        is_snapshot = (commit.number + 1) % self.snapshot_every == 0
-        if is_snapshot:
-            changes = self.current(self.versions().unionByName(changes.withColumn("commit", F.lit(commit.number))))
-        self._save(changes, self._path(commit, is_snapshot))
-
-    def _path(self, commit: Commit, is_snapshot: bool) -> str:
-        return commit.path(f"{self.name}_snapshot" if is_snapshot else self.name)
+        if (commit.number + 1) % self.snapshot_every:
+            self._save(changes, commit.additions(self.name))
+        else:
+            versions = self.versions().unionByName(changes.withColumn("commit", F.lit(commit.number)))
+            self._save(self.current(versions), commit.path(self.name))
 
     def _load(self, path: str) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(path)

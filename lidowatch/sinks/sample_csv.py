@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_FIELDS, SITE_DAY
 from lidowatch.schemas import TABLES
+from lidowatch.sinks.site_files import file_per_site
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 # By default Spark escapes with backslashes and trims cells as it writes them.
@@ -16,14 +17,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Site folders are dealt into this many parent folders, which are listed in parallel.
-_SHARDS = 64
-
 
 def write_samples(samples: DataFrame, path: str) -> None:
     """Write typed samples to a new folder. A file holds many sites, each one's rows together by day."""
     ordered = samples.select("site_id", *SAMPLE_FIELDS).repartition("site_id").sortWithinPartitions(*SITE_DAY)
-    ordered.write.csv(path, emptyValue="", **_DIALECT)
+    ordered.write.option("maxRecordsPerFile", 0).csv(path, emptyValue="", **_DIALECT)
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
@@ -39,13 +37,8 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("pos", F.row_number().over(in_file_order)).drop("line")
 
 
-def write_site_files(rows: DataFrame, path: str, words: Vocabulary = ENGLISH) -> None:
-    """Write text rows to a new folder as one file per site, sorted by day text and then by ``pos``."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        rows.withColumn("shard", F.pmod(F.xxhash64("site_id"), F.lit(_SHARDS)))
-        .repartition(tasks, "site_id")
-        .sortWithinPartitions("shard", *SITE_DAY, "pos")
-        .select("shard", "site_id", *[F.col(name).alias(words[name]) for name in SAMPLE_FIELDS])
-    )
-    ordered.write.partitionBy("shard", "site_id").csv(path, emptyValue="", **_DIALECT)
+def write_sample_files(rows: DataFrame, path: str, words: Vocabulary = ENGLISH) -> None:
+    """Write one file of the 16 fields per site to a new folder, sorted by day and then by ``pos`` if any."""
+    order = [name for name in ("day", "pos") if name in rows.columns]
+    cells = [F.col(name).alias(words[name]) for name in SAMPLE_FIELDS]
+    file_per_site(rows, cells, *order).csv(path, emptyValue="", **_DIALECT)

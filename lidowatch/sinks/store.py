@@ -24,9 +24,13 @@ class Commit(NamedTuple):
     folder: str
 
     def path(self, table: str) -> str:
-        """Where this commit keeps a table."""
+        """Where this commit keeps a table that it writes whole."""
         return f"{self.folder}/{table}"
 
+    def additions(self, table: str) -> str:
+        """Where this commit keeps the rows that it adds to a table."""
+        return self.path(f"{table}_added")
+
 
 class Store:
     """A job's output folder, as a sequence of commits."""
@@ -54,15 +58,27 @@ class Store:
         yield Commit(number, f"{self.folder}/{name}")
         create_marker(self.spark, f"{self.folder}/_commits/{name}")
 
-    def read_latest(self, table: str, initial: DataFrame) -> DataFrame:
-        """A Parquet table that every commit replaces, which is ``initial`` before the first commit."""
-        latest = self.latest()
-        return self.spark.read.schema(initial.schema).parquet(latest.path(table)) if latest else initial
-
-    def read_appended(self, table: str, schema: str) -> DataFrame:
-        """A Parquet table that every commit adds rows to."""
-        paths = [commit.path(table) for commit in self.commits()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+    def parts(self, table: str) -> tuple[list[tuple[int, str]], bool]:
+        """The commit numbers and paths that make up a table now, and whether one holds it whole."""
+        parts = []
+        for commit in reversed(self.commits()):
+            present = {commit.path(name) for name in list_names(self.spark, commit.folder)}
+            parts += [(commit.number, path) for path in present & {commit.path(table), commit.additions(table)}]
+            if commit.path(table) in present:
+                return parts, True
+        return parts, False
+
+    def read(self, table: str, initial: DataFrame) -> DataFrame:
+        """A Parquet table as last written whole, or else ``initial``, with the rows added to it since."""
+        parts, is_whole = self.parts(table)
+        if not parts:
+            return initial
+        committed = self.spark.read.schema(initial.schema).parquet(*[path for _, path in parts])
+        return committed if is_whole else initial.union(committed)
+
+    def read_added(self, table: str, schema: str) -> DataFrame:
+        """A Parquet table that began empty."""
+        return self.read(table, empty_table(self.spark, schema))
 
 
 def open_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:

@@ -3,46 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lidowatch.fields import SERIES
-from lidowatch.functions.clock import HOUR, MINUTE, floor_to, from_micros, to_micros
-from lidowatch.operators.gauge_days import value_statistics
+from lidowatch.fields import SERIES, SERIES_DAY
+from lidowatch.functions.clock import HOUR, MINUTE, date_of, floor_to, from_micros, to_micros
+from lidowatch.functions.numbers import EXACT_TYPE
+from lidowatch.operators.gauge_days import finish_statistics, merge_statistics, partial_statistics
 from lidowatch.operators.merge import top_per_key
 from lidowatch.operators.readings import corrected, dated, usable, with_value
 from lidowatch.sinks.keyed_table import KeyedTable
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together, scratch_tables
 from lidowatch.streaming.job import StreamJob
-
-_SERIES_DAY = [*SERIES, "day"]
+from lidowatch.streaming.seen_ids import SeenIds
 
 
 class GaugeDailyStats(StreamJob):
-    """Daily statistics per series, in which a redelivered reading counts once.
-
-    No reading is ever too late, so there is no watermark and the set of seen ids keeps growing. Run it
-    with the RocksDB state store, which holds that set on disk.
-    """
+    """Daily statistics per series, in which a reading counts once, however often and late it is delivered."""
 
     feed = "gauge_readings"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         schema = (
             "site_id bigint, prefix string, day date, readings bigint, valid_readings bigint, "
-            "mean_value double, max_value double, min_value double"
+            f"total {EXACT_TYPE}, highest double, lowest double"
         )
-        self.statistics = KeyedTable(self.store, "statistics", schema, _SERIES_DAY)
+        self.statistics = KeyedTable(self.store, "statistics", schema, SERIES_DAY)
+        self.seen = SeenIds(f"{self.store.folder}/seen", "reading_id", "received_on")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        values = with_value(dated(stream)).select("reading_id", *_SERIES_DAY, "value")
-        return value_statistics(values.dropDuplicates(["reading_id"]))
+        received_on = date_of("received_at").alias("received_on")
+        return dated(stream).select("reading_id", received_on, *SERIES_DAY, "value_text")
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        self.statistics.write(batch, commit)
+        with scratch_tables(self.spark) as stage:
+            fresh = stage(self.seen.unseen(batch, commit.number))
+            stored = self.statistics.lookup(fresh.select(SERIES_DAY))
+            updated = merge_statistics(partial_statistics(with_value(fresh)).unionByName(stored))
+            run_together(
+                self.spark,
+                lambda: self.statistics.write(updated, commit),
+                lambda: self.seen.record(fresh, commit.number),
+            )
 
     def result(self) -> DataFrame:
-        return self.statistics.read()
+        return finish_statistics(self.statistics.read())
 
 
 class LatestGaugeValues(StreamJob):
@@ -96,8 +100,8 @@ class LateReadings(StreamJob):
         self.marks = KeyedTable(self.store, "marks", "site_id bigint, prefix string, mark date, seen_id bigint", SERIES)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        readings = dated(batch).select("reading_id", *_SERIES_DAY)
-        arrived = readings.groupBy(_SERIES_DAY).agg(
+        readings = dated(batch).select("reading_id", *SERIES_DAY)
+        arrived = readings.groupBy(SERIES_DAY).agg(
             F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id")
         )
         with scratch_tables(self.spark) as stage:
@@ -109,7 +113,7 @@ class LateReadings(StreamJob):
             run_together(
                 self.spark,
                 lambda: self.marks.write(marks, commit),
-                lambda: self._late(readings, days).write.parquet(commit.path("late")),
+                lambda: self._late(readings, days).write.parquet(commit.additions("late")),
             )
 
     @staticmethod
@@ -132,18 +136,18 @@ class LateReadings(StreamJob):
         reading_id = F.col("reading_id")
         earlier_steps = F.filter("overtaking", lambda step: step["first_id"] < reading_id)
         return (
-            readings.join(overtaken, _SERIES_DAY)
+            readings.join(overtaken, SERIES_DAY)
             .where(F.isnull("seen_id") | (reading_id > F.col("seen_id")))
             .withColumn("high_water_day", F.greatest("mark", F.array_max(earlier_steps["day"])))
             .where(F.col("high_water_day") > F.col("day"))
-            .select("reading_id", *_SERIES_DAY, "high_water_day")
+            .select("reading_id", *SERIES_DAY, "high_water_day")
             .distinct()
             .withColumn("days_late", F.datediff("high_water_day", "day"))
         )
 
     def result(self) -> DataFrame:
         schema = "reading_id bigint, site_id bigint, prefix string, day date, high_water_day date, days_late int"
-        return self.store.read_appended("late", schema)
+        return self.store.read_added("late", schema)
 
 
 class LockPairs(StreamJob):
@@ -189,8 +193,8 @@ class LockPairs(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        batch.write.parquet(commit.path("pairs"))
+        batch.write.parquet(commit.additions("pairs"))
 
     def result(self) -> DataFrame:
         schema = "upstream_id bigint, downstream_id bigint, site_id bigint, instant timestamp_ntz, drop_m double"
-        return self.store.read_appended("pairs", schema)
+        return self.store.read_added("pairs", schema)

@@ -69,7 +69,7 @@ class DailyRefresh(StreamJob):
             run_together(
                 self.spark,
                 lambda: self.republished.write(update.documents(run_date), commit),
-                lambda: update.rejects().write.parquet(commit.path("rejects")),
+                lambda: update.rejects().write.parquet(commit.additions("rejects")),
             )
 
     def result(self) -> DataFrame:
@@ -82,4 +82,4 @@ class DailyRefresh(StreamJob):
 
     def rejects(self) -> DataFrame:
         """Every input that was not used, once, with the reason."""
-        return self.store.read_appended("rejects", REJECT_SCHEMA).distinct()
+        return self.store.read_added("rejects", REJECT_SCHEMA).distinct()

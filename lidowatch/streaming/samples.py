@@ -29,7 +29,7 @@ class SampleUpserts(StreamJob):
         run_together(
             self.spark,
             lambda: self.samples.write(form.winning_samples(batch), commit),
-            lambda: form.rejected(batch).write.parquet(commit.path("rejects")),
+            lambda: form.rejected(batch).write.parquet(commit.additions("rejects")),
         )
 
     def result(self) -> DataFrame:
@@ -37,4 +37,4 @@ class SampleUpserts(StreamJob):
 
     def rejects(self) -> DataFrame:
         """Each rejected submission once, with the reason."""
-        return self.store.read_appended("rejects", _REJECT_SCHEMA).distinct()
+        return self.store.read_added("rejects", _REJECT_SCHEMA).distinct()

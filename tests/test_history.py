@@ -2,12 +2,16 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from lidowatch.fields import WEATHER_FIELDS
 from lidowatch.operators.history import missing_ranges
 from lidowatch.plans.history.jobs import append_history, merge_documents_into_history, repair_gauge_history
+from lidowatch.plans.history.reports import combined_daily_table
 from lidowatch.sinks.store import Store
 from lidowatch.sources.tables import read_table
-from tests.building import at, day, site, write_tables
+from tests.building import at, day, reading, site, write_tables
 from tests.comparing import assert_same_rows, rows
 
 
@@ -34,7 +38,7 @@ def test_appending_writes_only_new_days_and_never_revises_one(spark, tmp_path):
     append(day(31), 2.0)
     assert dict(rows(append(day(31), 3.0), "day", "precip_mm")) == {day(28): None, day(29): 1, day(30): 2, day(31): 2}
     commits = Store(spark, str(tmp_path / "out")).commits()
-    assert [spark.read.parquet(commit.path("days")).count() for commit in commits] == [1, 1, 2, 0]
+    assert [spark.read.parquet(commit.additions("site_history")).count() for commit in commits] == [1, 2, 0]
 
 
 def test_repairing_keeps_the_weather_and_finds_nothing_the_second_time(spark, odd_dir, tmp_path):
@@ -42,9 +46,26 @@ def test_repairing_keeps_the_weather_and_finds_nothing_the_second_time(spark, od
     assert max(rows(first, "repaired_series")) > (0,) == max(rows(second, "repaired_series"))
     assert_same_rows(first.drop("repaired_series"), second.drop("repaired_series"))
     weather = ["site_id", "day", *WEATHER_FIELDS.values()]
-    written = spark.read.parquet(Store(spark, str(tmp_path)).latest().path("history"))
+    written = spark.read.parquet(Store(spark, str(tmp_path)).latest().path("site_history"))
     assert rows(written, *weather) == rows(read_table(spark, odd_dir, "site_history"), *weather)
 
 
 def test_merging_documents_twice_equals_once(spark, odd_dir, tmp_path):
-    assert_same_rows(*[merge_documents_into_history(spark, odd_dir, str(tmp_path)) for _ in range(2)])
+    assert_same_rows(*[merge_documents_into_history(spark, odd_dir, str(tmp_path)).drop("origin") for _ in range(2)])
+
+
+def test_jobs_build_on_each_other_and_reports_see_their_work(spark, tmp_path):
+    document = {"site_id": 1, "body": '{"daily": [{"day": "2026-10-30", "precip_mm": 1}]}'}
+    feed = [{"site_id": 1, "day": day(31), "fetched_at": at(31), "precipitation_sum": 2}]
+    late = [reading(at(30), 1.5, reading_id=1)]
+    data = write_tables(tmp_path, sites=[site(1)], site_documents=[document], weather_daily=feed, gauge_readings=late)
+    for job in (merge_documents_into_history, repair_gauge_history, append_history):
+        job(spark, data, f"{data}/site_history")
+    daily = combined_daily_table(spark, data)
+    assert rows(daily, "day", "precip_48h_mm", "level_mean") == [(day(30), 1, 1.5), (day(31), 3, None)]
+
+
+def test_a_new_data_folder_has_no_history_but_a_mistyped_one_is_an_error(spark, tmp_path):
+    assert read_table(spark, str(tmp_path), "site_history").isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_table(spark, str(tmp_path / "mistyped"), "site_history")

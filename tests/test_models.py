@@ -130,4 +130,4 @@ def test_planted_drift_and_spikes_are_found_and_a_flood_is_not(table):
     assert drifting.hour.max() == 479
     spikes = outliers[outliers.prefix != "level"]
     assert sorted(zip(spikes.prefix, spikes.hour)) == [("discharge", hour) for hour in spike_hours]
-    assert scored[scored.site_id > 1][["site_id", "finding"]].to_numpy().tolist() == [[2, "unscored"]]
+    assert list(scored.finding[scored.site_id > 1]) == ["unscored"] * 2

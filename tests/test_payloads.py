@@ -136,8 +136,9 @@ def test_a_failed_series_is_recorded_and_leaves_the_others_alone(spark, tmp_path
         (day(28), 1.667, 1.0, None),
         (day(29), None, None, None),
     ]
-    skipped = spark.read.parquet(Store(spark, str(tmp_path / "out")).latest().path("skipped_series"))
-    assert dict(rows(skipped, "prefix", "reason")) == {
+    recorded = spark.read.parquet(Store(spark, str(tmp_path / "out")).latest().path("series_status"))
+    assert dict(rows(recorded, "prefix", "status")) == {
+        "discharge": "loaded",
         "level": "fetch_failed",
         "upstream_level": "unresolved",
         "downstream_level": "lookup_failed",

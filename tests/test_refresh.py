@@ -1,6 +1,7 @@
 """The daily job and the documents it publishes. The damaged documents are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from lidowatch.fields import SAMPLE_FIELDS
 from lidowatch.plans.history.jobs import import_published_history
 from lidowatch.plans.refresh import jobs
-from lidowatch.plans.refresh.jobs import daily_refresh, publish_site_documents, released_documents, run_summary
+from lidowatch.plans.refresh.jobs import daily_refresh, publish_site_documents, run_summary
 from lidowatch.plans.steps.publishing import nest_records, records_to_json
 from lidowatch.sinks.store import Store
+from lidowatch.sources.tables import read_table
 from lidowatch.sql_files import load_sql
 from lidowatch.vocabulary import DUTCH
 from tests.building import day, forecast_answer, numbered, payload, site, weather_answer, write_tables
@@ -28,7 +30,7 @@ def run_of(site_id: int, issued_on, rain: dict) -> list[dict]:
 
 
 def released(spark, folder) -> dict[int, str]:
-    return dict(rows(released_documents(spark, Store(spark, str(folder)).latest())))
+    return dict(rows(read_table(spark, str(Path(folder).parent), "site_documents")))
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,7 @@ def four_sites(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def output(spark, four_sites, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("published"))
+    folder = str(tmp_path_factory.mktemp("published") / "site_documents")
     daily_refresh(spark, four_sites, folder)
     return folder
 
@@ -110,7 +112,7 @@ def test_a_stop_and_a_rerun_change_nothing(spark, four_sites, output, monkeypatc
 def test_dutch_files_in_folders_are_read_and_published_in_dutch(spark, tmp_path):
     payloads = numbered(run_of(1, day(31), {day(31): 4}), "payload_id")
     data = write_tables(tmp_path / "data", sites=[site(1)], payloads=payloads)
-    files, out = tmp_path / "files", str(tmp_path / "out")
+    files, out = tmp_path / "files", str(tmp_path / "site_documents")
     files.mkdir()
     (files / "1.json").write_text(json.dumps({"data": [{"datum": "2026-10-30", "neerslag_mm": 1.5}]}, indent=2))
     (files / "1.csv").write_text("datum,ss_ecoli,notities\n2026-10-31,120,één eend\n", encoding="utf-8")

@@ -6,14 +6,10 @@ from random import Random
 
 from lidowatch.fields import SAMPLE_FIELDS
 from lidowatch.operators import submissions as form
-from lidowatch.plans.samples.files import (
-    current_sample_files,
-    import_sample_files,
-    list_recent_samples,
-    save_sample_submissions,
-)
+from lidowatch.plans.samples.files import import_sample_files, list_recent_samples, save_sample_submissions
 from lidowatch.plans.samples.tables import export_samples_csv, upsert_samples
 from lidowatch.sinks.store import Store
+from lidowatch.sources.tables import read_table
 from tests.building import HEADER, day, numbered, write_tables
 from tests.comparing import assert_same_rows, rows
 
@@ -45,10 +41,10 @@ def test_saving_replaces_by_date_and_leaves_other_files_alone(spark, tmp_path):
             entry(4, "2026-02-30"),
         ],
     )
-    out = str(tmp_path / "out")
+    out = f"{data}/sample_files"
     saved = save_sample_submissions(spark, data, out)
 
-    [[header, *lines]] = read_csv_files(tmp_path / "out")
+    [[header, *lines]] = read_csv_files(Path(out))
     assert header == SAMPLE_FIELDS
     assert [(line[0], line[1], line[15]) for line in lines] == [
         ("", "undated", ""),
@@ -61,7 +57,7 @@ def test_saving_replaces_by_date_and_leaves_other_files_alone(spark, tmp_path):
     assert rows(rejects, "seq", "reason") == [(3, "missing"), (4, "bad_date")]
 
     assert_same_rows(save_sample_submissions(spark, data, out), saved)
-    files = dict(rows(current_sample_files(spark, data, saved_dir=out)))
+    files = dict(rows(read_table(spark, data, "sample_files")))
     assert files[1].startswith(HEADER) and files[2] == untouched
 
 

@@ -11,20 +11,26 @@ from lidowatch.sinks.workspace import materialize, run_together, scratch_tables,
 from tests.comparing import rows
 
 
-def test_a_stopped_run_is_invisible(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    assert rows(store.read_appended("numbers", "id bigint")) == []
+def test_a_table_is_its_last_whole_version_and_the_finished_additions(spark, tmp_path):
+    store, initial = Store(spark, str(tmp_path)), spark.range(1)
+
+    def numbers() -> list[int]:
+        return [number for (number,) in rows(store.read("numbers", initial))]
+
+    assert numbers() == [0]
     with store.commit() as commit:
-        spark.range(1).write.parquet(commit.path("numbers"))
+        spark.range(1, 2).write.parquet(commit.additions("numbers"))
     with pytest.raises(InterruptedError), store.commit() as commit:
-        spark.range(1, 2).write.parquet(commit.path("numbers"))
+        spark.range(2, 3).write.parquet(commit.path("numbers"))
         raise InterruptedError
-    assert rows(store.read_latest("numbers", spark.range(0))) == [(0,)]
+    assert numbers() == [0, 1]
 
     with store.commit() as commit:
-        spark.range(2, 3).write.parquet(commit.path("numbers"))
-    assert [commit.number for commit in store.commits()] == [0, 1]
-    assert rows(store.read_appended("numbers", "id bigint")) == [(0,), (2,)]
+        spark.range(3, 4).write.parquet(commit.path("numbers"))
+    with store.commit() as commit:
+        spark.range(4, 5).write.parquet(commit.additions("numbers"))
+    assert numbers() == [3, 4]
+    assert [commit.number for commit in store.commits()] == [0, 1, 2]
 
 
 def test_a_keyed_table_reads_no_further_back_than_its_snapshot(spark, tmp_path):
