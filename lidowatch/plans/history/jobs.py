@@ -70,7 +70,7 @@ def import_published_history(
     documents_dir: str | None = None,
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
-    """Recover the daily table from each site's last published document, and list unreadable documents."""
+    """Start the daily table anew from each site's last published document, and list unreadable documents."""
     bodies = read_site_documents(spark, data_dir, documents_dir)
     with scratch_tables(spark) as stage:
         documents = stage(decode_documents(spread(bodies), words=words))

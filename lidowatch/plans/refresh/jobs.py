@@ -1,7 +1,7 @@
 """Publishing one JSON document per site.
 
-A commit of the daily job holds ``documents`` (the new ones, as JSON Lines), ``carried_over`` (the previous
-documents of all other sites, byte for byte, in Parquet since they may span lines) and ``rejects``.
+A commit of the daily job holds ``documents`` (the new ones, as JSON Lines), ``documents_carried_over`` (the
+previous documents of all other sites) and ``rejects``.
 """
 
 from datetime import date
@@ -13,13 +13,15 @@ from lidowatch.fields import SITE_DAY
 from lidowatch.operators.documents import document_parts, serialize
 from lidowatch.operators.forecasts import latest_issue, published_values
 from lidowatch.operators.history import combined_days
-from lidowatch.operators.shaping import compute_once, spread
+from lidowatch.operators.shaping import compute_once, empty_table, spread
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.plans.refresh.update import Update, summarize
-from lidowatch.sinks.documents import daily_rows, read_documents, write_documents
+from lidowatch.schemas import TABLES
+from lidowatch.sinks.documents import daily_rows
+from lidowatch.sinks.maintained import carried_over, document_table, republished
 from lidowatch.sinks.store import open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables
-from lidowatch.sources.tables import as_committed, read_sample_files, read_site_documents, read_tables
+from lidowatch.sources.tables import read_sample_files, read_site_documents, read_tables
 from lidowatch.vocabulary import DUTCH, ENGLISH, Vocabulary
 
 
@@ -45,19 +47,18 @@ def daily_refresh(
     sites, config, payloads = read_tables(spark, data_dir, "sites", "series_config", "payloads")
     if runs_from:
         payloads = payloads.where(F.col("issued_on") >= F.lit(runs_from))
-    previous = as_committed(store, "site_documents", read_site_documents(spark, data_dir, documents_dir))
-    files = read_sample_files(spark, data_dir, samples_dir)
+    documents = document_table(store, read_site_documents(spark, data_dir, documents_dir))
+    previous, files = documents.read(), read_sample_files(spark, data_dir, samples_dir)
 
     with scratch_tables(spark) as stage, store.commit() as commit:
         update = Update.from_raw(stage, sites, config, spread(payloads), spread(previous), files, words)
-        carried_over = previous.join(update.published_sites, "site_id", "left_anti")
+        unchanged = carried_over(previous.join(update.published_sites, "site_id", "left_anti"))
         run_together(
             spark,
-            lambda: write_documents(update.documents(run_date), commit.path("documents")),
-            lambda: carried_over.write.parquet(commit.path("carried_over")),
+            lambda: documents.replace(republished(update.documents(run_date)).union(unchanged), commit),
             lambda: update.rejects().write.parquet(commit.path("rejects")),
         )
-    return daily_rows(read_documents(spark, commit.path("documents")), words)
+    return daily_rows(documents.read().where("not is_carried_over"), words)
 
 
 @plan
@@ -78,9 +79,12 @@ def stored_document_parts(
 
 
 def _publish(parts: DataFrame, output_dir: str | None) -> DataFrame:
-    with open_store(parts.sparkSession, output_dir, "documents").commit() as commit:
-        write_documents(serialize(parts), commit.path("documents"))
-    return read_documents(parts.sparkSession, commit.path("documents"))
+    """Replace all documents in the output, and return them as read back."""
+    store = open_store(parts.sparkSession, output_dir, "documents")
+    documents = document_table(store, empty_table(store.spark, TABLES["site_documents"]))
+    with store.commit() as commit:
+        documents.replace(republished(serialize(parts)), commit)
+    return documents.read().where("not is_carried_over")
 
 
 @plan

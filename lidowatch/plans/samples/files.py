@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.operators import submissions as form
 from lidowatch.plans import plan
-from lidowatch.sinks.sample_csv import write_sample_files
+from lidowatch.sinks.maintained import sample_file_table
 from lidowatch.sinks.store import open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources import sample_files
 from lidowatch.sources.files import read_site_files
-from lidowatch.sources.tables import as_committed, read_sample_files, read_table
+from lidowatch.sources.tables import read_sample_files, read_table
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 RECENT_SAMPLES = 10
@@ -29,12 +29,12 @@ def save_sample_submissions(
     """
     store = open_store(spark, output_dir, "sample-files")
     submissions = read_table(spark, data_dir, "submissions")
-    files = as_committed(store, "sample_files", read_sample_files(spark, data_dir, samples_dir))
-    rewritten = form.apply_to_files(sample_files.rows_by_position(files), submissions)
+    files = sample_file_table(store, read_sample_files(spark, data_dir, samples_dir), words)
+    rewritten = form.apply_to_files(sample_files.rows_by_position(files.read()), submissions)
     with store.commit() as commit:
         run_together(
             spark,
-            lambda: write_sample_files(rewritten, commit.additions("sample_files"), words),
+            lambda: files.update(rewritten, commit),
             lambda: form.rejected(submissions).write.parquet(commit.path("rejects")),
         )
     return sample_files.rows_by_position(read_site_files(spark, commit.additions("sample_files"), "csv"))

@@ -7,10 +7,10 @@ from lidowatch.operators import submissions as form
 from lidowatch.operators.shaping import spread
 from lidowatch.operators.water_quality import FOCUS_COUNTS, count_changes
 from lidowatch.plans import plan
-from lidowatch.schemas import VERSIONED_SAMPLES
+from lidowatch.sinks.maintained import sample_table
 from lidowatch.sinks.sample_csv import read_samples, write_samples
 from lidowatch.sinks.store import open_store
-from lidowatch.sinks.workspace import run_together, write_table
+from lidowatch.sinks.workspace import run_together
 from lidowatch.sources.documents import decode_documents, published_days
 from lidowatch.sources.tables import read_table, read_tables
 
@@ -20,14 +20,14 @@ def upsert_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge submissions into the samples table; the newest entry for a date replaces the whole row."""
     store = open_store(spark, output_dir, "samples")
     submissions = read_table(spark, data_dir, "submissions")
-    stored = store.read("water_samples", read_table(spark, data_dir, "water_samples", VERSIONED_SAMPLES))
+    samples = sample_table(store, read_table(spark, data_dir, "water_samples"))
     with store.commit() as commit:
-        merged, _ = run_together(
+        run_together(
             spark,
-            lambda: write_table(form.apply_to_table(stored, submissions), commit.path("water_samples")),
+            lambda: samples.replace(form.apply_to_table(samples.read(), submissions), commit),
             lambda: form.rejected(submissions).write.parquet(commit.path("rejects")),
         )
-    return merged
+    return samples.read()
 
 
 @plan

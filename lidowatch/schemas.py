@@ -43,6 +43,3 @@ TABLES = {
         "value_text string, received_at timestamp_ntz"
     ),
 }
-
-# The samples table once submissions are merged into it; ``seq`` is null for rows that predate them.
-VERSIONED_SAMPLES = f"{TABLES['water_samples']}, seq bigint"

@@ -1,4 +1,4 @@
-"""A table that micro-batches update by key, on plain files."""
+"""A table that runs and micro-batches update by key, on plain files."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,59 +8,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.operators.merge import first_per_key
-from lidowatch.operators.shaping import empty_table
 from lidowatch.sinks.store import Commit, Store
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each commit holds only the rows that it changes, so the cost of a batch follows its own size.
+    """Each commit holds only the rows that it changes, so what a batch writes follows its own size.
 
-    Of the rows of one key, the one that is highest in the columns ``precedence`` is current, and then the
-    one committed last. ``seed`` holds the rows from before the first commit. Every ``snapshot_every``
-    commits the whole table is written, which bounds the number of commits that a reader has to merge.
+    ``initial`` has the schema and the rows from before the first commit. Of the rows of one key, the one
+    that is highest in the columns ``precedence`` is current, and then the one committed last. Every
+    ``snapshot_every`` commits the whole table is written too, which bounds what a reader has to merge.
     """
 
     store: Store
     name: str
-    schema: str
+    initial: DataFrame
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    seed: DataFrame | None = None
     snapshot_every: int = 32
 
-    def versions(self) -> DataFrame:
-        """Every row since the last snapshot with the number of its ``commit``, superseded ones included."""
-        parts, is_whole = self.store.parts(self.name)
-        tables = {number: self._load(path) for number, path in parts}
-        if not is_whole:
-            tables[-1] = empty_table(self.store.spark, self.schema) if self.seed is None else self.seed
-        numbered = [rows.withColumn("commit", F.lit(number)) for number, rows in tables.items()]
-        return reduce(DataFrame.unionByName, numbered)
-
-    def current(self, versions: DataFrame) -> DataFrame:
-        """The current row of each key among ``versions``."""
-        order = [F.desc_nulls_last(name) for name in [*self.precedence, "commit"]]
-        return first_per_key(versions, self.keys, *order).drop("commit")
-
     def read(self) -> DataFrame:
         """The table as of the last finished commit."""
-        return self.current(self.versions())
+        layers = self._layers()
+        return layers[0] if len(layers) == 1 else self._current(_stacked(layers))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some of the keys."""
-        return self.current(self.versions().join(wanted.distinct(), wanted.columns, "left_semi"))
+        return self._current(_stacked(self._layers()).join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def all_versions(self) -> DataFrame:
+        """The current rows and some that they superseded, unmerged, for a reader that merges them anyway."""
+        return reduce(DataFrame.unionByName, self._layers())
 
-    def write(self, changes: DataFrame, commit: Commit) -> None:
-        """Store changed rows as part of an open commit."""
-        if (commit.number + 1) % self.snapshot_every:
-            self._save(changes, commit.additions(self.name))
-        else:
-            versions = self.versions().unionByName(changes.withColumn("commit", F.lit(commit.number)))
-            self._save(self.current(versions), commit.path(self.name))
+    def update(self, changes: DataFrame, commit: Commit) -> None:
+        """Store changed rows, one per key, as part of an open commit."""
+        self._save_changes(changes, commit.additions(self.name))
+        if (commit.number + 1) % self.snapshot_every == 0:
+            layers = [*self._layers(), self._load_changes(commit.additions(self.name))]
+            self.replace(self._current(_stacked(layers)), commit)
 
-    def _load(self, path: str) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(path)
+    def replace(self, rows: DataFrame, commit: Commit) -> None:
+        """Store the whole table as part of an open commit."""
+        rows.write.parquet(commit.path(self.name))
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _load_whole(self, path: str) -> DataFrame:
+        return self.store.spark.read.schema(self.initial.schema).parquet(path)
+
+    def _save_changes(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
+
+    def _load_changes(self, path: str) -> DataFrame:
+        return self._load_whole(path)
+
+    def _layers(self) -> list[DataFrame]:
+        """The last whole version and the changes since, oldest first."""
+        whole, additions = self.store.paths(self.name)
+        return [self._load_whole(whole) if whole else self.initial, *map(self._load_changes, additions)]
+
+    def _current(self, stacked: DataFrame) -> DataFrame:
+        order = [F.desc_nulls_last(name) for name in [*self.precedence, "_layer"]]
+        return first_per_key(stacked, self.keys, *order).drop("_layer")
+
+
+def _stacked(layers: list[DataFrame]) -> DataFrame:
+    numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
+    return reduce(DataFrame.unionByName, numbered)

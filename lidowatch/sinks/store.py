@@ -58,23 +58,24 @@ class Store:
         yield Commit(number, f"{self.folder}/{name}")
         create_marker(self.spark, f"{self.folder}/_commits/{name}")
 
-    def parts(self, table: str) -> tuple[list[tuple[int, str]], bool]:
-        """The commit numbers and paths that make up a table now, and whether one holds it whole."""
-        parts = []
+    def paths(self, table: str) -> tuple[str | None, list[str]]:
+        """Where a table was last written whole, if ever, and its additions from then on, oldest first."""
+        additions: list[str] = []
         for commit in reversed(self.commits()):
             present = {commit.path(name) for name in list_names(self.spark, commit.folder)}
-            parts += [(commit.number, path) for path in present & {commit.path(table), commit.additions(table)}]
+            if commit.additions(table) in present:
+                additions.insert(0, commit.additions(table))
             if commit.path(table) in present:
-                return parts, True
-        return parts, False
+                return commit.path(table), additions
+        return None, additions
 
     def read(self, table: str, initial: DataFrame) -> DataFrame:
         """A Parquet table as last written whole, or else ``initial``, with the rows added to it since."""
-        parts, is_whole = self.parts(table)
-        if not parts:
-            return initial
-        committed = self.spark.read.schema(initial.schema).parquet(*[path for _, path in parts])
-        return committed if is_whole else initial.union(committed)
+        whole, additions = self.paths(table)
+        reader = self.spark.read.schema(initial.schema)
+        if whole:
+            return reader.parquet(whole, *additions)
+        return initial.union(reader.parquet(*additions)) if additions else initial
 
     def read_added(self, table: str, schema: str) -> DataFrame:
         """A Parquet table that began empty."""

@@ -4,59 +4,29 @@ A table starts as the Parquet file or folder ``<name>.parquet``. If a job has be
 beside it as its output, the table is read as that job left it, so every job and report sees the others' work.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lidowatch.operators.merge import first_per_key
 from lidowatch.operators.shaping import empty_table
 from lidowatch.schemas import TABLES
-from lidowatch.sinks.documents import read_documents
 from lidowatch.sinks.folders import exists
+from lidowatch.sinks.maintained import document_table, sample_file_table, sample_table
 from lidowatch.sinks.store import Store
 from lidowatch.sources.files import read_site_files
 
-# The tables that jobs write. A new data folder need not have them yet.
-MAINTAINED_TABLES = {"payloads", "site_documents", "sample_files", "site_history", "water_samples"}
-
-
-def _released_documents(store: Store, initial: DataFrame) -> DataFrame:
-    latest = store.latest()
-    if not latest:
-        return initial
-    documents = read_documents(store.spark, latest.path("documents"))
-    if not exists(store.spark, latest.path("carried_over")):
-        return documents
-    return documents.unionByName(store.spark.read.schema(initial.schema).parquet(latest.path("carried_over")))
-
-
-def _saved_sample_files(store: Store, initial: DataFrame) -> DataFrame:
-    parts, _ = store.parts("sample_files")
-    if not parts:
-        return initial
-    saves = [read_site_files(store.spark, path, "csv").withColumn("save", F.lit(number)) for number, path in parts]
-    versions = reduce(DataFrame.unionByName, saves, initial.withColumn("save", F.lit(-1)))
-    return first_per_key(versions, ["site_id"], F.desc("save")).drop("save")
-
-
-def as_committed(store: Store, name: str, initial: DataFrame) -> DataFrame:
-    """The table ``name`` after the commits in ``store``, given what it held before the first."""
-    if name == "site_documents":
-        return _released_documents(store, initial)
-    if name == "sample_files":
-        return _saved_sample_files(store, initial)
-    return store.read(name, initial)
+# The tables that jobs append to and those that they update by key. A new data folder need not have them yet.
+_APPENDED = {"payloads", "site_history"}
+_KEYED = {"site_documents": document_table, "sample_files": sample_file_table, "water_samples": sample_table}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """One table of a data folder, with its declared schema unless another is given."""
-    schema, path = schema or TABLES[name], f"{data_dir}/{name}.parquet"
-    if name not in MAINTAINED_TABLES:
-        return spark.read.schema(schema).parquet(path)
-    is_new = not exists(spark, path) and exists(spark, data_dir)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, with its declared schema."""
+    schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    is_new = name in {*_APPENDED, *_KEYED} and not exists(spark, path) and exists(spark, data_dir)
     initial = empty_table(spark, schema) if is_new else spark.read.schema(schema).parquet(path)
-    return as_committed(Store(spark, f"{data_dir}/{name}"), name, initial)
+    store = Store(spark, f"{data_dir}/{name}")
+    if name in _KEYED and store.latest():
+        return _KEYED[name](store, initial).read().select(initial.columns)
+    return store.read(name, initial) if name in _APPENDED else initial
 
 
 def read_site_documents(spark: SparkSession, data_dir: str, documents_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streaming jobs on the gauge feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lidowatch.fields import SERIES, SERIES_DAY
@@ -21,28 +23,28 @@ class GaugeDailyStats(StreamJob):
 
     feed = "gauge_readings"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    @cached_property
+    def statistics(self) -> KeyedTable:
         schema = (
             "site_id bigint, prefix string, day date, readings bigint, valid_readings bigint, "
             f"total {EXACT_TYPE}, highest double, lowest double"
         )
-        self.statistics = KeyedTable(self.store, "statistics", schema, SERIES_DAY)
-        self.seen = SeenIds(f"{self.store.folder}/seen", "reading_id", "received_on")
+        return self.keyed_table("statistics", schema, SERIES_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_on = date_of("received_at").alias("received_on")
         return dated(stream).select("reading_id", received_on, *SERIES_DAY, "value_text")
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
+        seen = SeenIds(f"{self.store.folder}/seen", "reading_id", "received_on")
         with scratch_tables(self.spark) as stage:
-            fresh = stage(self.seen.unseen(batch, commit.number))
+            fresh = stage(seen.unseen(batch, commit.number))
             stored = self.statistics.lookup(fresh.select(SERIES_DAY))
             updated = merge_statistics(partial_statistics(with_value(fresh)).unionByName(stored))
             run_together(
                 self.spark,
-                lambda: self.statistics.write(updated, commit),
-                lambda: self.seen.record(fresh, commit.number),
+                lambda: self.statistics.update(updated, commit),
+                lambda: seen.record(fresh, commit.number),
             )
 
     def result(self) -> DataFrame:
@@ -54,10 +56,10 @@ class LatestGaugeValues(StreamJob):
 
     feed = "gauge_readings"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    @cached_property
+    def values(self) -> KeyedTable:
         schema = "site_id bigint, prefix string, latest array<struct<at bigint, reading_id bigint, value double>>"
-        self.values = KeyedTable(self.store, "values", schema, SERIES)
+        return self.keyed_table("values", schema, SERIES)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         reading = ["at", "reading_id", "value"]
@@ -66,7 +68,7 @@ class LatestGaugeValues(StreamJob):
         # At most four readings per series are left to compare.
         instants = arrived.unionByName(stored).groupBy(*SERIES, "at").agg(F.max(F.struct(reading)).alias("reading"))
         latest = F.slice(F.sort_array(F.collect_list("reading"), asc=False), 1, 2)
-        self.values.write(instants.groupBy(SERIES).agg(latest.alias("latest")), commit)
+        self.values.update(instants.groupBy(SERIES).agg(latest.alias("latest")), commit)
 
     def result(self) -> DataFrame:
         current, previous = F.get("latest", 0), F.get("latest", 1)
@@ -95,9 +97,9 @@ class LateReadings(StreamJob):
 
     feed = "gauge_readings"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.marks = KeyedTable(self.store, "marks", "site_id bigint, prefix string, mark date, seen_id bigint", SERIES)
+    @cached_property
+    def marks(self) -> KeyedTable:
+        return self.keyed_table("marks", "site_id bigint, prefix string, mark date, seen_id bigint", SERIES)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         readings = dated(batch).select("reading_id", *SERIES_DAY)
@@ -112,7 +114,7 @@ class LateReadings(StreamJob):
             )
             run_together(
                 self.spark,
-                lambda: self.marks.write(marks, commit),
+                lambda: self.marks.update(marks, commit),
                 lambda: self._late(readings, days).write.parquet(commit.additions("late")),
             )
 

@@ -1,84 +1,57 @@
 """Keeping every site's document current as runs land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.operators.shaping import spread
 from lidowatch.plans.refresh.update import REJECT_SCHEMA, Update
-from lidowatch.schemas import TABLES
-from lidowatch.sinks.documents import daily_rows, read_documents, write_documents
+from lidowatch.sinks.documents import daily_rows
 from lidowatch.sinks.keyed_table import KeyedTable
+from lidowatch.sinks.maintained import document_table
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together, scratch_tables
+from lidowatch.sources.tables import read_table, read_tables
 from lidowatch.streaming.job import StreamJob
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
-class _DocumentTable(KeyedTable):
-    """A keyed table whose commits are the published JSON Lines files themselves."""
-
-    def _load(self, path: str) -> DataFrame:
-        return read_documents(self.store.spark, path)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        write_documents(rows, path)
-
-
+@dataclass
 class DailyRefresh(StreamJob):
     """The daily job on a stream of payloads. Each batch republishes only the sites that it has runs for.
 
-    A stored day is never revised, so all payloads of a run must land in one batch, which one file per
-    group of runs ensures, and a site's runs must land in order. Documents are dated by the batch's last run.
+    A stored day is never revised, so all payloads of a run must land in one batch, and a site's runs must
+    land in order. Documents are dated by the batch's last run. Sites, series and sample files are read from
+    ``data_dir`` anew for every batch.
     """
 
-    feed = "payloads"
-    tables = ("sites", "series_config", "site_documents", "sample_files")
+    data_dir: str
+    words: Vocabulary = ENGLISH
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        sites: DataFrame,
-        series_config: DataFrame,
-        site_documents: DataFrame,
-        sample_files: DataFrame,
-        words: Vocabulary = ENGLISH,
-    ):
-        super().__init__(spark, output_dir)
-        self.sites = sites
-        self.series_config = series_config
-        self.initial_documents = site_documents
-        self.sample_files = sample_files
-        self.words = words
-        self.republished = _DocumentTable(self.store, "documents", TABLES["site_documents"], ["site_id"])
+    feed = "payloads"
 
-    def _document_versions(self) -> DataFrame:
-        return self.republished.versions().unionByName(self.initial_documents.withColumn("commit", F.lit(-1)))
+    @property
+    def documents(self) -> KeyedTable:
+        """Every site's current document, republished or still the initial one."""
+        return document_table(self.store, read_table(self.spark, self.data_dir, "site_documents"))
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
+        sites, config, all_files = read_tables(self.spark, self.data_dir, "sites", "series_config", "sample_files")
         active = batch.select("site_id").distinct()
-
-        def of_active_sites(rows: DataFrame) -> DataFrame:
-            return rows.join(active, "site_id", "left_semi")
-
-        previous = self.republished.current(of_active_sites(self._document_versions()))
-        files = of_active_sites(self.sample_files)
+        previous, files = self.documents.lookup(active), all_files.join(active, "site_id", "left_semi")
         with scratch_tables(self.spark) as stage:
-            update = Update.from_raw(stage, self.sites, self.series_config, spread(batch), previous, files, self.words)
+            update = Update.from_raw(stage, sites, config, spread(batch), previous, files, self.words)
             run_date = update.payloads.agg(F.max("issued_on")).first()[0]
             run_together(
                 self.spark,
-                lambda: self.republished.write(update.documents(run_date), commit),
+                lambda: self.documents.update(update.documents(run_date), commit),
                 lambda: update.rejects().write.parquet(commit.additions("rejects")),
             )
 
     def result(self) -> DataFrame:
         """The daily rows of the documents that the stream has republished."""
-        return daily_rows(self.republished.read(), self.words)
-
-    def documents(self) -> DataFrame:
-        """Every site's current document, republished or still the initial one."""
-        return self.republished.current(self._document_versions())
+        return daily_rows(self.documents.read().where("not is_carried_over"), self.words)
 
     def rejects(self) -> DataFrame:
         """Every input that was not used, once, with the reason."""

@@ -1,34 +1,38 @@
 """Applying form submissions to the samples table as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
 
-from lidowatch.fields import SAMPLE_FIELDS, SITE_DAY
+from pyspark.sql import DataFrame
+
+from lidowatch.fields import SAMPLE_FIELDS
 from lidowatch.operators import submissions as form
-from lidowatch.operators.shaping import conform
-from lidowatch.schemas import VERSIONED_SAMPLES, all_of_type
+from lidowatch.schemas import all_of_type
 from lidowatch.sinks.keyed_table import KeyedTable
+from lidowatch.sinks.maintained import sample_table
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together
+from lidowatch.sources.tables import read_table
 from lidowatch.streaming.job import StreamJob
 
 _REJECT_SCHEMA = f"seq bigint, site_id bigint, {all_of_type(SAMPLE_FIELDS, 'string')}, reason string"
 
 
+@dataclass
 class SampleUpserts(StreamJob):
-    """The samples table in which the highest ``seq`` of a site and day wins, whenever it arrives."""
+    """The samples table of ``data_dir``, in which the highest ``seq`` of a day wins whenever it arrives."""
+
+    data_dir: str
 
     feed = "submissions"
-    tables = ("water_samples",)
 
-    def __init__(self, spark: SparkSession, output_dir: str, water_samples: DataFrame):
-        super().__init__(spark, output_dir)
-        seed = conform(water_samples, VERSIONED_SAMPLES)
-        self.samples = KeyedTable(self.store, "samples", VERSIONED_SAMPLES, SITE_DAY, ["seq"], seed)
+    @property
+    def samples(self) -> KeyedTable:
+        return sample_table(self.store, read_table(self.spark, self.data_dir, "water_samples"))
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         run_together(
             self.spark,
-            lambda: self.samples.write(form.winning_samples(batch), commit),
+            lambda: self.samples.update(form.winning_samples(batch), commit),
             lambda: form.rejected(batch).write.parquet(commit.additions("rejects")),
         )
 

@@ -1,6 +1,8 @@
 """Streaming jobs on the hourly rain feed and on forecast issues."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.fields import FORECAST_DAYS, FORECAST_FIELDS, SITE_DAY
@@ -22,25 +24,28 @@ class RainTotals(StreamJob):
 
     feed = "weather_hourly"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    @cached_property
+    def hours(self) -> KeyedTable:
         newest_then_largest = ["fetched_at", "precipitation"]
-        self.hours = KeyedTable(self.store, "hours", TABLES[self.feed], ["site_id", "ts_local"], newest_then_largest)
+        return self.keyed_table("hours", TABLES[self.feed], ["site_id", "ts_local"], newest_then_largest)
+
+    @cached_property
+    def totals(self) -> KeyedTable:
         schema = "site_id bigint, span_start timestamp_ntz, hours int, total_mm double, peak_mm_h double"
-        self.totals = KeyedTable(self.store, "totals", schema, ["site_id", "span_start"])
+        return self.keyed_table("totals", schema, ["site_id", "span_start"])
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         # Only hours within a day of the batch's can share a span with it; the bounds prune the stored files.
         day = date_of("ts_local")
         first_day, end_day = batch.agg(F.date_sub(F.min(day), 1), F.date_add(F.max(day), 2)).first()
         nearby = (F.col("ts_local") >= F.lit(first_day)) & (F.col("ts_local") < F.lit(end_day))
-        hours = current_hours(self.hours.versions().where(nearby).drop("commit").unionByName(batch))
+        hours = current_hours(self.hours.all_versions().where(nearby).unionByName(batch))
         touched = with_spans(batch).select(*self.totals.keys).distinct()
         totals = span_totals(with_spans(hours)).join(touched, touched.columns, "left_semi")
         run_together(
             self.spark,
-            lambda: self.hours.write(current_hours(batch), commit),
-            lambda: self.totals.write(totals, commit),
+            lambda: self.hours.update(current_hours(batch), commit),
+            lambda: self.totals.update(totals, commit),
         )
 
     def result(self) -> DataFrame:
@@ -53,10 +58,10 @@ class CurrentForecast(StreamJob):
     feed = "forecast_issues"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    @cached_property
+    def forecasts(self) -> KeyedTable:
         schema = f"site_id bigint, week array<struct<issued_at timestamp_ntz, day date, {FORECAST_VALUES}>>"
-        self.forecasts = KeyedTable(self.store, "forecasts", schema, ["site_id"])
+        return self.keyed_table("forecasts", schema, ["site_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = stream.select(
@@ -72,7 +77,7 @@ class CurrentForecast(StreamJob):
         return sites.select("site_id", week.alias("week"))
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        self.forecasts.write(batch, commit)
+        self.forecasts.update(batch, commit)
 
     def result(self) -> DataFrame:
         days = self.forecasts.read().select("site_id", F.inline("week"))

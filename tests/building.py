@@ -59,8 +59,10 @@ def land(folder: Path, name: str, records: list[dict]) -> None:
     """Add one file of a table's rows to the folder that a stream reads. Each is newer than the one before."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, records), folder / f"{number}.parquet")
-    os.utime(folder / f"{number}.parquet", (time.time() + number,) * 2)
+    unfinished = folder / "_unfinished"
+    pq.write_table(arrow_table(name, records), unfinished)
+    os.utime(unfinished, (time.time() + number,) * 2)
+    unfinished.rename(folder / f"{number}.parquet")
 
 
 def site(site_id: int, **changes) -> dict:

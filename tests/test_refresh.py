@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_FIELDS
 from lidowatch.plans.history.jobs import import_published_history
-from lidowatch.plans.refresh import jobs
 from lidowatch.plans.refresh.jobs import daily_refresh, publish_site_documents, run_summary
 from lidowatch.plans.steps.publishing import nest_records, records_to_json
+from lidowatch.sinks import maintained
 from lidowatch.sinks.store import Store
 from lidowatch.sources.tables import read_table
 from lidowatch.sql_files import load_sql
@@ -100,7 +100,7 @@ def test_a_stop_and_a_rerun_change_nothing(spark, four_sites, output, monkeypatc
 
     before = released(spark, output)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(jobs, "write_documents", write_then_stop)
+        patch.setattr(maintained, "write_documents", write_then_stop)
         daily_refresh(spark, four_sites, output)
     assert released(spark, output) == before
 

@@ -1,13 +1,18 @@
 """Commits, keyed tables and work folders."""
 
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from lidowatch.sinks.folders import exists
 from lidowatch.sinks.keyed_table import KeyedTable
+from lidowatch.sinks.maintained import document_table, sample_file_table
 from lidowatch.sinks.store import Store
 from lidowatch.sinks.workspace import materialize, run_together, scratch_tables, shared_folder
+from lidowatch.sources.tables import read_table
+from tests.building import HEADER, day, write_tables
 from tests.comparing import rows
 
 
@@ -38,15 +43,38 @@ def test_a_keyed_table_reads_no_further_back_than_its_snapshot(spark, tmp_path):
         return spark.sql(f"values {values}").toDF("key", "version")
 
     store = Store(spark, str(tmp_path))
-    table = KeyedTable(store, "t", "key int, version int", ["key"], ["version"], table_of("(1, 0), (9, 0)"), 3)
+    table = KeyedTable(store, "t", table_of("(1, 0), (9, 0)"), ["key"], ["version"], snapshot_every=3)
     for changes in ["(1, 5)", "(1, 4), (2, 1)", "(3, 1)", "(2, 2)"]:
         with store.commit() as commit:
-            table.write(table_of(changes), commit)
+            table.update(table_of(changes), commit)
     assert dict(rows(table.read())) == {1: 5, 2: 2, 3: 1, 9: 0}
-    assert set(rows(table.versions(), "commit")) == {(2,), (3,)}
+    assert {Path(file).parts[-3][:8] for file in table.read().inputFiles()} == {"00000002", "00000003"}
     assert rows(table.lookup(table_of("(2, 0), (7, 0)").select("key"))) == [(2, 2)]
 
 
+def test_snapshots_keep_untouched_documents_and_files_byte_for_byte(spark, table, tmp_path):
+    untouched = ' {\r\n"cut off'
+    data = write_tables(
+        tmp_path,
+        site_documents=[{"site_id": site_id, "body": untouched} for site_id in (1, 2)],
+        sample_files=[{"site_id": site_id, "content": untouched} for site_id in (1, 2)],
+    )
+
+    def update(name: str, open_table, changes) -> list[tuple]:
+        store = Store(spark, f"{data}/{name}")
+        with store.commit() as commit:
+            replace(open_table(store, read_table(spark, data, name)), snapshot_every=2).update(changes, commit)
+        return rows(read_table(spark, data, name))
+
+    for number in (1, 2, 3):
+        body = f'{{"site_id":1,"edition":{number}}}'
+        document = table("site_documents", [{"site_id": 1, "body": body}])
+        assert update("site_documents", document_table, document) == [(1, body), (2, untouched)]
+        sample = table("water_samples", [{"site_id": 1, "day": day(number)}])
+        content = f"{HEADER}\n{day(number)}{',' * 15}\n"
+        assert update("sample_files", sample_file_table, sample) == [(1, content), (2, untouched)]
+
+
 def test_scratch_tables_are_removed_and_nothing_else(spark):
     kept = materialize(spark.range(3), "kept")
     with scratch_tables(spark) as stage:

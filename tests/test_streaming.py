@@ -12,14 +12,16 @@ from lidowatch.operators.forecasts import latest_issue
 from lidowatch.operators.gauge_days import daily_statistics
 from lidowatch.operators.hourly_rain import current_hours, span_totals, with_spans
 from lidowatch.operators.submissions import rejected
+from lidowatch.plans.samples.files import save_sample_submissions
 from lidowatch.sinks import store
-from lidowatch.sources.tables import read_table, read_tables, stream_table
+from lidowatch.sinks.documents import daily_rows
+from lidowatch.sources.tables import read_table, stream_table
 from lidowatch.sql_files import load_sql
 from lidowatch.streaming.gauges import GaugeDailyStats, LateReadings, LatestGaugeValues, LockPairs
 from lidowatch.streaming.refresh import DailyRefresh
 from lidowatch.streaming.samples import SampleUpserts
 from lidowatch.streaming.weather import CurrentForecast, RainTotals
-from tests.building import at, land
+from tests.building import at, day, forecast_answer, land, numbered, payload, site, weather_answer, write_tables
 from tests.comparing import assert_same_rows, rows, run_sql
 
 
@@ -37,12 +39,12 @@ def records(odd_dir):
 
 
 @pytest.fixture
-def run_roughly(spark, odd_dir, tmp_path, monkeypatch):
+def run_roughly(spark, tmp_path, monkeypatch):
     """Runs a job over three deliveries; the second crashes just before and then just after its commit."""
 
-    def run(job_type, deliveries):
+    def run(job_type, deliveries, **options):
         def resume():
-            job = job_type(spark, str(tmp_path / "out"), *read_tables(spark, odd_dir, *job_type.tables))
+            job = job_type(spark, str(tmp_path / "out"), **options)
             job.catch_up(stream_table(spark, str(tmp_path / "feed"), job_type.feed))
             return job
 
@@ -71,20 +73,44 @@ def run_roughly(spark, odd_dir, tmp_path, monkeypatch):
 
 def test_documents_equal_those_of_the_daily_job(run_roughly, records, odd_dir):
     payloads = records("payloads")
-    run_dates = thirds(sorted({payload["issued_on"] for payload in payloads}))
-    job = run_roughly(DailyRefresh, [[p for p in payloads if p["issued_on"] in dates] for dates in run_dates])
+    run_dates = thirds(sorted({record["issued_on"] for record in payloads}))
+    deliveries = [[record for record in payloads if record["issued_on"] in dates] for dates in run_dates]
+    job = run_roughly(DailyRefresh, deliveries, data_dir=odd_dir)
     expected = run_sql(load_sql("daily_refresh"), odd_dir)
     assert_same_rows(job.result(), expected)
 
-    documents, republished = dict(rows(job.documents())), set(expected["site_id"].to_pylist())
+    documents, republished = dict(rows(job.documents.read(), "site_id", "body")), set(expected["site_id"].to_pylist())
     for initial in records("site_documents"):
         assert (documents[initial["site_id"]] == initial["body"]) == (initial["site_id"] not in republished)
     unsound = f"SELECT payload_id, status AS reason FROM ({load_sql('quarantine_payloads')}) WHERE status <> 'sound'"
     assert_same_rows(job.rejects().select("payload_id", "reason").dropna(), run_sql(unsound, odd_dir))
 
 
+def test_a_running_stream_picks_up_samples_saved_in_the_meantime(spark, tmp_path):
+    entry = {"seq": 1, "site_id": 1, "day": "2026-10-30", "focus_ecoli": "120"}
+    data = write_tables(tmp_path, sites=[site(1)], submissions=[entry])
+    job = DailyRefresh(spark, f"{data}/site_documents", data)
+
+    def land_run(number: int) -> None:
+        answers = {"weather": weather_answer([day(number)]), "forecast": forecast_answer([])}
+        run = [payload(kind, answer, issued_on=day(number)) for kind, answer in answers.items()]
+        land(tmp_path / "feed", job.feed, numbered(run, "payload_id"))
+
+    land_run(30)
+    query = job.start(stream_table(spark, str(tmp_path / "feed"), job.feed), every="1 second")
+    try:
+        query.processAllAvailable()
+        save_sample_submissions(spark, data, f"{data}/sample_files")
+        land_run(31)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    published = daily_rows(read_table(spark, data, "site_documents"))
+    assert rows(published, "day", "focus_ecoli") == [(day(30), 120), (day(31), None)]
+
+
 def test_submissions_may_arrive_in_any_order(spark, run_roughly, records, odd_dir):
-    job = run_roughly(SampleUpserts, thirds(shuffled(records("submissions") * 2)))
+    job = run_roughly(SampleUpserts, thirds(shuffled(records("submissions") * 2)), data_dir=odd_dir)
     assert_same_rows(job.result(), run_sql(load_sql("upsert_samples"), odd_dir))
     assert_same_rows(job.rejects(), rejected(read_table(spark, odd_dir, "submissions")))
 
