@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.models.site_model import BINOMIAL, GAUSSIAN, Family, SiteModel
+from lidowatch.operators.merge import overlay
 from lidowatch.operators.water_quality import bloom_flag, log_count
 
 # Rain washes bacteria in and sunlight kills them; blooms need warm, bright, calm and dry spells.
@@ -15,15 +16,15 @@ ECOLI_FEATURES = ["rain_1d", "rain_2d", "rain_3d", "sunshine_3d", "warmth_7d", "
 BLOOM_FEATURES = ["warmth_3d", "warmth_7d", "sunshine_3d", "wind_3d", "rain_3d"]
 
 
-def recent_conditions(history: DataFrame) -> DataFrame:
-    """The features of every stored day. Each looks only at that day and earlier ones of its site."""
+def with_recent_conditions(history: DataFrame) -> DataFrame:
+    """Add the features of every stored day. Each looks only at that day and earlier ones of its site."""
     calendar = Window.partitionBy("site_id").orderBy("day_number")
 
     def over_days(aggregate: Column, days: int) -> Column:
         return aggregate.over(calendar.rangeBetween(1 - days, 0))
 
     return history.withColumn("day_number", F.unix_date("day")).select(
-        *SITE_DAY,
+        *history.columns,
         *[F.log1p(over_days(F.sum("precip_mm"), days)).alias(f"rain_{days}d") for days in (1, 2, 3)],
         *[over_days(F.avg("temp_mean_c"), days).alias(f"warmth_{days}d") for days in (3, 7)],
         over_days(F.avg("sunshine_hours"), 3).alias("sunshine_3d"),
@@ -38,9 +39,9 @@ def _nowcast(
     """Learn from the samples before ``cutoff``; give each stored day from then on its prediction and label."""
     labels = samples.select(*SITE_DAY, label.cast("double").alias("label")).where(F.isnotnull("label"))
     is_past = F.col("day") < F.lit(cutoff)
-    model = SiteModel.fit(recent_conditions(history.where(is_past)).join(labels, SITE_DAY), features, family)
-    predicted = model.predict(recent_conditions(history).where(~is_past), "prediction")
-    return predicted.join(labels, SITE_DAY, "left")
+    days = overlay(history, labels)
+    model = SiteModel.fit(with_recent_conditions(days.where(is_past)).where(F.isnotnull("label")), features, family)
+    return model.predict(with_recent_conditions(days).where(~is_past), "prediction")
 
 
 def ecoli_nowcast(samples: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:

@@ -8,7 +8,7 @@ from lidowatch.models.forecast_bias import corrected_temperatures
 from lidowatch.models.gauge_anomalies import score_readings
 from lidowatch.models.nowcasts import bloom_nowcast, ecoli_nowcast
 from lidowatch.models.site_clusters import cluster_profiles, quality_profiles
-from lidowatch.models.site_lines import rating_curves, water_temperature_lines
+from lidowatch.models.site_lines import discharge_estimates, rating_curves, water_temperature_lines
 from lidowatch.plans import plan
 from lidowatch.sources.tables import read_table, read_tables
 
@@ -40,6 +40,12 @@ def fit_rating_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_curves(read_table(spark, data_dir, "gauge_readings"))
 
 
+@plan
+def estimate_missing_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discharge of the stored days on which only the level gauge worked, from the site's rating curve."""
+    return discharge_estimates(read_table(spark, data_dir, "site_history"), fit_rating_curves(spark, data_dir))
+
+
 @plan
 def correct_forecast_temperature(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_FORECAST_CUTOFF

@@ -46,3 +46,14 @@ def rating_curves(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     )
     curves = _fit_lines(hours, F.ln(discharge), F.ln(level), min_hours)
     return curves.toDF("site_id", "hours", "log_scale", "exponent", "rmse_log")
+
+
+def discharge_estimates(history: DataFrame, curves: DataFrame) -> DataFrame:
+    """Every stored day that has a level but no discharge, with the discharge that its site's curve gives.
+
+    The estimate is null without a curve or a positive level. ``rmse_log`` tells how far to trust the curve.
+    """
+    level = F.col("level_mean")
+    estimate = F.when(level > 0, F.exp(F.col("log_scale") + F.col("exponent") * F.ln(level)))
+    missing = history.where(F.isnull("discharge_mean") & level.isNotNull())
+    return missing.join(curves, "site_id", "left").select(*SITE_DAY, level, estimate.alias("estimate"), "rmse_log")

@@ -7,12 +7,20 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidowatch.fields import GAUGE_COLUMNS, GAUGE_STATISTICS, SERIES, SITE_DAY, WEATHER_FIELDS
+from lidowatch.fields import (
+    GAUGE_COLUMNS,
+    GAUGE_STATISTICS,
+    SAMPLE_VALUES,
+    SERIES,
+    SITE_DAY,
+    STORED_MEASURES,
+    WEATHER_FIELDS,
+)
 from lidowatch.functions.clock import date_of
 from lidowatch.functions.weather import compass_point
 from lidowatch.operators.gauge_days import accessible_series, daily_statistics, side_by_side
 from lidowatch.operators.merge import overlay
-from lidowatch.operators.rain import with_trailing_totals
+from lidowatch.operators.rain import TRAILING_ROWS, with_trailing_totals
 from lidowatch.operators.shaping import rows_of
 from lidowatch.operators.weather import latest_fetch, observations, stored_weather, with_hourly_peak
 
@@ -88,8 +96,9 @@ def new_days(
 
 def combined_days(history: DataFrame, samples: DataFrame) -> DataFrame:
     """The published daily table: stored measures, trailing rain, that day's sample and the compass label."""
-    sampled = overlay(with_trailing_totals(history), samples, SITE_DAY)
-    return sampled.withColumn("wind_dir_label", compass_point(F.col("wind_dir_deg")))
+    label = compass_point(F.col("wind_dir_deg")).alias("wind_dir_label")
+    combined = with_trailing_totals(overlay(history, samples))
+    return combined.select(*SITE_DAY, *STORED_MEASURES, *TRAILING_ROWS, *SAMPLE_VALUES, label)
 
 
 def gaps(history: DataFrame, daily: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lidowatch.fields import SITE_DAY
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int, place: str
@@ -50,11 +52,23 @@ def without_keys(rows: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> D
     return rows.join(replaced.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def drop_overlaid(base: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``base`` without the non-key columns that ``layer`` has too."""
-    return base.drop(*[name for name in layer.columns if name not in keys])
+def drop_overlaid(base: DataFrame, layer: DataFrame) -> DataFrame:
+    """``base`` without the columns that ``layer`` has too, but for site and day."""
+    return base.drop(*[name for name in layer.columns if name not in SITE_DAY])
+
 
+def overlay(base: DataFrame, layer: DataFrame) -> DataFrame:
+    """``base`` with whole columns taken from ``layer``, which has one row per site and day and adds no rows.
 
-def overlay(base: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``base`` with whole columns taken from ``layer``, which has one row per key and adds no rows."""
-    return drop_overlaid(base, layer, keys).join(layer, list(keys), "left")
+    This is a left join on site and day, done in a window per site. Trailing totals and documents need the
+    rows by site anyway, so the wide daily table is shuffled once where a join would make it up to three times.
+    """
+    kept = drop_overlaid(base, layer)
+    packed = layer.select(*SITE_DAY, F.struct(layer.drop(*SITE_DAY).columns).alias("_layer"))
+    same_day = Window.partitionBy("site_id").orderBy("day").rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        kept.unionByName(packed, allowMissingColumns=True)
+        .withColumn("_match", F.first("_layer", ignorenulls=True).over(same_day))
+        .where(F.isnull("_layer"))
+        .select(*kept.columns, "_match.*")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lidowatch.fields import COMPARISON_POINTS, GERMS, SITE_DAY
 from lidowatch.functions.numbers import exact_difference, whole_or_null
 from lidowatch.functions.statistics import correlation, decimal_median
-from lidowatch.operators.merge import top_per_key
+from lidowatch.operators.merge import overlay, top_per_key
 from lidowatch.operators.rain import WET_DAY_MM, with_trailing_totals
 from lidowatch.operators.shaping import rows_of
 
@@ -69,8 +69,8 @@ def ecoli_by_rain_class(samples: DataFrame, history: DataFrame) -> DataFrame:
     count, rain = F.col("focus_ecoli"), F.col("precip_72h_mm")
     rain_class = F.when(rain <= 0, "dry").when(rain < 5, "light").when(rain < 20, "moderate").otherwise("heavy")
     return (
-        samples.where(count >= 0)
-        .join(with_trailing_totals(history).where(rain.isNotNull()), SITE_DAY)
+        with_trailing_totals(overlay(history, samples.select(*SITE_DAY, count)))
+        .where((count >= 0) & rain.isNotNull())
         .groupBy("site_id", rain_class.alias("rain_class"))
         .agg(
             F.count("*").alias("samples"),

@@ -1,9 +1,11 @@
 """What the samples say about each site's water, on their own and against the weather."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lidowatch.operators import water_quality
-from lidowatch.plans import plan
+from lidowatch.operators import bathing_classes, water_quality
+from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.sources.tables import read_table, read_tables
 
 
@@ -37,6 +39,12 @@ def yearly_sample_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return water_quality.yearly_percentiles(read_table(spark, data_dir, "water_samples"))
 
 
+@plan
+def classify_bathing_water(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Each site's indicative EU bathing water class from the bacteria counts of the last four years."""
+    return bathing_classes.classify(read_table(spark, data_dir, "water_samples"), run_date)
+
+
 @plan
 def cyano_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive sightings of cyanobacteria as bloom episodes, with their end and highest toxin level."""

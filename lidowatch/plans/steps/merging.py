@@ -79,14 +79,13 @@ def dedup_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 @plan
 def drop_overlaid_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rain and counts once the columns that the samples table owns are taken out."""
-    samples = read_table(spark, data_dir, "water_samples")
-    return merge.drop_overlaid(_published_counts(spark, data_dir), samples, SITE_DAY)
+    return merge.drop_overlaid(_published_counts(spark, data_dir), read_table(spark, data_dir, "water_samples"))
 
 
 @plan
 def overlay_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days' rain with sample columns from the samples table in place of the published ones."""
-    return merge.overlay(_published_counts(spark, data_dir), read_table(spark, data_dir, "water_samples"), SITE_DAY)
+    return merge.overlay(_published_counts(spark, data_dir), read_table(spark, data_dir, "water_samples"))
 
 
 @plan

@@ -1,6 +1,7 @@
 """The three merge policies on one pair of tables."""
 
 import pytest
+from pyspark.sql.functions import lit
 
 from lidowatch.operators.merge import keep_stored, overlay, upsert
 from tests.comparing import rows
@@ -8,12 +9,13 @@ from tests.comparing import rows
 
 @pytest.fixture
 def stored(spark):
-    return spark.sql("values (1, 10), (2, null), (3, 30), (4, 40)").toDF("day", "value")
+    return spark.sql("values (1, 10), (2, null), (3, 30), (4, 40)").toDF("day", "value").withColumn("site_id", lit(1))
 
 
 @pytest.fixture
 def incoming(spark):
-    return spark.sql("values (2, 21, 1), (3, null, 2), (4, 41, 3), (5, 51, 4)").toDF("day", "value", "seq")
+    edits = spark.sql("values (2, 21, 1), (3, null, 2), (4, 41, 3), (5, 51, 4)")
+    return edits.toDF("day", "value", "seq").withColumn("site_id", lit(1))
 
 
 def test_the_stored_row_wins(stored, incoming):
@@ -26,4 +28,4 @@ def test_the_new_row_wins(stored, incoming):
 
 
 def test_the_new_column_wins(stored, incoming):
-    assert dict(rows(overlay(stored, incoming, ["day"]), "day", "value")) == {1: None, 2: 21, 3: None, 4: 41}
+    assert dict(rows(overlay(stored, incoming), "day", "value")) == {1: None, 2: 21, 3: None, 4: 41}

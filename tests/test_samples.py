@@ -1,6 +1,7 @@
 """Entering, importing and exporting samples."""
 
 import csv
+import io
 from pathlib import Path
 from random import Random
 
@@ -18,6 +19,12 @@ def entry(seq: int, day_text: str | None, **fields) -> dict:
     return {"seq": seq, "site_id": 1, "day": day_text, **fields}
 
 
+def awkward_text(random: Random, fewest_pieces: int) -> str:
+    """Text made up of everything that CSV readers and writers tend to damage."""
+    pieces = [*' ,"\\\n\r\t#é🦆', "\r\n", "NA", "null", "\N{BYTE ORDER MARK}"]
+    return "".join(random.choices(pieces, k=random.randrange(fewest_pieces, 6)))
+
+
 def read_csv_files(folder: Path) -> list[list[list[str]]]:
     files = []
     for path in folder.rglob("*.csv"):
@@ -61,6 +68,17 @@ def test_saving_replaces_by_date_and_leaves_other_files_alone(spark, tmp_path):
     assert files[1].startswith(HEADER) and files[2] == untouched
 
 
+def test_any_stored_cell_survives_a_save(spark, tmp_path):
+    random = Random(1)
+    stored = [[awkward_text(random, 0) for _ in SAMPLE_FIELDS] for _ in range(300)] + [[""] * len(SAMPLE_FIELDS)]
+    content = io.StringIO()
+    csv.writer(content).writerows([SAMPLE_FIELDS, *stored])
+    files = [{"site_id": 1, "content": content.getvalue()}]
+    data = write_tables(tmp_path, sample_files=files, submissions=[entry(1, "2026-10-01")])
+    expected = sorted([*stored, ["2026-10-01", *[""] * 15]], key=lambda cells: cells[0])
+    assert [list(row[2:]) for row in rows(save_sample_submissions(spark, data))] == expected
+
+
 def test_an_older_submission_cannot_replace_a_newer_one_in_a_later_run(spark, tmp_path):
     stored = [{"site_id": 1, "day": day(1), "focus_ecoli": 5, "notes": "stored"}]
     newer = write_tables(tmp_path / "a", water_samples=stored, submissions=[entry(9, "2026-10-01", focus_ecoli="1e3")])
@@ -72,8 +90,7 @@ def test_an_older_submission_cannot_replace_a_newer_one_in_a_later_run(spark, tm
 
 def test_any_note_survives_the_export(spark, tmp_path):
     random = Random(0)
-    pieces = [*' ,"\\\n\r\t#é🦆', "\r\n", "NA", "null", "\N{BYTE ORDER MARK}"]
-    notes = ["".join(random.choices(pieces, k=random.randrange(1, 6))) for _ in range(2000)]
+    notes = [awkward_text(random, 1) for _ in range(2000)]
     samples = [{"site_id": index % 3, "day": day(index), "notes": note} for index, note in enumerate(notes)]
     data = write_tables(tmp_path / "data", water_samples=random.sample(samples, len(samples)))
 
@@ -81,7 +98,7 @@ def test_any_note_survives_the_export(spark, tmp_path):
     assert rows(exported, "day", "pos", "notes") == [(day(index), index // 3 + 1, n) for index, n in enumerate(notes)]
     files = read_csv_files(tmp_path / "out")
     assert {",".join(lines[0]) for lines in files} == {f"site_id,{HEADER}"}
-    assert [line[-1] for line in sorted((line for lines in files for line in lines[1:]), key=lambda l: l[1])] == notes
+    assert [note for _, note in sorted((line[1], line[-1]) for lines in files for line in lines[1:])] == notes
 
 
 def test_files_are_imported_by_header_name_or_rejected_whole(spark, tmp_path):

@@ -53,6 +53,7 @@ def test_a_keyed_table_reads_no_further_back_than_its_snapshot(spark, tmp_path):
 
 
 def test_snapshots_keep_untouched_documents_and_files_byte_for_byte(spark, table, tmp_path):
+    # A damaged text, made up for the test.
     untouched = ' {\r\n"cut off'
     data = write_tables(
         tmp_path,
