@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,6 @@ SETTINGS = {
     # These rows take much work per stored byte, so small inputs are still worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # No job emits anything on a watermark alone.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -25,3 +24,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Apply settings to a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

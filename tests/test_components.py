@@ -5,17 +5,15 @@ from random import Random
 import pytest
 
 from lidowatch.operators.components import station_groups
+from lidowatch.session import temporary_settings
 from tests.building import series, site
 from tests.comparing import rows
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
 
 @pytest.fixture(params=[2, 10_000], ids=["across batches", "within a batch"])
 def batch_rows(spark, request):
-    spark.conf.set(BATCH_ROWS, request.param)
-    yield
-    spark.conf.unset(BATCH_ROWS)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": request.param}):
+        yield
 
 
 @pytest.mark.usefixtures("batch_rows")
