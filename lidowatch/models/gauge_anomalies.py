@@ -153,6 +153,7 @@ def score_readings(
         .when(F.abs(score) >= outlier_from, "outlier")
         .otherwise("normal")
     )
+    # Both sides grow with the feed, however small its compressed files make them look to the planner.
     return values.join(judged.hint("merge"), [*SERIES, "hour"], "left").select(
         "reading_id",
         *SERIES,

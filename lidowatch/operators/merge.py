@@ -63,12 +63,13 @@ def overlay(base: DataFrame, layer: DataFrame) -> DataFrame:
     This is a left join on site and day, done in a window per site. Trailing totals and documents need the
     rows by site anyway, so the wide daily table is shuffled once where a join would make it up to three times.
     """
-    kept = drop_overlaid(base, layer)
     packed = layer.select(*SITE_DAY, F.struct(layer.drop(*SITE_DAY).columns).alias("_layer"))
     same_day = Window.partitionBy("site_id").orderBy("day").rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        kept.unionByName(packed, allowMissingColumns=True)
+        drop_overlaid(base, layer)
+        .unionByName(packed, allowMissingColumns=True)
         .withColumn("_match", F.first("_layer", ignorenulls=True).over(same_day))
         .where(F.isnull("_layer"))
-        .select(*kept.columns, "_match.*")
+        .select("*", "_match.*")
+        .drop("_layer", "_match")
     )

@@ -17,12 +17,10 @@ def select_renamed(rows: DataFrame, names: Mapping[str, str], keep: Iterable[str
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``; those that ``rows`` lacks are null."""
-    present = set(rows.columns)
-    columns = [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
-    return rows.select(*columns)
+    target = StructType.fromDDL(schema)
+    sources = {name: f"`{name}`" for name in rows.columns}
+    casts = [f"cast({sources.get(field.name, 'null')} as {field.dataType.simpleString()})" for field in target]
+    return rows.selectExpr(*casts).toDF(*target.names)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -75,7 +75,7 @@ def stored_document_parts(
         spark, data_dir, "sites", "site_history", "water_samples", "forecast_issues"
     )
     forecast = latest_issue(issues).select(*SITE_DAY, *published_values())
-    return document_parts(sites, combined_days(history, samples), samples, forecast, run_date, words)
+    return document_parts(sites, combined_days(history, samples), samples, forecast, F.lit(run_date), words)
 
 
 def _publish(parts: DataFrame, output_dir: str | None) -> DataFrame:

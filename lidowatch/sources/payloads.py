@@ -14,7 +14,7 @@ A sound payload's typed content is in the column named after its kind.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 from typing import NamedTuple
 
@@ -171,14 +171,27 @@ _SHAPES: dict[str, _Shape] = {
 KINDS = tuple(_SHAPES)
 
 
-def _verdict(shape: _Shape, answer: Column, content: Column) -> Column:
-    """The status of an answer that has its kind's shape; null for any other."""
+def _is_answered() -> Column:
+    return F.isnull("error") & F.isnotnull("body")
+
+
+@cache
+def _decoder(kind: str) -> tuple[Column, Column, Column]:
+    """One kind's parsed answer, its content, and its status if it has the shape; each reads those before.
+
+    The expressions are large and every micro-batch needs them, so they are built once.
+    """
+    shape, answer = _SHAPES[kind], F.col(f"_{kind}")
     status = (
         F.when(shape.has_unequal_lists(answer), "unequal_lengths")
-        .when(shape.has_bad_time(content), "bad_time")
+        .when(shape.has_bad_time(F.col(kind)), "bad_time")
         .otherwise(SOUND)
     )
-    return F.when(answer.isNotNull() & shape.is_complete(answer), status)
+    return (
+        F.when(_is_answered() & (F.col("kind") == kind), parse_json(F.col("body"), shape.json_type)),
+        F.when(answer.isNotNull(), shape.content(answer)),
+        F.when(answer.isNotNull() & shape.is_complete(answer), status),
+    )
 
 
 def decode_payloads(payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -186,18 +199,12 @@ def decode_payloads(payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFr
 
     Payloads of kinds other than ``kinds`` count as unknown, so filter them out first if they are expected.
     """
-    body = F.col("body")
-    answered = F.col("error").isNull() & body.isNotNull()
-    answers, contents, verdicts = {}, {}, []
-    for kind in kinds:
-        shape, answer = _SHAPES[kind], F.col(f"_{kind}")
-        answers[f"_{kind}"] = F.when(answered & (F.col("kind") == kind), parse_json(body, shape.json_type))
-        contents[kind] = F.when(answer.isNotNull(), shape.content(answer))
-        verdicts.append(_verdict(shape, answer, F.col(kind)))
-
-    unusable = F.when(~answered, "failed").when(is_json(body), "bad_shape").otherwise("not_json")
-    decoded = compute_once(compute_once(payloads, **answers), **contents)
-    return compute_once(decoded, status=F.coalesce(*verdicts, unusable)).drop(*answers)
+    answers, contents, verdicts = zip(*map(_decoder, kinds))
+    answer_names = [f"_{kind}" for kind in kinds]
+    unusable = F.when(~_is_answered(), "failed").when(is_json(F.col("body")), "bad_shape").otherwise("not_json")
+    parsed = compute_once(payloads, **dict(zip(answer_names, answers)))
+    decoded = compute_once(parsed, **dict(zip(kinds, contents)))
+    return compute_once(decoded, status=F.coalesce(*verdicts, unusable)).drop(*answer_names)
 
 
 def is_sound(kind: str) -> Column:

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lidowatch.operators.shaping import spread
 from lidowatch.plans.refresh.update import REJECT_SCHEMA, Update
@@ -22,7 +21,7 @@ class DailyRefresh(StreamJob):
     """The daily job on a stream of payloads. Each batch republishes only the sites that it has runs for.
 
     A stored day is never revised, so all payloads of a run must land in one batch, and a site's runs must
-    land in order. Documents are dated by the batch's last run. Sites, series and sample files are read from
+    land in order. A document is dated by its latest good run. Sites, series and sample files are read from
     ``data_dir`` anew for every batch.
     """
 
@@ -42,10 +41,9 @@ class DailyRefresh(StreamJob):
         previous, files = self.documents.lookup(active), all_files.join(active, "site_id", "left_semi")
         with scratch_tables(self.spark) as stage:
             update = Update.from_raw(stage, sites, config, spread(batch), previous, files, self.words)
-            run_date = update.payloads.agg(F.max("issued_on")).first()[0]
             run_together(
                 self.spark,
-                lambda: self.documents.update(update.documents(run_date), commit),
+                lambda: self.documents.update(update.documents(), commit),
                 lambda: update.rejects().write.parquet(commit.additions("rejects")),
             )
 

@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny stages, on which the JVM's optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with summer time, so that anything that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Europe/Brussels",
     }
