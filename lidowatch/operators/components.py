@@ -1,4 +1,4 @@
-"""Connected groups of sites.
+"""Connected components of a table of links, and the groups of sites that shared stations connect.
 
 Chains are shortened by the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a chain's length. A link
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.operators.salting import with_group_totals
 from lidowatch.operators.shaping import rows_of
-from lidowatch.sinks.workspace import materialize
+from lidowatch.sinks.workspace import Stage, materialize, scratch_tables
 
 _LINK_SCHEMA = "high bigint, low bigint"
 
@@ -60,13 +60,16 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("links") > 1)).isEmpty()
 
 
-def lowest_reachable(links: DataFrame) -> DataFrame:
-    """One link from every node to the lowest node of its component, which itself gets none."""
-    # Neighbouring sites tend to have neighbouring ids, so sorted batches already hold whole chains.
+def lowest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
+    """One link from every node to the lowest node of its component, which itself gets none.
+
+    Each pass is written by ``stage``, so the result lasts as long as the caller's scratch tables.
+    """
+    # Linked nodes tend to have neighbouring ids, so sorted batches already hold whole chains.
     ordered = links.repartitionByRange("high", "low").sortWithinPartitions("high")
-    links = materialize(_combine_batches(ordered), "links")
+    links = stage(_combine_batches(ordered))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = stage(_small_star(_large_star(links)))
     return links
 
 
@@ -77,15 +80,17 @@ def station_groups(sites: DataFrame, series_config: DataFrame) -> DataFrame:
     """
     site_id, first_site = F.col("site_id"), F.col("first_site")
     uses = series_config.select("site_id", "station").distinct().join(sites, "site_id", "left_semi")
-    uses = materialize(with_group_totals(uses, "station", "site_id", first_site=(F.min, site_id)), "station-uses")
-    links = uses.where(site_id != first_site).select(site_id.alias("high"), first_site.alias("low"))
-    # A station is counted once, at its lowest site.
-    stations = uses.where(site_id == first_site).groupBy("site_id").agg(F.count("*").alias("stations"))
-    members = (
-        sites.join(lowest_reachable(links).withColumnRenamed("high", "site_id"), "site_id", "left")
-        .join(stations, "site_id", "left")
-        .select("site_id", F.coalesce("low", "site_id").alias("group_id"), F.zeroifnull("stations").alias("stations"))
-    )
+    with scratch_tables(sites.sparkSession) as stage:
+        uses = stage(with_group_totals(uses, "station", "site_id", first_site=(F.min, site_id)))
+        links = uses.where(site_id != first_site).select(site_id.alias("high"), first_site.alias("low"))
+        # A station is counted once, at its lowest site.
+        stations = uses.where(site_id == first_site).groupBy("site_id").agg(F.count("*").alias("stations"))
+        members = materialize(
+            sites.join(lowest_reachable(links, stage).withColumnRenamed("high", "site_id"), "site_id", "left")
+            .join(stations, "site_id", "left")
+            .selectExpr("site_id", "coalesce(low, site_id) as group_id", "zeroifnull(stations) as stations"),
+            "station-groups",
+        )
     sized = with_group_totals(
         members, "group_id", "site_id", group_sites=(F.sum, F.lit(1)), group_stations=(F.sum, "stations")
     )

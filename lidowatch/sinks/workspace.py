@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,15 +15,18 @@ Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
+
+    A cluster whose warehouse is on one machine's own disk has no folder that its executors share.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lidowatch-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/lidowatch-work"
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:

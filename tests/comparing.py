@@ -12,6 +12,8 @@ from lidowatch.schemas import TABLES
 
 def data_dir(scale: str) -> str:
     """The folder of one set of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
