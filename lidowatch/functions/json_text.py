@@ -2,7 +2,7 @@
 
 ``from_json`` stops after the first value and turns what it cannot read into nulls. Both would let a
 damaged body pass as data, so the text is parsed inside an envelope that ends in its own checksum: the
-parser only reaches the checksum if the text before it was complete.
+parser only reaches the checksum if the text before it was complete, and no text can hold its own checksum.
 """
 
 from pyspark.sql import Column
@@ -29,23 +29,25 @@ def parse_json(text: Column, data_type: str) -> Column:
 
     Undeclared keys are ignored and absent ones are null. Declare a part as ``variant`` to accept anything.
     """
+    # The text stands between two keys of one map. If it closes that map or adds to it, the keys no longer fit.
+    checksum = _checksum(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"checksum":'), _checksum(text), F.lit("}")),
-        f"items array<{data_type}>, checksum string, mismatch string",
+        F.concat(F.lit('{"items":{"<'), checksum, F.lit('":['), text, F.lit('],">'), checksum, F.lit('":[]}}')),
+        f"items map<string, array<{data_type}>>, mismatch string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "mismatch"},
     )
 
     def unwrap(parsed: Column) -> Column:
-        complete = (parsed["checksum"] == _checksum(text)) & (F.size(parsed["items"]) == 1)
-        return F.when(complete & parsed["mismatch"].isNull(), F.get(parsed["items"], 0))
+        values = F.get(F.map_values(parsed["items"]), 0)
+        enclosed = F.map_keys(parsed["items"]) == F.array(*[F.concat(F.lit(side), checksum) for side in "<>"])
+        return F.when(enclosed & (F.size(values) == 1) & parsed["mismatch"].isNull(), F.get(values, 0))
 
     return let(envelope, unwrap)
 
 
-def variant_number(value: Column) -> Column:
-    """A variant as a double if it holds a JSON number; null for text, booleans, lists and objects."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+def parse_what_fits(json_object: Column, fields: str) -> Column:
+    """The text of a well-formed object as a struct of ``fields``; a value of another type is null."""
+    return F.from_json(json_object, fields, _STANDARD_JSON)
 
 
 def to_json_with_nulls(record: Column) -> Column:

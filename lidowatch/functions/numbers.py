@@ -1,12 +1,14 @@
 """Reading numbers from text, and arithmetic whose result does not depend on the order of rows."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Loggers mark "no value" with huge numbers such as 9.9e37; nothing measured comes near this limit.
 MAGNITUDE_LIMIT = 1e12
 
 EXACT_TYPE = "decimal(38,16)"
+# Larger doubles have hardly a fraction left to be exact about, and sums of them could overflow the decimal.
+_EXACT_BELOW = 1e15
 
 _NUMBER_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -17,6 +19,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT) & (F.abs(number) < MAGNITUDE_LIMIT), number)
 
 
+def finite(number: Column) -> Column:
+    """Null in place of the infinity that a JSON number such as ``1e999`` is read as."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def decimal_places(text: Column) -> Column:
     """How many decimal places the number in ``text`` needs: 1 for ``12.50``, 0 for ``1e3``.
 
@@ -40,23 +47,44 @@ def whole_or_null(number: Column, data_type: str) -> Column:
     return F.when(F.rint(number) == number, number.try_cast(data_type))
 
 
-def exact(measure: Column | str) -> Column:
-    """A double as the decimal it prints as, so that 0.1 + 0.2 is 0.3 under any partitioning.
+def _column(measure: Column | str) -> Column:
+    return F.col(measure) if isinstance(measure, str) else measure
+
 
-    It keeps 16 places. Values from 1e22 up are not measurements and count as missing.
+def exact(number: Column | str) -> Column:
+    """A double as the decimal it prints as, to 16 places, so that 0.1 + 0.2 is 0.3 under any partitioning.
+
+    This is for numbers known to be small, as those of ``parse_number`` are. The functions below take any double.
     """
-    column = F.col(measure) if isinstance(measure, str) else measure
-    return column.try_cast(EXACT_TYPE)
+    return _column(number).cast(EXACT_TYPE)
+
 
+def exact_parts(measure: Column | str) -> tuple[Column, Column]:
+    """A double as a decimal if it is of ordinary size, and otherwise as it is; the other part is null."""
+    is_huge = F.abs(measure) >= _EXACT_BELOW
+    return F.when(~is_huge, exact(measure)), F.when(is_huge, _column(measure))
 
-def exact_sum(measure: Column | str) -> Column:
+
+def add_parts(ordinary: Column, huge: Column, places: int | None = None) -> Column:
+    """Sums of the two ``exact_parts`` as one double, rounded half to even if ``places`` is given."""
+    total = ordinary.cast("double") if places is None else round_decimal(ordinary, places)
+    return F.coalesce(total + F.zeroifnull(huge), huge)
+
+
+def exact_sum(measure: Column | str, places: int | None = None) -> Column:
     """Aggregate: the decimal sum of a measure, as a double."""
-    return F.sum(exact(measure)).cast("double")
+    return add_parts(*map(F.sum, exact_parts(measure)), places)
+
+
+def exact_mean(measure: Column | str, window: WindowSpec) -> Column:
+    """The decimal mean of a measure over a window, as a double, so that equal means compare equal."""
+    count = F.count(measure).over(window)
+    return add_parts(*[F.try_divide(F.sum(part).over(window), count) for part in exact_parts(measure)])
 
 
 def exact_difference(left: Column | str, right: Column | str) -> Column:
     """``left - right`` in decimal, as a double, so that equal differences compare equal."""
-    return (exact(left) - exact(right)).cast("double")
+    return F.coalesce((exact_parts(left)[0] - exact_parts(right)[0]).cast("double"), _column(left) - _column(right))
 
 
 def round_decimal(value: Column, places: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions.clock import HOUR, floor_to
-from lidowatch.functions.numbers import exact
+from lidowatch.functions.numbers import exact_mean
 from lidowatch.functions.statistics import decimal_median, line_rmse, varies
 from lidowatch.operators.readings import corrected, of_series
 from lidowatch.operators.water_quality import plausible_temperature
@@ -26,11 +26,11 @@ def _fit_lines(points: DataFrame, y: Column, x: Column, min_points: int) -> Data
 def water_temperature_lines(samples: DataFrame, history: DataFrame, min_samples: int = 8) -> DataFrame:
     """Per site, the line from the past week's mean air temperature to the water temperature."""
     water = samples.select(*SITE_DAY, plausible_temperature().alias("water")).dropna()
-    air = history.select(*SITE_DAY, exact("temp_mean_c").alias("air"))
+    air = history.select(*SITE_DAY, F.col("temp_mean_c").alias("air"))
     # Stacked rather than joined, since a sample counts even if its own day is not stored.
     week = Window.partitionBy("site_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     days = water.unionByName(air, allowMissingColumns=True)
-    points = days.withColumn("air", F.avg("air").over(week).cast("double")).dropna()
+    points = days.withColumn("air", exact_mean("air", week)).dropna()
     return _fit_lines(points, F.col("water"), F.col("air"), min_samples).withColumnRenamed("points", "samples")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import FORECAST_DAYS, SITE_DAY
 from lidowatch.functions.clock import date_of
-from lidowatch.functions.numbers import exact
+from lidowatch.functions.numbers import exact_difference, exact_sum
 from lidowatch.functions.weather import compass_point, forecast_sunshine_hours
 from lidowatch.operators.merge import first_per_key
 from lidowatch.operators.rain import with_trailing_totals
@@ -77,7 +77,7 @@ def with_observations(issues: DataFrame, daily: DataFrame, fields: list[str]) ->
 
 def accuracy(issues: DataFrame, daily: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per site, lead and measure."""
-    errors = rows_of({"measure": name, "error": exact(name) - exact(f"observed.{name}")} for name in SCORED_MEASURES)
+    errors = rows_of({"measure": name, "error": exact_difference(name, f"observed.{name}")} for name in SCORED_MEASURES)
     error, pairs = F.col("error"), F.count("*")
     return (
         with_observations(issues, daily, SCORED_MEASURES)
@@ -87,8 +87,8 @@ def accuracy(issues: DataFrame, daily: DataFrame) -> DataFrame:
         .groupBy("site_id", "lead_days", "measure")
         .agg(
             pairs.alias("pairs"),
-            (F.sum(error).cast("double") / pairs).alias("bias"),
-            (F.sum(F.abs(error)).cast("double") / pairs).alias("mae"),
+            (exact_sum(error) / pairs).alias("bias"),
+            (exact_sum(F.abs(error)) / pairs).alias("mae"),
             F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"),
         )
     )

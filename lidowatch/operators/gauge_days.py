@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import GAUGE_STATISTICS, SERIES, SERIES_DAY, SITE_DAY
 from lidowatch.functions.numbers import exact, round_decimal
-from lidowatch.operators.readings import dated, of_series, timed, with_value
-from lidowatch.operators.shaping import rows_of
+from lidowatch.operators.readings import dated, of_series, timed, usable, with_value
 
 _PLACES = 3
 
@@ -83,22 +82,10 @@ def side_by_side(statistics: DataFrame, keys: Sequence[str] = SITE_DAY) -> DataF
 def corrected_days(readings: DataFrame) -> DataFrame:
     """The nine gauge columns per site and local day, counting only the last usable reading of an instant.
 
-    A day on which nothing counts, because all is junk or was corrected, keeps a row of nulls.
+    A day on which nothing counts, because all is junk or was corrected, keeps a row of nulls. Senders that
+    disagree on the offset can put one instant on several dates, so the days are listed apart from the values.
     """
-    usable_id = F.when(F.isnotnull("value"), F.col("reading_id"))
-    instants = (
-        with_value(timed(stored_series(readings)))
-        .groupBy(*SERIES, "at")
-        .agg(
-            F.max_by("value", usable_id).alias("value"),
-            F.max_by("day", usable_id).alias("counted_day"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
-    )
-    # Senders that disagree on the offset can put one instant on either side of local midnight.
-    first_day, last_day = F.col("first_day"), F.col("last_day")
-    days = rows_of([{"day": first_day}, {"day": F.when(last_day != first_day, last_day)}])
-    values = instants.select("*", days).where(F.isnotnull("day"))
-    counted = values.withColumn("value", F.when(F.col("day") == F.col("counted_day"), F.col("value")))
-    return side_by_side(value_statistics(counted))
+    readings = stored_series(readings)
+    last_sent = [F.max_by(name, "reading_id").alias(name) for name in ("value", "day")]
+    statistics = value_statistics(usable(readings).groupBy(*SERIES, "at").agg(*last_sent))
+    return side_by_side(statistics.unionByName(timed(readings).select(SERIES_DAY), allowMissingColumns=True))

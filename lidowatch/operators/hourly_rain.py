@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions.clock import DAY, HOUR, date_of, floor_to, from_micros, to_micros
-from lidowatch.functions.numbers import exact, exact_sum, round_decimal
+from lidowatch.functions.numbers import add_parts, exact_difference, exact_parts, exact_sum
 from lidowatch.operators.blocks import with_blocks_reached
 from lidowatch.operators.weather import latest_fetch
 
@@ -44,10 +44,12 @@ def rolling_totals(hourly: DataFrame) -> DataFrame:
     """At every hour, the rain of the last 24, 48 and 72 wall-clock hours.
 
     Each week of a site is summed on its own, with copies of the 72 hours before it. A total is the
-    difference of two running sums, which takes one pass however many rows a span holds.
+    difference of two running sums, which takes one pass however many rows a span holds. That would drown
+    the others in the rare amount that is too large for a decimal, so those are listed and added separately.
     """
     longest = max(ROLLING_HOURS)
-    hours = current_hours(hourly).withColumns({"at": to_micros("ts_local"), "amount": exact("precipitation")})
+    ordinary, huge = exact_parts("precipitation")
+    hours = current_hours(hourly).withColumns({"at": to_micros("ts_local"), "ordinary": ordinary, "huge": huge})
     blocks = with_blocks_reached(hours, longest * HOUR, _ROLLING_BLOCK)
     in_block = Window.partitionBy("site_id", "block").orderBy("at")
 
@@ -57,12 +59,15 @@ def rolling_totals(hourly: DataFrame) -> DataFrame:
         return so_far - F.coalesce(before, F.lit(0))
 
     def total(span_hours: int) -> Column:
-        rounded = round_decimal(over_last(F.sum("amount"), span_hours), 1)
-        return F.when(over_last(F.count("amount"), span_hours) > 0, rounded)
+        recent = F.filter("huge_so_far", lambda hour: hour["at"] > F.col("at") - span_hours * HOUR)
+        huge_total = F.aggregate(recent["huge"], F.lit(0.0), lambda so_far, amount: so_far + amount)
+        rounded = add_parts(over_last(F.sum("ordinary"), span_hours), huge_total, places=1)
+        return F.when(over_last(F.count("precipitation"), span_hours) > 0, rounded)
 
     figures = {f"rain_{span_hours}h_mm": total(span_hours) for span_hours in ROLLING_HOURS}
-    figures[f"hours_{longest}h"] = over_last(F.count("amount"), longest).cast("int")
-    originals = blocks.withColumns(figures).where(F.col("at") >= F.col("block"))
+    figures[f"hours_{longest}h"] = over_last(F.count("precipitation"), longest).cast("int")
+    huge_so_far = F.collect_list(F.when(F.isnotnull("huge"), F.struct("at", "huge"))).over(in_block)
+    originals = blocks.withColumn("huge_so_far", huge_so_far).withColumns(figures).where(F.col("at") >= F.col("block"))
     return originals.select("site_id", "ts_local", "precipitation", *figures)
 
 
@@ -76,7 +81,7 @@ def events(hourly: DataFrame, max_pause: int = 6 * HOUR) -> DataFrame:
         F.min("at").alias("first_at"),
         F.max("at").alias("last_at"),
         F.count("*").alias("wet_hours"),
-        F.sum(exact("precipitation")).alias("total"),
+        exact_sum("precipitation").alias("total"),
         F.max("precipitation").alias("peak"),
     )
     in_order = Window.partitionBy("site_id").orderBy("first_at")
@@ -86,7 +91,7 @@ def events(hourly: DataFrame, max_pause: int = 6 * HOUR) -> DataFrame:
         from_micros(F.min("first_at")).alias("started_at"),
         from_micros(F.max("last_at")).alias("ended_at"),
         F.sum("wet_hours").cast("int").alias("wet_hours"),
-        F.sum("total").cast("double").alias("total_mm"),
+        exact_sum("total").alias("total_mm"),
         F.max("peak").alias("peak_mm_h"),
         (F.min_by("pause", "first_at") / HOUR).alias("hours_since_previous"),
     )
@@ -99,18 +104,18 @@ def reconcile(daily: DataFrame, hourly: DataFrame, tolerance_mm: float = 0.1) ->
     summed = (
         current_hours(hourly)
         .groupBy("site_id", date_of("ts_local").alias("day"))
-        .agg(F.sum(exact("precipitation")).alias("total"), F.count("precipitation").alias("hours"))
+        .agg(exact_sum("precipitation").alias("total"), F.count("precipitation").alias("hours"))
     )
     total, hours = F.col("total"), F.zeroifnull("hours").cast("int")
     status = (
         F.when(F.isnull("daily_mm"), "no_daily")
         .when(total.isNull(), "no_hourly")
-        .when(F.abs(exact("daily_mm") - total) <= exact(F.lit(tolerance_mm)), "match")
+        .when(F.abs(exact_difference("daily_mm", total)) <= tolerance_mm, "match")
         .when(hours < 24, "incomplete")
         .otherwise("mismatch")
     )
     return reported.join(summed, SITE_DAY, "full").select(
-        *SITE_DAY, "daily_mm", total.cast("double").alias("hourly_mm"), hours.alias("hours"), status.alias("status")
+        *SITE_DAY, "daily_mm", total.alias("hourly_mm"), hours.alias("hours"), status.alias("status")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lidowatch.functions.clock import floor_to
-from lidowatch.functions.numbers import exact, round_decimal
+from lidowatch.functions.numbers import add_parts, exact_parts
 from lidowatch.operators.merge import top_per_key
 
 # Each trailing total with the number of daily rows it covers.
@@ -28,11 +28,12 @@ def with_trailing_totals(days: DataFrame) -> DataFrame:
     Rows count, not calendar days, so after a gap a total reaches further back. Nulls are skipped.
     """
     by_day = Window.partitionBy("site_id").orderBy("day")
+    parts = dict(zip(["_ordinary", "_huge"], exact_parts("precip_mm")))
     totals = {
-        name: round_decimal(F.sum("_amount").over(by_day.rowsBetween(1 - rows, 0)), 1)
+        name: add_parts(*[F.sum(part).over(by_day.rowsBetween(1 - rows, 0)) for part in parts], places=1)
         for name, rows in TRAILING_ROWS.items()
     }
-    return days.withColumn("_amount", exact("precip_mm")).withColumns(totals).drop("_amount")
+    return days.withColumns(parts).withColumns(totals).drop(*parts)
 
 
 def wettest_per_day(days: DataFrame, sites: DataFrame, count: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions.clock import date_of
-from lidowatch.functions.numbers import exact, exact_difference, round_decimal
+from lidowatch.functions.numbers import exact_difference, exact_sum
 from lidowatch.functions.statistics import correlation, varies
 from lidowatch.functions.weather import compass_point
 from lidowatch.operators.merge import first_per_key, top_per_key
@@ -36,7 +36,7 @@ def period_summary(history: DataFrame, samples: DataFrame) -> DataFrame:
     months = both.groupBy("site_id", F.trunc("day", "month").cast("string").alias("month")).agg(
         F.count("is_stored").alias("days"),
         F.count_if(F.col("precip_mm") >= WET_DAY_MM).alias("wet_days"),
-        *[F.sum(exact(name)).alias(name) for name in ["precip_mm", *means]],
+        *[exact_sum(name).alias(name) for name in ["precip_mm", *means]],
         *[F.count(name).alias(f"{name}_days") for name in means],
         F.count_if(F.isnull("is_stored")).alias("samples"),
         F.max("focus_ecoli").alias("max_ecoli"),
@@ -48,8 +48,8 @@ def period_summary(history: DataFrame, samples: DataFrame) -> DataFrame:
         .agg(
             F.sum("days").alias("days"),
             F.sum("wet_days").alias("wet_days"),
-            F.sum("precip_mm").cast("double").alias("precip_mm"),
-            *[F.try_divide(F.sum(name).cast("double"), F.sum(f"{name}_days")).alias(name) for name in means],
+            exact_sum("precip_mm").alias("precip_mm"),
+            *[F.try_divide(exact_sum(name), F.sum(f"{name}_days")).alias(name) for name in means],
             F.sum("samples").alias("samples"),
             F.max("max_ecoli").alias("max_ecoli"),
         )
@@ -97,7 +97,7 @@ def status_board(
     )
     last_days = top_per_key(history.where(so_far), ["site_id"], [newest], TRAILING_ROWS["precip_72h_mm"], "place")
     rain = last_days.groupBy("site_id").agg(
-        F.max("day").alias("stored_through"), round_decimal(F.sum(exact("precip_mm")), 1).alias("precip_72h_mm")
+        F.max("day").alias("stored_through"), exact_sum("precip_mm", places=1).alias("precip_72h_mm")
     )
     # Null sorts first, so the newest issue's largest entry is its amount for tomorrow, if it has one.
     tomorrow = F.when(F.datediff("day", today) == 1, F.col("precipitation_sum")).alias("amount")

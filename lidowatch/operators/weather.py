@@ -28,7 +28,7 @@ def stored_weather(daily: DataFrame, keys: Sequence[str] = SITE_DAY) -> DataFram
     return renamed.withColumn("sunshine_hours", observed_sunshine_hours(F.col("sunshine_hours")))
 
 
-def with_hourly_peak(days: DataFrame, hourly: DataFrame, owner: str = "site_id") -> DataFrame:
+def with_hourly_peak(days: DataFrame, hourly: DataFrame, owner: Sequence[str] = ("site_id",)) -> DataFrame:
     """Add ``precip_peak_mm_h``, the largest hourly amount of the same owner and local day, if any."""
-    peaks = hourly.groupBy(owner, date_of("ts_local").alias("day")).agg(F.max("precipitation").alias("peak"))
-    return days.join(peaks, [owner, "day"], "left").select(*days.columns, F.col("peak").alias("precip_peak_mm_h"))
+    peaks = hourly.groupBy(*owner, date_of("ts_local").alias("day")).agg(F.max("precipitation").alias("peak"))
+    return days.join(peaks, [*owner, "day"], "left").select(*days.columns, F.col("peak").alias("precip_peak_mm_h"))

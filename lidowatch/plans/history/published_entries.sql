@@ -5,6 +5,7 @@ WITH listed AS (
     FROM judged_documents WHERE accepted
 )
 SELECT site_id, pos::INTEGER AS pos, (written ->> '$.day')::DATE AS day, map(json_keys(written), [
-    CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN item::DOUBLE END
+    CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(TRY_CAST(item AS DOUBLE))
+         THEN item::DOUBLE END
     FOR item IN json_extract(written, '$.*')]) AS entry
 FROM listed

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.fields import FORECAST_FIELDS, HOURLY_FIELDS, WEATHER_FIELDS
-from lidowatch.functions.arrays import has_null, without_first
+from lidowatch.functions.arrays import has_null, let, without_first
 from lidowatch.functions.clock import parse_date, parse_utc_offset, parse_wall_clock
 from lidowatch.functions.json_text import is_json, parse_json
-from lidowatch.functions.numbers import parse_number, whole_or_null
+from lidowatch.functions.numbers import finite, parse_number, whole_or_null
 from lidowatch.operators.shaping import compute_once
 from lidowatch.schemas import all_of_type
 
@@ -37,6 +37,10 @@ class _Shape:
 
     json_type: str
 
+    def parse(self, body: Column) -> Column:
+        """The body as ``json_type``, or null."""
+        return parse_json(body, self.json_type)
+
     def is_complete(self, answer: Column) -> Column:
         """Whether an answer that has ``json_type`` also has every required part."""
         raise NotImplementedError
@@ -91,7 +95,7 @@ class _ParallelLists(_Shape):
         def records(block: _Block) -> Column:
             lists = answer[block.name]
             times = F.transform(lists["time"], block.parse_time).alias(block.time_column)
-            return F.arrays_zip(times, *[lists[field].alias(field) for field in block.fields])
+            return F.arrays_zip(times, *[F.transform(lists[field], finite).alias(field) for field in block.fields])
 
         return F.struct(*[records(block).alias(block.name) for block in self.blocks])
 
@@ -128,6 +132,11 @@ class _Gauge(_Shape):
 
     json_type = "array<struct<data variant>>"
 
+    def parse(self, body: Column) -> Column:
+        """Later elements may be any JSON, so a list that does not fit the type is tried again without them."""
+        first = F.concat(F.lit("["), F.get(parse_json(body, "array<string>"), 0), F.lit("]"))
+        return F.coalesce(super().parse(body), F.when(body.rlike(r"\A\s*+\[\s*+\{"), let(first, super().parse)))
+
     @staticmethod
     def _pairs(answer: Column) -> Column:
         """The first series' pairs: none if it has no data, null if its data is not a list."""
@@ -188,7 +197,7 @@ def _decoder(kind: str) -> tuple[Column, Column, Column]:
         .otherwise(SOUND)
     )
     return (
-        F.when(_is_answered() & (F.col("kind") == kind), parse_json(F.col("body"), shape.json_type)),
+        F.when(_is_answered() & (F.col("kind") == kind), shape.parse(F.col("body"))),
         F.when(answer.isNotNull(), shape.content(answer)),
         F.when(answer.isNotNull() & shape.is_complete(answer), status),
     )

@@ -27,6 +27,10 @@ JUNK_TEXTS = ["", "--", "NaN", "inf", "1,25", "2f", "<15", "9.9e37", "1e12", "0x
 NOTES = ["", "NA", "null", " padded ", "a, b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "end\r", "a\\", "#1", "µg 水🦆"]
 BAD_DAYS = ["2026-02-30", "14/09/2026", "2026-9-1", "2026-10-01T00:00"]
 JSON_PARTS = [None, True, 5, 2.5, "", "x", "2026-02-30", "2026-10-01T24:00", [], [1], [[]], {}, {"a": 1}]
+# Stand-ins for JSON that ``json.dumps`` cannot write: an object with a repeated key, and a huge exponent.
+RAW_JSON = {"@repeated": '{"a":1,"a":2}', "@huge": "1e999"}
+# Tails that would close an envelope around the text and open another.
+CRAFTED_TAILS = ['],"x":[', '],"items":[', ']},"x":{"y":[', ']},"items":{"y":[', "]}}"]
 
 
 def damaged(random: Random, answer):
@@ -48,12 +52,15 @@ def damaged(random: Random, answer):
 def body_of(random: Random, answer, damage: float) -> str:
     """The JSON text of an answer; with chance ``damage`` it is malformed, cut off or followed by more."""
     text = json.dumps(answer, indent=random.choice([None, 1]))
+    for stand_in, raw in RAW_JSON.items():
+        text = text.replace(f'"{stand_in}"', raw)
     if random.random() >= damage:
         return text
     if random.random() < 0.75:
         return json.dumps(damaged(random, answer))
     cut = random.randrange(len(text))
-    return random.choice([text[:cut], text[cut:], text + random.choice(["]", "}", " x", ",1", text]), "<html>"])
+    tail = random.choice(["]", "}", " x", ",1", text, *CRAFTED_TAILS, random.choice(CRAFTED_TAILS) + text])
+    return random.choice([text[:cut], text[cut:], text + tail, text + tail, "<html>"])
 
 
 def _some(random: Random, items, share: float) -> list:
@@ -84,7 +91,8 @@ def answer_of(random: Random, kind: str, issued_on: date):
     if kind == "catalog":
         return random.choice([[], [["id"]], *[[["id"], [701, "raw"], ["700"]]] * 5, [[1], ["702"]]])
     pairs = [[time, random.choice(MEASURES + NUMBER_TEXTS + JUNK_TEXTS)] for time in times]
-    return random.choice([[], [{}], [{"data": None}], *[[{"data": pairs}]] * 9])
+    later = _some(random, [5, "x", [], None, {"data": "@repeated"}], 0.05)
+    return random.choice([[], [{}], [{"data": None}], *[[{"data": pairs}, *later]] * 9])
 
 
 def _payloads(random: Random, site_ids: list[int]) -> list[dict]:
@@ -102,6 +110,7 @@ def _payloads(random: Random, site_ids: list[int]) -> list[dict]:
 
 def _document(random: Random) -> str:
     keys, values = [*STORED_MEASURES, "focus_ecoli", "focus_enterococci"], [*MEASURES, 7, "1.5", True, [1], {}]
+    values = random.choice([MEASURES, [*values, *RAW_JSON], [*values, *RAW_JSON]])
     entries = [
         {"day": str(day(random.randrange(20, 34)))} | {key: random.choice(values) for key in _some(random, keys, 0.9)}
         for _ in range(random.randrange(9))

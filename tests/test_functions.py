@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lidowatch.functions import clock, numbers, text, weather
 from lidowatch.functions.csv_text import csv_cells, csv_records
 from lidowatch.functions.json_text import is_json, parse_json
+from tests.odd_tables import CRAFTED_TAILS
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -135,6 +136,7 @@ def test_json_check_agrees_with_the_standard_library(check):
 
 def test_json_is_only_parsed_if_complete_and_well_typed(check):
     unusable = ['{"a":[1]', '{"a":[1]} x', '{"a":[1]}]', '{"a":[1]},{}', '[{"a":[1]}]', '{"a":["1"]}', "null", ""]
+    unusable += ['{"a":[1]}' + tail + more for tail in CRAFTED_TAILS for more in ("", "{}")]
     check(
         lambda body: parse_json(body, "struct<a array<double>>"),
         {' {"b":{},"a":[0],"a":[1,null]}\n': {"a": [1.0, None]}, "{}": {"a": None}, **dict.fromkeys(unusable)},

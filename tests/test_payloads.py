@@ -93,8 +93,21 @@ def test_errors_and_unknown_kinds_are_never_sound(decode):
 
 def test_only_the_first_gauge_series_is_examined(decode):
     first = {"data": [["2026-10-31T00:30+01:00", "2"]]}
-    judged = decode(*[payload("gauge", [first, later]) for later in [{"data": [["never"]]}, {"data": 5}, None]])
+    others = ['{"data": [["never"]]}', '{"data": 5}', "null", "5", '"x"', "[]", '{"data": {"a": 1, "a": 2}}']
+    judged = decode(*[payload("gauge", f"[{json.dumps(first)}, {later}]") for later in others])
     assert {(row.status, row.gauge[0].value, len(row.gauge)) for row in judged.collect()} == {("sound", 2.0, 1)}
+    assert rows(decode(payload("gauge", [json.dumps(first), 5])), "status") == [("bad_shape",)]
+
+
+def test_a_number_beyond_any_double_is_missing(decode):
+    body = json.dumps(weather_answer([day(1)], precipitation_sum=[777])).replace("777", "1e999")
+    assert rows(runs.weather_days(decode(payload("weather", body))), "precip_mm", "rain_mm") == [(None, 0)]
+
+
+def test_answers_with_the_same_id_stay_with_their_own_site(decode):
+    answers = {site_id: weather_answer([day(1)], {"2026-10-01T00:00": peak}) for site_id, peak in {1: 777, 9: 0.5}.items()}
+    payloads = decode(*[payload("weather", answer, site_id, payload_id=0) for site_id, answer in answers.items()])
+    assert rows(runs.weather_days(payloads), "site_id", "precip_peak_mm_h") == [(1, 777), (9, 0.5)]
 
 
 def test_a_run_uses_its_last_sound_weather_and_the_first_entry_of_a_day(decode):

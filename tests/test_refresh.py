@@ -131,6 +131,8 @@ def test_unreadable_documents_are_listed_with_a_reason(spark, tmp_path):
         '{"daily": null, "samples": 3}': None,
         CUT_OFF_DOCUMENT: "not_json",
         "{} {}": "not_json",
+        '{}],"x":[': "not_json",
+        json.dumps({"daily": ['{"day": "2026-10-01"}']}): "bad_shape",
         "[]": "bad_shape",
         '{"daily": {}}': "bad_shape",
         '{"daily": [{"day": "2026-10-01"}, null]}': "bad_shape",
@@ -143,6 +145,13 @@ def test_unreadable_documents_are_listed_with_a_reason(spark, tmp_path):
     assert {document["body"]: rejects.get(document["site_id"]) for document in documents} == reasons
 
 
+def test_an_odd_measure_is_null_and_spoils_nothing_else(spark, tmp_path):
+    odd = ['{"a": 1, "a": 2}', "1e999", "-1e999", '"1.5"', '"NaN"', '""', "true", "[1, {}]"]
+    bodies = [f'{{"daily": [{{"precip_mm": {value}, "day": "2026-10-01", "rain_mm": 0.1}}]}}' for value in odd]
+    data = write_tables(tmp_path, site_documents=numbered([{"body": body} for body in bodies], "site_id"))
+    assert rows(import_published_history(spark, data), "precip_mm", "rain_mm") == [(None, 0.1)] * len(odd)
+
+
 def lists_by_site(sql: str, folder: str) -> dict[int, list[dict]]:
     lists = {}
     for record in run_sql(f"SELECT * FROM ({sql}) ORDER BY day", folder).to_pylist():
