@@ -14,6 +14,7 @@ from lidowatch.functions.clock import HOUR, MINUTE, from_micros, to_micros
 from lidowatch.operators.hourly_rain import current_hours
 from lidowatch.operators.rain import with_faded_sum
 from lidowatch.operators.readings import corrected, of_series
+from lidowatch.sinks.workspace import materialize
 
 _WETNESS = "rain"
 _WETNESS_HALF_LIFE_HOURS = 48
@@ -72,10 +73,9 @@ def _baseline(witness: str, share: float) -> Column:
 
 
 def _line(witness: str) -> Column:
-    """The least-squares line from a witness to the baseline of each series; null if there is none."""
-    in_series = Window.partitionBy(SERIES)
+    """Aggregate: the least-squares line from a witness to the baseline of a series; null if there is none."""
     hours, mean_signal, mean_value, sxx, sxy, syy = (
-        moment(f"{witness}_baseline", witness).over(in_series)
+        moment(f"{witness}_baseline", witness)
         for moment in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy, F.regr_syy)
     )
     line = F.struct(
@@ -106,24 +106,23 @@ def _verdict(witness: str) -> Column:
 
 def _expectations(signals: DataFrame, baseline_share: float) -> DataFrame:
     """Per series and hour: what its middle witness ``expected``, within which ``tolerance``, and the drift."""
-    in_series = Window.partitionBy(SERIES)
-    in_order = in_series.orderBy("hour")
     smooth = F.col("smooth")
-    verdicts = F.array_compact(F.array(*[_verdict(prefix) for prefix in GAUGE_STATISTICS]))
+    baselines = [_baseline(prefix, baseline_share).alias(f"{prefix}_baseline") for prefix in GAUGE_STATISTICS]
+    scatter = F.abs(F.col("one_reading") - smooth).alias("scatter")
+    hours = materialize(signals.select(*SERIES, "hour", smooth, scatter, *GAUGE_STATISTICS, *baselines), "signals")
+    fits = hours.groupBy(SERIES).agg(
+        *[_line(prefix).alias(f"{prefix}_line") for prefix in GAUGE_STATISTICS],
+        (F.percentile("scatter", 0.8) / _SIGMAS_AT_80_PERCENT).alias("noise"),
+    )
     judged = (
-        signals.withColumns({f"{prefix}_baseline": _baseline(prefix, baseline_share) for prefix in GAUGE_STATISTICS})
-        .withColumns({f"{prefix}_line": _line(prefix) for prefix in GAUGE_STATISTICS})
-        .withColumn("verdicts", verdicts)
+        hours.join(fits, SERIES)
+        .withColumn("verdicts", F.array_compact(F.array(*[_verdict(prefix) for prefix in GAUGE_STATISTICS])))
         .withColumn("verdict", _lower_median(F.col("verdicts")))
-        .select(*SERIES, "hour", smooth, "one_reading", "verdict.*")
+        .select(*SERIES, "hour", smooth, "noise", "verdict.*")
     )
     departure = (smooth - F.col("expected")) / F.col("tolerance")
-    return judged.withColumns(
-        {
-            "drift_score": F.sum(departure).over(in_order.rangeBetween(1 - _DRIFT_HOURS, 0)) / _DRIFT_HOURS,
-            "noise": F.percentile(F.abs(F.col("one_reading") - smooth), 0.8).over(in_series) / _SIGMAS_AT_80_PERCENT,
-        }
-    )
+    last_day = Window.partitionBy(SERIES).orderBy("hour").rangeBetween(1 - _DRIFT_HOURS, 0)
+    return judged.withColumn("drift_score", F.sum(departure).over(last_day) / _DRIFT_HOURS)
 
 
 def score_readings(
