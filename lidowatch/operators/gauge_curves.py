@@ -10,12 +10,13 @@ from lidowatch.fields import SERIES
 from lidowatch.functions.clock import DAY, HOUR, SECOND, floor_to, from_micros
 from lidowatch.operators.blocks import with_blocks_reached
 from lidowatch.operators.readings import corrected, of_series, usable
-from lidowatch.operators.shaping import rows_of
+from lidowatch.operators.shaping import rows_of, spread
 
 # A value holds for this long at most. It divides a day, so a block of this length never spans midnight.
 MAX_HOLD = 3 * HOUR
 
 _LOCK_BLOCK = 6 * HOUR
+_GRID_STRETCH = 1000 * HOUR
 
 
 def time_weighted_means(readings: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def time_weighted_means(readings: DataFrame) -> DataFrame:
 def hourly_grid(readings: DataFrame, max_bridge: int = 6 * HOUR) -> DataFrame:
     """Each series at every whole UTC hour of its span, bridging pauses up to ``max_bridge`` microseconds.
 
-    Only the first and last reading of each hour can be next to a grid point, so only those are kept.
+    Only the first and last reading of each hour can be next to a grid point, so only those are kept. A long
+    gap, as after a clock was reset, is cut into stretches that different tasks fill.
     """
     # Of two readings at one instant the higher id is the correction, and must win at both ends.
     ends = (
@@ -76,8 +78,10 @@ def hourly_grid(readings: DataFrame, max_bridge: int = 6 * HOUR) -> DataFrame:
     )
     hour, point = F.col("hour"), F.col("point")
     first, before, after = F.col("first"), F.col("before"), F.col("after")
-    up_to_next_reading = F.sequence(hour, F.coalesce(after["at"] - 1, hour), F.lit(HOUR))
-    points = ends.withColumn("point", F.explode(up_to_next_reading)).where(point >= first["at"])
+    stretch, until = F.col("stretch"), F.coalesce(after["at"] - 1, hour)
+    stretches = ends.withColumn("stretch", F.explode(F.sequence(hour, until, F.lit(_GRID_STRETCH))))
+    hours = F.sequence(stretch, F.least(stretch + _GRID_STRETCH - 1, until), F.lit(HOUR))
+    points = spread(stretches, *SERIES, "stretch").withColumn("point", F.explode(hours)).where(point >= first["at"])
 
     pause = after["at"] - before["at"]
     observed, bridged = point == first["at"], pause <= max_bridge

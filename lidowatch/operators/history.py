@@ -54,17 +54,25 @@ def missing_ranges(sites: DataFrame, history: DataFrame, run_date: date) -> Data
     return due.withColumn("days", F.datediff("end_day", "start_day") + 1)
 
 
-def _covers(time: str, first_day: Column, last_day: Column) -> Column:
-    return (F.col(time) >= first_day) & (F.col(time) < F.date_add(last_day, 1))
+class Ranges:
+    """Each site's range of days, from ``start_day`` through ``end_day``, as a filter on the feeds."""
 
+    def __init__(self, ranges: DataFrame):
+        self.ranges = ranges.selectExpr("site_id as _site", "start_day as _start", "end_day as _end")
+        self.span = [F.lit(day).cast("date") for day in ranges.agg(F.min("start_day"), F.max("end_day")).first()]
 
-def within_ranges(rows: DataFrame, ranges: DataFrame, time: str) -> DataFrame:
-    """The rows whose date or timestamp ``time`` lies in their site's range, both end days included.
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows whose date or timestamp ``time`` lies in their site's range.
 
-    Matching on site and day rather than on the site alone spreads a busy site over its days.
-    """
-    wanted = ranges.select(F.col("site_id").alias("_site"), F.explode(F.sequence("start_day", "end_day")).alias("_day"))
-    return rows.join(wanted, (F.col("site_id") == F.col("_site")) & (date_of(time) == F.col("_day")), "left_semi")
+        The span of all ranges is pushed into the scan, which then skips older files. Each site's own range
+        follows, so one site that is months behind does not bring in those months of all the others.
+        """
+
+        def covers(first_day: Column, last_day: Column) -> Column:
+            return (F.col(time) >= first_day) & (F.col(time) < F.date_add(last_day, 1))
+
+        own_range = (F.col("site_id") == F.col("_site")) & covers(F.col("_start"), F.col("_end"))
+        return rows.where(covers(*self.span)).join(self.ranges, own_range, "left_semi")
 
 
 def with_gauges(days: DataFrame, readings: DataFrame, series: DataFrame) -> DataFrame:
@@ -83,15 +91,12 @@ def new_days(
 ) -> DataFrame:
     """History rows for the days of ``missing_ranges`` that the daily weather feed has.
 
-    The span of all ranges is pushed into the scans, so a routine run skips the feeds' older files. The
-    sub-daily feeds are reduced to days before they meet anything else.
+    Each feed is cut down to the missing days first, and the sub-daily ones are then reduced to days.
     """
-    span = ranges.agg(F.min("start_day"), F.max("end_day")).first()
-    first_day, last_day = (F.lit(day).cast("date") for day in span)
-    weather = stored_weather(latest_fetch(daily.where(_covers("day", first_day, last_day))))
-    in_span = _covers("ts_local", first_day, last_day)
-    days = with_hourly_peak(within_ranges(weather, ranges, "day"), hourly.where(in_span))
-    return with_gauges(days, readings.where(in_span), accessible_series(series_config, sites))
+    missing = Ranges(ranges)
+    weather = stored_weather(latest_fetch(missing.select(daily, "day")))
+    days = with_hourly_peak(weather, missing.select(hourly, "ts_local"))
+    return with_gauges(days, missing.select(readings, "ts_local"), accessible_series(series_config, sites))
 
 
 def combined_days(history: DataFrame, samples: DataFrame) -> DataFrame:

@@ -25,10 +25,14 @@ def dated(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("ts_local")).withColumn("day", date_of("ts_local"))
 
 
+def instant() -> Column:
+    """A reading's ``at``; null without a local time or an offset."""
+    return to_micros("ts_local") - F.col("utc_offset_min").cast("bigint") * MINUTE
+
+
 def timed(readings: DataFrame) -> DataFrame:
     """The readings that have an instant, with their local ``day`` and ``at``."""
-    at = to_micros("ts_local") - F.col("utc_offset_min").cast("bigint") * MINUTE
-    return dated(readings).where(F.isnotnull("utc_offset_min")).withColumn("at", at)
+    return dated(readings).where(F.isnotnull("utc_offset_min")).withColumn("at", instant())
 
 
 def usable(readings: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_BYTES_TO_BUSY_A_CORE = 32 * 2**20
-
 
 def select_renamed(rows: DataFrame, names: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the keys of ``names`` under their new names."""
@@ -49,11 +47,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", rows_of([columns]))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly parsing, if their files are too small to keep the cores busy.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` over the session's shuffle partitions, before work that their bytes understate.
 
-    Text compresses so well that one Parquet row group can hold minutes of work. Large inputs are left alone.
+    JSON compresses so well that one Parquet row group can hold minutes of parsing, and one short row can stand
+    for many. The number of tasks is stated so that Spark does not merge them again by size.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_TO_BUSY_A_CORE else rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -73,7 +73,7 @@ def import_published_history(
     """Start the daily table anew from each site's last published document, and list unreadable documents."""
     bodies = read_site_documents(spark, data_dir, documents_dir)
     with scratch_tables(spark) as stage:
-        documents = stage(decode_documents(spread(bodies), words=words))
+        documents = stage(decode_documents(spread(bodies, "site_id"), words=words))
         return _commit_import(open_store(spark, output_dir, "history"), published_days(documents), documents)
 
 
@@ -84,7 +84,7 @@ def merge_documents_into_history(spark: SparkSession, data_dir: str, output_dir:
     stored = _stored_history(store, data_dir).withColumn("origin", F.lit("table"))
     bodies = read_table(spark, data_dir, "site_documents")
     with scratch_tables(spark) as stage:
-        documents = stage(decode_documents(spread(bodies)))
+        documents = stage(decode_documents(spread(bodies, "site_id")))
         published = entries(documents, "daily", ["site_id"]).withColumn("origin", F.lit("document"))
         return _commit_import(store, keep_stored(stored, published, SITE_DAY, "pos").drop("pos"), documents)
 

@@ -51,7 +51,7 @@ def daily_refresh(
     previous, files = documents.read(), read_sample_files(spark, data_dir, samples_dir)
 
     with scratch_tables(spark) as stage, store.commit() as commit:
-        update = Update.from_raw(stage, sites, config, spread(payloads), spread(previous), files, words)
+        update = Update.from_raw(stage, sites, config, spread(payloads, "payload_id"), spread(previous, "site_id"), files, words)
         unchanged = carried_over(previous.join(update.published_sites, "site_id", "left_anti"))
         run_together(
             spark,

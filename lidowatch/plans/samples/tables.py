@@ -54,4 +54,4 @@ def sample_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_published_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published bacteria counts that a republish from the samples table would add, change or clear."""
     documents, samples = read_tables(spark, data_dir, "site_documents", "water_samples")
-    return count_changes(published_days(decode_documents(spread(documents), FOCUS_COUNTS)), samples)
+    return count_changes(published_days(decode_documents(spread(documents, "site_id"), FOCUS_COUNTS)), samples)

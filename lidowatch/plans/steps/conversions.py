@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions import clock, numbers, weather
+from lidowatch.functions.json_text import is_json
 from lidowatch.operators.history import missing_ranges, with_next_range
-from lidowatch.operators.readings import timed, with_value
+from lidowatch.operators.readings import instant, with_value
+from lidowatch.operators.shaping import rows_of, spread
 from lidowatch.operators.weather import stored_weather
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.sources.sample_files import rows_by_position
@@ -60,16 +62,38 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plan
 def parse_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first cell of every sample file row with the date it is read as, null if it is none."""
-    rows = rows_by_position(read_table(spark, data_dir, "sample_files"))
-    return rows.select("site_id", "pos", F.col("day").alias("day_text"), clock.parse_date(F.col("day")).alias("day"))
+    """Every day cell of the sample files and every time in a service's answer, with what it is read as.
+
+    ``origin_id`` is the file's site or the answer's payload. What cannot be read gives nulls.
+    """
+    files, payloads = read_tables(spark, data_dir, "sample_files", "payloads")
+    cells = rows_by_position(files).select(F.lit("sample_file"), "site_id", "pos", "day")
+
+    def listed(path: str) -> Column:
+        return F.from_json(F.get_json_object("body", path), "array<string>")
+
+    lists = {
+        "daily": listed("$.daily.time"),
+        "hourly": listed("$.hourly.time"),
+        "gauge": F.transform(listed("$[0].data"), lambda pair: F.get(F.from_json(pair, "array<string>"), 0)),
+    }
+    answers = spread(payloads, "payload_id").withColumn("body", F.when(is_json(F.col("body")), F.col("body")))
+    times = answers.select("payload_id", rows_of({"origin": name, "texts": texts} for name, texts in lists.items()))
+    times = times.select("origin", "payload_id", F.posexplode("texts")).withColumn("pos", F.col("pos") + 1)
+    text, ts_local = F.col("text"), clock.parse_wall_clock(F.col("text"))
+    readings = {
+        "day": F.coalesce(clock.parse_date(text), ts_local.cast("date")),
+        "ts_local": ts_local,
+        "utc_offset_min": F.when(ts_local.isNotNull(), clock.parse_utc_offset(text)),
+    }
+    return cells.union(times).toDF("origin", "origin_id", "pos", "text").withColumns(readings)
 
 
 @plan
 def local_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timed row of the gauge feed with the local day it counts for, and its instant in UTC."""
-    readings = timed(read_table(spark, data_dir, "gauge_readings"))
-    return readings.select("reading_id", "ts_local", "day", clock.from_micros("at").alias("instant"))
+    """Every row of the gauge feed with the local day it counts for and its instant in UTC, where it has them."""
+    day, in_utc = clock.date_of("ts_local").alias("day"), clock.from_micros(instant()).alias("instant")
+    return read_table(spark, data_dir, "gauge_readings").select("reading_id", "ts_local", day, in_utc)
 
 
 @plan

@@ -10,4 +10,4 @@ gauges AS (
         max(mean_value) AS mean, max(max_value) AS max, max(min_value) AS min
         FOR prefix IN ('discharge', 'level', 'upstream_level', 'downstream_level'))
 )
-SELECT * FROM (SELECT site_id, day, precip_mm FROM fetched_days) LEFT JOIN gauges USING (site_id, day)
+SELECT * FROM fetched_days LEFT JOIN gauges USING (site_id, day)

@@ -1,2 +1,2 @@
 -- uses: typed_readings
-SELECT reading_id, ts_local, day, instant FROM typed_readings WHERE instant IS NOT NULL
+SELECT reading_id, ts_local, day, instant FROM typed_readings

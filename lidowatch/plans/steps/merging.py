@@ -4,12 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidowatch.fields import FORECAST_FIELDS, GAUGE_COLUMNS, SITE_DAY
+from lidowatch.fields import FORECAST_FIELDS, SAMPLE_VALUES, SITE_DAY, STORED_MEASURES
 from lidowatch.operators import history, merge, submissions, weather
 from lidowatch.operators.forecasts import latest_issue
 from lidowatch.operators.gauge_days import accessible_series
 from lidowatch.operators.shaping import conform, spread
-from lidowatch.operators.water_quality import FOCUS_COUNTS
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.schemas import TABLES
 from lidowatch.sources.documents import decode_documents, published_days
@@ -20,9 +19,9 @@ def _fetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.stored_weather(weather.latest_fetch(read_table(spark, data_dir, "weather_daily")))
 
 
-def _published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = spread(read_table(spark, data_dir, "site_documents"))
-    return published_days(decode_documents(documents, ["precip_mm", *FOCUS_COUNTS]))
+def _published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = spread(read_table(spark, data_dir, "site_documents"), "site_id")
+    return published_days(decode_documents(documents, [*STORED_MEASURES, *SAMPLE_VALUES]))
 
 
 @plan
@@ -35,7 +34,7 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_time_range(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The rows of the hourly feed that fall on the days their site has yet to store."""
     sites, stored, hourly = read_tables(spark, data_dir, "sites", "site_history", "weather_hourly")
-    return history.within_ranges(hourly, history.missing_ranges(sites, stored, run_date), "ts_local")
+    return history.Ranges(history.missing_ranges(sites, stored, run_date)).select(hourly, "ts_local")
 
 
 @plan
@@ -52,10 +51,9 @@ def join_hourly_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plan
 def join_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetched weather day with its rain and the gauge columns of the series its site may read."""
+    """Every fetched weather day with the gauge columns of the series its site may read."""
     sites, config, readings = read_tables(spark, data_dir, "sites", "series_config", "gauge_readings")
-    days = history.with_gauges(_fetched_days(spark, data_dir), readings, accessible_series(config, sites))
-    return days.select(*SITE_DAY, "precip_mm", *GAUGE_COLUMNS)
+    return history.with_gauges(_fetched_days(spark, data_dir), readings, accessible_series(config, sites))
 
 
 @plan
@@ -78,14 +76,14 @@ def dedup_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plan
 def drop_overlaid_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published rain and counts once the columns that the samples table owns are taken out."""
-    return merge.drop_overlaid(_published_counts(spark, data_dir), read_table(spark, data_dir, "water_samples"))
+    """The published days once the columns that the samples table owns are taken out."""
+    return merge.drop_overlaid(_published_rows(spark, data_dir), read_table(spark, data_dir, "water_samples"))
 
 
 @plan
 def overlay_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published days' rain with sample columns from the samples table in place of the published ones."""
-    return merge.overlay(_published_counts(spark, data_dir), read_table(spark, data_dir, "water_samples"))
+    """The published days with sample columns from the samples table in place of the published ones."""
+    return merge.overlay(_published_rows(spark, data_dir), read_table(spark, data_dir, "water_samples"))
 
 
 @plan

@@ -49,7 +49,7 @@ def scan_published_history(
     spark: SparkSession, data_dir: str, documents_dir: str | None = None, words: Vocabulary = ENGLISH
 ) -> DataFrame:
     """Every daily entry of every readable document in the order listed, repeated days included."""
-    documents = spread(read_site_documents(spark, data_dir, documents_dir))
+    documents = spread(read_site_documents(spark, data_dir, documents_dir), "site_id")
     return entries(decode_documents(documents, words=words), "daily", ["site_id"])
 
 

@@ -40,7 +40,7 @@ class DailyRefresh(StreamJob):
         active = batch.select("site_id").distinct()
         previous, files = self.documents.lookup(active), all_files.join(active, "site_id", "left_semi")
         with scratch_tables(self.spark) as stage:
-            update = Update.from_raw(stage, sites, config, spread(batch), previous, files, self.words)
+            update = Update.from_raw(stage, sites, config, spread(batch, "payload_id"), previous, files, self.words)
             run_together(
                 self.spark,
                 lambda: self.documents.update(update.documents(), commit),
