@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lidowatch.llm.corpus import utf8
 from lidowatch.llm.learning import Logistic, SparseRows, fit_logistic
 from lidowatch.llm.sampling import labelled_sample
-from lidowatch.llm.texts import Texts, begins_run, is_alphanumeric, is_space, text_slices
+from lidowatch.llm.texts import Texts, is_alphanumeric, is_space, text_slices
 
 # Beginnings of this many bytes stand in for stems, so that an unseen inflection of a known word counts.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -23,22 +23,29 @@ _SIEVE_MASK = 2**18 - 1
 
 
 class _Terms(NamedTuple):
-    """Occurrences of hashed terms in ``texts`` texts."""
+    """Hashed terms with the text that each is in and how often, and the size in bytes of every text."""
 
     owners: np.ndarray
     hashes: np.ndarray
-    texts: int
+    counts: np.ndarray
+    sizes: np.ndarray
 
-    def presence(self, vocabulary: np.ndarray) -> SparseRows:
-        """A row per text with a 1 for each term of the sorted ``vocabulary`` that occurs in it."""
+    def densities(self, vocabulary: np.ndarray) -> SparseRows:
+        """A row per text: for each term of the sorted ``vocabulary``, the root of its count per page, 2 at most.
+
+        No text counts as more than two pages of 1,500 bytes, so a toxic passage cannot hide in a long one.
+        """
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
         sieve[vocabulary & _SIEVE_MASK] = True
         maybe = np.flatnonzero(sieve[self.hashes & _SIEVE_MASK])
         columns = np.searchsorted(vocabulary, self.hashes[maybe], "right") - 1
-        known, width = vocabulary[columns] == self.hashes[maybe], max(len(vocabulary), 1)
-        cells = np.sort(self.owners[maybe[known]].astype(np.int64) * width + columns[known])
-        rows, columns = np.divmod(cells[begins_run(cells)], width)
-        return SparseRows(rows, columns, np.ones(len(rows)), (self.texts, len(vocabulary)))
+        known = vocabulary[columns] == self.hashes[maybe]
+        found = maybe[known]
+        cells, cell_of = np.unique(self.owners[found].astype(np.int64) << 32 | columns[known], return_inverse=True)
+        rows, columns = np.divmod(cells, 2**32)
+        pages = np.minimum(0.2 + self.sizes[rows] / 1500, 2)
+        values = np.minimum(np.sqrt(np.bincount(cell_of, self.counts[found]) / pages), 2)
+        return SparseRows(rows, columns, values, (len(self.sizes), len(vocabulary)))
 
 
 def _terms(texts: Texts) -> _Terms:
@@ -52,31 +59,31 @@ def _terms(texts: Texts) -> _Terms:
         longer = np.flatnonzero(words.lengths > size)
         owners.append(owners[0][longer])
         hashes.append(~texts.hashes(words.starts[longer], np.full(len(longer), size)))
-    return _Terms(np.concatenate(owners), np.concatenate(hashes).view(np.int64), len(words.counts))
+    owners, hashes = np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+    return _Terms(owners, hashes, np.ones(len(hashes), np.int32), np.diff(texts.offsets))
 
 
-def _distinct_terms(texts: pa.Array) -> _Terms:
+def _counted_terms(texts: pa.Array) -> _Terms:
     """Each text's terms once."""
-    owners, hashes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    portions = [(np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32))]
     for rows, some in text_slices(texts):
         terms = _terms(some)
         vocabulary, columns = np.unique(terms.hashes, return_inverse=True)
-        cells = np.sort(terms.owners << 32 | columns)
-        cells = cells[begins_run(cells)]
-        owners.append((rows.start + (cells >> 32)).astype(np.int32))
-        hashes.append(vocabulary[cells & 0xFFFFFFFF])
-    return _Terms(np.concatenate(owners), np.concatenate(hashes), len(texts))
+        cells, counts = np.unique(terms.owners << 32 | columns, return_counts=True)
+        owners, columns = np.divmod(cells, 2**32)
+        portions.append(((rows.start + owners).astype(np.int32), vocabulary[columns], counts.astype(np.int32)))
+    return _Terms(*map(np.concatenate, zip(*portions)), np.diff(Texts.of(texts).offsets))
 
 
 class Link(NamedTuple):
-    """One category's model, over the presence of its terms and then the earlier categories' probabilities."""
+    """One category's model, over the densities of its terms and then the earlier categories' probabilities."""
 
     vocabulary: np.ndarray
     regression: Logistic
 
     def probabilities(self, terms: _Terms, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each text."""
-        return self.regression.probabilities(terms.presence(self.vocabulary).beside(earlier))
+        return self.regression.probabilities(terms.densities(self.vocabulary).beside(earlier))
 
 
 def _telling_terms(
@@ -101,10 +108,10 @@ def _fit_link(terms: _Terms, earlier: np.ndarray, labels: np.ndarray, max_terms:
     """Fit on the texts whose label is not NaN. The more telling a term, the less its weight is held back."""
     known = ~np.isnan(labels)
     vocabulary, lift = _telling_terms(terms, labels == 1, labels == 0, max_terms)
-    rows, columns, values, (_, width) = terms.presence(vocabulary).beside(earlier)
+    rows, columns, values, (_, width) = terms.densities(vocabulary).beside(earlier)
     used, new_row = known[rows], np.cumsum(known) - 1
     features = SparseRows(new_row[rows[used]], columns[used], values[used], (known.sum(), width))
-    penalty = np.concatenate([4 / lift**4, np.ones(earlier.shape[1])])
+    penalty = np.concatenate([20 / lift**4, np.ones(earlier.shape[1])])
     return Link(vocabulary, fit_logistic(features, labels[known], penalty))
 
 
@@ -120,7 +127,7 @@ class ToxicityChain(NamedTuple):
         for rows, some in text_slices(texts):
             terms = _terms(some)
             for place, link in enumerate(self.links):
-                result[rows, place] = link.probabilities(terms, result[rows, :place]) * (np.diff(some.offsets) > 0)
+                result[rows, place] = link.probabilities(terms, result[rows, :place]) * (terms.sizes > 0)
         return result
 
 
@@ -139,9 +146,9 @@ def fit_toxicity_chain(
     Each link keeps its ``max_terms`` most telling terms, chosen anew within every fold.
     """
     sample = labelled_sample(docs, labels, categories, max_rows, max_bytes)
-    terms = _distinct_terms(sample.texts)
-    fold_of = np.arange(terms.texts) % folds
-    links, out_of_fold = [], np.empty((terms.texts, len(categories)))
+    terms = _counted_terms(sample.texts)
+    fold_of = np.arange(len(terms.sizes)) % folds
+    links, out_of_fold = [], np.empty((len(terms.sizes), len(categories)))
     for place, column in enumerate(sample.labels.columns):
         marks, earlier = np.sign(column.cast(pa.float64()).to_numpy()), out_of_fold[:, :place]
         links.append(_fit_link(terms, earlier, marks, max_terms))
