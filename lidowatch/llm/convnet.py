@@ -62,7 +62,7 @@ class ByteConvNet(NamedTuple):
     def logits(self, texts: Texts, windows: Spans) -> np.ndarray:
         """The class logits of each window."""
         data, batch = np.pad(texts.data, (0, self.window)), max(1, _BATCH_POSITIONS // self.window)
-        logits = np.empty((len(windows.starts), len(self.output_bias)), np.float32)
+        logits = np.empty((len(windows.starts), len(self.output_bias)), self.output.dtype)
         for first in range(0, len(logits), batch):
             some = slice(first, first + batch)
             responses = self.kernels @ self.patches(self.symbols(data, windows.starts[some], windows.lengths[some]))
@@ -100,9 +100,13 @@ def train_convnet(
     texts_per_step: int,
     windows_per_text: int,
     steps: int,
+    cut_share: float = 0.0,
     seed: int = 0,
 ) -> ByteConvNet:
-    """Fit a network on windows from random places of labelled texts. Without texts, all its logits are zero."""
+    """Fit a network on windows from random places of labelled texts. Without texts, all its logits are zero.
+
+    A ``cut_share`` of the windows is cut short, so that it learns short texts even if the sample has none.
+    """
     random = np.random.default_rng(seed)
     taps = np.repeat(widths, filters_per_width)[:, None] * _EMBEDDING_SIZE
     in_filter = np.arange(taps.max()) < taps
@@ -120,7 +124,8 @@ def train_convnet(
         chosen = random.integers(len(labels), size=texts_per_step)
         owners = np.repeat(chosen, windows_per_text)
         starts = texts.offsets[owners] + random.integers(np.maximum(sizes[owners] - window, 0) + 1)
-        gradients = net.gradients(net.symbols(data, starts, sizes[owners]), labels[chosen])
+        lengths = np.where(random.random(len(owners)) < cut_share, random.integers(1, window, len(owners)), window)
+        gradients = net.gradients(net.symbols(data, starts, np.minimum(sizes[owners], lengths)), labels[chosen])
         gradients[1] *= in_filter
         optimizer.step(gradients)
     return net

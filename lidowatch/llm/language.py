@@ -56,6 +56,7 @@ def fit_language_model(
         texts_per_step=64,
         windows_per_text=1,
         steps=steps,
+        cut_share=0.5,
     )
     return LanguageModel(net, languages)
 
