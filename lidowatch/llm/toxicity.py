@@ -33,7 +33,7 @@ class _Terms(NamedTuple):
     def densities(self, vocabulary: np.ndarray) -> SparseRows:
         """A row per text: for each term of the sorted ``vocabulary``, the root of its count per page, 2 at most.
 
-        No text counts as more than two pages of 1,500 bytes, so a toxic passage cannot hide in a long one.
+        A text counts as one page and, by 1,500 bytes, as two. Never as more, so a passage cannot hide in a long one.
         """
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
         sieve[vocabulary & _SIEVE_MASK] = True
@@ -43,7 +43,7 @@ class _Terms(NamedTuple):
         found = maybe[known]
         cells, cell_of = np.unique(self.owners[found].astype(np.int64) << 32 | columns[known], return_inverse=True)
         rows, columns = np.divmod(cells, 2**32)
-        pages = np.minimum(0.2 + self.sizes[rows] / 1500, 2)
+        pages = np.minimum(1 + self.sizes[rows] / 1500, 2)
         values = np.minimum(np.sqrt(np.bincount(cell_of, self.counts[found]) / pages), 2)
         return SparseRows(rows, columns, values, (len(self.sizes), len(vocabulary)))
 
