@@ -1,4 +1,4 @@
-"""Splitting the text of a hand-kept CSV file held in a string column.
+"""Splitting and joining the text of a hand-kept CSV file held in a string column.
 
 Spark's CSV source applies one schema to all files and hides how many cells a row had. Hand-kept files
 each have their own header and ragged rows, so they are split with two patterns instead.
@@ -27,6 +27,16 @@ def csv_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(record, ","))
 
 
+def csv_line(cells: Column) -> Column:
+    """An array of text cells as one record, with quotes only where a cell needs them."""
+
+    def quoted(cell: Column) -> Column:
+        doubled = F.replace(cell, F.lit('"'), F.lit('""'))
+        return F.when(cell.rlike(r'[",\r\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_FIELDS, SAMPLE_TYPES, SAMPLE_VALUES, SITE_DAY
 from lidowatch.functions.arrays import without_first
-from lidowatch.functions.clock import date_text, parse_date
+from lidowatch.functions.clock import parse_date
 from lidowatch.functions.numbers import decimal_places, parse_number
 from lidowatch.functions.samples import named_cells, typed_sample
 from lidowatch.functions.text import trim_space
@@ -56,15 +56,26 @@ def apply_to_table(samples: DataFrame, submissions: DataFrame) -> DataFrame:
     return upsert(samples, winning_samples(submissions), SITE_DAY, "seq")
 
 
-def apply_to_files(file_rows: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The text rows of every file that the submissions change, in no order.
+def unapplied(submissions: DataFrame, applied: DataFrame) -> DataFrame:
+    """The winning submissions that are newer than the ``seq`` already ``applied`` for their site and day."""
+    compared = _winners(submissions).join(applied.withColumnRenamed("seq", "applied_seq"), SITE_DAY, "left")
+    return compared.where("applied_seq is null or seq > applied_seq").drop("applied_seq")
+
+
+def apply_to_files(file_rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The text rows of files after each of the ``unapplied`` submissions has replaced the rows of its day.
 
     Stored rows keep their ``pos``, by which rows of one day are to be ordered; new rows have none.
     """
-    winners = _winners(submissions).select("site_id", *named_cells(F.col("cells")))
-    replaced = accepted(submissions).select("site_id", date_text(F.col("day")).alias("day"))
-    changed_files = file_rows.join(replaced.select("site_id").distinct(), "site_id", "left_semi")
-    return without_keys(changed_files, replaced, SITE_DAY).unionByName(winners, allowMissingColumns=True)
+    new_rows = winners.select("site_id", *named_cells(F.col("cells")))
+    return without_keys(file_rows, new_rows, SITE_DAY).unionByName(new_rows, allowMissingColumns=True)
+
+
+def with_hand_edits(saved: DataFrame, source_before: DataFrame, source_now: DataFrame) -> DataFrame:
+    """The text rows of saved files, with each day that was since edited in their source taken from the source."""
+    signed = source_now.withColumn("change", F.lit(1)).union(source_before.withColumn("change", F.lit(-1)))
+    edited = signed.groupBy("site_id", *SAMPLE_FIELDS).agg(F.sum("change").alias("change")).where("change != 0")
+    return without_keys(saved, edited, SITE_DAY).unionByName(source_now.join(edited, SITE_DAY, "left_semi"))
 
 
 def domain_violations(submissions: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lidowatch.fields import GAUGE_COLUMNS, SITE_DAY
+from lidowatch.fields import GAUGE_COLUMNS, SAMPLE_VALUES, SITE_DAY, STORED_MEASURES
 from lidowatch.operators.history import missing_ranges, new_days, repair_gauges
 from lidowatch.operators.merge import keep_stored
 from lidowatch.operators.shaping import entries, spread
@@ -13,8 +13,9 @@ from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.sinks.store import Commit, Store, open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources.documents import decode_documents, published_days
+from lidowatch.sources.sample_files import decode_sample_files, file_samples
 from lidowatch.sources.tables import read_site_documents, read_table, read_tables
-from lidowatch.vocabulary import ENGLISH, Vocabulary
+from lidowatch.vocabulary import DUTCH, ENGLISH, Vocabulary
 
 _HISTORY = "site_history"
 
@@ -23,6 +24,13 @@ def _stored_history(store: Store, data_dir: str) -> DataFrame:
     return store.read(_HISTORY, read_table(store.spark, data_dir, _HISTORY))
 
 
+def _write_history(days: DataFrame, path: str) -> DataFrame:
+    """Write days in a folder per month, so that a filter on ``day`` skips whole files, and return them as written."""
+    by_month = days.withColumn("month", F.trunc("day", "month")).hint("rebalance", "month")
+    by_month.write.partitionBy("month").parquet(path)
+    return days.sparkSession.read.schema(days.schema).parquet(path, recursiveFileLookup=True)
+
+
 @plan
 def append_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
@@ -40,12 +48,12 @@ def append_history(
 
     def copy_on_first_run(commit: Commit) -> None:
         if commit.number == 0:
-            stored.write.parquet(commit.path(_HISTORY))
+            _write_history(stored, commit.path(_HISTORY))
 
     def append(commit: Commit) -> None:
         with scratch_tables(spark) as stage:
             ranges = stage(missing_ranges(sites, stored, run_date))
-            new_days(ranges, sites, config, daily, hourly, readings).write.parquet(commit.additions(_HISTORY))
+            _write_history(new_days(ranges, sites, config, daily, hourly, readings), commit.additions(_HISTORY))
 
     with store.commit() as commit:
         run_together(spark, lambda: copy_on_first_run(commit), lambda: append(commit))
@@ -56,7 +64,7 @@ def _commit_import(store: Store, history: DataFrame, documents: DataFrame) -> Da
     with store.commit() as commit:
         written, _ = run_together(
             store.spark,
-            lambda: write_table(history, commit.path(_HISTORY)),
+            lambda: _write_history(history, commit.path(_HISTORY)),
             lambda: documents.select("site_id", "reason").dropna().write.parquet(commit.path("rejects")),
         )
     return written
@@ -77,6 +85,35 @@ def import_published_history(
         return _commit_import(open_store(spark, output_dir, "history"), published_days(documents), documents)
 
 
+@plan
+def import_dutch_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Migrate single-site setups: their Dutch documents become a history table and their CSV files a samples table.
+
+    Both are returned under the stored names, told apart by ``origin``. Unreadable ones are listed with the reason.
+    """
+    bodies, contents = read_tables(spark, data_dir, "dutch_documents", "dutch_sample_files")
+
+    def stacked(of_documents: DataFrame, of_files: DataFrame) -> DataFrame:
+        of_documents = of_documents.withColumn("origin", F.lit("document"))
+        return of_documents.unionByName(of_files.withColumn("origin", F.lit("file")), allowMissingColumns=True)
+
+    with scratch_tables(spark) as stage, open_store(spark, output_dir, "dutch-import").commit() as commit:
+        documents, files = run_together(
+            spark,
+            lambda: stage(decode_documents(spread(bodies, "site_id"), words=DUTCH)),
+            lambda: stage(decode_sample_files(contents, DUTCH)),
+        )
+        rejects = stacked(documents, files).select("site_id", "origin", "reason").dropna()
+        history, samples, _ = run_together(
+            spark,
+            lambda: _write_history(published_days(documents), commit.path(_HISTORY)),
+            lambda: write_table(file_samples(files), commit.path("samples")),
+            lambda: rejects.write.parquet(commit.path("rejects")),
+        )
+    numbered = history.withColumn("pos", F.row_number().over(Window.partitionBy("site_id").orderBy("day")))
+    return stacked(numbered, samples).select("site_id", "origin", "pos", "day", *STORED_MEASURES, *SAMPLE_VALUES)
+
+
 @plan
 def merge_documents_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the days found only in published documents to the daily table; ``origin`` tells them apart."""
@@ -95,4 +132,4 @@ def repair_gauge_history(spark: SparkSession, data_dir: str, output_dir: str | N
     store = open_store(spark, output_dir, "history")
     repaired = repair_gauges(_stored_history(store, data_dir), read_table(spark, data_dir, "gauge_readings"))
     with store.commit() as commit:
-        return write_table(repaired, commit.path(_HISTORY)).select(*SITE_DAY, *GAUGE_COLUMNS, "repaired_series")
+        return _write_history(repaired, commit.path(_HISTORY)).select(*SITE_DAY, *GAUGE_COLUMNS, "repaired_series")

@@ -1,7 +1,7 @@
 """Publishing one JSON document per site.
 
-A commit of the daily job holds ``documents`` (the new ones, as JSON Lines), ``documents_carried_over`` (the
-previous documents of all other sites) and ``rejects``.
+The daily job's first commit holds ``documents`` (the new ones, as JSON Lines) and ``documents_carried_over`` (the
+previous documents of all other sites); later ones hold only the documents that changed. Each also has ``rejects``.
 """
 
 from datetime import date
@@ -9,22 +9,75 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidowatch.fields import SITE_DAY
+from lidowatch.fields import RUN, SITE_DAY
 from lidowatch.operators.documents import document_parts, serialize
 from lidowatch.operators.forecasts import latest_issue, published_values
 from lidowatch.operators.history import combined_days
+from lidowatch.operators.salvage import salvaged
 from lidowatch.operators.shaping import compute_once, empty_table, spread
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
-from lidowatch.plans.refresh.update import Update, summarize
+from lidowatch.plans.refresh.update import Update, progress_table, sites_to_revisit, summarize
 from lidowatch.schemas import TABLES
 from lidowatch.sinks.documents import daily_rows
+from lidowatch.sinks.keyed_table import KeyedTable
 from lidowatch.sinks.maintained import carried_over, document_table, republished
-from lidowatch.sinks.store import open_store
-from lidowatch.sinks.workspace import run_together, scratch_tables
-from lidowatch.sources.tables import read_sample_files, read_site_documents, read_tables
+from lidowatch.sinks.store import Store, open_store
+from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
+from lidowatch.sources.documents import decode_documents
+from lidowatch.sources.tables import read_sample_files, read_site_documents, read_table, read_tables
 from lidowatch.vocabulary import DUTCH, ENGLISH, Vocabulary
 
 
+def open_documents(store: Store, data_dir: str, documents_dir: str | None = None) -> KeyedTable:
+    """The documents in a store, which start as those of the data folder or of ``documents_dir``."""
+    return document_table(store, read_site_documents(store.spark, data_dir, documents_dir, beneath=store))
+
+
+def _runs_since(payloads: DataFrame, last_payload_id: int) -> DataFrame:
+    """The payloads of every run, however old, of which any has landed after the given one."""
+    landed = payloads.where(F.col("payload_id") > last_payload_id)
+    dates = landed.agg(F.collect_set("issued_on")).first()[0]
+    return payloads.where(F.col("issued_on").isin(dates)).join(landed.select(RUN).distinct(), RUN, "left_semi")
+
+
+def refresh_documents(
+    documents: KeyedTable,
+    payloads: DataFrame,
+    data_dir: str,
+    run_date: date,
+    samples_dir: str | None = None,
+    words: Vocabulary = ENGLISH,
+) -> None:
+    """Apply the payloads and the changes to sample files that the documents have not seen yet, in one commit."""
+    store, spark = documents.store, documents.store.spark
+    sites, config = read_tables(spark, data_dir, "sites", "series_config")
+    progress, files = progress_table(store), read_sample_files(spark, data_dir, samples_dir)
+    earlier, previous = progress.read(), documents.read()
+    last_payload_id = earlier.agg(F.max("last_payload_id")).first()[0] if store.latest() else None
+
+    with scratch_tables(spark) as stage, store.commit() as commit:
+        if last_payload_id is not None:
+            payloads = _runs_since(payloads, last_payload_id)
+            active = stage(payloads.select("site_id").union(sites_to_revisit(earlier, files)).distinct())
+            earlier, previous = progress.lookup(active), documents.lookup(active)
+            files = files.join(active, "site_id", "left_semi")
+        update = Update.from_raw(stage, sites, config, earlier, payloads, previous, files, words)
+
+        def save_documents() -> None:
+            if last_payload_id is None:
+                unchanged = carried_over(previous.join(update.published_sites(), "site_id", "left_anti"))
+                documents.replace(republished(update.documents(run_date)).union(unchanged), commit)
+            else:
+                documents.update(update.documents(run_date), commit)
+
+        run_together(
+            spark,
+            save_documents,
+            lambda: progress.update(update.progress(), commit),
+            lambda: update.rejects().write.parquet(commit.path("rejects")),
+        )
+
+
 @plan
 def daily_refresh(
     spark: SparkSession,
@@ -33,32 +86,53 @@ def daily_refresh(
     run_date: date = DEFAULT_RUN_DATE,
     documents_dir: str | None = None,
     samples_dir: str | None = None,
-    runs_from: date | None = None,
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
-    """The daily job: extend and republish each site's document, and return the new documents' daily rows.
+    """The daily job: extend and republish each site's document, and return the republished daily rows.
+
+    New weather and gauge days are added to the days of the previous document, rain totals are recomputed, and the
+    samples and the forecast are replaced. A later run parses only the runs that have had payloads land since,
+    late ones too, and rewrites only their sites and those whose sample file changed.
+    """
+    documents = open_documents(open_store(spark, output_dir, "documents"), data_dir, documents_dir)
+    refresh_documents(documents, read_table(spark, data_dir, "payloads"), data_dir, run_date, samples_dir, words)
+    return daily_rows(documents.read().where("not is_carried_over"), words)
 
-    New weather and gauge days are added to the days of the previous document, rain totals are recomputed,
-    and the samples and the forecast are replaced. Running it again on its own output changes nothing.
 
-    Every landed run is considered, unless ``runs_from`` says that the earlier ones need not be read again.
+@plan
+def restore_damaged_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    documents_dir: str | None = None,
+    words: Vocabulary = ENGLISH,
+) -> DataFrame:
+    """Rebuild each unreadable document from the daily entries that survive in it, and list all as read back.
+
+    The originals are set aside in the commit's table ``damaged``, with the reason. Given the daily job's output
+    folder, this lets that job go on with the sites it was rejecting.
     """
     store = open_store(spark, output_dir, "documents")
-    sites, config, payloads = read_tables(spark, data_dir, "sites", "series_config", "payloads")
-    if runs_from:
-        payloads = payloads.where(F.col("issued_on") >= F.lit(runs_from))
-    documents = document_table(store, read_site_documents(spark, data_dir, documents_dir))
-    previous, files = documents.read(), read_sample_files(spark, data_dir, samples_dir)
-
-    with scratch_tables(spark) as stage, store.commit() as commit:
-        update = Update.from_raw(stage, sites, config, spread(payloads, "payload_id"), spread(previous, "site_id"), files, words)
-        unchanged = carried_over(previous.join(update.published_sites, "site_id", "left_anti"))
-        run_together(
-            spark,
-            lambda: documents.replace(republished(update.documents(run_date)).union(unchanged), commit),
-            lambda: update.rejects().write.parquet(commit.path("rejects")),
-        )
-    return daily_rows(documents.read().where("not is_carried_over"), words)
+    documents = open_documents(store, data_dir, documents_dir)
+    previous = documents.read()
+    with store.commit() as commit:
+        reasons = decode_documents(spread(previous, "site_id"), [], words, keep=["body"])
+        damaged = write_table(reasons.select("site_id", "body", "reason").dropna(subset="reason"), commit.path("damaged"))
+        rebuilt = damaged.select("site_id", salvaged(F.col("body"), words["daily"], words["day"]).alias("body"))
+        documents.replace(previous.join(damaged, "site_id", "left_anti").union(carried_over(rebuilt)), commit)
+
+    restored = decode_documents(spread(documents.read(), "site_id"), [], words, keep=["body"])
+    days = F.coalesce("daily.day", F.array())
+    status = F.when(F.isnull("damage"), "intact").when(F.size(days) > 0, "repaired").otherwise("emptied")
+    return restored.join(damaged.selectExpr("site_id", "reason as damage"), "site_id", "left").select(
+        "site_id",
+        status.alias("status"),
+        F.size(days).alias("entries"),
+        F.size(F.array_distinct(days)).alias("days"),
+        F.array_min(days).alias("first_day"),
+        F.array_max(days).alias("last_day"),
+        "body",
+    )
 
 
 @plan

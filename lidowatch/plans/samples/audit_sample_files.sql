@@ -1,7 +1,11 @@
--- uses: sample_file_rows, parse_temporal, sample_field_names
-WITH rows AS (
-    SELECT *, day < max(day) OVER (PARTITION BY site_id ORDER BY pos) AS goes_back
-    FROM sample_file_rows LEFT JOIN parse_temporal USING (site_id, pos)
+-- uses: sample_file_rows, sample_field_names
+WITH dated AS (
+    SELECT *, CASE WHEN pos > 0 AND regexp_full_match(cells[1], '\d{4}-\d\d-\d\d')
+                   THEN TRY_CAST(cells[1] AS DATE) END AS day
+    FROM sample_file_rows
+),
+rows AS (
+    SELECT *, day < max(day) OVER (PARTITION BY site_id ORDER BY pos) AS goes_back FROM dated
 )
 SELECT site_id,
        CASE WHEN header IS NULL THEN 'empty'

@@ -1,20 +1,45 @@
 """Jobs on the sample files that each site keeps by hand."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lidowatch.fields import SITE_DAY
 from lidowatch.operators import submissions as form
 from lidowatch.plans import plan
-from lidowatch.sinks.maintained import sample_file_table
-from lidowatch.sinks.store import open_store
+from lidowatch.sinks.maintained import current_sample_files, sample_manifest, save_sample_files
+from lidowatch.sinks.sample_csv import with_file_content
+from lidowatch.sinks.site_files import read_listed_files
+from lidowatch.sinks.store import Store, open_store
 from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
 from lidowatch.sources import sample_files
-from lidowatch.sources.files import read_site_files
 from lidowatch.sources.tables import read_sample_files, read_table
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 RECENT_SAMPLES = 10
 
 
+def _rewritten_files(store: Store, sources: DataFrame, winners: DataFrame, words: Vocabulary) -> DataFrame:
+    """The new content and manifest entry of each site that has new winners or whose source was edited."""
+    known = sample_manifest(store).read()
+    edited = known.join(sources, "site_id").where(~F.equal_null("source", "content"))
+    sites = winners.select("site_id").union(edited.select("site_id")).distinct()
+    stored = sample_files.rows_by_position(current_sample_files(store, sources, sites))
+    if store.latest():
+        versions = (edited.selectExpr("site_id", f"{text} as content") for text in ("source", "content"))
+        stored = form.with_hand_edits(stored, *map(sample_files.rows_by_position, versions))
+
+    earlier = known.join(sites, "site_id", "left_semi")
+    seqs = earlier.select("site_id", F.inline("applied")).union(winners.select(*SITE_DAY, "seq"))
+    applied = seqs.groupBy(SITE_DAY).agg(F.max("seq").alias("seq")).groupBy("site_id")
+    entries = (
+        sites.join(applied.agg(F.collect_list(F.struct("day", "seq")).alias("applied")), "site_id", "left")
+        .join(earlier.select("site_id", "source"), "site_id", "left")
+        .join(sources, "site_id", "left")
+        .select("site_id", F.coalesce("content", "source").alias("source"), "applied")
+    )
+    return with_file_content(entries, form.apply_to_files(stored, winners), words)
+
+
 @plan
 def save_sample_submissions(
     spark: SparkSession,
@@ -25,19 +50,27 @@ def save_sample_submissions(
 ) -> DataFrame:
     """The data-entry job: save submissions into their sites' CSV files, and return those files' rows.
 
-    A submission replaces the rows of its date. Only files that change are written, all in one commit.
+    A submission replaces the rows of its date, once. Edits by hand stay, whether they are made in the saved file
+    or in the file it was first read from. Only files that change are written, all in one commit, and a run with
+    nothing new writes nothing.
     """
     store = open_store(spark, output_dir, "sample-files")
-    submissions = read_table(spark, data_dir, "submissions")
-    files = sample_file_table(store, read_sample_files(spark, data_dir, samples_dir), words)
-    rewritten = form.apply_to_files(sample_files.rows_by_position(files.read()), submissions)
-    with store.commit() as commit:
-        run_together(
-            spark,
-            lambda: files.update(rewritten, commit),
-            lambda: form.rejected(submissions).write.parquet(commit.path("rejects")),
-        )
-    return sample_files.rows_by_position(read_site_files(spark, commit.additions("sample_files"), "csv"))
+    submissions, manifest = read_table(spark, data_dir, "submissions"), sample_manifest(store)
+    sources, rejects = read_sample_files(spark, data_dir, samples_dir, beneath=store), form.rejected(submissions)
+    with scratch_tables(spark) as stage:
+        winners = stage(form.unapplied(submissions, manifest.read().select("site_id", F.inline("applied"))))
+        files, has_news = _rewritten_files(store, sources, winners, words), True
+        if store.latest():
+            files, listed = stage(files), store.read("rejects", rejects.limit(0))
+            has_news = not (files.isEmpty() and rejects.join(listed, "seq", "left_anti").isEmpty())
+        if has_news:
+            with store.commit() as commit:
+                run_together(
+                    spark,
+                    lambda: save_sample_files(store, commit, files),
+                    lambda: rejects.write.parquet(commit.path("rejects")),
+                )
+    return sample_files.rows_by_position(read_listed_files(manifest.read(), store.folder))
 
 
 @plan

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions.json_text import to_json_with_nulls
-from lidowatch.operators.documents import as_record, nest
+from lidowatch.operators.documents import as_record, nest, serialize
 from lidowatch.operators.water_quality import newest_samples
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
 from lidowatch.plans.refresh.jobs import stored_document_parts
 from lidowatch.plans.samples.files import RECENT_SAMPLES
-from lidowatch.plans.steps.sources import scan_samples_csv
-from lidowatch.sinks.documents import daily_rows, write_document_files
-from lidowatch.sinks.sample_csv import write_sample_files
-from lidowatch.sinks.store import open_store
-from lidowatch.sources.sample_files import LISTED_MEASURES
-from lidowatch.sources.tables import read_site_documents, read_table
+from lidowatch.sinks.documents import listed_daily_rows
+from lidowatch.sinks.sample_csv import with_file_content
+from lidowatch.sinks.site_files import publish_site_files, read_listed_files
+from lidowatch.sinks.workspace import new_work_folder
+from lidowatch.sources.sample_files import LISTED_MEASURES, decode_sample_files, file_samples
+from lidowatch.sources.tables import read_table
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
@@ -72,9 +72,9 @@ def sink_site_documents(
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
     """Write each site's document as a file of its own for a web server; return the daily rows read back."""
-    with open_store(spark, output_dir, "document-files").commit() as commit:
-        write_document_files(stored_document_parts(spark, data_dir, run_date, words), commit.path("files"))
-    return daily_rows(read_site_documents(spark, data_dir, commit.path("files")), words)
+    folder = output_dir or new_work_folder(spark, "document-files")
+    documents = serialize(stored_document_parts(spark, data_dir, run_date, words)).withColumnRenamed("body", "content")
+    return listed_daily_rows(publish_site_files(documents, folder, "json"), folder, words).drop("path")
 
 
 @plan
@@ -82,6 +82,7 @@ def sink_samples_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Vocabulary = ENGLISH
 ) -> DataFrame:
     """Write each site's stored samples as a file of its own to be kept by hand; return the rows read back."""
-    with open_store(spark, output_dir, "sample-files").commit() as commit:
-        write_sample_files(read_table(spark, data_dir, "water_samples"), commit.additions("sample_files"), words)
-    return scan_samples_csv(spark, data_dir, commit.additions("sample_files"), words)
+    folder = output_dir or new_work_folder(spark, "sample-files")
+    samples = read_table(spark, data_dir, "water_samples")
+    manifest = publish_site_files(with_file_content(samples.select("site_id").distinct(), samples, words), folder, "csv")
+    return file_samples(decode_sample_files(read_listed_files(manifest, folder), words))

@@ -26,6 +26,8 @@ TABLES = {
     ),
     "site_documents": "site_id bigint, body string",
     "sample_files": "site_id bigint, content string",
+    "dutch_documents": "site_id bigint, body string",
+    "dutch_sample_files": "site_id bigint, content string",
     "submissions": (
         f"seq bigint, site_id bigint, submitted_at timestamp_ntz, {all_of_type(SAMPLE_FIELDS, 'string')}"
     ),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_TYPES, STORED_MEASURES
 from lidowatch.operators.rain import TRAILING_ROWS
+from lidowatch.operators.shaping import empty_table
 from lidowatch.schemas import ddl
-from lidowatch.sinks.site_files import file_per_site
+from lidowatch.sinks.site_files import read_listed_files
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 DAILY_TYPES = {
@@ -17,24 +18,20 @@ DAILY_TYPES = {
 }
 
 
-def write_documents(documents: DataFrame, path: str) -> None:
-    """Write the bodies that ``serialize`` made to a new folder."""
-    documents.select("body").write.text(path)
-
-
-def write_document_files(parts: DataFrame, path: str) -> None:
-    """Write the nested rows of ``document_parts`` to a new folder as one JSON file per site."""
-    file_per_site(parts, parts.drop("site_id").columns).json(path, ignoreNullFields=False)
-
-
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``site_id`` and ``body`` of the documents that ``write_documents`` wrote. Each begins with its id."""
+def read_documents(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """``site_id`` and ``body`` of the lines that ``serialize`` made. Each begins with its id."""
+    lines = spark.read.text(folders) if folders else empty_table(spark, "value string")
     site_id = F.regexp_extract("value", r'\A\{"site_id":(-?[0-9]+),', 1).cast("bigint")
-    return spark.read.text(path).select(site_id.alias("site_id"), F.col("value").alias("body"))
+    return lines.select(site_id.alias("site_id"), F.col("value").alias("body"))
 
 
-def daily_rows(documents: DataFrame, words: Vocabulary = ENGLISH) -> DataFrame:
+def daily_rows(documents: DataFrame, words: Vocabulary = ENGLISH, *keep: str) -> DataFrame:
     """The full daily table inside documents that this library wrote; a damaged one is an error."""
     entry = ddl({words[name]: data_type for name, data_type in DAILY_TYPES.items()})
     document = F.from_json("body", f"{words['daily']} array<struct<{entry}>>", {"mode": "FAILFAST"})
-    return documents.select("site_id", F.inline(document[words["daily"]])).toDF("site_id", *DAILY_TYPES)
+    return documents.select("site_id", F.inline(document[words["daily"]]), *keep).toDF("site_id", *DAILY_TYPES, *keep)
+
+
+def listed_daily_rows(manifest: DataFrame, folder: str, words: Vocabulary = ENGLISH) -> DataFrame:
+    """The daily table inside the document files that a manifest lists, with each file's ``path``."""
+    return daily_rows(read_listed_files(manifest, folder).withColumnRenamed("content", "body"), words, "path")

@@ -1,15 +1,20 @@
 """A table that runs and micro-batches update by key, on plain files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lidowatch.operators.merge import first_per_key
+from lidowatch.sinks.folders import list_names
 from lidowatch.sinks.store import Commit, Store
 
+# Ways to cut a table into parts. ``hash`` is the one that shuffles use, so a task writes to few of the buckets.
+BY_SITE = "pmod(hash(site_id), 16)"
+BY_WEEK = "unix_date(day) div 7"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -18,6 +23,7 @@ class KeyedTable:
     ``initial`` has the schema and the rows from before the first commit. Of the rows of one key, the one
     that is highest in the columns ``precedence`` is current, and then the one committed last. Every
     ``snapshot_every`` commits the whole table is written too, which bounds what a reader has to merge.
+    With ``part``, an expression over the keys, files are partitioned and a lookup reads only the parts it touches.
     """
 
     store: Store
@@ -25,51 +31,63 @@ class KeyedTable:
     initial: DataFrame
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    part: str | None = None
     snapshot_every: int = 32
 
     def read(self) -> DataFrame:
         """The table as of the last finished commit."""
-        layers = self._layers()
-        return layers[0] if len(layers) == 1 else self._current(_stacked(layers))
+        return self._current(self._layers())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are some of the keys."""
-        return self._current(_stacked(self._layers()).join(wanted.distinct(), wanted.columns, "left_semi"))
-
-    def all_versions(self) -> DataFrame:
-        """The current rows and some that they superseded, unmerged, for a reader that merges them anyway."""
-        return reduce(DataFrame.unionByName, self._layers())
+        """The current rows that match a row of ``wanted``, whose columns are keys that determine the part."""
+        parts = None
+        if self.part and self.store.latest():
+            parts = wanted.agg(F.collect_set(F.expr(self.part))).first()[0]
+        return self._current(self._layers(parts), wanted)
 
     def update(self, changes: DataFrame, commit: Commit) -> None:
         """Store changed rows, one per key, as part of an open commit."""
         self._save_changes(changes, commit.additions(self.name))
         if (commit.number + 1) % self.snapshot_every == 0:
-            layers = [*self._layers(), self._load_changes(commit.additions(self.name))]
-            self.replace(self._current(_stacked(layers)), commit)
+            whole = self._current([*self._layers(), self._load_changes(commit.additions(self.name))])
+            if self.part:
+                whole = whole.withColumn("part", F.expr(self.part)).hint("rebalance", "part").drop("part")
+            self.replace(whole, commit)
 
     def replace(self, rows: DataFrame, commit: Commit) -> None:
         """Store the whole table as part of an open commit."""
-        rows.write.parquet(commit.path(self.name))
+        self._writer(rows).parquet(commit.path(self.name))
+
+    def _writer(self, rows: DataFrame, columns: str = "*") -> DataFrameWriter:
+        return rows.selectExpr(columns, f"{self.part} as part").write.partitionBy("part") if self.part else rows.write
+
+    def _folders(self, path: str, parts: Collection[int] | None) -> list[str]:
+        """The folders under a written path that hold the given parts, or all."""
+        if not self.part:
+            return [path]
+        present = [int(name[5:]) for name in list_names(self.store.spark, path) if name.startswith("part=")]
+        return [f"{path}/part={part}" for part in present if parts is None or part in parts]
 
-    def _load_whole(self, path: str) -> DataFrame:
-        return self.store.spark.read.schema(self.initial.schema).parquet(path)
+    def _load_whole(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
+        folders = self._folders(path, parts)
+        return self.store.spark.read.schema(self.initial.schema).parquet(*folders) if folders else self.initial.limit(0)
 
     def _save_changes(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        self._writer(rows).parquet(path)
 
-    def _load_changes(self, path: str) -> DataFrame:
-        return self._load_whole(path)
+    def _load_changes(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
+        return self._load_whole(path, parts)
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self, parts: Collection[int] | None = None) -> list[DataFrame]:
         """The last whole version and the changes since, oldest first."""
         whole, additions = self.store.paths(self.name)
-        return [self._load_whole(whole) if whole else self.initial, *map(self._load_changes, additions)]
-
-    def _current(self, stacked: DataFrame) -> DataFrame:
-        order = [F.desc_nulls_last(name) for name in [*self.precedence, "_layer"]]
-        return first_per_key(stacked, self.keys, *order).drop("_layer")
-
-
-def _stacked(layers: list[DataFrame]) -> DataFrame:
-    numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
-    return reduce(DataFrame.unionByName, numbered)
+        changes = [self._load_changes(path, parts) for path in additions]
+        return [self._load_whole(whole, parts) if whole else self.initial, *changes]
+
+    def _current(self, layers: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, [rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)])
+        if wanted is not None:
+            rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
+        if len(layers) > 1:
+            rows = first_per_key(rows, self.keys, *[F.desc_nulls_last(name) for name in [*self.precedence, "_layer"]])
+        return rows.drop("_layer")

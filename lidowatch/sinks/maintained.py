@@ -1,18 +1,19 @@
 """How the documents, sample files and samples that jobs keep up to date are laid out in a store."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
-from lidowatch.sinks.documents import read_documents, write_documents
-from lidowatch.sinks.keyed_table import KeyedTable
-from lidowatch.sinks.sample_csv import write_sample_files
+from lidowatch.operators.shaping import conform, empty_table
+from lidowatch.sinks.documents import read_documents
+from lidowatch.sinks.keyed_table import BY_SITE, KeyedTable
+from lidowatch.sinks.site_files import read_listed_files, write_site_files
 from lidowatch.sinks.store import Commit, Store
 from lidowatch.sinks.workspace import run_together
-from lidowatch.sources.files import read_site_files
-from lidowatch.vocabulary import ENGLISH, Vocabulary
+
+_SAMPLE_MANIFEST = "site_id bigint, path string, source string, applied array<struct<day date, seq bigint>>"
 
 
 class _Documents(KeyedTable):
@@ -21,28 +22,17 @@ class _Documents(KeyedTable):
         run_together(
             self.store.spark,
             lambda: self._save_changes(rows.where("not is_carried_over"), path),
-            lambda: rows.where("is_carried_over").write.parquet(f"{path}_carried_over"),
+            lambda: self._writer(rows.where("is_carried_over")).parquet(f"{path}_carried_over"),
         )
 
-    def _load_whole(self, path: str) -> DataFrame:
-        return self._load_changes(path).unionByName(super()._load_whole(f"{path}_carried_over"))
-
-    def _save_changes(self, rows: DataFrame, path: str) -> None:
-        write_documents(rows, path)
-
-    def _load_changes(self, path: str) -> DataFrame:
-        return republished(read_documents(self.store.spark, path))
-
-
-@dataclass(frozen=True)
-class _SampleFiles(KeyedTable):
-    words: Vocabulary = ENGLISH
+    def _load_whole(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
+        return self._load_changes(path, parts).unionByName(super()._load_whole(f"{path}_carried_over", parts))
 
     def _save_changes(self, rows: DataFrame, path: str) -> None:
-        write_sample_files(rows, path, self.words)
+        self._writer(rows, "body").text(path)
 
-    def _load_changes(self, path: str) -> DataFrame:
-        return read_site_files(self.store.spark, path, "csv")
+    def _load_changes(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
+        return republished(read_documents(self.store.spark, self._folders(path, parts)))
 
 
 def republished(documents: DataFrame) -> DataFrame:
@@ -61,12 +51,25 @@ def document_table(store: Store, initial: DataFrame) -> KeyedTable:
     New documents are JSON Lines. Those carried over are kept byte for byte, and in Parquet, since they may
     span lines or be damaged.
     """
-    return _Documents(store, "documents", carried_over(initial), ["site_id"])
+    return _Documents(store, "documents", carried_over(initial), ["site_id"], part=BY_SITE)
+
+
+def sample_manifest(store: Store) -> KeyedTable:
+    """The ``path`` of each saved sample file, the ``source`` text it took in, and the submissions ``applied``."""
+    return KeyedTable(store, "manifest", empty_table(store.spark, _SAMPLE_MANIFEST), ["site_id"], part=BY_SITE)
+
+
+def save_sample_files(store: Store, commit: Commit, files: DataFrame) -> None:
+    """Write each row's ``content`` as ``<site_id>.csv``, and enter the rest of the row in the manifest."""
+    written = write_site_files(files, store.folder, commit.path("files").removeprefix(f"{store.folder}/"), "csv")
+    sample_manifest(store).update(conform(written, _SAMPLE_MANIFEST), commit)
 
 
-def sample_file_table(store: Store, initial: DataFrame, words: Vocabulary = ENGLISH) -> KeyedTable:
-    """Each site's file as ``content``. It is updated with all sample rows of the files that change."""
-    return _SampleFiles(store, "sample_files", initial, ["site_id"], words=words)
+def current_sample_files(store: Store, sources: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """The ``content`` of the saved file, or else of the source, of all sites or only of ``sites``."""
+    manifest = sample_manifest(store).read() if sites is None else sample_manifest(store).lookup(sites)
+    unsaved = (sources if sites is None else sources.join(sites, "site_id", "left_semi")).join(manifest, "site_id", "anti")
+    return unsaved.union(read_listed_files(manifest, store.folder).drop("path")) if store.latest() else unsaved
 
 
 def sample_table(store: Store, initial: DataFrame) -> KeyedTable:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_FIELDS, SITE_DAY
+from lidowatch.functions.csv_text import csv_line
+from lidowatch.operators.shaping import spread
 from lidowatch.schemas import TABLES
-from lidowatch.sinks.site_files import file_per_site
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 # By default Spark escapes with backslashes and trims cells as it writes them.
@@ -37,8 +38,11 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("pos", F.row_number().over(in_file_order)).drop("line")
 
 
-def write_sample_files(rows: DataFrame, path: str, words: Vocabulary = ENGLISH) -> None:
-    """Write one file of the 16 fields per site to a new folder, sorted by day and then by ``pos`` if any."""
+def with_file_content(sites: DataFrame, rows: DataFrame, words: Vocabulary = ENGLISH) -> DataFrame:
+    """Add each site's CSV ``content``: the header and its rows of 16 fields, by day and then by ``pos`` if any."""
     order = [name for name in ("day", "pos") if name in rows.columns]
-    cells = [F.col(name).alias(words[name]) for name in SAMPLE_FIELDS]
-    file_per_site(rows, cells, *order).csv(path, emptyValue="", **_DIALECT)
+    line = csv_line(F.array(*[F.col(name).cast("string") for name in SAMPLE_FIELDS])).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct(*order, line)))["line"].alias("lines")
+    files = sites.join(spread(rows, "site_id").groupBy("site_id").agg(lines), "site_id", "left")
+    header = F.lit(",".join(words[name] for name in SAMPLE_FIELDS))
+    return files.withColumn("content", F.concat_ws("\n", header, "lines", F.lit(""))).drop("lines")

@@ -1,21 +1,101 @@
-"""Writing one physical file per site, for people and web servers. Jobs prefer files that hold many sites."""
+"""One physical file per site, for people and web servers, and the manifest that says where each one is.
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+Spark's writers cannot name a file, and a folder per site would have to be committed and listed one by one. So the
+tasks write ``<bucket>/<site_id>.<extension>`` themselves, into a folder that nothing refers to until the manifest
+is committed, and read the files back by the manifest's paths.
+"""
+
+import sys
+import uuid
+from collections.abc import Iterator
+from functools import cache
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Site folders are dealt into this many parent folders, which are listed in parallel.
-_SHARDS = 64
-
-
-def file_per_site(rows: DataFrame, columns: list[Column | str], *order: str) -> DataFrameWriter:
-    """A writer that puts each site's ``columns``, in ``order``, in one file under ``shard=*/site_id=*``."""
-    # The cost is in the number of files rather than in bytes, so the tasks must not be coalesced.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn("shard", F.pmod(F.xxhash64("site_id"), F.lit(_SHARDS)))
-        .repartition(tasks, "site_id")
-        .sortWithinPartitions("shard", "site_id", *order)
-        .select("shard", "site_id", *columns)
-        .write.partitionBy("shard", "site_id")
-        .option("maxRecordsPerFile", 0)
-    )
+from lidowatch.operators.shaping import empty_table, spread
+from lidowatch.sinks.folders import exists, list_names, qualified
+
+# Tasks carry this module's code with them, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BUCKETS = 256
+_MANIFEST = "site_id bigint, path string, md5 string"
+
+
+def _open_folder(folder: str) -> fs.FileSystem:
+    """A folder that ``qualified`` spelled out, as an Arrow file system."""
+    scheme, authority = urlsplit(folder)[:2]
+    path = folder.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return fs.SubTreeFileSystem(root.rstrip("/") + path, file_system)
+
+
+def write_site_files(files: DataFrame, folder: str, subfolder: str, extension: str) -> DataFrame:
+    """The rows of ``files`` with, in place of their ``content``, the ``path`` in ``folder`` that it is written to.
+
+    The files are written as the result is computed. A repeated task writes the same ones again, each all at once.
+    """
+    location = qualified(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = _open_folder(location)
+        make_folder = cache(storage.create_dir)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                make_folder(path.rpartition("/")[0])
+                unfinished = f"{path}.{uuid.uuid4().hex}"
+                with storage.open_output_stream(unfinished) as file:
+                    file.write(content.as_buffer())
+                storage.move(unfinished, path)
+            yield batch.drop_columns("content")
+
+    name = F.format_string("%s/%d/%d.%s", F.lit(subfolder), F.pmod("site_id", _BUCKETS), "site_id", F.lit(extension))
+    placed = files.withColumn("path", name)
+    return placed.mapInArrow(write, placed.drop("content").schema)
+
+
+def _content_at_path(spark: SparkSession, folder: str) -> Column:
+    location = qualified(spark, folder)
+
+    @F.arrow_udf("binary")
+    def read(paths: pa.Array) -> pa.Array:
+        storage, contents = _open_folder(location), []
+        for path in paths.to_pylist():
+            with storage.open_input_stream(path) as file:
+                contents.append(file.readall())
+        return pa.array(contents, pa.binary())
+
+    return read("path").cast("string")
+
+
+def read_listed_files(manifest: DataFrame, folder: str) -> DataFrame:
+    """``site_id``, ``path`` and the present ``content`` of each file that a manifest lists in ``folder``."""
+    listed = spread(manifest.select("site_id", "path"), "site_id")
+    return listed.withColumn("content", _content_at_path(manifest.sparkSession, folder))
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The current manifest of ``publish_site_files``: the highest edition in ``manifest/`` that is complete."""
+    editions = (f"{folder}/manifest/{name}" for name in sorted(list_names(spark, f"{folder}/manifest"), reverse=True))
+    current = next((edition for edition in editions if exists(spark, f"{edition}/_SUCCESS")), None)
+    return spark.read.schema(_MANIFEST).json(current) if current else empty_table(spark, _MANIFEST)
+
+
+def publish_site_files(files: DataFrame, folder: str, extension: str) -> DataFrame:
+    """Publish each site's ``content`` as a file under ``files/``, and return the new manifest.
+
+    The manifest is JSON Lines in ``manifest/<edition>/`` with every site's ``site_id``, ``path`` and ``md5``. A file
+    whose content is unchanged is not written again and keeps its address. No earlier edition is touched.
+    """
+    spark = files.sparkSession
+    edition = f"{max(map(int, list_names(spark, f'{folder}/manifest')), default=-1) + 1:08d}"
+    compared = files.withColumn("md5", F.md5("content")).join(read_manifest(spark, folder), ["site_id", "md5"], "left")
+    written = write_site_files(compared.where(F.isnull("path")), folder, f"files/{edition}", extension)
+    manifest = written.unionByName(compared.where(F.isnotnull("path")).drop("content"))
+    manifest.write.json(f"{folder}/manifest/{edition}")
+    return read_manifest(spark, folder)

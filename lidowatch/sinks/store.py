@@ -1,8 +1,9 @@
 """Output folders whose content changes all at once or not at all.
 
-Every run writes its tables into a new subfolder and then creates one marker file. Readers only follow
-markers, so a stopped run is invisible and the previous output stays readable. No folder is renamed,
-overwritten or deleted, which also makes this safe on object stores. One writer per folder is assumed.
+Every run writes its tables into a new subfolder and then creates one marker file, whose name lists them. Readers
+only follow markers, so a stopped run is invisible, the previous output stays readable, and one listing tells where
+every table is. No folder is renamed, overwritten or deleted, which also makes this safe on object stores. One
+writer per folder is assumed.
 """
 
 import uuid
@@ -22,6 +23,7 @@ class Commit(NamedTuple):
 
     number: int
     folder: str
+    tables: tuple[str, ...] = ()
 
     def path(self, table: str) -> str:
         """Where this commit keeps a table that it writes whole."""
@@ -41,8 +43,8 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        names = list_names(self.spark, f"{self.folder}/_commits")
-        return sorted(Commit(int(name.split("-")[0]), f"{self.folder}/{name}") for name in names)
+        markers = (marker.split("+") for marker in list_names(self.spark, f"{self.folder}/_commits"))
+        return sorted(Commit(int(name.split("-")[0]), f"{self.folder}/{name}", tuple(held)) for name, *held in markers)
 
     def latest(self) -> Commit | None:
         """The newest finished commit, if any."""
@@ -56,13 +58,14 @@ class Store:
             number = latest.number + 1 if latest else 0
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         yield Commit(number, f"{self.folder}/{name}")
-        create_marker(self.spark, f"{self.folder}/_commits/{name}")
+        marker = "+".join([name, *sorted(list_names(self.spark, f"{self.folder}/{name}"))])
+        create_marker(self.spark, f"{self.folder}/_commits/{marker}")
 
     def paths(self, table: str) -> tuple[str | None, list[str]]:
         """Where a table was last written whole, if ever, and its additions from then on, oldest first."""
         additions: list[str] = []
         for commit in reversed(self.commits()):
-            present = {commit.path(name) for name in list_names(self.spark, commit.folder)}
+            present = set(map(commit.path, commit.tables))
             if commit.additions(table) in present:
                 additions.insert(0, commit.additions(table))
             if commit.path(table) in present:
@@ -72,7 +75,7 @@ class Store:
     def read(self, table: str, initial: DataFrame) -> DataFrame:
         """A Parquet table as last written whole, or else ``initial``, with the rows added to it since."""
         whole, additions = self.paths(table)
-        reader = self.spark.read.schema(initial.schema)
+        reader = self.spark.read.schema(initial.schema).option("recursiveFileLookup", True)
         if whole:
             return reader.parquet(whole, *additions)
         return initial.union(reader.parquet(*additions)) if additions else initial

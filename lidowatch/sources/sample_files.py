@@ -23,7 +23,7 @@ def _header_and_rows(files: DataFrame) -> DataFrame:
     """``header`` is null for a file without any record; ``rows`` is an array of arrays of cells."""
     split = compute_once(files, records=F.transform(csv_records(F.col("content")), csv_cells))
     records = F.col("records")
-    return split.select("site_id", F.get(records, 0).alias("header"), without_first(records).alias("rows"))
+    return split.withColumns({"header": F.get(records, 0), "rows": without_first(records)}).drop("content", "records")
 
 
 def _text_rows(files: DataFrame, records: Column) -> DataFrame:
@@ -49,7 +49,7 @@ def last_rows(files: DataFrame, count: int) -> DataFrame:
 
 
 def decode_sample_files(files: DataFrame, words: Vocabulary = ENGLISH) -> DataFrame:
-    """One row per file: ``site_id``, its typed ``samples``, or else the ``reason`` it is rejected for.
+    """Each file with, in place of its content, its typed ``samples`` or else the ``reason`` it is rejected for.
 
     Columns are found by name in any order. A file without a day column has no samples. One unreadable day
     rejects the file as ``bad_day``, since it usually means that cells have shifted.
@@ -67,7 +67,7 @@ def decode_sample_files(files: DataFrame, words: Vocabulary = ENGLISH) -> DataFr
     judged = compute_once(located, reason=F.when(F.exists("rows", has_bad_day), "bad_day"))
     reordered = F.transform("rows", lambda row: F.transform("indexes", lambda index: F.get(row, index)))
     samples = F.when(F.isnull("reason") & (day_index >= 0), F.transform(reordered, typed_sample))
-    return compute_once(judged, samples=samples).select("site_id", "samples", "reason")
+    return compute_once(judged, samples=samples).select(*files.drop("content").columns, "samples", "reason")
 
 
 def file_samples(decoded: DataFrame) -> DataFrame:

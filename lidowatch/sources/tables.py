@@ -8,37 +8,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.operators.shaping import empty_table
 from lidowatch.schemas import TABLES
-from lidowatch.sinks.folders import exists
-from lidowatch.sinks.maintained import document_table, sample_file_table, sample_table
+from lidowatch.sinks.folders import exists, qualified
+from lidowatch.sinks.maintained import current_sample_files, document_table, sample_table
 from lidowatch.sinks.store import Store
 from lidowatch.sources.files import read_site_files
 
-# The tables that jobs append to and those that they update by key. A new data folder need not have them yet.
-_APPENDED = {"payloads", "site_history"}
-_KEYED = {"site_documents": document_table, "sample_files": sample_file_table, "water_samples": sample_table}
+# How each table that jobs maintain follows from its store and its starting rows, which a new folder may lack.
+_MAINTAINED = {
+    "payloads": lambda store, initial: store.read("payloads", initial),
+    "site_history": lambda store, initial: store.read("site_history", initial),
+    "site_documents": lambda store, initial: document_table(store, initial).read(),
+    "water_samples": lambda store, initial: sample_table(store, initial).read(),
+    "sample_files": current_sample_files,
+}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, with its declared schema."""
+def _starting_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
-    is_new = name in {*_APPENDED, *_KEYED} and not exists(spark, path) and exists(spark, data_dir)
-    initial = empty_table(spark, schema) if is_new else spark.read.schema(schema).parquet(path)
-    store = Store(spark, f"{data_dir}/{name}")
-    if name in _KEYED and store.latest():
-        return _KEYED[name](store, initial).read().select(initial.columns)
-    return store.read(name, initial) if name in _APPENDED else initial
+    is_new = name in _MAINTAINED and not exists(spark, path) and exists(spark, data_dir)
+    return empty_table(spark, schema) if is_new else spark.read.schema(schema).parquet(path)
 
 
-def read_site_documents(spark: SparkSession, data_dir: str, documents_dir: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, beneath: Store | None = None) -> DataFrame:
+    """One table of a data folder, with its declared schema.
+
+    A job that continues the table passes its own store as ``beneath``, to get the rows without its own changes.
+    """
+    initial, store = _starting_rows(spark, data_dir, name), Store(spark, f"{data_dir}/{name}")
+    if name not in _MAINTAINED or not store.latest():
+        return initial
+    if beneath and qualified(spark, beneath.folder) == qualified(spark, store.folder):
+        return initial
+    return _MAINTAINED[name](store, initial).select(initial.columns)
+
+
+def read_site_documents(
+    spark: SparkSession, data_dir: str, documents_dir: str | None = None, beneath: Store | None = None
+) -> DataFrame:
     """The files ``<site_id>.json`` in ``documents_dir`` if it is given, and otherwise the table of documents."""
     if documents_dir:
         return read_site_files(spark, documents_dir, "json").withColumnRenamed("content", "body")
-    return read_table(spark, data_dir, "site_documents")
+    return read_table(spark, data_dir, "site_documents", beneath)
 
 
-def read_sample_files(spark: SparkSession, data_dir: str, samples_dir: str | None = None) -> DataFrame:
+def read_sample_files(
+    spark: SparkSession, data_dir: str, samples_dir: str | None = None, beneath: Store | None = None
+) -> DataFrame:
     """The files ``<site_id>.csv`` in ``samples_dir`` if it is given, and otherwise the table of sample files."""
-    return read_site_files(spark, samples_dir, "csv") if samples_dir else read_table(spark, data_dir, "sample_files")
+    if samples_dir:
+        return read_site_files(spark, samples_dir, "csv")
+    return read_table(spark, data_dir, "sample_files", beneath)
+
+
+def sample_files_of(spark: SparkSession, data_dir: str, sites: DataFrame) -> DataFrame:
+    """The sample files of some sites, without opening the saved files of any other."""
+    sources = _starting_rows(spark, data_dir, "sample_files")
+    return current_sample_files(Store(spark, f"{data_dir}/sample_files"), sources, sites)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

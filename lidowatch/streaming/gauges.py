@@ -2,16 +2,16 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidowatch.fields import SERIES, SERIES_DAY
+from lidowatch.fields import SERIES, SERIES_DAY, SITE_DAY
 from lidowatch.functions.clock import HOUR, MINUTE, date_of, floor_to, from_micros, to_micros
 from lidowatch.functions.numbers import EXACT_TYPE
 from lidowatch.operators.gauge_days import finish_statistics, merge_statistics, partial_statistics
-from lidowatch.operators.merge import top_per_key
+from lidowatch.operators.merge import stack, top_per_key
 from lidowatch.operators.readings import corrected, dated, usable, with_value
-from lidowatch.sinks.keyed_table import KeyedTable
+from lidowatch.sinks.keyed_table import BY_SITE, BY_WEEK, KeyedTable
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together, scratch_tables
 from lidowatch.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class GaugeDailyStats(StreamJob):
             "site_id bigint, prefix string, day date, readings bigint, valid_readings bigint, "
             f"total {EXACT_TYPE}, highest double, lowest double"
         )
-        return self.keyed_table("statistics", schema, SERIES_DAY)
+        return self.keyed_table("statistics", schema, SERIES_DAY, part=BY_WEEK)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_on = date_of("received_at").alias("received_on")
@@ -59,7 +59,7 @@ class LatestGaugeValues(StreamJob):
     @cached_property
     def values(self) -> KeyedTable:
         schema = "site_id bigint, prefix string, latest array<struct<at bigint, reading_id bigint, value double>>"
-        return self.keyed_table("values", schema, SERIES)
+        return self.keyed_table("values", schema, SERIES, part=BY_SITE)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         reading = ["at", "reading_id", "value"]
@@ -99,7 +99,8 @@ class LateReadings(StreamJob):
 
     @cached_property
     def marks(self) -> KeyedTable:
-        return self.keyed_table("marks", "site_id bigint, prefix string, mark date, seen_id bigint", SERIES)
+        schema = "site_id bigint, prefix string, mark date, seen_id bigint"
+        return self.keyed_table("marks", schema, SERIES, part=BY_SITE)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         readings = dated(batch).select("reading_id", *SERIES_DAY)
@@ -107,7 +108,7 @@ class LateReadings(StreamJob):
             F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id")
         )
         with scratch_tables(self.spark) as stage:
-            days = stage(arrived.join(self.marks.read(), SERIES, "left"))
+            days = stage(arrived.join(self.marks.lookup(batch.select(SERIES)), SERIES, "left"))
             marks = days.groupBy(SERIES).agg(
                 F.max(F.greatest("day", "mark")).alias("mark"),
                 F.max(F.greatest("last_id", "seen_id")).alias("seen_id"),
@@ -155,38 +156,54 @@ class LateReadings(StreamJob):
 class LockPairs(StreamJob):
     """Each upstream level with the downstream levels measured within ten minutes of it.
 
-    The two must also arrive within 48 hours of each other, which lets the join forget older readings. Rows
-    must arrive in ``received_at`` order, give or take an hour.
+    The two must also have been received within 48 hours of each other. A join in Spark's state would need a
+    watermark, which one wrong clock moves so far that other sites' readings are dropped. So the levels are stored
+    by week instead, and a batch reads the weeks it touches: rows may come in any order, and none is dropped.
     """
 
     feed = "gauge_readings"
 
     MAX_APART = 10 * MINUTE
-    MAX_ARRIVAL_HOURS = 48
+    MAX_RECEIVED_APART = 48 * HOUR
+
+    @cached_property
+    def levels(self) -> KeyedTable:
+        schema = "site_id bigint, day date, reading_id bigint, prefix string, at bigint, received bigint, value double"
+        return self.keyed_table("levels", schema, [*SITE_DAY, "reading_id"], part=BY_WEEK)
+
+    @staticmethod
+    def _utc_day(at: Column) -> Column:
+        return from_micros(at).cast("date").alias("day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        def side(prefix: str, name: str) -> DataFrame:
-            levels = usable(stream.where(F.col("prefix") == prefix))
-            arrived = F.timestamp_micros(to_micros("received_at")).alias("arrived")
-            watched = levels.select("reading_id", "site_id", "at", "value", arrived).withWatermark("arrived", "1 hour")
-            return watched.dropDuplicates(["reading_id", "arrived"]).alias(name)
+        levels = usable(stream.where(F.col("prefix").isin("upstream_level", "downstream_level")))
+        placed = levels.withColumns({"day": self._utc_day(F.col("at")), "received": to_micros("received_at")})
+        return placed.select(self.levels.initial.columns)
 
+    def write_batch(self, batch: DataFrame, commit: Commit) -> None:
+        days = F.array(*[self._utc_day(F.col("at") + shift) for shift in (-self.MAX_APART, self.MAX_APART)])
+        stored = self.levels.lookup(batch.select("site_id", F.explode(days).alias("day")))
+        with scratch_tables(self.spark) as stage:
+            levels = stage(stack(stored, batch).groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored")))
+            run_together(
+                self.spark,
+                lambda: self.levels.update(levels.where("not is_stored").drop("is_stored"), commit),
+                lambda: self._new_pairs(levels).write.parquet(commit.additions("pairs")),
+            )
+
+    def _new_pairs(self, levels: DataFrame) -> DataFrame:
         # Joining on a slot of time as well as the site keeps each reading's candidates few. A slot is
         # twice the tolerance wide, so an upstream reading reaches into exactly two.
         at, width = F.col("at"), 2 * self.MAX_APART
         reached = F.array(floor_to(at - self.MAX_APART, width), floor_to(at + self.MAX_APART, width))
-        up = side("upstream_level", "up").withColumn("slot", F.explode(reached)).alias("up")
-        down = side("downstream_level", "down").withColumn("slot", floor_to(at, width)).alias("down")
-
-        # Spark drops state by the interval condition. Intervals follow the session's summer time, so that
-        # one has some slack, and the last condition is the exact limit.
-        slack = f"interval {self.MAX_ARRIVAL_HOURS + 2} hours"
+        up = levels.where("prefix = 'upstream_level'").withColumn("slot", F.explode(reached)).alias("up")
+        down = levels.where("prefix = 'downstream_level'").withColumn("slot", floor_to(at, width)).alias("down")
         partners = F.expr(f"""
-            up.site_id = down.site_id and up.slot = down.slot and abs(up.at - down.at) <= {self.MAX_APART}
-            and up.arrived >= down.arrived - {slack} and up.arrived <= down.arrived + {slack}
+            up.site_id = down.site_id and up.slot = down.slot and not (up.is_stored and down.is_stored)
+            and abs(up.at - down.at) <= {self.MAX_APART}
+            and abs(up.received - down.received) <= {self.MAX_RECEIVED_APART}
         """)
-        waited = F.abs(F.unix_micros("up.arrived") - F.unix_micros("down.arrived"))
-        return up.join(down, partners & (waited <= self.MAX_ARRIVAL_HOURS * HOUR)).select(
+        return up.join(down, partners).select(
             F.col("up.reading_id").alias("upstream_id"),
             F.col("down.reading_id").alias("downstream_id"),
             "up.site_id",
@@ -194,9 +211,6 @@ class LockPairs(StreamJob):
             (F.col("up.value") - F.col("down.value")).alias("drop_m"),
         )
 
-    def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        batch.write.parquet(commit.additions("pairs"))
-
     def result(self) -> DataFrame:
         schema = "upstream_id bigint, downstream_id bigint, site_id bigint, instant timestamp_ntz, drop_m double"
         return self.store.read_added("pairs", schema)

@@ -4,14 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lidowatch.operators.shaping import spread
-from lidowatch.plans.refresh.update import REJECT_SCHEMA, Update
+from lidowatch.plans.refresh.jobs import open_documents
+from lidowatch.plans.refresh.update import REJECT_SCHEMA, Update, progress_table
 from lidowatch.sinks.documents import daily_rows
 from lidowatch.sinks.keyed_table import KeyedTable
-from lidowatch.sinks.maintained import document_table
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together, scratch_tables
-from lidowatch.sources.tables import read_table, read_tables
+from lidowatch.sources.tables import read_tables, sample_files_of
 from lidowatch.streaming.job import StreamJob
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
@@ -21,8 +20,8 @@ class DailyRefresh(StreamJob):
     """The daily job on a stream of payloads. Each batch republishes only the sites that it has runs for.
 
     A stored day is never revised, so all payloads of a run must land in one batch, and a site's runs must
-    land in order. A document is dated by its latest good run. Sites, series and sample files are read from
-    ``data_dir`` anew for every batch.
+    land in order. A document is dated by its latest good run and has its site's newest sound forecast, however
+    the runs were split into batches. Sites, series and sample files are read from ``data_dir`` for every batch.
     """
 
     data_dir: str
@@ -33,17 +32,19 @@ class DailyRefresh(StreamJob):
     @property
     def documents(self) -> KeyedTable:
         """Every site's current document, republished or still the initial one."""
-        return document_table(self.store, read_table(self.spark, self.data_dir, "site_documents"))
+        return open_documents(self.store, self.data_dir)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        sites, config, all_files = read_tables(self.spark, self.data_dir, "sites", "series_config", "sample_files")
-        active = batch.select("site_id").distinct()
-        previous, files = self.documents.lookup(active), all_files.join(active, "site_id", "left_semi")
+        sites, config = read_tables(self.spark, self.data_dir, "sites", "series_config")
+        active, progress = batch.select("site_id").distinct(), progress_table(self.store)
+        earlier, previous = progress.lookup(active), self.documents.lookup(active)
+        files = sample_files_of(self.spark, self.data_dir, active)
         with scratch_tables(self.spark) as stage:
-            update = Update.from_raw(stage, sites, config, spread(batch, "payload_id"), previous, files, self.words)
+            update = Update.from_raw(stage, sites, config, earlier, batch, previous, files, self.words)
             run_together(
                 self.spark,
                 lambda: self.documents.update(update.documents(), commit),
+                lambda: progress.update(update.progress(), commit),
                 lambda: update.rejects().write.parquet(commit.additions("rejects")),
             )
 

@@ -9,7 +9,7 @@ from lidowatch.fields import FORECAST_DAYS, FORECAST_FIELDS, SITE_DAY
 from lidowatch.functions.clock import date_of
 from lidowatch.operators.hourly_rain import current_hours, span_totals, with_spans
 from lidowatch.schemas import FORECAST_VALUES, TABLES
-from lidowatch.sinks.keyed_table import KeyedTable
+from lidowatch.sinks.keyed_table import BY_WEEK, KeyedTable
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together
 from lidowatch.streaming.job import StreamJob
@@ -26,8 +26,8 @@ class RainTotals(StreamJob):
 
     @cached_property
     def hours(self) -> KeyedTable:
-        newest_then_largest = ["fetched_at", "precipitation"]
-        return self.keyed_table("hours", TABLES[self.feed], ["site_id", "ts_local"], newest_then_largest)
+        schema, newest_then_largest = f"{TABLES[self.feed]}, day date", ["fetched_at", "precipitation"]
+        return self.keyed_table("hours", schema, [*SITE_DAY, "ts_local"], newest_then_largest, BY_WEEK)
 
     @cached_property
     def totals(self) -> KeyedTable:
@@ -35,16 +35,16 @@ class RainTotals(StreamJob):
         return self.keyed_table("totals", schema, ["site_id", "span_start"])
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        # Only hours within a day of the batch's can share a span with it; the bounds prune the stored files.
-        day = date_of("ts_local")
-        first_day, end_day = batch.agg(F.date_sub(F.min(day), 1), F.date_add(F.max(day), 2)).first()
-        nearby = (F.col("ts_local") >= F.lit(first_day)) & (F.col("ts_local") < F.lit(end_day))
-        hours = current_hours(self.hours.all_versions().where(nearby).unionByName(batch))
+        # Only a site's hours within a day of one that arrived for it can share a span with that one.
+        arrived = current_hours(batch).withColumn("day", date_of("ts_local"))
+        days = batch.select("site_id", date_of("ts_local").alias("day")).distinct()
+        nearby = days.withColumn("day", F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))))
+        hours = current_hours(self.hours.lookup(nearby).unionByName(batch, allowMissingColumns=True))
         touched = with_spans(batch).select(*self.totals.keys).distinct()
         totals = span_totals(with_spans(hours)).join(touched, touched.columns, "left_semi")
         run_together(
             self.spark,
-            lambda: self.hours.update(current_hours(batch), commit),
+            lambda: self.hours.update(arrived, commit),
             lambda: self.totals.update(totals, commit),
         )
 

@@ -160,11 +160,13 @@ def _readings(random: Random, site_ids: list[int]) -> list[dict]:
     steps = [timedelta(minutes=minutes) for minutes in (0, 10, 10, 10, 20, 20, 30, 30, 60, 60, 60, 180, 360)]
     records = []
     for site_id in site_ids:
-        for prefix in _some(random, PREFIXES, 0.85):
+        # The first site has every series, long enough to fit curves on.
+        is_full = site_id == site_ids[0]
+        for prefix in _some(random, PREFIXES, 1 if is_full else 0.85):
             # One site's clocks were reset to just before 1970; the others pass the end of summer time.
             clock_error = datetime(1969, 12, 30) - at(23) if site_id == 0 else timedelta()
             grid, value = at(23), "1.25"
-            for _ in range(random.choice([1, 5, 120, 120, 120])):
+            for _ in range(300 if is_full else random.choice([1, 5, 120, 120, 120])):
                 grid += random.choice(steps)
                 instant = grid + random.choice([0, 0, 0, 0, 1, -1]) * tick
                 if random.random() < 0.25:

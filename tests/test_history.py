@@ -37,8 +37,8 @@ def test_appending_writes_only_new_days_and_never_revises_one(spark, tmp_path):
     append(day(29), 1.0)
     append(day(31), 2.0)
     assert dict(rows(append(day(31), 3.0), "day", "precip_mm")) == {day(28): None, day(29): 1, day(30): 2, day(31): 2}
-    commits = Store(spark, str(tmp_path / "out")).commits()
-    assert [spark.read.parquet(commit.additions("site_history")).count() for commit in commits] == [1, 2, 0]
+    commits, reader = Store(spark, str(tmp_path / "out")).commits(), spark.read.schema("day date")
+    assert [reader.parquet(commit.additions("site_history")).count() for commit in commits] == [1, 2, 0]
 
 
 def test_repairing_keeps_the_weather_and_finds_nothing_the_second_time(spark, odd_dir, tmp_path):

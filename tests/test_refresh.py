@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_FIELDS
 from lidowatch.plans.history.jobs import import_published_history
+from lidowatch.plans.refresh import update
 from lidowatch.plans.refresh.jobs import daily_refresh, publish_site_documents, run_summary
 from lidowatch.plans.steps.publishing import nest_records, records_to_json
 from lidowatch.sinks import maintained
@@ -94,13 +95,13 @@ def test_other_sites_keep_their_document_and_the_reasons_are_written(spark, four
 
 
 def test_a_stop_and_a_rerun_change_nothing(spark, four_sites, output, monkeypatch):
-    def write_then_stop(documents, path):
+    def write_then_stop(table, documents, path):
         documents.select(F.lit("half a document")).write.text(path)
         raise InterruptedError
 
     before = released(spark, output)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(maintained, "write_documents", write_then_stop)
+        patch.setattr(maintained._Documents, "_save_changes", write_then_stop)
         daily_refresh(spark, four_sites, output)
     assert released(spark, output) == before
 
@@ -109,6 +110,39 @@ def test_a_stop_and_a_rerun_change_nothing(spark, four_sites, output, monkeypatc
     assert released(spark, output) == before
 
 
+def test_later_runs_parse_and_write_only_what_is_new(spark, tmp_path, monkeypatch):
+    parsed, decode = [], update.decode_payloads
+    monkeypatch.setattr(update, "decode_payloads", lambda raw: parsed.append(rows(raw, "payload_id")) or decode(raw))
+    payloads, store = [], Store(spark, str(tmp_path / "site_documents"))
+
+    def refresh(landed: list[dict], files: dict[int, str]) -> list[tuple]:
+        payloads.extend(landed)
+        data = write_tables(
+            tmp_path,
+            sites=[site(site_id) for site_id in range(1, 6)],
+            payloads=numbered(payloads, "payload_id"),
+            sample_files=[{"site_id": site_id, "content": content} for site_id, content in files.items()],
+        )
+        return rows(daily_refresh(spark, data, store.folder), "site_id", "day", "precip_mm", "focus_ecoli")
+
+    *first, retried_forecast = [part for site_id in range(1, 6) for part in run_of(site_id, day(31), {day(31): 1})]
+    assert refresh(first, {3: "day\nyesterday"}) == [(site_id, day(31), 1, None) for site_id in (1, 2, 4)]
+
+    # Site 2 gets a late run, 3 a mended file, 4 a sample and 5 the forecast that its run lacked.
+    files = {3: "day\n2026-10-30", 4: "day,focus_ecoli\n2026-10-31,7"}
+    assert refresh([retried_forecast, *run_of(2, day(20), {day(20): 5})], files) == [
+        (1, day(31), 1, None),
+        (2, day(20), 5, None),
+        (2, day(31), 1, None),
+        (3, day(31), 1, None),
+        (4, day(31), 1, 7),
+        (5, day(31), 1, None),
+    ]
+    assert parsed[1] == [(9,), (10,), (11,), (12,)]
+    rewritten = spark.read.json(store.latest().additions("documents"))
+    assert rows(rewritten, "site_id", "forecast.day") == [(site_id, ["2026-10-31"]) for site_id in (2, 3, 4, 5)]
+
+
 def test_dutch_files_in_folders_are_read_and_published_in_dutch(spark, tmp_path):
     payloads = numbered(run_of(1, day(31), {day(31): 4}), "payload_id")
     data = write_tables(tmp_path / "data", sites=[site(1)], payloads=payloads)

@@ -68,6 +68,30 @@ def test_saving_replaces_by_date_and_leaves_other_files_alone(spark, tmp_path):
     assert files[1].startswith(HEADER) and files[2] == untouched
 
 
+def test_edits_by_hand_survive_later_saves(spark, tmp_path):
+    source, out = tmp_path / "files" / "1.csv", tmp_path / "out"
+    source.parent.mkdir()
+    entries = [entry(5, "2026-10-02", focus_temp_c="form"), entry(6, "2026-10-03", focus_temp_c="typo")]
+
+    def save() -> list[tuple]:
+        data = write_tables(tmp_path / "data", submissions=[*entries, entry(7, "2026-10-01", site_id=2)])
+        saved = save_sample_submissions(spark, data, str(out), str(source.parent)).where("site_id = 1")
+        return [(int(text[-2:]), value) for text, value in rows(saved, "day", "focus_temp_c")]
+
+    source.write_text("day\n2026-10-01,old\n2026-10-02,old\n2026-10-09,mistake\n")
+    assert save() == [(1, "old"), (2, "form"), (3, "typo"), (9, "mistake")]
+
+    [saved_file] = out.rglob("1.csv")
+    saved_file.write_text(saved_file.read_text().replace("typo", "mended"))
+    source.write_text("day\n2026-10-01,old\n2026-10-02,old\n2026-10-04,by hand\n")
+    entries += [entry(1, "2026-10-02", focus_temp_c="stale"), entry(2, "2026-10-05", focus_temp_c="late")]
+    assert save() == [(1, "old"), (2, "form"), (3, "mended"), (4, "by hand"), (5, "late")]
+    assert sorted(path.name for path in out.rglob("*.csv")) == ["1.csv", "1.csv", "2.csv"]
+
+    everything = set(out.rglob("*"))
+    assert len(save()) == 5 and set(out.rglob("*")) == everything
+
+
 def test_any_stored_cell_survives_a_save(spark, tmp_path):
     random = Random(1)
     stored = [[awkward_text(random, 0) for _ in SAMPLE_FIELDS] for _ in range(300)] + [[""] * len(SAMPLE_FIELDS)]

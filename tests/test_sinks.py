@@ -1,18 +1,21 @@
 """Commits, keyed tables and work folders."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from lidowatch.sinks.folders import exists
-from lidowatch.sinks.keyed_table import KeyedTable
-from lidowatch.sinks.maintained import document_table, sample_file_table
+from lidowatch.plans.steps.publishing import sink_samples_csv, sink_site_documents
+from lidowatch.sinks import store as store_module
+from lidowatch.sinks.folders import exists, list_names
+from lidowatch.sinks.keyed_table import BY_SITE, KeyedTable
+from lidowatch.sinks.maintained import document_table
 from lidowatch.sinks.store import Store
 from lidowatch.sinks.workspace import materialize, run_together, scratch_tables, shared_folder
 from lidowatch.sources.tables import read_table
-from tests.building import HEADER, day, write_tables
+from tests.building import HEADER, day, site, write_tables
 from tests.comparing import rows
 
 
@@ -52,28 +55,54 @@ def test_a_keyed_table_reads_no_further_back_than_its_snapshot(spark, tmp_path):
     assert rows(table.lookup(table_of("(2, 0), (7, 0)").select("key"))) == [(2, 2)]
 
 
-def test_snapshots_keep_untouched_documents_and_files_byte_for_byte(spark, table, tmp_path):
-    # A damaged text, made up for the test.
-    untouched = ' {\r\n"cut off'
-    data = write_tables(
-        tmp_path,
-        site_documents=[{"site_id": site_id, "body": untouched} for site_id in (1, 2)],
-        sample_files=[{"site_id": site_id, "content": untouched} for site_id in (1, 2)],
-    )
-
-    def update(name: str, open_table, changes) -> list[tuple]:
-        store = Store(spark, f"{data}/{name}")
+def test_a_lookup_reads_only_the_parts_it_touches(spark, tmp_path):
+    sites, store = spark.range(200).toDF("site_id"), Store(spark, str(tmp_path))
+    table = KeyedTable(store, "t", sites.limit(0), ["site_id"], part=BY_SITE)
+    for changes in (sites, sites.limit(0), sites.where("site_id < 100")):
         with store.commit() as commit:
-            replace(open_table(store, read_table(spark, data, name)), snapshot_every=2).update(changes, commit)
-        return rows(read_table(spark, data, name))
+            table.update(changes, commit)
+    found = table.lookup(sites.where("site_id = 7"))
+    assert rows(found) == [(7,)] and table.read().count() == 200
+    assert [len({Path(file).parent.name for file in read.inputFiles()}) for read in (found, table.read())] == [1, 16]
 
+
+def test_one_listing_finds_a_table_in_any_number_of_commits(spark, tmp_path, monkeypatch):
+    store, listed = Store(spark, str(tmp_path)), []
+    for name in ("numbers", "other", "numbers"):
+        with store.commit() as commit:
+            Path(commit.additions(name)).mkdir(parents=True)
+    monkeypatch.setattr(store_module, "list_names", lambda *given: listed.append(given) or list_names(*given))
+    assert len(store.paths("numbers")[1]) == 2 and len(listed) == 1
+
+
+def test_snapshots_keep_untouched_documents_byte_for_byte(spark, table, tmp_path):
+    # A damaged text, made up for the test.
+    untouched = ' {\r\n"cut off'
+    data = write_tables(tmp_path, site_documents=[{"site_id": site_id, "body": untouched} for site_id in (1, 2)])
+    store = Store(spark, f"{data}/site_documents")
+    documents = replace(document_table(store, read_table(spark, data, "site_documents")), snapshot_every=2)
     for number in (1, 2, 3):
         body = f'{{"site_id":1,"edition":{number}}}'
-        document = table("site_documents", [{"site_id": 1, "body": body}])
-        assert update("site_documents", document_table, document) == [(1, body), (2, untouched)]
-        sample = table("water_samples", [{"site_id": 1, "day": day(number)}])
-        content = f"{HEADER}\n{day(number)}{',' * 15}\n"
-        assert update("sample_files", sample_file_table, sample) == [(1, content), (2, untouched)]
+        with store.commit() as commit:
+            documents.update(table("site_documents", [{"site_id": 1, "body": body}]), commit)
+        assert rows(read_table(spark, data, "site_documents")) == [(1, body), (2, untouched)]
+
+
+def test_each_site_gets_a_file_under_its_own_name(spark, tmp_path):
+    samples = [{"site_id": -1, "day": day(2), "notes": 'é, "x"'}, {"site_id": -1, "day": day(1), "focus_ecoli": 0}]
+    data = write_tables(tmp_path / "data", sites=[site(-1), site(300)], water_samples=samples)
+    sink_samples_csv(spark, data, str(tmp_path / "csv"))
+    sink_site_documents(spark, data, str(tmp_path / "json"))
+
+    def files(folder: Path) -> dict[str, str]:
+        lines = [line for part in folder.glob("manifest/*/*.json") for line in part.read_text().splitlines()]
+        return {entry["path"]: (folder / entry["path"]).read_text(encoding="utf-8") for entry in map(json.loads, lines)}
+
+    lines = [HEADER, "2026-10-01,,0" + "," * 13, "2026-10-02" + "," * 15 + '"é, ""x"""', ""]
+    assert files(tmp_path / "csv") == {"files/00000000/255/-1.csv": "\n".join(lines)}
+    documents = files(tmp_path / "json")
+    assert '"focus_ecoli":null' in documents["files/00000000/255/-1.json"] and len(documents) == 2
+    assert json.loads(documents["files/00000000/44/300.json"]).items() >= {"daily": [], "samples": []}.items()
 
 
 def test_scratch_tables_are_removed_and_nothing_else(spark):

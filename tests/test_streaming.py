@@ -1,5 +1,6 @@
 """Each streaming job gives its batch result through late input, a crash, a restart and a replayed batch."""
 
+import json
 from datetime import timedelta
 from itertools import pairwise
 from random import Random
@@ -12,6 +13,7 @@ from lidowatch.operators.forecasts import latest_issue
 from lidowatch.operators.gauge_days import daily_statistics
 from lidowatch.operators.hourly_rain import current_hours, span_totals, with_spans
 from lidowatch.operators.submissions import rejected
+from lidowatch.plans.refresh.jobs import daily_refresh
 from lidowatch.plans.samples.files import save_sample_submissions
 from lidowatch.sinks import store
 from lidowatch.sinks.documents import daily_rows
@@ -21,7 +23,18 @@ from lidowatch.streaming.gauges import GaugeDailyStats, LateReadings, LatestGaug
 from lidowatch.streaming.refresh import DailyRefresh
 from lidowatch.streaming.samples import SampleUpserts
 from lidowatch.streaming.weather import CurrentForecast, RainTotals
-from tests.building import at, day, forecast_answer, land, numbered, payload, site, weather_answer, write_tables
+from tests.building import (
+    at,
+    day,
+    forecast_answer,
+    land,
+    numbered,
+    payload,
+    reading,
+    site,
+    weather_answer,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, rows, run_sql
 
 
@@ -71,7 +84,7 @@ def run_roughly(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_documents_equal_those_of_the_daily_job(run_roughly, records, odd_dir):
+def test_documents_equal_those_of_the_daily_job(spark, run_roughly, records, odd_dir, tmp_path):
     payloads = records("payloads")
     run_dates = thirds(sorted({record["issued_on"] for record in payloads}))
     deliveries = [[record for record in payloads if record["issued_on"] in dates] for dates in run_dates]
@@ -82,10 +95,30 @@ def test_documents_equal_those_of_the_daily_job(run_roughly, records, odd_dir):
     documents, republished = dict(rows(job.documents.read(), "site_id", "body")), set(expected["site_id"].to_pylist())
     for initial in records("site_documents"):
         assert (documents[initial["site_id"]] == initial["body"]) == (initial["site_id"] not in republished)
+    daily_refresh(spark, odd_dir, str(tmp_path / "site_documents"))
+    in_one_batch, undated = dict(rows(read_table(spark, str(tmp_path), "site_documents"))), {"generated_on": None}
+    for site_id in republished:
+        assert json.loads(documents[site_id]) | undated == json.loads(in_one_batch[site_id]) | undated
     unsound = f"SELECT payload_id, status AS reason FROM ({load_sql('quarantine_payloads')}) WHERE status <> 'sound'"
     assert_same_rows(job.rejects().select("payload_id", "reason").dropna(), run_sql(unsound, odd_dir))
 
 
+def test_a_batch_for_one_site_brings_its_forecast_and_opens_no_other_sites_files(spark, tmp_path):
+    job = DailyRefresh(spark, str(tmp_path / "out"), write_tables(tmp_path / "data", sites=[site(1), site(2)]))
+
+    def deliver(payloads: list[dict]) -> None:
+        land(tmp_path / "feed", job.feed, numbered(payloads, "payload_id"))
+        job.start(stream_table(spark, str(tmp_path / "feed"), job.feed)).awaitTermination()
+
+    deliver([payload("forecast", forecast_answer([day(30)]), site_id, day(30)) for site_id in (1, 2)])
+    [other] = [file for file in (tmp_path / "out").rglob("*.txt") if json.loads(file.read_text())["site_id"] == 2]
+    for file in (tmp_path / "out").rglob(f"{other.parent.name}/part-*"):
+        file.write_text("made unreadable for the test")
+    deliver([payload("weather", "<html>"), payload("forecast", forecast_answer([day(31)]))])
+    rewritten = spark.read.json(job.store.latest().additions("documents"))
+    assert rows(rewritten, "site_id", "generated_on", "forecast.day") == [(1, "2026-10-30", ["2026-10-31"])]
+
+
 def test_a_running_stream_picks_up_samples_saved_in_the_meantime(spark, tmp_path):
     entry = {"seq": 1, "site_id": 1, "day": "2026-10-30", "focus_ecoli": "120"}
     data = write_tables(tmp_path, sites=[site(1)], submissions=[entry])
@@ -146,7 +179,7 @@ def test_late_readings_are_diverted_once(run_roughly, records):
 
 
 def test_every_lock_pair_is_appended_once(run_roughly, records, odd_dir):
-    job = run_roughly(LockPairs, thirds(sorted(records("gauge_readings"), key=lambda record: record["received_at"])))
+    job = run_roughly(LockPairs, thirds(shuffled(records("gauge_readings"))))
     usable = f"SELECT DISTINCT * FROM ({load_sql('typed_readings')}) WHERE instant IS NOT NULL AND value IS NOT NULL"
     readings = run_sql(usable, odd_dir).to_pylist()
     pairs = [
@@ -161,6 +194,16 @@ def test_every_lock_pair_is_appended_once(run_roughly, records, odd_dir):
     assert pairs and rows(job.result()) == sorted(pairs)
 
 
+def test_a_wrong_clock_at_one_lock_loses_no_pair_at_another(spark, tmp_path):
+    job = LockPairs(spark, str(tmp_path / "out"))
+    for site_id, received in enumerate([at(400), at(1), at(-30_000)]):
+        sides = [(at(1, 23.95), "upstream_level"), (at(2, 0.05), "downstream_level")]
+        pair = [reading(local, 1, side, site_id, reading_id=2 * site_id + n) for n, (local, side) in enumerate(sides)]
+        land(tmp_path / "feed", job.feed, [record | {"received_at": received} for record in pair])
+    pairs = job.catch_up(stream_table(spark, str(tmp_path / "feed"), job.feed, files_per_batch=1))
+    assert rows(pairs, "upstream_id", "downstream_id") == [(0, 1), (2, 3), (4, 5)]
+
+
 def test_rain_totals_follow_revisions_in_any_order(spark, run_roughly, records, odd_dir):
     job = run_roughly(RainTotals, thirds(shuffled(records("weather_hourly"))))
     totals = span_totals(with_spans(current_hours(read_table(spark, odd_dir, "weather_hourly"))))
