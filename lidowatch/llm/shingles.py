@@ -103,7 +103,8 @@ def unique_shingle_counts(texts: DataFrame, words_per_shingle: int) -> DataFrame
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
     partitions = max(shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
     deal = partial(_deal_shingles, words_per_shingle=words_per_shingle, buckets=partitions)
-    dealt = texts.mapInArrow(deal, _CENSUS_ROWS).repartitionById(partitions, "bucket")
+    # A claim and its refutation go to different buckets, so a repeated task must cut exactly the same slices.
+    dealt = texts.sortWithinPartitions("doc_id").mapInArrow(deal, _CENSUS_ROWS).repartitionById(partitions, "bucket")
     settled = dealt.groupBy("bucket").applyInArrow(_settle_claims, "doc_id bigint, unique bigint")
     return settled.groupBy("doc_id").agg(F.sum("unique").alias("unique"))
 
