@@ -169,14 +169,18 @@ def kept_text(text: Column, bitmap: Column) -> Column:
 
 
 def drop_common_lines(
-    docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False, keep_emptied: bool = True
 ) -> DataFrame:
     """The documents, with their own columns, without the lines that ``line_keep_bitmaps`` drops.
 
-    A document that loses every line stays with an empty text, and a null text stays null.
+    A null text stays null. A document that loses as many lines as it has that are not blank stays with what is
+    left, unless ``keep_emptied`` is off.
     """
     docs = unique_documents(docs)
     bitmaps = _dropped_lines(docs, min_documents, min_length, keep_first)
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(bitmaps, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(bitmaps.where("n_dropped > 0"), "doc_id", "left")
+    if not keep_emptied:
+        filled_lines = F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D][^\n]*"))
+        rows = rows.where(F.isnull("n_dropped") | (F.col("n_dropped") < filled_lines))
     text = kept_text(F.col("row.text"), F.col("keep_bitmap"))
     return rows.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])

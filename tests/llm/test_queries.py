@@ -47,10 +47,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
     clean = {number: prose(random, 100) for number in range(10)} | {10: None, 11: "", 12: prose(random, 200_000)}
     texts = {n: f"Accept cookies\n{text}" if text else text for n, text in clean.items()}
     texts |= {20: f"{prose(random, 100)} grobnik", 21: f"{clean[3]} again", 22: clean[4], 23: contaminated}
+    texts[24] = "accept cookies\n\nACCEPT COOKIES "
     records = [(n, text, None, "a" if n % 2 else None, None) for n, text in texts.items()]
     docs = with_clashing_columns(frame(spark, [*records, records[5], (None, "x", None, None, None)], DOCUMENTS))
 
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{20}, {None}, {21, 22}, {23}]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{20}, {None, 24}, {21, 22}, {23}]):
         kept = materialize(stage(spark, docs, folder), "stage")
         assert kept.dtypes == docs.dtypes
         assert set(rows(docs, "doc_id")) - set(rows(kept, "doc_id")) == {(doc_id,) for doc_id in removed}
