@@ -54,8 +54,9 @@ def _with_words_before(draws: DataFrame, queue: list[str], block: str, order: li
     blocks = draws.groupBy(*queue, block).agg(F.sum("size").alias("size"))
     over_blocks = F.sum("size").over(Window.partitionBy(*queue).orderBy(block).rowsBetween(*earlier))
     within = F.sum("size").over(Window.partitionBy(*queue, block).orderBy(*order).rowsBetween(*earlier))
-    placed = draws.join(blocks.select(*queue, block, over_blocks.alias("before")), [*queue, block])
-    return placed.withColumn("before", F.zeroifnull("before") + F.zeroifnull(within))
+    offsets = blocks.select(*queue, block, over_blocks.alias("before"))
+    placed = draws.withColumn("within", within).join(offsets, [*queue, block])
+    return placed.withColumn("before", F.zeroifnull("before") + F.zeroifnull("within"))
 
 
 class Mix:
@@ -99,7 +100,7 @@ class Mix:
         finish = (F.col("before") + F.col("size")) / F.col("target")
         slot = F.floor(finish * self.time_slots).alias("slot")
         timed = materialize(queued.select("doc_id", "size", "epoch", finish.alias("finish"), slot), "draws")
-        merged = _with_words_before(timed, [], "slot", ["finish", "doc_id", "epoch"])
+        merged = _with_words_before(timed.repartitionByRange("slot"), [], "slot", ["finish", "doc_id", "epoch"])
         taken = merged.where(F.col("before") < self.budget)
         return taken.select("doc_id", "size", "epoch", "finish", F.col("before").alias("position"))
 
