@@ -13,7 +13,8 @@ passages AS (
     SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
            unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM worded, (SELECT DISTINCT n FROM items) WHERE doc_id IS NOT NULL),
-hit_words AS (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word FROM passages JOIN windows USING (phrase)),
+hit_words AS (
+    SELECT doc_id, item_id, unnest(range(start, start + n)) AS word FROM passages JOIN windows USING (phrase)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item_id)) AS ids FROM hit_words GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

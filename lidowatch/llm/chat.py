@@ -90,7 +90,11 @@ def fold(events: Iterable[dict]) -> tuple[list[Turn], int]:
 
 
 def _map_sorted_groups(
-    rows: DataFrame, key: list[str], order: list[Column | str], summarize: Callable[[Iterable[dict]], tuple], schema: str
+    rows: DataFrame,
+    key: list[str],
+    order: list[Column | str],
+    summarize: Callable[[Iterable[dict]], tuple],
+    schema: str,
 ) -> DataFrame:
     """One row per key: the key, then what ``summarize`` makes of its rows, which it is given as a sorted stream."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))

@@ -25,9 +25,10 @@ def benchmark_matches(index: DataFrame, items: DataFrame, stage: Stage, window:
 
 def _hits(matches: DataFrame) -> DataFrame:
     """Per document, the ``spans`` that overlapping matches merge into, the words in them, and the items."""
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     begins_span = F.ifnull(F.col("start") > F.max("end").over(earlier), F.lit(True))
-    span = F.max(F.when(F.col("begins_span"), F.col("start"))).over(Window.partitionBy("doc_id").orderBy("start", "end"))
+    span = F.max(F.when(F.col("begins_span"), F.col("start"))).over(in_order)
 
     def all_items() -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")

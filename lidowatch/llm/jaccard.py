@@ -99,7 +99,8 @@ class _Join:
         postings = self.prefix_postings()
         centrality = F.struct(F.col("reach") / F.col("size"), F.bitwise_not("doc_id"))
         hubs = postings.groupBy("rank").agg(F.max_by(posting, centrality).alias("other"), F.count("*").alias("count"))
-        return _as_pairs(postings.select("rank", posting.alias("one")).join(self.stage(hubs.where("count > 1")), "rank"))
+        hubs = self.stage(hubs.where("count > 1"))
+        return _as_pairs(postings.select("rank", posting.alias("one")).join(hubs, "rank"))
 
     def candidates_between(self, postings: DataFrame) -> DataFrame:
         """Every pair that may link and whose postings differ in ``group``.

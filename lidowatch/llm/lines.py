@@ -11,16 +11,18 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.llm.corpus import phases, texts_of, unique_documents
-from lidowatch.llm.texts import begins_run, text_slices
+from lidowatch.llm.texts import SLICE_BYTES, begins_run, slices
 from lidowatch.sinks.workspace import materialize
 
 _HASH = ["hash_high", "hash_low"]
 _OCCURRENCES = "hash_high bigint, hash_low bigint, doc_id bigint, position int, repeats array<int>"
+_SCANNED = f"{_OCCURRENCES}, first boolean, open boolean"
 
 
 def encode_bitmap(dropped: list[int]) -> bytes:
@@ -59,7 +61,7 @@ def decode_bitmap(bitmap: bytes, n_lines: int) -> list[bool]:
 def _hash_lines(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     """One row per document and key: its 128-bit hash, its first position and its later ones."""
     for batch in batches:
-        for rows, _ in text_slices(batch["text"]):
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             digests, doc_ids, places = [], [], []
             for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), batch["text"][rows].to_pylist()):
                 found: dict[bytes, list[int]] = {}
@@ -118,11 +120,8 @@ def _dropped_lines(docs: DataFrame, min_documents: int, min_length: int, keep_fi
     with phases(docs.sparkSession) as stage:
         # Written first, because choosing the ranges reads the rows once more.
         occurrences = stage(texts_of(docs).mapInArrow(partial(_hash_lines, min_length=min_length), _OCCURRENCES))
-        scanned = stage(
-            occurrences.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .mapInArrow(partial(_scan_runs, min_documents=min_documents), f"{_OCCURRENCES}, first boolean, open boolean")
-        )
+        in_ranges = occurrences.repartitionByRange(*order).sortWithinPartitions(*order)
+        scanned = stage(in_ranges.mapInArrow(partial(_scan_runs, min_documents=min_documents), _SCANNED))
         edges = scanned.where("open")
         totals = edges.groupBy(*_HASH).agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
         settled = edges.join(totals.where(F.col("documents") >= min_documents), _HASH)

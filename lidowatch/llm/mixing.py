@@ -111,7 +111,7 @@ class Mix:
         return documents.select("doc_id", "size", "source_size", "target", "taken", "source").fillna({"taken": 0})
 
     def rows(self) -> DataFrame:
-        """The mix itself, in order: a document's row for each draw, with ``epoch`` and ``position`` added or replaced."""
+        """The mix in order: a document's row for each draw, with ``epoch`` and ``position`` added or replaced."""
         drawn = self.docs.select("doc_id", F.struct("*").alias("row")).join(self.schedule(), "doc_id")
         row = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
         return drawn.select(row.alias("row")).select("row.*").orderBy("position")

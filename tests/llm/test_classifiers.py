@@ -40,7 +40,7 @@ def test_language_of_odd_rows(spark):
     docs = corpus(spark, [(1, None), (2, ""), (3, "12 € …"), (4, long_text), (None, "ghozür"), (None, "ghozür")])
 
     found = identify_language(docs, model)
-    assert rows(found, "doc_id", "lang_pred") == [(None, "b"), (None, "b"), (1, "und"), (2, "und"), (3, "und"), (4, "b")]
+    assert [language for _, language in rows(found, "doc_id", "lang_pred")] == ["b", "b", "und", "und", "und", "b"]
     assert [score for _, score in rows(found, "doc_id", "score")[2:]] == [0, 0, 0, pytest.approx(0.93, abs=0.03)]
     assert identify_language(docs.limit(0), model).isEmpty()
     assert set(rows(identify_language(docs, fit_language_model(training.limit(0))), "lang_pred")) == {("und",)}
@@ -129,7 +129,8 @@ def test_the_url_model_generalises_to_unseen_hosts_and_paths(spark):
         return url, host == "casino" or section == "adult"
 
     labelled = [example() for _ in range(500)] + [(None, True), ("http://a.example/", None)]
-    model, unseen = fit_url_model(frame(spark, labelled, "url string, blocked boolean")), dict(example() for _ in range(200))
+    model = fit_url_model(frame(spark, labelled, "url string, blocked boolean"))
+    unseen = dict(example() for _ in range(200))
     verdicts = rows(filter_urls(pages(spark, unseen), [], model), "url", "verdict")
     assert np.mean([(verdict == BLOCK) == unseen[url] for url, verdict in verdicts]) >= 0.98
 

@@ -33,7 +33,7 @@ def items(spark, records):
 
 
 def random_text(random: Random, words: int) -> str:
-    return "".join(random.choice(["a", "A", "b", "é", "É", "7"]) + random.choice([" ", "_", ".\n"]) for _ in range(words))
+    return "".join(random.choice("aAbéÉ7") + random.choice([" ", "_", ".\n"]) for _ in range(words))
 
 
 @pytest.mark.usefixtures("tiny_batches")
@@ -74,7 +74,8 @@ def test_hit_words_are_counted_once(spark):
 
 def test_contamination_of_odd_rows(spark):
     half = len(ITEM) // 2
-    texts = [None, "", "x " * 247 + ITEM, "x " * 248 + ITEM, f"{prose(Random(0), 300_000)} {ITEM}", ITEM[:half], ITEM[half:]]
+    long_text = f"{prose(Random(0), 300_000)} {ITEM}"
+    texts = [None, "", "x " * 247 + ITEM, "x " * 248 + ITEM, long_text, ITEM[:half], ITEM[half:]]
     docs = corpus(spark, [*texts, (7, ITEM), (7, ITEM), (None, ITEM)])
     tests = items(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "?!")])
     report = contamination_report(docs, tests).where("n_hit > 0")

@@ -47,7 +47,8 @@ def drifting_texts(seed: int) -> list[str]:
 @pytest.mark.parametrize(("size", "percent", "fragments"), [(5, 80, 8), (2, 65, 3)])
 def test_components_equal_those_of_all_pairs(spark, size, percent, fragments):
     texts = drifting_texts(size)
-    assert rows(near_duplicate_groups(corpus(spark, texts), size, percent, fragments)) == groups_by_hand(texts, size, percent)
+    groups = near_duplicate_groups(corpus(spark, texts), size, percent, fragments)
+    assert rows(groups) == groups_by_hand(texts, size, percent)
 
 
 def test_partial_overlaps_add_up_for_every_link_between_classes(spark):

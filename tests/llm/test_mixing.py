@@ -53,7 +53,7 @@ def test_draws_follow_virtual_time_and_reach_the_targets(spark):
 
 
 def test_a_mix_of_odd_rows(spark, capsys):
-    records = [(1, "a", "w " * 500_000), (2, "a", None), (3, "empty", ""), (4, None, "x"), (4, None, "x"), (None, "a", "x")]
+    records = [(1, "a", "w " * 500_000), (2, "a", None), (3, "empty", ""), *[(4, None, "x")] * 2, (None, "a", "x")]
     docs = documents(spark, [*records, (5, "unweighted", "x"), (6, "b", "x")])
     listed = [("a", 1.0), ("a", None), (None, 1.0), ("empty", 1.0), ("absent", 9.0), ("b", float("nan")), ("b", 0.0)]
     weights = frame(spark, listed, "source string, weight double")

@@ -17,7 +17,9 @@ from tests.llm.building import frame, prose, with_clashing_columns
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-@pytest.mark.parametrize("name", ["line_dedup_report", "exact_duplicates", "benchmark_contamination", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["line_dedup_report", "exact_duplicates", "benchmark_contamination", "near_duplicates"]
+)
 def test_query_matches_its_sql(spark, name):
     folder = data_dir("sf0.01")
     with duckdb.connect() as connection:
