@@ -117,7 +117,7 @@ def restore_damaged_documents(
     previous = documents.read()
     with store.commit() as commit:
         reasons = decode_documents(spread(previous, "site_id"), [], words, keep=["body"])
-        damaged = write_table(reasons.select("site_id", "body", "reason").dropna(subset="reason"), commit.path("damaged"))
+        damaged = write_table(reasons.select("site_id", "body", "reason").dropna(), commit.path("damaged"))
         rebuilt = damaged.select("site_id", salvaged(F.col("body"), words["daily"], words["day"]).alias("body"))
         documents.replace(previous.join(damaged, "site_id", "left_anti").union(carried_over(rebuilt)), commit)
 

@@ -84,5 +84,6 @@ def sink_samples_csv(
     """Write each site's stored samples as a file of its own to be kept by hand; return the rows read back."""
     folder = output_dir or new_work_folder(spark, "sample-files")
     samples = read_table(spark, data_dir, "water_samples")
-    manifest = publish_site_files(with_file_content(samples.select("site_id").distinct(), samples, words), folder, "csv")
+    files = with_file_content(samples.select("site_id").distinct(), samples, words)
+    manifest = publish_site_files(files, folder, "csv")
     return file_samples(decode_sample_files(read_listed_files(manifest, folder), words))

@@ -67,9 +67,12 @@ def save_sample_files(store: Store, commit: Commit, files: DataFrame) -> None:
 
 def current_sample_files(store: Store, sources: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """The ``content`` of the saved file, or else of the source, of all sites or only of ``sites``."""
+    if sites is not None:
+        sources = sources.join(sites, "site_id", "left_semi")
+    if not store.latest():
+        return sources
     manifest = sample_manifest(store).read() if sites is None else sample_manifest(store).lookup(sites)
-    unsaved = (sources if sites is None else sources.join(sites, "site_id", "left_semi")).join(manifest, "site_id", "anti")
-    return unsaved.union(read_listed_files(manifest, store.folder).drop("path")) if store.latest() else unsaved
+    return sources.join(manifest, "site_id", "left_anti").union(read_listed_files(manifest, store.folder).drop("path"))
 
 
 def sample_table(store: Store, initial: DataFrame) -> KeyedTable:

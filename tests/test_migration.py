@@ -21,7 +21,8 @@ SECOND = '{"day":"2026-10-02","more":{"daily":[{"day":"2026-10-09"}]}}'
 
 
 def test_a_document_cut_off_anywhere_keeps_the_entries_that_closed():
-    body = f'{{"site": {{"daily": [{{"day": "2026-10-08"}}]}},\n "daily": [\n{FIRST} ,{SECOND}\n], "samples": [{FIRST}]}}'
+    nested = '{"daily": [{"day": "2026-10-08"}]}'
+    body = f'{{"site": {nested},\n "daily": [\n{FIRST} ,{SECOND}\n], "samples": [{FIRST}]}}'
     for length in range(len(body) + 1):
         assert surviving_entries(body[:length]) == [entry for entry in (FIRST, SECOND) if entry in body[:length]]
 
@@ -70,7 +71,8 @@ def test_dutch_files_import_as_their_english_originals_do(spark, odd_dir, tmp_pa
         return [record | {column: re.sub(r"\w+", lambda word: DUTCH[word[0]], record[column])} for record in records]
 
     documents, files = translated("site_documents", "body"), translated("sample_files", "content")
-    imported = import_dutch_documents(spark, write_tables(tmp_path, dutch_documents=documents, dutch_sample_files=files))
+    data = write_tables(tmp_path, dutch_documents=documents, dutch_sample_files=files)
+    imported = import_dutch_documents(spark, data)
     history = imported.where("origin = 'document'").select("site_id", "day", *STORED_MEASURES)
     assert_same_rows(history, run_sql(load_sql("import_published_history"), odd_dir))
     samples = imported.where("origin = 'file'").select("site_id", "pos", "day", *SAMPLE_VALUES)

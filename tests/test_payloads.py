@@ -105,7 +105,7 @@ def test_a_number_beyond_any_double_is_missing(decode):
 
 
 def test_answers_with_the_same_id_stay_with_their_own_site(decode):
-    answers = {site_id: weather_answer([day(1)], {"2026-10-01T00:00": peak}) for site_id, peak in {1: 777, 9: 0.5}.items()}
+    answers = {n: weather_answer([day(1)], {"2026-10-01T00:00": peak}) for n, peak in {1: 777, 9: 0.5}.items()}
     payloads = decode(*[payload("weather", answer, site_id, payload_id=0) for site_id, answer in answers.items()])
     assert rows(runs.weather_days(payloads), "site_id", "precip_peak_mm_h") == [(1, 777), (9, 0.5)]
 

@@ -118,8 +118,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/own/disk"}, sparkContext=context))
-    in_warehouse = shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/tables"}, sparkContext=context))
-    assert in_warehouse.startswith("hdfs:/tables/")
+    in_warehouse = shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/sql"}, sparkContext=context))
+    assert in_warehouse.startswith("hdfs:/sql/")
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
 
 
