@@ -16,7 +16,6 @@ from lidowatch.fields import (
     STORED_MEASURES,
     WEATHER_FIELDS,
 )
-from lidowatch.functions.clock import date_of
 from lidowatch.functions.weather import compass_point
 from lidowatch.operators.gauge_days import accessible_series, daily_statistics, side_by_side
 from lidowatch.operators.merge import overlay

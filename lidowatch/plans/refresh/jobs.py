@@ -47,8 +47,11 @@ def refresh_documents(
     run_date: date,
     samples_dir: str | None = None,
     words: Vocabulary = ENGLISH,
-) -> None:
-    """Apply the payloads and the changes to sample files that the documents have not seen yet, in one commit."""
+) -> DataFrame:
+    """Apply the payloads and the changes to sample files that the documents have not seen yet, in one commit.
+
+    Returns the documents that are now up to date, which leaves out those of the sites that are held back.
+    """
     store, spark = documents.store, documents.store.spark
     sites, config = read_tables(spark, data_dir, "sites", "series_config")
     progress, files = progress_table(store), read_sample_files(spark, data_dir, samples_dir)
@@ -76,6 +79,10 @@ def refresh_documents(
             lambda: progress.update(update.progress(), commit),
             lambda: update.rejects().write.parquet(commit.path("rejects")),
         )
+    current = documents.read().where("not is_carried_over")
+    if last_payload_id is None:
+        return current
+    return current.join(progress.read().where("not is_published"), "site_id", "left_anti")
 
 
 @plan
@@ -95,8 +102,8 @@ def daily_refresh(
     late ones too, and rewrites only their sites and those whose sample file changed.
     """
     documents = open_documents(open_store(spark, output_dir, "documents"), data_dir, documents_dir)
-    refresh_documents(documents, read_table(spark, data_dir, "payloads"), data_dir, run_date, samples_dir, words)
-    return daily_rows(documents.read().where("not is_carried_over"), words)
+    payloads = read_table(spark, data_dir, "payloads")
+    return daily_rows(refresh_documents(documents, payloads, data_dir, run_date, samples_dir, words), words)
 
 
 @plan

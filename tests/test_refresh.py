@@ -142,6 +142,9 @@ def test_later_runs_parse_and_write_only_what_is_new(spark, tmp_path, monkeypatc
     rewritten = spark.read.json(store.latest().additions("documents"))
     assert rows(rewritten, "site_id", "forecast.day") == [(site_id, ["2026-10-31"]) for site_id in (2, 3, 4, 5)]
 
+    assert {row[0] for row in refresh([], files | {4: "day\nspoiled"})} == {1, 2, 3, 5} and parsed[2] == []
+    assert '"focus_ecoli":7' in released(spark, store.folder)[4]
+
 
 def test_dutch_files_in_folders_are_read_and_published_in_dutch(spark, tmp_path):
     payloads = numbered(run_of(1, day(31), {day(31): 4}), "payload_id")
