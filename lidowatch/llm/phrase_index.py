@@ -171,7 +171,7 @@ def search_index(
     uses = phrases.select("phrase_id", "block", F.explode("words").alias("term"))
     lists = index.join(stage(uses.select("block", "term").distinct()), "term")
 
-    frequencies = lists.groupBy("block", "term").agg(F.sum("count").alias("frequency"))
+    frequencies = stage(lists.groupBy("block", "term").agg(F.sum("count").alias("frequency")))
     rarest = F.min_by("term", F.struct(F.zeroifnull("frequency"), "term")).alias("term")
     anchors = uses.join(frequencies, ["block", "term"], "left").groupBy("phrase_id").agg(rarest)
     anchored = index.join(stage(phrases.join(anchors, "phrase_id")), "term")
