@@ -54,8 +54,12 @@ def phases(spark: SparkSession) -> Iterator[Stage]:
     """Scratch tables on shared storage for a job of several phases.
 
     A written phase is all that later ones need to recover from a lost executor, so its shuffle files are freed
-    at once and the disk holds those of one phase at a time.
+    at once and the disk holds those of one phase at a time. Arrow batches are kept small, since Python workers
+    need their memory on top of a heap that the shuffles fill.
     """
-    free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
-    with temporary_settings(spark, free_shuffles), scratch_tables(spark) as stage:
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+        "spark.sql.execution.arrow.maxBytesPerBatch": 8_000_000,
+    }
+    with temporary_settings(spark, settings), scratch_tables(spark) as stage:
         yield stage
