@@ -52,7 +52,7 @@ def fit_language_model(
         len(languages),
         window=window,
         widths=_WIDTHS,
-        filters_per_width=max(12, len(languages)),
+        filters_per_width=min(max(12, len(languages)), 64),
         texts_per_step=64,
         windows_per_text=1,
         steps=steps,

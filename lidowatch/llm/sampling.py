@@ -24,7 +24,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
 
     Every combination of labels gets about the same number of rows until it runs out, so rare classes are
     learned too. The choice depends only on ids and labels. Rows without an id or any label are passed over, and
-    so is a text that would take more than a quarter of the bytes. Only the chosen ids are broadcast.
+    so is a text that would take more than a quarter of the bytes. Only the ``max_rows`` chosen ids are
+    broadcast, and only their texts meet in the one sort that applies the limit on bytes.
     """
     label = F.struct(*[F.col(name) for name in names])
     rows = labels.dropna(subset="doc_id").dropna("all", subset=list(names)).select("doc_id", label.alias("label"))
@@ -34,11 +35,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     chosen = rows.join(class_sizes, "label").withColumn("place", place_in_class).orderBy(*order).limit(max_rows)
     size = F.length("text")
     texts = docs.select("doc_id", utf8().alias("text")).where(size.between(1, max_bytes // 4))
-    so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sample = (
         texts.join(F.broadcast(chosen), "doc_id")
-        .orderBy(*order, "text")
-        .limit(max_rows)
+        .groupBy(*order, "class_size")
+        .agg(F.max("text").alias("text"))
         .withColumn("bytes", F.sum(size).over(so_far))
         .where(F.col("bytes") <= max_bytes)
         .select("text", "label", "class_size")
