@@ -23,7 +23,8 @@ class KeyedTable:
     ``initial`` has the schema and the rows from before the first commit. Of the rows of one key, the one
     that is highest in the columns ``precedence`` is current, and then the one committed last. Every
     ``snapshot_every`` commits the whole table is written too, which bounds what a reader has to merge.
-    With ``part``, an expression over the keys, files are partitioned and a lookup reads only the parts it touches.
+    With ``part``, an expression over the keys, files are partitioned by it and sorted by the first key, so a lookup
+    reads only the parts and row groups that it touches.
     """
 
     store: Store
@@ -39,11 +40,12 @@ class KeyedTable:
         return self._current(self._layers())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are keys that determine the part."""
-        parts = None
-        if self.part and self.store.latest():
-            parts = wanted.agg(F.collect_set(F.expr(self.part))).first()[0]
-        return self._current(self._layers(parts), wanted)
+        """The current rows that match a row of ``wanted``, whose columns are the first few keys."""
+        if not (self.part and self.store.latest()):
+            return self._current(self._layers(), wanted)
+        first_key, part = F.col(self.keys[0]), F.expr(self.part)
+        parts, lowest, highest = wanted.agg(F.collect_set(part), F.min(first_key), F.max(first_key)).first()
+        return self._current([rows.where(first_key.between(lowest, highest)) for rows in self._layers(parts)], wanted)
 
     def update(self, changes: DataFrame, commit: Commit) -> None:
         """Store changed rows, one per key, as part of an open commit."""
@@ -58,8 +60,11 @@ class KeyedTable:
         """Store the whole table as part of an open commit."""
         self._writer(rows).parquet(commit.path(self.name))
 
-    def _writer(self, rows: DataFrame, columns: str = "*") -> DataFrameWriter:
-        return rows.selectExpr(columns, f"{self.part} as part").write.partitionBy("part") if self.part else rows.write
+    def _writer(self, rows: DataFrame, *columns: str) -> DataFrameWriter:
+        if not self.part:
+            return rows.write
+        parted = rows.withColumn("part", F.expr(self.part)).sortWithinPartitions("part", self.keys[0])
+        return parted.select(*(columns or rows.columns), "part").write.partitionBy("part")
 
     def _folders(self, path: str, parts: Collection[int] | None) -> list[str]:
         """The folders under a written path that hold the given parts, or all."""
