@@ -112,7 +112,8 @@ class _Segment(NamedTuple):
 
     def next_position(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where each term first stands from a position on; beyond any document if it does not."""
-        return np.minimum(self.postings[np.searchsorted(self.postings, (terms << 32) + positions)] - (terms << 32), 2**31)
+        lists = terms << 32
+        return np.minimum(self.postings[np.searchsorted(self.postings, lists + positions)] - lists, 2**31)
 
     def search(self, phrases: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """The row, document, start and end of the matches of equally long phrases, given as rows of list numbers."""
