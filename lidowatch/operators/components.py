@@ -41,35 +41,36 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(rows_of([{"node": high, "other": low}, {"node": low, "other": high}]))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's number of ``links`` and the ``lowest`` of itself and its neighbours."""
+    lowest = F.min(F.least("node", "other")).alias("lowest")
+    return _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), lowest)
+
+
+def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node of its neighbourhood."""
-    ends = with_group_totals(_both_ways(links), "node", "other", lowest=(F.min, F.least("node", "other")))
-    return ends.where(F.col("other") > F.col("node")).selectExpr("other as high", "lowest as low").distinct()
+    return links.join(neighbourhoods, F.col("low") == F.col("node")).selectExpr("high", "lowest as low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, stage: Stage) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    ends = with_group_totals(links, "high", "low", lowest=(F.min, "low"))
+    ends = links.join(stage(links.groupBy("high").agg(F.min("low").alias("lowest"))), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return ends.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a lower one has no other link."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("other").alias("lowest"))
-    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("links") > 1)).isEmpty()
-
-
 def lowest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
     """One link from every node to the lowest node of its component, which itself gets none.
 
-    Each pass is written by ``stage``, so the result lasts as long as the caller's scratch tables.
+    Each step is written by ``stage``, so the result lasts as long as the caller's scratch tables. A node's
+    neighbours are never gathered: minima are aggregated and joined back, and Spark splits the join of a hub.
     """
     # Linked nodes tend to have neighbouring ids, so sorted batches already hold whole chains.
     ordered = links.repartitionByRange("high", "low").sortWithinPartitions("high")
     links = stage(_combine_batches(ordered))
-    while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+    # The links are stars once every node that links to a lower one has no other link.
+    while _neighbourhoods(links).where("lowest < node and links > 1").count():
+        links = stage(_small_star(stage(_large_star(links, stage(_neighbourhoods(links)))), stage))
     return links
 
 
