@@ -1,5 +1,6 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -17,14 +18,18 @@ Stage = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
 
-    A cluster whose warehouse is on one machine's own disk has no folder that its executors share.
+    A local session may use ``LIDOWATCH_LOCAL_WORK_DIR`` instead of its warehouse. A cluster whose warehouse is on
+    one machine's own disk has no folder that its executors share.
     """
     context = spark.sparkContext
+    is_local = context.master.split("[")[0] == "local"
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and is_local:
+        folder = os.environ.get("LIDOWATCH_LOCAL_WORK_DIR")
     if folder:
         return folder
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and context.master.split("[")[0] != "local":
+    if warehouse.startswith("file:") and not is_local:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{warehouse.rstrip('/')}/lidowatch-work"
 
