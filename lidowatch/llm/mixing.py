@@ -63,8 +63,9 @@ class Mix:
     """The documents of ``docs`` mixed by ``weights``, a table of ``source`` and ``weight``.
 
     A document's size is its number of words between ASCII white space, and ``budget`` is a number of words, by
-    default that of all documents. Documents are drawn whole and at most ``max_epochs`` times. The draw that
-    crosses the budget is the last one. The same ``seed`` gives the same mix under any partitioning.
+    default that of all documents. Documents are drawn whole and at most ``max_epochs`` times. A queue ends with
+    the draw that crosses its target and the mix with the one that crosses the budget, so every source comes within
+    one of its own documents of its target. The same ``seed`` gives the same mix under any partitioning.
 
     A null source is a source. One without a positive, finite weight is not drawn, and of several weights the
     largest counts. A null or empty text has size 0 and is never drawn; a long one is counted whole. Draws that
@@ -94,7 +95,7 @@ class Mix:
         turn = F.col("epoch") + shuffled
         block = F.floor(turn * F.sqrt("documents")).alias("block")
         draws = draws.select("doc_id", "size", "epoch", "queue", "target", turn.alias("turn"), block)
-        queued = _with_words_before(draws, ["queue"], "block", ["turn", "doc_id"])
+        queued = _with_words_before(draws, ["queue"], "block", ["turn", "doc_id"]).where("before < target")
 
         # Every source reaches its target at time 1 and draws evenly, so equal ranges of time hold equal shares.
         finish = (F.col("before") + F.col("size")) / F.col("target")

@@ -43,7 +43,7 @@ def test_draws_follow_virtual_time_and_reach_the_targets(spark):
         assert draw.finish == pytest.approx(taken[sources[draw.doc_id]] / targets[sources[draw.doc_id]])
     assert [draw.finish for draw in draws] == sorted(draw.finish for draw in draws)
     assert [draw.position for draw in draws] == [0, *accumulate(draw.size for draw in draws[:-1])]
-    assert draws[-1].position < sizes.total() <= taken.total() and taken == pytest.approx(targets, abs=40)
+    assert draws[-1].position < sizes.total() <= taken.total() and taken == pytest.approx(targets, abs=19)
     assert len({(draw.doc_id, draw.epoch) for draw in draws}) == len(draws) and max(d.epoch for d in draws) == 2
 
     again = Mix(docs.repartition(5), weights).summary().collect()
