@@ -114,8 +114,9 @@ def _expectations(signals: DataFrame, baseline_share: float) -> DataFrame:
         *[_line(prefix).alias(f"{prefix}_line") for prefix in GAUGE_STATISTICS],
         (F.percentile("scatter", 0.8) / _SIGMAS_AT_80_PERCENT).alias("noise"),
     )
+    # The drift window needs the hours by series anyway, so this join adds no shuffle of them.
     judged = (
-        hours.join(fits, SERIES)
+        hours.join(fits.hint("shuffle_hash"), SERIES)
         .withColumn("verdicts", F.array_compact(F.array(*[_verdict(prefix) for prefix in GAUGE_STATISTICS])))
         .withColumn("verdict", _lower_median(F.col("verdicts")))
         .select(*SERIES, "hour", smooth, "noise", "verdict.*")
