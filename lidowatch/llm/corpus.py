@@ -44,6 +44,11 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return chosen.select("row.*")
 
 
+def join_by_id(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a narrow table that grows with the corpus: never broadcast, and without sorting the texts."""
+    return docs.join(decisions.hint("shuffle_hash"), "doc_id", how)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidowatch.llm.corpus import phases, unique_documents
+from lidowatch.llm.corpus import join_by_id, phases, unique_documents
 from lidowatch.llm.phrase_index import build_index, indexed_documents, search_index, word_windows
 from lidowatch.sinks.workspace import Stage, materialize
 
@@ -81,4 +81,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, with their own columns, that ``contamination_report`` does not find contaminated."""
     contaminated = contamination_report(docs, items, window, slop, percent).where("contaminated").select("doc_id")
-    return unique_documents(docs).join(contaminated, "doc_id", "left_anti")
+    return join_by_id(unique_documents(docs), contaminated, "left_anti")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lidowatch.llm.corpus import phases, texts_of, unique_documents
+from lidowatch.llm.corpus import join_by_id, phases, texts_of, unique_documents
 from lidowatch.llm.shingles import linkable_sets, unique_shingle_counts
 from lidowatch.operators.components import lowest_reachable
 from lidowatch.sinks.workspace import Stage, materialize
@@ -190,4 +190,4 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: i
     """The lowest id of each component of ``near_duplicate_groups``, with its own columns."""
     groups = near_duplicate_groups(docs, words_per_shingle, percent)
     surplus = groups.where("doc_id != component_id").select("doc_id")
-    return unique_documents(docs).join(surplus, "doc_id", "left_anti")
+    return join_by_id(unique_documents(docs), surplus, "left_anti")

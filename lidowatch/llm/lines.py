@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lidowatch.llm.corpus import phases, texts_of, unique_documents
+from lidowatch.llm.corpus import join_by_id, phases, texts_of, unique_documents
 from lidowatch.llm.texts import SLICE_BYTES, begins_run, slices
 from lidowatch.sinks.workspace import materialize
 
@@ -177,7 +177,7 @@ def drop_common_lines(
     """
     docs = unique_documents(docs)
     bitmaps = _dropped_lines(docs, min_documents, min_length, keep_first)
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(bitmaps.where("n_dropped > 0"), "doc_id", "left")
+    rows = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), bitmaps.where("n_dropped > 0"), "left")
     if not keep_emptied:
         filled_lines = F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D][^\n]*"))
         rows = rows.where(F.isnull("n_dropped") | (F.col("n_dropped") < filled_lines))

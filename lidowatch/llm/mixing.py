@@ -13,7 +13,7 @@ from math import isqrt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidowatch.llm.corpus import shuffle_partitions, unique_documents
+from lidowatch.llm.corpus import join_by_id, shuffle_partitions, unique_documents
 from lidowatch.sinks.workspace import materialize
 
 
@@ -113,6 +113,6 @@ class Mix:
 
     def rows(self) -> DataFrame:
         """The mix in order: a document's row for each draw, with ``epoch`` and ``position`` added or replaced."""
-        drawn = self.docs.select("doc_id", F.struct("*").alias("row")).join(self.schedule(), "doc_id")
+        drawn = join_by_id(self.docs.select("doc_id", F.struct("*").alias("row")), self.schedule())
         row = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
         return drawn.select(row.alias("row")).select("row.*").orderBy("position")
