@@ -7,6 +7,7 @@ its term, and all the lists of a match are in the same one.
 
 import re
 from collections.abc import Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lidowatch.llm.corpus import texts_of, unique_documents, utf8
 from lidowatch.llm.texts import (
+    Texts,
     as_blobs,
     as_lists,
     begins_run,
@@ -34,6 +36,37 @@ _MATCHES = "phrase_id bigint, doc_id bigint, start bigint, end bigint"
 _CANDIDATES_AT_ONCE = 2**20
 
 
+def _coded_words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words in order as codes for their terms, and the number of words in each text."""
+    texts = texts.lowered()
+    in_word = is_alphanumeric(texts.data)
+    words = texts.runs(in_word)
+    return as_blobs(texts.data[in_word], offsets_of(words.lengths)).dictionary_encode(), words.counts
+
+
+def _invert(doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
+    """The index rows of one segment, which is named after its first document."""
+    words, doc_words = _coded_words(texts)
+    codes = words.indices.to_numpy()
+    positions = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))).astype(np.int32)
+    counts = np.bincount(codes, minlength=len(words.dictionary) + 1)
+    offsets, gaps = offsets_of(counts), np.diff(positions, prepend=np.int32(0))
+    gaps[offsets[:-2]] = positions[offsets[:-2]]
+    in_last_row = np.append(np.zeros(len(counts), int), len(doc_ids))
+    # Arrow would keep the memory of its hash table for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    return pa.record_batch(
+        {
+            "segment": np.full(len(counts), doc_ids[0]),
+            "term": pa.concat_arrays([words.dictionary, pa.nulls(1, pa.binary())]),
+            "count": counts.astype(np.int32),
+            "gaps": as_lists(gaps, offsets),
+            "doc_ids": as_lists(doc_ids, in_last_row),
+            "doc_words": as_lists(doc_words, in_last_row),
+        }
+    )
+
+
 def build_index(docs: DataFrame, segment_bytes: int = 2**23) -> DataFrame:
     """The index as a table to write once and search often. It is built without a shuffle.
 
@@ -43,27 +76,7 @@ def build_index(docs: DataFrame, segment_bytes: int = 2**23) -> DataFrame:
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in document_slices(batches, segment_bytes):
-            texts = texts.lowered()
-            in_word = is_alphanumeric(texts.data)
-            words = texts.runs(in_word)
-            terms = as_blobs(texts.data[in_word], offsets_of(words.lengths)).dictionary_encode()
-            codes = terms.indices.to_numpy().astype(np.int64)
-            positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
-            counts = np.bincount(codes, minlength=len(terms.dictionary) + 1)
-            offsets, gaps = offsets_of(counts), np.diff(positions, prepend=np.int32(0))
-            gaps[offsets[:-2]] = positions[offsets[:-2]]
-            in_last_row = np.append(np.zeros(len(counts), int), len(doc_ids))
-            yield pa.record_batch(
-                {
-                    "segment": np.full(len(counts), doc_ids[0]),
-                    "term": pa.concat_arrays([terms.dictionary, pa.nulls(1, pa.binary())]),
-                    "count": counts.astype(np.int32),
-                    "gaps": as_lists(gaps, offsets),
-                    "doc_ids": as_lists(doc_ids, in_last_row),
-                    "doc_words": as_lists(words.counts, in_last_row),
-                }
-            )
+        return starmap(_invert, document_slices(batches, segment_bytes))
 
     return texts_of(unique_documents(docs)).mapInArrow(segments, _INDEX)
 
