@@ -5,7 +5,8 @@ stand in one global order, rarest first, which pivots cut into fragments of equa
 in each fragment; a pair's overlap is counted in each fragment separately and then summed.
 
 Pairs worth counting come from the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008), which lose none. Equal sets form one class, which its lowest id represents.
+Duplicate Detection" (2008), and the bitmap filter of Sandes et al. (2020), which lose none. Equal sets form one
+class, which its lowest id represents.
 """
 
 from collections.abc import Callable
@@ -14,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.llm.corpus import join_by_id, phases, texts_of, unique_documents
-from lidowatch.llm.shingles import linkable_sets, unique_shingle_counts
+from lidowatch.llm.shingles import SIGNATURE_WORDS, linkable_sets, unique_shingle_counts
 from lidowatch.operators.components import lowest_reachable
 from lidowatch.sinks.workspace import Stage, materialize
 
 _PAIR = ["high", "low"]
 _POSTINGS_PER_BLOCK = 256
+_IN_REACH = "one.doc_id != other.doc_id and one.size <= other.reach and other.size <= one.reach"
 
 
 def _rank() -> Column:
@@ -32,13 +34,10 @@ def _within(low: int, high: int) -> Callable[[Column], Column]:
     return lambda rank: (rank > low) & (rank <= high)
 
 
-def _as_pairs(meetings: DataFrame) -> DataFrame:
-    """The distinct pairs among meetings of ``one`` and ``other`` posting in which each reaches the other's size."""
-    return (
-        meetings.where("one.doc_id != other.doc_id and one.size <= other.reach and other.size <= one.reach")
-        .selectExpr("greatest(one.doc_id, other.doc_id) as high", "least(one.doc_id, other.doc_id) as low")
-        .distinct()
-    )
+def _as_pairs(meetings: DataFrame, *more: Column) -> DataFrame:
+    """The distinct pairs among meetings of ``one`` and ``other`` posting, with ``more`` columns about each."""
+    ends = [F.col("one.doc_id"), F.col("other.doc_id")]
+    return meetings.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), *more).distinct()
 
 
 class _Join:
@@ -54,10 +53,11 @@ class _Join:
         classes = stage(
             sets.dropna(subset="fingerprint")
             .groupBy("fingerprint", "size")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+            .agg(F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("shingles", "signature")])
         )
         members = sets.join(classes.selectExpr("fingerprint", "doc_id as class_id"), "fingerprint", "left")
         self.members = members.selectExpr("doc_id", "size as n_shingles", "coalesce(class_id, doc_id) as class_id")
+        self.signatures = classes.select("doc_id", "signature")
         self.ordered = stage(self._in_global_order(classes))
         self.segments = stage(self._cut(fragments))
 
@@ -100,10 +100,10 @@ class _Join:
         centrality = F.struct(F.col("reach") / F.col("size"), F.bitwise_not("doc_id"))
         hubs = postings.groupBy("rank").agg(F.max_by(posting, centrality).alias("other"), F.count("*").alias("count"))
         hubs = self.stage(hubs.where("count > 1"))
-        return _as_pairs(postings.select("rank", posting.alias("one")).join(hubs, "rank"))
+        return _as_pairs(postings.select("rank", posting.alias("one")).join(hubs, "rank").where(_IN_REACH))
 
     def candidates_between(self, postings: DataFrame) -> DataFrame:
-        """Every pair that may link and whose postings differ in ``group``.
+        """Every pair that may link and whose postings differ in ``group``, with its ``groups`` and ``distance``.
 
         Only postings outside a shingle's largest group look for partners, so that group is never paired with
         itself. A long list of postings is split into blocks that different tasks search.
@@ -116,12 +116,20 @@ class _Join:
             F.ceil(F.sum("count") / _POSTINGS_PER_BLOCK).alias("blocks"),
         )
         mixed = self.stage(lists.where("groups > 1"))
-        postings = self.stage(postings.join(mixed, "rank").where("reach >= least_size"))
-        posting = F.struct("doc_id", "size", "reach", "group")
+        postings = self.stage(postings.join(mixed, "rank").where("reach >= least_size").join(self.signatures, "doc_id"))
+        posting = F.struct("doc_id", "size", "reach", "group", "signature")
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         probes = postings.where("group != largest_group").select("rank", every_block, posting.alias("one"))
         listed = postings.select("rank", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), posting.alias("other"))
-        return _as_pairs(probes.join(listed, ["rank", "block"]).where("one.group != other.group"))
+        differing = [f"bit_count(one.signature[{word}] ^ other.signature[{word}])" for word in range(SIGNATURE_WORDS)]
+        distance, both_sizes = F.expr(" + ".join(differing)), F.col("one.size") + F.col("other.size")
+        meetings = (
+            probes.join(listed, ["rank", "block"])
+            .where(f"one.group != other.group and {_IN_REACH}")
+            .where(distance * (100 + self.percent) <= both_sizes * (100 - self.percent))
+        )
+        groups = F.sort_array(F.array("one.group", "other.group"))
+        return _as_pairs(meetings, groups.alias("groups"), (distance / both_sizes).alias("distance"))
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link, with the ``intersection`` summed over fragments, and the ``union``."""
@@ -139,6 +147,14 @@ class _Join:
             .where(100 * F.col("intersection") >= self.percent * F.col("union"))
         )
 
+    def links_between_groups(self, candidates: DataFrame) -> DataFrame:
+        """At least one link for any two groups that have one. Their closest candidate is tried before the rest."""
+        closest = F.min(F.struct("distance", *_PAIR)).alias("closest")
+        first = self.stage(candidates.groupBy("groups").agg(closest).select("groups", "closest.*"))
+        settled = self.stage(first.join(self.links(first), _PAIR, "left_semi"))
+        rest = candidates.join(settled, "groups", "left_anti").join(first, _PAIR, "left_anti")
+        return settled.select(_PAIR).union(self.stage(self.links(rest).select(_PAIR)))
+
 
 def _with_lowest(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
     """Add, as ``name``, the lowest node that the column ``node`` reaches."""
@@ -168,7 +184,7 @@ def near_duplicate_groups(
 
     Words lie between ASCII white space and have A-Z lower-cased. Two documents link if their sets of shingles
     share at least ``percent`` of their union; a tie links. ``component_id`` is the lowest id that links reach, and
-    ``class_id`` the lowest with the same set. Near copies are first linked to a hub of their family; then all
+    ``class_id`` the lowest with the same set. Near copies are first linked to a hub of their family; then the
     candidates between the resulting groups are counted. Only links that could change no component are skipped.
 
     A text of fewer words than a shingle is one shingle. A null, empty or blank text has none and links with
@@ -181,7 +197,7 @@ def near_duplicate_groups(
         families = lowest_reachable(stage(join.links(tried).select(_PAIR)), stage)
         postings = stage(_with_lowest(join.prefix_postings(), "doc_id", families, "group"))
         untried = stage(join.candidates_between(postings).join(tried, _PAIR, "left_anti"))
-        components = lowest_reachable(families.union(stage(join.links(untried).select(_PAIR))), stage)
+        components = lowest_reachable(families.union(join.links_between_groups(untried)), stage)
         groups = _with_lowest(join.members, "class_id", components, "component_id")
         return materialize(groups.select("doc_id", "n_shingles", "component_id", "class_id"), "near-duplicates")
 

@@ -27,6 +27,7 @@ from lidowatch.llm.texts import (
 
 # 2**64 divided by the golden ratio, an odd number with well-mixed bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SIGNATURE_WORDS = 16
 _TEXT_BYTES_PER_BUCKET = 2**24
 _CENSUS_SLICE_BYTES = 2**22
 _CENSUS_ROWS = "bucket int, slots binary, owners binary, repeated binary, doc_ids binary, claims binary"
@@ -109,6 +110,14 @@ def unique_shingle_counts(texts: DataFrame, words_per_shingle: int) -> DataFrame
     return settled.groupBy("doc_id").agg(F.sum("unique").alias("unique"))
 
 
+def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each set that is not empty, a row of bits of which each of its shingles has flipped one."""
+    offsets, bits = offsets_of((sizes > 0) * SIGNATURE_WORDS), (shingles >> 8) % (64 * SIGNATURE_WORDS)
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, np.repeat(offsets[:-1], sizes) + bits // 64, 1 << bits % 64)
+    return as_lists(words, offsets)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words_per_shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
@@ -127,15 +136,17 @@ def _sets(batches: Iterator[pa.RecordBatch], words_per_shingle: int, percent: in
                     "size": sizes,
                     "fingerprint": pa.array(fingerprints, pa.binary()),
                     "shingles": as_lists(kept, offsets),
+                    "signature": _signatures(kept, np.diff(offsets)),
                 }
             )
 
 
 def linkable_sets(texts: DataFrame, unique_counts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """Every document's set ``size``, and the ``shingles`` and their 128-bit ``fingerprint`` of those that may link.
+    """Every document's set ``size``, and the ``shingles``, ``fingerprint`` and ``signature`` of those that may link.
 
-    A document with less than ``percent`` of its shingles shared cannot be that similar to any other.
+    A document with less than ``percent`` of its shingles shared cannot be that similar to any other. Equal sets have
+    equal 128-bit fingerprints, and two sets differ in at least as many shingles as their signatures do in bits.
     """
     sets = partial(_sets, words_per_shingle=words_per_shingle, percent=percent)
-    schema = "doc_id bigint, size bigint, fingerprint binary, shingles array<bigint>"
+    schema = "doc_id bigint, size bigint, fingerprint binary, shingles array<bigint>, signature array<bigint>"
     return texts.join(unique_counts, "doc_id").mapInArrow(sets, schema)

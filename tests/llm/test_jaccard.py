@@ -60,9 +60,24 @@ def test_partial_overlaps_add_up_for_every_link_between_classes(spark):
     assert rows(members) == [(doc_id, size, class_id) for doc_id, size, _, class_id in groups_by_hand(texts)]
 
 
-def test_a_large_family_costs_about_one_pair_per_member(spark, monkeypatch):
-    counted, links = [], jaccard._Join.links
-    monkeypatch.setattr(jaccard._Join, "links", lambda join, pairs: counted.append(pairs.count()) or links(join, pairs))
+@pytest.fixture
+def counted(monkeypatch):
+    """The number of pairs in each table whose overlaps are counted."""
+    sizes, links = [], jaccard._Join.links
+    monkeypatch.setattr(jaccard._Join, "links", lambda join, pairs: sizes.append(pairs.count()) or links(join, pairs))
+    return sizes
+
+
+def test_a_family_that_hovers_at_the_threshold_is_grouped_exactly_from_few_pairs(spark, counted):
+    random, texts = Random(0), []
+    for number in range(500):
+        edited = random.sample(range(150), 3)
+        texts.append(" ".join(f"edit{number}" if place in edited else f"word{place}" for place in range(150)))
+    assert rows(near_duplicate_groups(corpus(spark, texts))) == groups_by_hand(texts)
+    assert sum(counted) < 10 * len(texts)
+
+
+def test_a_large_family_costs_about_one_pair_per_member(spark, counted):
     words = prose(Random(0), 150).split()
     texts = [" ".join([*words[: number % 150], f"edit{number}", *words[number % 150 :]]) for number in range(1500)]
     assert rows(drop_near_duplicates(corpus(spark, texts)), "doc_id", "size") == [(0, "extra")]
