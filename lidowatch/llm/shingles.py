@@ -29,7 +29,7 @@ from lidowatch.llm.texts import (
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SIGNATURE_WORDS = 16
 _TEXT_BYTES_PER_BUCKET = 2**24
-_CENSUS_SLICE_BYTES = 2**22
+_CENSUS_SLICE_BYTES = 2**21
 _CENSUS_ROWS = "bucket int, slots binary, owners binary, repeated binary, doc_ids binary, claims binary"
 
 
