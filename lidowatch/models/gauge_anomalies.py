@@ -6,6 +6,8 @@ normal behaviour. Each hour is then judged by the witness in the middle, so one
 raises an alarm nor hides one. All learning runs on one row per series and hour, which the calendar bounds.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ _RESOLUTION = 0.001
 _SIGMAS_AT_80_PERCENT = 1.2816
 
 
-def _lower_median(values: Column) -> Column:
-    return F.get(F.sort_array(values), ((F.size(values) - 1) / 2).cast("int"))
+def _lower_median(columns: Collection[str]) -> Column:
+    """Of the columns that are not null. Nulls are sorted to the end, since filtering an array is interpreted."""
+    known = sum(F.isnotnull(name).cast("int") for name in columns)
+    return F.get(F.sort_array(F.array(*columns), asc=False), F.shiftright(known, 1))
 
 
 def _site_hours(values: DataFrame, hourly: DataFrame, series_config: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def _with_signals(site_hours: DataFrame) -> DataFrame:
     A series is no witness of itself, so its own column holds the wetness instead.
     """
     wet = with_faded_sum(site_hours, "wetness", "rain", F.col("hour"), 0.5 ** (1 / _WETNESS_HALF_LIFE_HOURS))
-    five_hours = Window.partitionBy(SERIES).orderBy("hour").rowsBetween(-2, 2)
+    in_series = Window.partitionBy(SERIES).orderBy("hour")
+    five_hours = {f"median_{place}": F.lead("median", place - 2).over(in_series) for place in range(5)}
     same_hour = Window.partitionBy("site_id", "hour")
     # Before the first recorded rain, nothing is known of the wetness.
     wetness = F.nullifzero("wetness")
@@ -60,8 +65,8 @@ def _with_signals(site_hours: DataFrame) -> DataFrame:
         prefix: F.coalesce(of_series(prefix, wetness), F.max(of_series(prefix, "smooth")).over(same_hour))
         for prefix in GAUGE_STATISTICS
     }
-    gauges = wet.where(F.isnotnull("prefix"))
-    return gauges.withColumn("smooth", _lower_median(F.collect_list("median").over(five_hours))).withColumns(signals)
+    gauges = wet.where(F.isnotnull("prefix")).withColumns(five_hours)
+    return gauges.withColumn("smooth", _lower_median(five_hours)).withColumns(signals)
 
 
 def _baseline(witness: str, share: float) -> Column:
@@ -114,11 +119,12 @@ def _expectations(signals: DataFrame, baseline_share: float) -> DataFrame:
         *[_line(prefix).alias(f"{prefix}_line") for prefix in GAUGE_STATISTICS],
         (F.percentile("scatter", 0.8) / _SIGMAS_AT_80_PERCENT).alias("noise"),
     )
+    verdicts = {f"{prefix}_verdict": _verdict(prefix) for prefix in GAUGE_STATISTICS}
     # The drift window needs the hours by series anyway, so this join adds no shuffle of them.
     judged = (
         hours.join(fits.hint("shuffle_hash"), SERIES)
-        .withColumn("verdicts", F.array_compact(F.array(*[_verdict(prefix) for prefix in GAUGE_STATISTICS])))
-        .withColumn("verdict", _lower_median(F.col("verdicts")))
+        .withColumns(verdicts)
+        .withColumn("verdict", _lower_median(verdicts))
         .select(*SERIES, "hour", smooth, "noise", "verdict.*")
     )
     departure = (smooth - F.col("expected")) / F.col("tolerance")
@@ -141,9 +147,8 @@ def score_readings(
     the series is not configured or no witness could be learned.
     """
     local_time = F.col("at") + F.col("utc_offset_min").cast("bigint") * MINUTE
-    # Spark infers this filter for only one of the two uses of ``values``; stated here, they share one scan.
-    keyed = readings.where(F.isnotnull("site_id") & F.isnotnull("prefix"))
-    values = corrected(keyed, list(GAUGE_STATISTICS)).withColumn("hour", F.floor(local_time / HOUR))
+    values = corrected(readings.dropna(subset="site_id"), list(GAUGE_STATISTICS))
+    values = materialize(values.withColumn("hour", F.floor(local_time / HOUR)).drop("utc_offset_min"), "readings")
     judged = _expectations(_with_signals(_site_hours(values, hourly, series_config)), baseline_share)
 
     score = (F.col("value") - F.col("expected")) / F.hypot("tolerance", "noise")
