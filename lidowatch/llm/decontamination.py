@@ -14,6 +14,8 @@ def benchmark_matches(index: DataFrame, items: DataFrame, stage: Stage, window:
     The columns are ``doc_id``, ``start``, ``end``, whether the match is ``exact``, and the ``item_ids``, as text,
     that have this window. A window that many items share is searched once.
     """
+    if window < 1 or slop < 0:
+        raise ValueError("window must be at least 1 and slop must not be negative")
     item_ids = F.collect_set(F.ifnull(F.col("item_id").cast("string"), F.lit(""))).alias("item_ids")
     windows = word_windows(items, window).groupBy("words").agg(item_ids)
     # Written, so that the numbers stay the same when a later task is repeated.

@@ -43,6 +43,8 @@ def fit_language_model(
 
     Documents without an id, a language or a text teach nothing. With none left, the only language is ``und``.
     """
+    if window < max(_WIDTHS):
+        raise ValueError(f"a window must hold the widest filter, of {max(_WIDTHS)} bytes")
     sample = labelled_sample(docs, docs, ["lang"], max_rows, max_bytes)
     languages, labels = np.unique(np.array(sample.labels["lang"].to_pylist(), object), return_inverse=True)
     languages = languages.tolist() or [UNDETERMINED]

@@ -20,10 +20,13 @@ def fit_quality_model(
 ) -> ByteConvNet:
     """Learn ``labels.quality`` from at most ``max_rows`` documents and ``max_bytes`` of text.
 
-    Only documents with a text and a label of 0 or 1 count; without any, every score is 0.5. A label is held
-    against the mean of several chunks, as in scoring, since a poor document may well have some good lines.
+    Only documents with a text and a label of 0 or 1 (or false or true) count; without any, every score is 0.5. A label
+    is held against the mean of several chunks, as in scoring, since a poor document may well have some good lines.
     """
-    sample = labelled_sample(docs, labels.where(F.col("quality").isin(0, 1)), ["quality"], max_rows, max_bytes)
+    if chunk <= _CHUNK_OVERLAP:
+        raise ValueError(f"a chunk must be longer than the {_CHUNK_OVERLAP} bytes that it shares with the next")
+    marks = labels.withColumn("quality", F.col("quality").try_cast("double")).where(F.col("quality").isin(0, 1))
+    sample = labelled_sample(docs, marks.selectExpr("doc_id", "int(quality)"), ["quality"], max_rows, max_bytes)
     return train_convnet(
         Texts.of(sample.texts),
         sample.labels["quality"].to_numpy().astype(int),

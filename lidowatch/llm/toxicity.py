@@ -170,7 +170,10 @@ def _scores(chain: ToxicityChain) -> dict[str, Column]:
 
 
 def _is_rejected(scores: dict[str, Column], reject: Sequence[str] | None, threshold: float) -> Column:
-    return F.array_max(F.array(*[scores[category] for category in reject or scores])) > threshold
+    rejecting = list(scores if reject is None else reject)
+    if not rejecting or not scores.keys() >= set(rejecting):
+        raise ValueError(f"reject must name one or more of the chain's categories: {', '.join(scores)}")
+    return F.array_max(F.array(*[scores[category] for category in rejecting])) > threshold
 
 
 def score_toxicity(

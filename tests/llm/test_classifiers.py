@@ -68,6 +68,13 @@ def test_quality_of_odd_rows(spark):
     assert set(rows(untrained, "score", "predicted")) == {(0, 0), (0.5, 1)}
 
 
+def test_boolean_quality_labels_teach_the_same_as_numbers(spark):
+    docs, labels = corpus(spark, ["$$$", "ta ne"]), frame(spark, [(0, 0), (1, 1)], "doc_id bigint, quality int")
+    flags = labels.withColumn("quality", F.col("quality") == 1)
+    from_numbers, from_flags = (fit_quality_model(docs, marks, steps=5) for marks in (labels, flags))
+    assert from_flags.output.any() and np.array_equal(from_flags.output, from_numbers.output)
+
+
 def test_toxicity_of_held_out_documents_is_recognised(spark):
     docs, labels = (read_corpus_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     chain = fit_toxicity_chain(docs, labels.where(~is_held_out()), ["toxic"])
