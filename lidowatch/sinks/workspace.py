@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lidowatch.sinks.folders import own_folder
 
-Stage = Callable[[DataFrame], DataFrame]
+# Takes rows, and any columns to partition their files by, and returns the written table.
+Stage = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +40,9 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows as Parquet to a new path and return the written table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -57,7 +58,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     """Give a function like ``materialize`` whose tables are removed again when the block ends."""
     with own_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, *partition_by: write_table(rows, f"{folder}/{uuid.uuid4().hex}", *partition_by)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
