@@ -1,18 +1,22 @@
 """The operators applied to the whole tables of a data folder, with their default parameters.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text). A ``.sql`` file of the same name beside this module states a query's result for DuckDB.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding); reports that need other tables take them as DataFrames. A
+``.sql`` file of the same name beside this module states a query's result for DuckDB.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lidowatch.llm.clustering import cluster_embeddings
 from lidowatch.llm.corpus import is_held_out, read_corpus_table, unique_documents, utf8
 from lidowatch.llm.decontamination import contamination_report
+from lidowatch.llm.divergence import divergence_audit
 from lidowatch.llm.jaccard import near_duplicate_groups
 from lidowatch.llm.language import fit_language_model, identify_language
 from lidowatch.llm.lines import kept_text, line_keep_bitmaps
 from lidowatch.llm.mixing import Mix, cycled_weights
+from lidowatch.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_personal_data_tagger
 from lidowatch.llm.quality import fit_quality_model, score_quality
 from lidowatch.llm.recipes import exact_duplicate_groups
 from lidowatch.llm.toxicity import ToxicityChain, fit_toxicity_chain, score_toxicity
@@ -88,3 +92,42 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document when sources weigh 5, 2, 1 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return Mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).summary()
+
+
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a checksum of those that the patterns found.
+
+    The tagger that adds the others, ``n_learned`` in number, is fitted on the table ``labelled`` (text, spans).
+    """
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    matched = F.filter("spans", lambda span: ~span["learned"])
+    return find_personal_data(docs, fit_personal_data_tagger(labelled)).select(
+        "doc_id",
+        *map(number_of, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (F.size("spans") - F.size(matched)).cast("bigint").alias("n_learned"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms that it most overuses."""
+    return divergence_audit(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight, with the inertia of that cluster and of all, and its centroid's checksum."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    assignments, clusters = cluster_embeddings(embeddings, clusters=8, dimensions=64, seed=3)
+    everything = Window.partitionBy()
+    inertia = F.when(F.every(F.isnotnull("inertia")).over(everything), F.try_sum("inertia").over(everything))
+    checksum = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    totals = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), inertia.alias("inertia"), checksum)
+    return assignments.join(F.broadcast(totals), "cluster").select(*assignments.columns, *totals.columns[1:])

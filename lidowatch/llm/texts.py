@@ -22,6 +22,11 @@ def is_alphanumeric(data: np.ndarray) -> np.ndarray:
     return (data >= 0x80) | ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39))
 
 
+def is_continuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 belong to a character that an earlier byte began."""
+    return data & 0xC0 == 0x80
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64, a one-to-one mix of 64-bit values."""
     values = values ^ (values >> 30)
@@ -80,6 +85,18 @@ class Texts(NamedTuple):
         """With A-Z lower-cased."""
         return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.offsets)
 
+    def cut(self, limit: int) -> "Texts":
+        """The same bytes in pieces of at most ``limit``, which keep lines whole, or else words, or else characters."""
+        cuts = [self.offsets]
+        for text in np.flatnonzero(np.diff(self.offsets) > limit):
+            start, end = self.offsets[text : text + 2]
+            while end - start > limit:
+                ahead = self.data[start + 1 : start + limit + 1]
+                fitness = (ahead == 0x0A).astype(np.uint8) + is_space(ahead) + ~is_continuation(ahead)
+                start += limit - fitness[::-1].argmax()
+                cuts.append([start])
+        return Texts(self.data, np.sort(np.concatenate(cuts)))
+
     def runs(self, inside: np.ndarray) -> Spans:
         """The longest stretches of marked bytes that stay within one text."""
         marked = np.concatenate([[False], inside, [False]])

@@ -10,20 +10,18 @@ import pytest
 import corpus_pipeline
 from lidowatch.llm import queries
 from lidowatch.sinks.workspace import materialize
-from lidowatch.sql_files import load_sql
+from lidowatch.sql_files import load_sql, sql_paths
 from tests.comparing import assert_same_rows, data_dir, rows
 from tests.llm.building import frame, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-@pytest.mark.parametrize(
-    "name", ["line_dedup_report", "exact_duplicates", "benchmark_contamination", "near_duplicates"]
-)
+@pytest.mark.parametrize("name", sorted(vars(queries).keys() & sql_paths().keys()))
 def test_query_matches_its_sql(spark, name):
     folder = data_dir("sf0.01")
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         assert_same_rows(getattr(queries, name)(spark, folder), connection.sql(load_sql(name)).to_arrow_table())
 
