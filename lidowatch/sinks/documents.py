@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SAMPLE_TYPES, STORED_MEASURES
 from lidowatch.operators.rain import TRAILING_ROWS
-from lidowatch.operators.shaping import empty_table
 from lidowatch.schemas import ddl
 from lidowatch.sinks.site_files import read_listed_files
 from lidowatch.vocabulary import ENGLISH, Vocabulary
@@ -19,10 +18,10 @@ DAILY_TYPES = {
 
 
 def read_documents(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """``site_id`` and ``body`` of the lines that ``serialize`` made. Each begins with its id."""
-    lines = spark.read.text(folders) if folders else empty_table(spark, "value string")
+    """``site_id``, ``body`` and ``file`` of the lines that ``serialize`` made. Each begins with its id."""
     site_id = F.regexp_extract("value", r'\A\{"site_id":(-?[0-9]+),', 1).cast("bigint")
-    return lines.select(site_id.alias("site_id"), F.col("value").alias("body"))
+    lines = spark.read.text(folders, recursiveFileLookup=True)
+    return lines.select(site_id, "value", "_metadata.file_path").toDF("site_id", "body", "file")
 
 
 def daily_rows(documents: DataFrame, words: Vocabulary = ENGLISH, *keep: str) -> DataFrame:

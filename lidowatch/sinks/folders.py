@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def stamp_of(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when a file is rewritten or a folder's files are; none if there is no such path."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{content.getFileCount()} files, {content.getLength()} bytes at {status.getModificationTime()}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; fails if it already exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same storage."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    if not (file_system.mkdirs(destination.getParent()) and file_system.rename(location, destination)):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it already exists."""
     file_system, location = _locate(spark, path)

@@ -1,98 +1,115 @@
-"""A table that runs and micro-batches update by key, on plain files."""
+"""A partitioned Parquet table that runs and micro-batches update by key."""
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.operators.merge import first_per_key
+from lidowatch.operators.shaping import empty_table
 from lidowatch.sinks.folders import list_names
 from lidowatch.sinks.store import Commit, Store
 
-# Ways to cut a table into parts. ``hash`` is the one that shuffles use, so a task writes to few of the buckets.
-BY_SITE = "pmod(hash(site_id), 16)"
+# Ways to partition a table. ``hash`` is the one that shuffles use, so a task writes to few of the buckets.
+BY_SITE = "pmod(hash(site_id), {buckets})"
 BY_WEEK = "unix_date(day) div 7"
+# The session setting that gives the number of buckets of a new table.
+SITE_BUCKETS = "spark.lidowatch.siteBuckets"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each commit holds only the rows that it changes, so what a batch writes follows its own size.
+    """Each commit writes only the rows that it changes, and reads and rewrites no partition that it does not touch.
 
-    ``initial`` has the schema and the rows from before the first commit. Of the rows of one key, the one
-    that is highest in the columns ``precedence`` is current, and then the one committed last. Every
-    ``snapshot_every`` commits the whole table is written too, which bounds what a reader has to merge.
-    With ``part``, an expression over the keys, files are partitioned by it and sorted by the first key, so a lookup
-    reads only the parts and row groups that it touches.
+    ``initial`` is the schema, or rows that lie beneath all commits and are read anew each time. Of the rows of one
+    key, the one that is highest in the columns ``precedence`` is current, and then the one committed last. Files are
+    partitioned by ``part``, an expression over the keys, and sorted by the first key. The commit that is the
+    ``compact_every``-th to write to a partition merges it, and keeps only what ``still_needed`` returns of its rows.
     """
 
     store: Store
     name: str
-    initial: DataFrame
+    initial: DataFrame | str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    part: str | None = None
-    snapshot_every: int = 32
+    part: str = BY_SITE
+    compact_every: int = 16
+    still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
         """The table as of the last finished commit."""
-        return self._current(self._layers())
+        return self._current(self._noted())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are the first few keys."""
-        if not (self.part and self.store.latest()):
-            return self._current(self._layers(), wanted)
-        first_key, part = F.col(self.keys[0]), F.expr(self.part)
-        parts, lowest, highest = wanted.agg(F.collect_set(part), F.min(first_key), F.max(first_key)).first()
-        return self._current([rows.where(first_key.between(lowest, highest)) for rows in self._layers(parts)], wanted)
+        noted, first_key = self._noted(), F.col(self.keys[0])
+        if not noted["folders"]:
+            return self._current(noted, wanted=wanted)
+        parts, *span = wanted.agg(F.collect_set(F.expr(noted["part"])), F.min(first_key), F.max(first_key)).first()
+        return self._current(noted, set(parts), wanted).where(first_key.between(*span))
 
     def update(self, changes: DataFrame, commit: Commit) -> None:
         """Store changed rows, one per key, as part of an open commit."""
-        self._save_changes(changes, commit.additions(self.name))
-        if (commit.number + 1) % self.snapshot_every == 0:
-            whole = self._current([*self._layers(), self._load_changes(commit.additions(self.name))])
-            if self.part:
-                whole = whole.withColumn("part", F.expr(self.part)).hint("rebalance", "part").drop("part")
-            self.replace(whole, commit)
+        noted = commit.notes[self.name] = self._noted()
+        self._write(changes, commit, commit.additions(self.name), noted)
+        crowded = {part for part, commits in _commits_per_part(noted).items() if commits >= self.compact_every}
+        if crowded:
+            merged = self._current(noted | {"is_replaced": True}, crowded).transform(self.still_needed)
+            for folder in noted["folders"]:
+                folder["current"] = sorted(set(folder["current"]) - crowded)
+            self._write(merged, commit, commit.path(self.name), noted)
 
     def replace(self, rows: DataFrame, commit: Commit) -> None:
-        """Store the whole table as part of an open commit."""
-        self._writer(rows).parquet(commit.path(self.name))
-
-    def _writer(self, rows: DataFrame, *columns: str) -> DataFrameWriter:
-        if not self.part:
-            return rows.write
-        parted = rows.withColumn("part", F.expr(self.part)).sortWithinPartitions("part", self.keys[0])
-        return parted.select(*(columns or rows.columns), "part").write.partitionBy("part")
-
-    def _folders(self, path: str, parts: Collection[int] | None) -> list[str]:
-        """The folders under a written path that hold the given parts, or all."""
-        if not self.part:
-            return [path]
-        present = [int(name[5:]) for name in list_names(self.store.spark, path) if name.startswith("part=")]
-        return [f"{path}/part={part}" for part in present if parts is None or part in parts]
-
-    def _load_whole(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
-        folders = self._folders(path, parts)
-        return self.store.spark.read.schema(self.initial.schema).parquet(*folders) if folders else self.initial.limit(0)
-
-    def _save_changes(self, rows: DataFrame, path: str) -> None:
-        self._writer(rows).parquet(path)
-
-    def _load_changes(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
-        return self._load_whole(path, parts)
-
-    def _layers(self, parts: Collection[int] | None = None) -> list[DataFrame]:
-        """The last whole version and the changes since, oldest first."""
-        whole, additions = self.store.paths(self.name)
-        changes = [self._load_changes(path, parts) for path in additions]
-        return [self._load_whole(whole, parts) if whole else self.initial, *changes]
-
-    def _current(self, layers: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, [rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)])
+        """Store the whole table, in place of ``initial`` too, as part of an open commit."""
+        noted = commit.notes[self.name] = self._noted() | {"is_replaced": True, "folders": []}
+        self._write(rows, commit, commit.path(self.name), noted)
+
+    def is_written(self) -> bool:
+        """Whether any finished commit has written to the table."""
+        return self.name in self.store.notes()
+
+    def _noted(self) -> dict:
+        """How the table is partitioned, and its folders with those of their partitions that are ``current``."""
+        part = self.part.format(buckets=int(self.store.spark.conf.get(SITE_BUCKETS, "16")))
+        return self.store.notes().get(self.name, {"part": part, "is_replaced": False, "folders": []})
+
+    def _starting_rows(self) -> DataFrame:
+        return empty_table(self.store.spark, self.initial) if isinstance(self.initial, str) else self.initial
+
+    def _write(self, rows: DataFrame, commit: Commit, path: str, noted: dict) -> None:
+        placed = rows.withColumns({"_commit": F.lit(commit.number), "part": F.expr(noted["part"])})
+        for written in self._save(placed, path):
+            parts = [int(name[5:]) for name in list_names(self.store.spark, written) if name.startswith("part=")]
+            relative = written.removeprefix(f"{self.store.folder}/")
+            noted["folders"].append({"path": relative, "written": len(parts), "current": parts})
+        noted["folders"] = [folder for folder in noted["folders"] if folder["current"]]
+
+    def _save(self, rows: DataFrame, path: str) -> list[str]:
+        ordered = rows.hint("rebalance", "part").sortWithinPartitions("part", self.keys[0])
+        ordered.write.parquet(path, partitionBy="part")
+        return [path]
+
+    def _load(self, paths: list[str], like: DataFrame) -> DataFrame:
+        reader = self.store.spark.read.schema(like.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else like.limit(0)
+
+    def _current(self, noted: dict, parts: Collection[int] | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        paths, initial = [], self._starting_rows().withColumn("_commit", F.lit(-1))
+        for folder in noted["folders"]:
+            path = f"{self.store.folder}/{folder['path']}"
+            chosen = [f"{path}/part={part}" for part in folder["current"] if parts is None or part in parts]
+            paths += [path] if len(chosen) == folder["written"] else chosen
+        has_initial = not (noted["is_replaced"] or isinstance(self.initial, str))
+        rows = self._load(paths, initial).unionByName(initial) if has_initial else self._load(paths, initial)
         if wanted is not None:
             rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
-        if len(layers) > 1:
-            rows = first_per_key(rows, self.keys, *[F.desc_nulls_last(name) for name in [*self.precedence, "_layer"]])
-        return rows.drop("_layer")
+        if has_initial + max(_commits_per_part(noted).values(), default=0) > 1:
+            rows = first_per_key(rows, self.keys, *[F.desc_nulls_last(name) for name in [*self.precedence, "_commit"]])
+        return rows.drop("_commit")
+
+
+def _commits_per_part(noted: dict) -> Counter:
+    held = {(part, folder["path"].split("/")[0]) for folder in noted["folders"] for part in folder["current"]}
+    return Counter(part for part, _ in held)

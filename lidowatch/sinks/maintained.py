@@ -1,14 +1,12 @@
 """How the documents, sample files and samples that jobs keep up to date are laid out in a store."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
-from lidowatch.operators.shaping import conform, empty_table
+from lidowatch.operators.shaping import conform
 from lidowatch.sinks.documents import read_documents
-from lidowatch.sinks.keyed_table import BY_SITE, KeyedTable
+from lidowatch.sinks.keyed_table import KeyedTable
 from lidowatch.sinks.site_files import read_listed_files, write_site_files
 from lidowatch.sinks.store import Commit, Store
 from lidowatch.sinks.workspace import run_together
@@ -17,22 +15,24 @@ _SAMPLE_MANIFEST = "site_id bigint, path string, source string, applied array<st
 
 
 class _Documents(KeyedTable):
-    def replace(self, rows: DataFrame, commit: Commit) -> None:
-        path = commit.path(self.name)
+    def _save(self, rows: DataFrame, path: str) -> list[str]:
+        """Documents are built by site, so they are not shuffled again."""
+        ordered, beside = rows.sortWithinPartitions("part", "site_id"), f"{path}_carried_over"
         run_together(
             self.store.spark,
-            lambda: self._save_changes(rows.where("not is_carried_over"), path),
-            lambda: self._writer(rows.where("is_carried_over")).parquet(f"{path}_carried_over"),
+            lambda: ordered.where("not is_carried_over").select("body", "part").write.partitionBy("part").text(path),
+            lambda: ordered.where("is_carried_over").write.parquet(beside, partitionBy="part"),
         )
+        return [path, beside]
 
-    def _load_whole(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
-        return self._load_changes(path, parts).unionByName(super()._load_whole(f"{path}_carried_over", parts))
-
-    def _save_changes(self, rows: DataFrame, path: str) -> None:
-        self._writer(rows, "body").text(path)
-
-    def _load_changes(self, path: str, parts: Collection[int] | None = None) -> DataFrame:
-        return republished(read_documents(self.store.spark, self._folders(path, parts)))
+    def _load(self, paths: list[str], like: DataFrame) -> DataFrame:
+        in_parquet = [path for path in paths if "_carried_over" in path.removeprefix(self.store.folder)]
+        rows, in_text = super()._load(in_parquet, like), sorted(set(paths) - set(in_parquet))
+        if not in_text:
+            return rows
+        commit = F.regexp_extract("file", "/([0-9]+)-[^/]+/[^/]+/part=[^/]+/[^/]+$", 1).cast("int")
+        lines = republished(read_documents(self.store.spark, in_text)).withColumn("_commit", commit)
+        return rows.unionByName(lines.drop("file"))
 
 
 def republished(documents: DataFrame) -> DataFrame:
@@ -45,18 +45,19 @@ def carried_over(documents: DataFrame) -> DataFrame:
     return documents.withColumn("is_carried_over", F.lit(True))
 
 
-def document_table(store: Store, initial: DataFrame) -> KeyedTable:
+def document_table(store: Store, initial: DataFrame | None = None) -> KeyedTable:
     """Each site's ``body``, and whether it ``is_carried_over``.
 
     New documents are JSON Lines. Those carried over are kept byte for byte, and in Parquet, since they may
     span lines or be damaged.
     """
-    return _Documents(store, "documents", carried_over(initial), ["site_id"], part=BY_SITE)
+    beneath = "site_id bigint, body string, is_carried_over boolean" if initial is None else carried_over(initial)
+    return _Documents(store, "documents", beneath, ["site_id"])
 
 
 def sample_manifest(store: Store) -> KeyedTable:
     """The ``path`` of each saved sample file, the ``source`` text it took in, and the submissions ``applied``."""
-    return KeyedTable(store, "manifest", empty_table(store.spark, _SAMPLE_MANIFEST), ["site_id"], part=BY_SITE)
+    return KeyedTable(store, "manifest", _SAMPLE_MANIFEST, ["site_id"])
 
 
 def save_sample_files(store: Store, commit: Commit, files: DataFrame) -> None:

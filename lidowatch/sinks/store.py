@@ -2,28 +2,31 @@
 
 Every run writes its tables into a new subfolder and then creates one marker file, whose name lists them. Readers
 only follow markers, so a stopped run is invisible, the previous output stays readable, and one listing tells where
-every table is. No folder is renamed, overwritten or deleted, which also makes this safe on object stores. One
-writer per folder is assumed.
+every table is. Nothing is overwritten or deleted, which also makes this safe on object stores. One writer per folder
+is assumed.
 """
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidowatch.operators.shaping import empty_table
-from lidowatch.sinks.folders import create_marker, list_names
+from lidowatch.operators.shaping import conform, empty_table
+from lidowatch.sinks.folders import create_marker, list_names, read_text, write_text
 from lidowatch.sinks.workspace import new_work_folder
 
 
-class Commit(NamedTuple):
-    """The output of one run or micro-batch."""
+@dataclass(frozen=True, order=True)
+class Commit:
+    """The output of one run or micro-batch. While it is open, ``notes`` are what it will hand on to the next."""
 
     number: int
     folder: str
-    tables: tuple[str, ...] = ()
+    tables: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where this commit keeps a table that it writes whole."""
@@ -33,6 +36,16 @@ class Commit(NamedTuple):
         """Where this commit keeps the rows that it adds to a table."""
         return self.path(f"{table}_added")
 
+    def partition(self, name: str) -> str:
+        """Where this commit's rows lie in the partition ``<column>=<value>`` of a store that is itself one table."""
+        store, _, own = self.folder.rpartition("/")
+        return f"{store}/{name}/{own}"
+
+    def add_partition(self, column: str, value: object) -> str:
+        """Let this open commit add rows to a partition, and return where to write them."""
+        self.tables.append(f"{column}={value}")
+        return self.partition(self.tables[-1])
+
 
 class Store:
     """A job's output folder, as a sequence of commits."""
@@ -44,21 +57,27 @@ class Store:
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         markers = (marker.split("+") for marker in list_names(self.spark, f"{self.folder}/_commits"))
-        return sorted(Commit(int(name.split("-")[0]), f"{self.folder}/{name}", tuple(held)) for name, *held in markers)
+        return sorted(Commit(int(name.split("-")[0]), f"{self.folder}/{name}", held) for name, *held in markers)
 
     def latest(self) -> Commit | None:
         """The newest finished commit, if any."""
         return max(self.commits(), default=None)
 
+    def notes(self) -> dict:
+        """The few values, such as how far the input has been read, that the newest finished commit left."""
+        latest = self.latest()
+        return json.loads(read_text(self.spark, latest.path("_notes.json"))) if latest else {}
+
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[Commit]:
+    def commit(self) -> Iterator[Commit]:
         """Give a new folder to write into, and make it visible if the block ends without an error."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
+        latest = self.latest()
+        number = latest.number + 1 if latest else 0
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        yield Commit(number, f"{self.folder}/{name}")
-        marker = "+".join([name, *sorted(list_names(self.spark, f"{self.folder}/{name}"))])
+        commit = Commit(number, f"{self.folder}/{name}", notes=self.notes())
+        yield commit
+        marker = "+".join([name, *commit.tables, *sorted(list_names(self.spark, commit.folder))])
+        write_text(self.spark, commit.path("_notes.json"), json.dumps(commit.notes))
         create_marker(self.spark, f"{self.folder}/_commits/{marker}")
 
     def paths(self, table: str) -> tuple[str | None, list[str]]:
@@ -84,6 +103,17 @@ class Store:
         """A Parquet table that began empty."""
         return self.read(table, empty_table(self.spark, schema))
 
+    def partition_folders(self, column: str, values: Collection | None = None) -> list[str]:
+        """The folders that finished commits have added to the partitions of some values, or of all."""
+        wanted = None if values is None else {f"{column}={value}" for value in values}
+        held = [(commit, name) for commit in self.commits() for name in commit.tables if name.startswith(f"{column}=")]
+        return [commit.partition(name) for commit, name in held if wanted is None or name in wanted]
+
+    def read_partitions(self, schema: str, column: str, values: Collection | None = None) -> DataFrame:
+        """The rows in ``partition_folders``. Spark skips further partitions for any filter on the column."""
+        folders, reader = self.partition_folders(column, values), self.spark.read.option("basePath", self.folder)
+        return conform(reader.schema(schema).parquet(*folders), schema) if folders else empty_table(self.spark, schema)
+
 
 def open_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
     """The store in ``output_dir``, or a new one in the shared work folder if the caller names none."""

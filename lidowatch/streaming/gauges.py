@@ -1,5 +1,6 @@
 """Streaming jobs on the gauge feed."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,15 @@ from lidowatch.functions.numbers import EXACT_TYPE
 from lidowatch.operators.gauge_days import finish_statistics, merge_statistics, partial_statistics
 from lidowatch.operators.merge import stack, top_per_key
 from lidowatch.operators.readings import corrected, dated, usable, with_value
-from lidowatch.sinks.keyed_table import BY_SITE, BY_WEEK, KeyedTable
+from lidowatch.operators.shaping import conform
+from lidowatch.sinks.keyed_table import BY_WEEK, KeyedTable
 from lidowatch.sinks.store import Commit
 from lidowatch.sinks.workspace import run_together, scratch_tables
 from lidowatch.streaming.job import StreamJob
 from lidowatch.streaming.seen_ids import SeenIds
 
+_LEVELS = "site_id bigint, day date, reading_id bigint, prefix string, at bigint, received bigint, value double"
+
 
 class GaugeDailyStats(StreamJob):
     """Daily statistics per series, in which a reading counts once, however often and late it is delivered."""
@@ -59,7 +63,7 @@ class LatestGaugeValues(StreamJob):
     @cached_property
     def values(self) -> KeyedTable:
         schema = "site_id bigint, prefix string, latest array<struct<at bigint, reading_id bigint, value double>>"
-        return self.keyed_table("values", schema, SERIES, part=BY_SITE)
+        return self.keyed_table("values", schema, SERIES)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         reading = ["at", "reading_id", "value"]
@@ -100,7 +104,7 @@ class LateReadings(StreamJob):
     @cached_property
     def marks(self) -> KeyedTable:
         schema = "site_id bigint, prefix string, mark date, seen_id bigint"
-        return self.keyed_table("marks", schema, SERIES, part=BY_SITE)
+        return self.keyed_table("marks", schema, SERIES)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         readings = dated(batch).select("reading_id", *SERIES_DAY)
@@ -153,14 +157,19 @@ class LateReadings(StreamJob):
         return self.store.read_added("late", schema)
 
 
+@dataclass
 class LockPairs(StreamJob):
     """Each upstream level with the downstream levels measured within ten minutes of it.
 
-    The two must also have been received within 48 hours of each other. A join in Spark's state would need a
-    watermark, which one wrong clock moves so far that other sites' readings are dropped. So the levels are stored
-    by week instead, and a batch reads the weeks it touches: rows may come in any order, and none is dropped.
+    The two must also have been received within 48 hours of each other, so older levels can be forgotten. A watermark
+    would do that by the fastest clock of all sites. Here each site has a *horizon* of its own: ``lateness_hours``
+    before the earliest ``received_at`` in its last two batches. A wrong clock therefore affects no other site, and its
+    own only if two batches in a row have no right time. A reading that arrives behind the horizon, which none does in
+    a feed ordered by ``received_at``, is set aside in ``late_readings``.
     """
 
+    lateness_hours: float = 72
+
     feed = "gauge_readings"
 
     MAX_APART = 10 * MINUTE
@@ -168,8 +177,16 @@ class LockPairs(StreamJob):
 
     @cached_property
     def levels(self) -> KeyedTable:
-        schema = "site_id bigint, day date, reading_id bigint, prefix string, at bigint, received bigint, value double"
-        return self.keyed_table("levels", schema, [*SITE_DAY, "reading_id"], part=BY_WEEK)
+        """The levels that may still find a partner, and older ones until their partition is compacted."""
+        return KeyedTable(self.store, "levels", _LEVELS, [*SITE_DAY, "reading_id"], still_needed=self._within_reach)
+
+    @cached_property
+    def clocks(self) -> KeyedTable:
+        return self.keyed_table("clocks", "site_id bigint, earliest bigint, horizon bigint", ["site_id"])
+
+    def _within_reach(self, levels: DataFrame) -> DataFrame:
+        timed = levels.join(self.clocks.lookup(levels.select("site_id")), "site_id", "left")
+        return timed.where(f"horizon is null or received >= horizon - {self.MAX_RECEIVED_APART}").select(levels.columns)
 
     @staticmethod
     def _utc_day(at: Column) -> Column:
@@ -178,19 +195,35 @@ class LockPairs(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         levels = usable(stream.where(F.col("prefix").isin("upstream_level", "downstream_level")))
         placed = levels.withColumns({"day": self._utc_day(F.col("at")), "received": to_micros("received_at")})
-        return placed.select(self.levels.initial.columns)
+        return conform(placed, _LEVELS)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         days = F.array(*[self._utc_day(F.col("at") + shift) for shift in (-self.MAX_APART, self.MAX_APART)])
-        stored = self.levels.lookup(batch.select("site_id", F.explode(days).alias("day")))
+        stored, clocks = run_together(
+            self.spark,
+            lambda: self.levels.lookup(batch.select("site_id", F.explode(days).alias("day"))),
+            lambda: self.clocks.lookup(batch.select("site_id")),
+        )
+        timed = batch.join(clocks, "site_id", "left")
+        timely, late = timed.where("horizon is null or received >= horizon"), timed.where("received < horizon")
+        earliest, before = F.min("received"), F.max("earliest")
+        moved = F.when(before.isNotNull(), F.least(earliest, before) - round(self.lateness_hours * HOUR))
+        horizon = F.greatest(F.max("horizon"), moved)
+        clocks = timely.groupBy("site_id").agg(earliest.alias("earliest"), horizon.alias("horizon"))
         with scratch_tables(self.spark) as stage:
-            levels = stage(stack(stored, batch).groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored")))
+            levels = stage(stack(stored, timely).groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored")))
             run_together(
                 self.spark,
                 lambda: self.levels.update(levels.where("not is_stored").drop("is_stored"), commit),
+                lambda: self.clocks.update(clocks, commit),
                 lambda: self._new_pairs(levels).write.parquet(commit.additions("pairs")),
+                lambda: late.select(batch.columns).write.parquet(commit.additions("late")),
             )
 
+    def late_readings(self) -> DataFrame:
+        """The levels that arrived behind their site's horizon, when their partners may have been forgotten."""
+        return self.store.read_added("late", _LEVELS).distinct()
+
     def _new_pairs(self, levels: DataFrame) -> DataFrame:
         # Joining on a slot of time as well as the site keeps each reading's candidates few. A slot is
         # twice the tolerance wide, so an upstream reading reaches into exactly two.

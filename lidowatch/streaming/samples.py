@@ -19,7 +19,11 @@ _REJECT_SCHEMA = f"seq bigint, site_id bigint, {all_of_type(SAMPLE_FIELDS, 'stri
 
 @dataclass
 class SampleUpserts(StreamJob):
-    """The samples table of ``data_dir``, in which the highest ``seq`` of a day wins whenever it arrives."""
+    """The samples table of ``data_dir``, in which the highest ``seq`` of a day wins whenever it arrives.
+
+    A batch writes only its own winners and compacts only the buckets of its own sites. The starting table is never
+    copied, so a row that is mended there shows unless a submission has replaced it.
+    """
 
     data_dir: str
 
@@ -27,7 +31,7 @@ class SampleUpserts(StreamJob):
 
     @property
     def samples(self) -> KeyedTable:
-        return sample_table(self.store, read_table(self.spark, self.data_dir, "water_samples"))
+        return sample_table(self.store, read_table(self.spark, self.data_dir, "water_samples", beneath=self.store))
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         run_together(

@@ -32,7 +32,8 @@ class RainTotals(StreamJob):
     @cached_property
     def totals(self) -> KeyedTable:
         schema = "site_id bigint, span_start timestamp_ntz, hours int, total_mm double, peak_mm_h double"
-        return self.keyed_table("totals", schema, ["site_id", "span_start"])
+        week = "unix_date(date(span_start)) div 7"
+        return self.keyed_table("totals", schema, ["site_id", "span_start"], part=week)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
         # Only a site's hours within a day of one that arrived for it can share a span with that one.

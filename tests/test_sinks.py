@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from lidowatch.plans.steps.publishing import sink_samples_csv, sink_site_documents
+from lidowatch.session import temporary_settings
 from lidowatch.sinks import store as store_module
 from lidowatch.sinks.folders import exists, list_names
-from lidowatch.sinks.keyed_table import BY_SITE, KeyedTable
-from lidowatch.sinks.maintained import document_table
+from lidowatch.sinks.keyed_table import BY_SITE, SITE_BUCKETS, KeyedTable
+from lidowatch.sinks.maintained import document_table, republished
 from lidowatch.sinks.store import Store
 from lidowatch.sinks.workspace import materialize, run_together, scratch_tables, shared_folder
 from lidowatch.sources.tables import read_table
@@ -41,18 +42,29 @@ def test_a_table_is_its_last_whole_version_and_the_finished_additions(spark, tmp
     assert [commit.number for commit in store.commits()] == [0, 1, 2]
 
 
-def test_a_keyed_table_reads_no_further_back_than_its_snapshot(spark, tmp_path):
+def test_a_keyed_table_reads_no_further_back_than_its_last_compaction(spark, tmp_path):
     def table_of(values: str):
         return spark.sql(f"values {values}").toDF("key", "version")
 
     store = Store(spark, str(tmp_path))
-    table = KeyedTable(store, "t", table_of("(1, 0), (9, 0)"), ["key"], ["version"], snapshot_every=3)
+    table = KeyedTable(store, "t", table_of("(1, 0), (9, 0)"), ["key"], ["version"], part="0", compact_every=3)
     for changes in ["(1, 5)", "(1, 4), (2, 1)", "(3, 1)", "(2, 2)"]:
         with store.commit() as commit:
             table.update(table_of(changes), commit)
     assert dict(rows(table.read())) == {1: 5, 2: 2, 3: 1, 9: 0}
-    assert {Path(file).parts[-3][:8] for file in table.read().inputFiles()} == {"00000002", "00000003"}
+    assert {Path(file).parts[-4][:8] for file in table.read().inputFiles()} == {"00000002", "00000003"}
     assert rows(table.lookup(table_of("(2, 0), (7, 0)").select("key"))) == [(2, 2)]
+    assert dict(rows(replace(table, initial=table_of("(1, 1), (8, 1)")).read())) == {1: 5, 2: 2, 3: 1, 8: 1}
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
+    sites, store = spark.range(50).toDF("site_id"), Store(spark, str(tmp_path))
+    table = KeyedTable(store, "t", "site_id bigint", ["site_id"])
+    for buckets in (3, 5):
+        with temporary_settings(spark, {SITE_BUCKETS: buckets}), store.commit() as commit:
+            table.update(sites, commit)
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"part=0", "part=1", "part=2"}
+    assert rows(table.lookup(sites.where("site_id > 47"))) == [(48,), (49,)]
 
 
 def test_a_lookup_reads_only_the_parts_it_touches(spark, tmp_path):
@@ -75,16 +87,18 @@ def test_one_listing_finds_a_table_in_any_number_of_commits(spark, tmp_path, mon
     assert len(store.paths("numbers")[1]) == 2 and len(listed) == 1
 
 
-def test_snapshots_keep_untouched_documents_byte_for_byte(spark, table, tmp_path):
+def test_compaction_keeps_untouched_documents_byte_for_byte(spark, table, tmp_path):
     # A damaged text, made up for the test.
     untouched = ' {\r\n"cut off'
     data = write_tables(tmp_path, site_documents=[{"site_id": site_id, "body": untouched} for site_id in (1, 2)])
     store = Store(spark, f"{data}/site_documents")
-    documents = replace(document_table(store, read_table(spark, data, "site_documents")), snapshot_every=2)
+    documents = replace(document_table(store, read_table(spark, data, "site_documents")), compact_every=2)
+    with store.commit() as commit:
+        documents.replace(documents.read(), commit)
     for number in (1, 2, 3):
         body = f'{{"site_id":1,"edition":{number}}}'
         with store.commit() as commit:
-            documents.update(table("site_documents", [{"site_id": 1, "body": body}]), commit)
+            documents.update(republished(table("site_documents", [{"site_id": 1, "body": body}])), commit)
         assert rows(read_table(spark, data, "site_documents")) == [(1, body), (2, untouched)]
 
 
