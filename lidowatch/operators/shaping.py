@@ -26,6 +26,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(0).select().limit(0), schema)
 
 
+def of_sites(rows: DataFrame, sites: DataFrame | None) -> DataFrame:
+    """The rows of the sites in ``sites``, or all rows if it is ``None``."""
+    return rows if sites is None else rows.join(sites, "site_id", "left_semi")
+
+
 def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns each input row into one row per record; values are columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]

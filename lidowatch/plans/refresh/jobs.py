@@ -5,86 +5,31 @@ previous documents of all other sites); later ones hold only the documents that
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidowatch.fields import RUN, SITE_DAY
+from lidowatch.fields import SITE_DAY
 from lidowatch.operators.documents import document_parts, serialize
 from lidowatch.operators.forecasts import latest_issue, published_values
 from lidowatch.operators.history import combined_days
 from lidowatch.operators.salvage import salvaged
-from lidowatch.operators.shaping import compute_once, empty_table, spread
+from lidowatch.operators.shaping import compute_once, of_sites, spread
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
-from lidowatch.plans.refresh.update import Update, progress_table, sites_to_revisit, summarize
-from lidowatch.schemas import TABLES
+from lidowatch.plans.refresh.incremental import LAST_PAYLOAD, SITES_CHECKED, Refresh, published_documents
+from lidowatch.plans.refresh.progress import progress_table, with_documents
+from lidowatch.plans.refresh.update import summarize
 from lidowatch.sinks.documents import daily_rows
-from lidowatch.sinks.keyed_table import KeyedTable
 from lidowatch.sinks.maintained import carried_over, document_table, republished
 from lidowatch.sinks.store import Store, open_store
-from lidowatch.sinks.workspace import run_together, scratch_tables, write_table
+from lidowatch.sinks.workspace import scratch_tables, write_table
 from lidowatch.sources.documents import decode_documents
-from lidowatch.sources.tables import read_sample_files, read_site_documents, read_table, read_tables
+from lidowatch.sources.landed import LandedPayloads
+from lidowatch.sources.tables import read_site_documents, read_tables
 from lidowatch.vocabulary import DUTCH, ENGLISH, Vocabulary
 
 
-def open_documents(store: Store, data_dir: str, documents_dir: str | None = None) -> KeyedTable:
-    """The documents in a store, which start as those of the data folder or of ``documents_dir``."""
-    return document_table(store, read_site_documents(store.spark, data_dir, documents_dir, beneath=store))
-
-
-def _runs_since(payloads: DataFrame, last_payload_id: int) -> DataFrame:
-    """The payloads of every run, however old, of which any has landed after the given one."""
-    landed = payloads.where(F.col("payload_id") > last_payload_id)
-    dates = landed.agg(F.collect_set("issued_on")).first()[0]
-    return payloads.where(F.col("issued_on").isin(dates)).join(landed.select(RUN).distinct(), RUN, "left_semi")
-
-
-def refresh_documents(
-    documents: KeyedTable,
-    payloads: DataFrame,
-    data_dir: str,
-    run_date: date,
-    samples_dir: str | None = None,
-    words: Vocabulary = ENGLISH,
-) -> DataFrame:
-    """Apply the payloads and the changes to sample files that the documents have not seen yet, in one commit.
-
-    Returns the documents that are now up to date, which leaves out those of the sites that are held back.
-    """
-    store, spark = documents.store, documents.store.spark
-    sites, config = read_tables(spark, data_dir, "sites", "series_config")
-    progress, files = progress_table(store), read_sample_files(spark, data_dir, samples_dir)
-    earlier, previous = progress.read(), documents.read()
-    last_payload_id = earlier.agg(F.max("last_payload_id")).first()[0] if store.latest() else None
-
-    with scratch_tables(spark) as stage, store.commit() as commit:
-        if last_payload_id is not None:
-            payloads = _runs_since(payloads, last_payload_id)
-            active = stage(payloads.select("site_id").union(sites_to_revisit(earlier, files)).distinct())
-            earlier, previous = progress.lookup(active), documents.lookup(active)
-            files = files.join(active, "site_id", "left_semi")
-        update = Update.from_raw(stage, sites, config, earlier, payloads, previous, files, words)
-
-        def save_documents() -> None:
-            if last_payload_id is None:
-                unchanged = carried_over(previous.join(update.published_sites(), "site_id", "left_anti"))
-                documents.replace(republished(update.documents(run_date)).union(unchanged), commit)
-            else:
-                documents.update(update.documents(run_date), commit)
-
-        run_together(
-            spark,
-            save_documents,
-            lambda: progress.update(update.progress(), commit),
-            lambda: update.rejects().write.parquet(commit.path("rejects")),
-        )
-    current = documents.read().where("not is_carried_over")
-    if last_payload_id is None:
-        return current
-    return current.join(progress.read().where("not is_published"), "site_id", "left_anti")
-
-
 @plan
 def daily_refresh(
     spark: SparkSession,
@@ -98,12 +43,16 @@ def daily_refresh(
     """The daily job: extend and republish each site's document, and return the republished daily rows.
 
     New weather and gauge days are added to the days of the previous document, rain totals are recomputed, and the
-    samples and the forecast are replaced. A later run parses only the runs that have had payloads land since,
-    late ones too, and rewrites only their sites and those whose sample file changed.
+    samples and the forecast are replaced. A later run parses only the runs that have had payloads land since, late
+    ones too, and the documents and sample files that were added or changed, and rewrites only those sites. An input
+    document takes the place of one that was never republished; otherwise it adds days, and published ones win.
     """
-    documents = open_documents(open_store(spark, output_dir, "documents"), data_dir, documents_dir)
-    payloads = read_table(spark, data_dir, "payloads")
-    return daily_rows(refresh_documents(documents, payloads, data_dir, run_date, samples_dir, words), words)
+    store, landed = open_store(spark, output_dir, "documents"), LandedPayloads(Store(spark, f"{data_dir}/payloads"))
+    applied = store.notes().get(LAST_PAYLOAD)
+    payloads = landed.read() if applied is None else landed.runs_since(applied)
+    with scratch_tables(spark) as stage, store.commit() as commit:
+        Refresh(store, stage, data_dir, documents_dir, samples_dir, words).apply(payloads, commit, run_date)
+    return daily_rows(published_documents(store), words)
 
 
 @plan
@@ -120,13 +69,20 @@ def restore_damaged_documents(
     folder, this lets that job go on with the sites it was rejecting.
     """
     store = open_store(spark, output_dir, "documents")
-    documents = open_documents(store, data_dir, documents_dir)
-    previous = documents.read()
+    documents = document_table(store, read_site_documents(spark, data_dir, documents_dir, beneath=store))
+    previous, progress = documents.read(), progress_table(store)
     with store.commit() as commit:
         reasons = decode_documents(spread(previous, "site_id"), [], words, keep=["body"])
         damaged = write_table(reasons.select("site_id", "body", "reason").dropna(), commit.path("damaged"))
-        rebuilt = damaged.select("site_id", salvaged(F.col("body"), words["daily"], words["day"]).alias("body"))
-        documents.replace(previous.join(damaged, "site_id", "left_anti").union(carried_over(rebuilt)), commit)
+        body = salvaged(F.col("body"), words["daily"], words["day"])
+        rebuilt = carried_over(damaged.select("site_id", body.alias("body")))
+        if progress.is_written():
+            documents.update(rebuilt, commit)
+            earlier = progress.lookup(damaged.select("site_id"))
+            progress.update(with_documents(earlier, rebuilt, commit.number, words), commit)
+            commit.notes[SITES_CHECKED] = None
+        else:
+            documents.replace(previous.join(damaged, "site_id", "left_anti").union(rebuilt), commit)
 
     restored = decode_documents(spread(documents.read(), "site_id"), [], words, keep=["body"])
     days = F.coalesce("daily.day", F.array())
@@ -148,22 +104,41 @@ def run_summary(spark: SparkSession, data_dir: str, words: Vocabulary = ENGLISH)
     return summarize(*read_tables(spark, data_dir, "sites", "payloads", "site_documents", "sample_files"), words)
 
 
-def stored_document_parts(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, words: Vocabulary = ENGLISH
-) -> DataFrame:
-    """Each site's document as a nested row, built from the stored tables."""
-    sites, history, samples, issues = read_tables(
-        spark, data_dir, "sites", "site_history", "water_samples", "forecast_issues"
-    )
-    forecast = latest_issue(issues).select(*SITE_DAY, *published_values())
-    return document_parts(sites, combined_days(history, samples), samples, forecast, F.lit(run_date), words)
+class StoredTables(NamedTuple):
+    """The rows that documents are built from when they are published from the stored tables."""
+
+    sites: DataFrame
+    history: DataFrame
+    samples: DataFrame
+    forecast: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "StoredTables":
+        """Those of a data folder."""
+        sites, history, samples, issues = read_tables(
+            spark, data_dir, "sites", "site_history", "water_samples", "forecast_issues"
+        )
+        forecast = latest_issue(issues).select(*SITE_DAY, *published_values())
+        return cls(sites.select("site_id", "name", "lat", "lon"), history, samples, forecast)
+
+    def parts(self, run_date: date, words: Vocabulary = ENGLISH) -> DataFrame:
+        """Each site's document as a nested row."""
+        daily = combined_days(self.history, self.samples)
+        return document_parts(self.sites, daily, self.samples, self.forecast, F.lit(run_date), words)
+
+    def contents(self, sites: DataFrame | None, run_date: date, words: Vocabulary = ENGLISH) -> DataFrame:
+        """The ``content`` of the document files of some sites, or of all."""
+        chosen = StoredTables(*[of_sites(rows, sites) for rows in self])
+        return serialize(chosen.parts(run_date, words)).withColumnRenamed("body", "content")
 
 
 def _publish(parts: DataFrame, output_dir: str | None) -> DataFrame:
     """Replace all documents in the output, and return them as read back."""
     store = open_store(parts.sparkSession, output_dir, "documents")
-    documents = document_table(store, empty_table(store.spark, TABLES["site_documents"]))
+    documents = document_table(store)
     with store.commit() as commit:
+        # What a daily job remembers of the documents that were here no longer holds.
+        commit.notes.clear()
         documents.replace(republished(serialize(parts)), commit)
     return documents.read().where("not is_carried_over")
 
@@ -173,7 +148,7 @@ def publish_site_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish every site's document from the stored tables, and list the documents as read back."""
-    documents = _publish(stored_document_parts(spark, data_dir, run_date), output_dir)
+    documents = _publish(StoredTables.read(spark, data_dir).parts(run_date), output_dir)
     days = "array<struct<day date>>"
     outline = f"generated_on date, site struct<name string>, daily {days}, samples {days}, forecast {days}"
     return compute_once(documents, outline=F.from_json("body", outline, {"mode": "FAILFAST"})).select(
@@ -194,4 +169,4 @@ def publish_dutch_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish every site's document with Dutch keys, and return its daily rows as read back."""
-    return daily_rows(_publish(stored_document_parts(spark, data_dir, run_date, DUTCH), output_dir), DUTCH)
+    return daily_rows(_publish(StoredTables.read(spark, data_dir).parts(run_date, DUTCH), output_dir), DUTCH)

@@ -1,16 +1,19 @@
 """The stages in which stored rows become documents and files."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lidowatch.fields import SITE_DAY
 from lidowatch.functions.json_text import to_json_with_nulls
-from lidowatch.operators.documents import as_record, nest, serialize
+from lidowatch.operators.changes import site_versions
+from lidowatch.operators.documents import as_record, nest
+from lidowatch.operators.shaping import of_sites
 from lidowatch.operators.water_quality import newest_samples
 from lidowatch.plans import DEFAULT_RUN_DATE, plan
-from lidowatch.plans.refresh.jobs import stored_document_parts
+from lidowatch.plans.refresh.jobs import StoredTables
 from lidowatch.plans.samples.files import RECENT_SAMPLES
 from lidowatch.sinks.documents import listed_daily_rows
 from lidowatch.sinks.sample_csv import with_file_content
@@ -53,7 +56,7 @@ def nest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @plan
 def build_site_document(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A dry run of publishing: each site's envelope and the lengths of its lists, with nothing written."""
-    return stored_document_parts(spark, data_dir, run_date).select(
+    return StoredTables.read(spark, data_dir).parts(run_date).select(
         "site_id",
         "generated_on",
         "site.*",
@@ -71,19 +74,30 @@ def sink_site_documents(
     run_date: date = DEFAULT_RUN_DATE,
     words: Vocabulary = ENGLISH,
 ) -> DataFrame:
-    """Write each site's document as a file of its own for a web server; return the daily rows read back."""
-    folder = output_dir or new_work_folder(spark, "document-files")
-    documents = serialize(stored_document_parts(spark, data_dir, run_date, words)).withColumnRenamed("body", "content")
-    return listed_daily_rows(publish_site_files(documents, folder, "json"), folder, words).drop("path")
+    """Write each site's document as a file of its own for a web server; return the daily rows read back.
+
+    A later run builds only the documents of the sites whose rows have changed. The others keep their file and date.
+    """
+    folder, tables = output_dir or new_work_folder(spark, "document-files"), StoredTables.read(spark, data_dir)
+    contents = partial(tables.contents, run_date=run_date, words=words)
+    manifest = publish_site_files(site_versions(*tables, salt=str(words)), contents, folder, "json")
+    return listed_daily_rows(manifest, folder, words).drop("path")
 
 
 @plan
 def sink_samples_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Vocabulary = ENGLISH
 ) -> DataFrame:
-    """Write each site's stored samples as a file of its own to be kept by hand; return the rows read back."""
+    """Write each site's stored samples as a file of its own to be kept by hand; return the rows read back.
+
+    A later run builds only the files of the sites whose samples have changed.
+    """
     folder = output_dir or new_work_folder(spark, "sample-files")
     samples = read_table(spark, data_dir, "water_samples")
-    files = with_file_content(samples.select("site_id").distinct(), samples, words)
-    manifest = publish_site_files(files, folder, "csv")
+
+    def contents(sites: DataFrame | None) -> DataFrame:
+        chosen = of_sites(samples, sites)
+        return with_file_content(chosen.select("site_id").distinct(), chosen, words)
+
+    manifest = publish_site_files(site_versions(samples, salt=str(words)), contents, folder, "csv")
     return file_samples(decode_sample_files(read_listed_files(manifest, folder), words))

@@ -7,8 +7,8 @@ is committed, and read the files back by the manifest's paths.
 
 import sys
 import uuid
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from lidowatch.operators.shaping import empty_table, spread
 from lidowatch.sinks.folders import exists, list_names, qualified
+from lidowatch.sinks.workspace import scratch_tables
 
 # Tasks carry this module's code with them, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUCKETS = 256
-_MANIFEST = "site_id bigint, path string, md5 string"
+_MANIFEST = "site_id bigint, path string, md5 string, version string"
+_FILE_INFO = "path string, size bigint, modified bigint"
+_ARROW_FILE_INFO = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
 def _open_folder(folder: str) -> fs.FileSystem:
@@ -73,12 +76,49 @@ def _content_at_path(spark: SparkSession, folder: str) -> Column:
     return read("path").cast("string")
 
 
-def read_listed_files(manifest: DataFrame, folder: str) -> DataFrame:
-    """``site_id``, ``path`` and the present ``content`` of each file that a manifest lists in ``folder``."""
-    listed = spread(manifest.select("site_id", "path"), "site_id")
+def read_listed_files(manifest: DataFrame, folder: str, *keep: str) -> DataFrame:
+    """``site_id``, ``path``, ``keep`` and the present ``content`` of each file that a manifest lists in ``folder``."""
+    listed = spread(manifest.select("site_id", "path", *keep), "site_id")
     return listed.withColumn("content", _content_at_path(manifest.sparkSession, folder))
 
 
+def _described(entries: list[fs.FileInfo]) -> pa.RecordBatch:
+    """Rows of ``_FILE_INFO``; a folder has no size."""
+    rows = [{"path": entry.path, "size": entry.size, "modified": entry.mtime_ns} for entry in entries]
+    return pa.RecordBatch.from_pylist(rows, _ARROW_FILE_INFO)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file in or below a folder, and a ``stamp`` that changes when it is written to.
+
+    One task lists the folder itself and its subfolders are dealt out to all, so no listing passes through the driver.
+    """
+    location = qualified(spark, folder)
+
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        storage = _open_folder(location)
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid()).cast(_ARROW_FILE_INFO)
+            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                yield _described(storage.get_file_info(fs.FileSelector(path, True, recursive)))
+
+    root = spark.range(1, numPartitions=1).selectExpr("'' as path", "bigint(null) as size", "bigint(null) as modified")
+    top = root.mapInArrow(partial(open_folders, recursive=False), _FILE_INFO)
+    files = spread(top, "path").mapInArrow(partial(open_folders, recursive=True), _FILE_INFO).dropna(subset="size")
+    return files.select("path", F.xxhash64(*files.columns).alias("stamp"))
+
+
+def stamp_listed_files(manifest: DataFrame, folder: str) -> DataFrame:
+    """``site_id``, ``path`` and the ``stamp`` of each file that a manifest lists, without opening any."""
+    location = qualified(manifest.sparkSession, folder)
+
+    @F.arrow_udf(_FILE_INFO)
+    def describe(paths: pa.Array) -> pa.Array:
+        return _described(_open_folder(location).get_file_info(paths.to_pylist())).to_struct_array()
+
+    return spread(manifest.select("site_id", "path"), "site_id").withColumn("stamp", F.xxhash64(describe("path")))
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The current manifest of ``publish_site_files``: the highest edition in ``manifest/`` that is complete."""
     editions = (f"{folder}/manifest/{name}" for name in sorted(list_names(spark, f"{folder}/manifest"), reverse=True))
@@ -86,16 +126,26 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).json(current) if current else empty_table(spark, _MANIFEST)
 
 
-def publish_site_files(files: DataFrame, folder: str, extension: str) -> DataFrame:
-    """Publish each site's ``content`` as a file under ``files/``, and return the new manifest.
+def publish_site_files(
+    versions: DataFrame, contents: Callable[[DataFrame | None], DataFrame], folder: str, extension: str
+) -> DataFrame:
+    """Write a file under ``files/`` for each site whose ``version`` is not the one listed, and return the manifest.
 
-    The manifest is JSON Lines in ``manifest/<edition>/`` with every site's ``site_id``, ``path`` and ``md5``. A file
-    whose content is unchanged is not written again and keeps its address. No earlier edition is touched.
+    ``contents`` is given those sites, or ``None`` for all, and returns each one's ``content``, which is computed once.
+    The manifest is JSON Lines in ``manifest/<edition>/`` with the ``site_id``, ``path``, ``md5`` and ``version`` of
+    every site in ``versions``. Other files keep their address, no earlier edition is touched, and if nothing has
+    changed there is no new one.
     """
-    spark = files.sparkSession
-    edition = f"{max(map(int, list_names(spark, f'{folder}/manifest')), default=-1) + 1:08d}"
-    compared = files.withColumn("md5", F.md5("content")).join(read_manifest(spark, folder), ["site_id", "md5"], "left")
-    written = write_site_files(compared.where(F.isnull("path")), folder, f"files/{edition}", extension)
-    manifest = written.unionByName(compared.where(F.isnotnull("path")).drop("content"))
-    manifest.write.json(f"{folder}/manifest/{edition}")
+    spark = versions.sparkSession
+    listed = read_manifest(spark, folder)
+    with scratch_tables(spark) as stage:
+        compared = stage(versions.join(listed, ["site_id", "version"], "left"))
+        sites, unchanged = compared.agg(F.count("*"), F.count("path")).first()
+        if sites == unchanged == listed.count():
+            return listed
+        edition = f"{max(map(int, list_names(spark, f'{folder}/manifest')), default=-1) + 1:08d}"
+        changed = compared.where(F.isnull("path")).select("site_id", "version")
+        files = contents(changed.select("site_id") if unchanged else None).withColumn("md5", F.md5("content"))
+        written = write_site_files(files, folder, f"files/{edition}", extension).join(changed, "site_id", "left")
+        written.unionByName(compared.dropna(subset="path")).write.json(f"{folder}/manifest/{edition}")
     return read_manifest(spark, folder)

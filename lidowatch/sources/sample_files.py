@@ -70,9 +70,9 @@ def decode_sample_files(files: DataFrame, words: Vocabulary = ENGLISH) -> DataFr
     return compute_once(judged, samples=samples).select(*files.drop("content").columns, "samples", "reason")
 
 
-def file_samples(decoded: DataFrame) -> DataFrame:
+def file_samples(decoded: DataFrame, *keep: str) -> DataFrame:
     """One typed row per data row of the accepted files, with its ``pos``; repeated and null days stay."""
-    return entries(decoded, "samples", ["site_id"])
+    return entries(decoded, "samples", ["site_id", *keep])
 
 
 def audit_files(files: DataFrame) -> DataFrame:

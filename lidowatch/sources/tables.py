@@ -5,17 +5,21 @@ beside it as its output, the table is read as that job left it, so every job and
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lidowatch.operators.shaping import empty_table
 from lidowatch.schemas import TABLES
 from lidowatch.sinks.folders import exists, qualified
-from lidowatch.sinks.maintained import current_sample_files, document_table, sample_table
+from lidowatch.sinks.maintained import current_sample_files, document_table, sample_manifest, sample_table
+from lidowatch.sinks.site_files import stamp_listed_files
 from lidowatch.sinks.store import Store
-from lidowatch.sources.files import read_site_files
+from lidowatch.sources.changes import STAMPED_TEXTS, SiteTexts
+from lidowatch.sources.files import list_site_files, read_site_files
+from lidowatch.sources.landed import LandedPayloads
 
 # How each table that jobs maintain follows from its store and its starting rows, which a new folder may lack.
 _MAINTAINED = {
-    "payloads": lambda store, initial: store.read("payloads", initial),
+    "payloads": lambda store, initial: LandedPayloads(store).read(),
     "site_history": lambda store, initial: store.read("site_history", initial),
     "site_documents": lambda store, initial: document_table(store, initial).read(),
     "water_samples": lambda store, initial: sample_table(store, initial).read(),
@@ -29,17 +33,21 @@ def _starting_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return empty_table(spark, schema) if is_new else spark.read.schema(schema).parquet(path)
 
 
+def _maintaining_store(spark: SparkSession, data_dir: str, name: str, beneath: Store | None = None) -> Store | None:
+    """The store in which a job, other than that of ``beneath``, has continued a table."""
+    store = Store(spark, f"{data_dir}/{name}")
+    if name not in _MAINTAINED or not store.latest():
+        return None
+    return None if beneath and qualified(spark, beneath.folder) == qualified(spark, store.folder) else store
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, beneath: Store | None = None) -> DataFrame:
     """One table of a data folder, with its declared schema.
 
     A job that continues the table passes its own store as ``beneath``, to get the rows without its own changes.
     """
-    initial, store = _starting_rows(spark, data_dir, name), Store(spark, f"{data_dir}/{name}")
-    if name not in _MAINTAINED or not store.latest():
-        return initial
-    if beneath and qualified(spark, beneath.folder) == qualified(spark, store.folder):
-        return initial
-    return _MAINTAINED[name](store, initial).select(initial.columns)
+    initial, store = _starting_rows(spark, data_dir, name), _maintaining_store(spark, data_dir, name, beneath)
+    return _MAINTAINED[name](store, initial).select(initial.columns) if store else initial
 
 
 def read_site_documents(
@@ -60,10 +68,39 @@ def read_sample_files(
     return read_table(spark, data_dir, "sample_files", beneath)
 
 
-def sample_files_of(spark: SparkSession, data_dir: str, sites: DataFrame) -> DataFrame:
-    """The sample files of some sites, without opening the saved files of any other."""
-    sources = _starting_rows(spark, data_dir, "sample_files")
-    return current_sample_files(Store(spark, f"{data_dir}/sample_files"), sources, sites)
+def _stamped_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The starting rows of a table of texts, each with the stamp of its Parquet file."""
+    rows = _starting_rows(spark, data_dir, name)
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        return empty_table(spark, STAMPED_TEXTS)
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    return rows.selectExpr("site_id", f"{stamp} as stamp", f"{rows.columns[1]} as content")
+
+
+def folder_texts(spark: SparkSession, folder: str, extension: str) -> SiteTexts:
+    """The files ``<site_id>.<extension>`` in a folder, for a job that reads only those that have changed."""
+    return SiteTexts(empty_table(spark, STAMPED_TEXTS), list_site_files(spark, folder, extension), folder)
+
+
+def document_texts(spark: SparkSession, data_dir: str, documents_dir: str | None, beneath: Store) -> SiteTexts:
+    """The documents of ``read_site_documents``, for such a job."""
+    if documents_dir:
+        return folder_texts(spark, documents_dir, "json")
+    if _maintaining_store(spark, data_dir, "site_documents", beneath):
+        documents = read_table(spark, data_dir, "site_documents")
+        return SiteTexts(documents.selectExpr("site_id", "xxhash64(body) as stamp", "body as content"))
+    return SiteTexts(_stamped_texts(spark, data_dir, "site_documents"))
+
+
+def sample_texts(spark: SparkSession, data_dir: str, samples_dir: str | None) -> SiteTexts:
+    """The files of ``read_sample_files``, for such a job. Saved files are edited by hand too, so each is looked at."""
+    if samples_dir:
+        return folder_texts(spark, samples_dir, "csv")
+    rows, store = _stamped_texts(spark, data_dir, "sample_files"), _maintaining_store(spark, data_dir, "sample_files")
+    if not store:
+        return SiteTexts(rows)
+    saved = sample_manifest(store).read()
+    return SiteTexts(rows.join(saved, "site_id", "left_anti"), stamp_listed_files(saved, store.folder), store.folder)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -2,56 +2,86 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lidowatch.plans.refresh.jobs import open_documents
-from lidowatch.plans.refresh.update import REJECT_SCHEMA, Update, progress_table
+from lidowatch.fields import RUN
+from lidowatch.operators.merge import without_keys
+from lidowatch.operators.shaping import empty_table
+from lidowatch.plans.refresh.incremental import Refresh, published_documents
+from lidowatch.plans.refresh.update import REJECT_SCHEMA
+from lidowatch.schemas import TABLES
 from lidowatch.sinks.documents import daily_rows
 from lidowatch.sinks.keyed_table import KeyedTable
+from lidowatch.sinks.maintained import document_table
 from lidowatch.sinks.store import Commit
-from lidowatch.sinks.workspace import run_together, scratch_tables
-from lidowatch.sources.tables import read_tables, sample_files_of
+from lidowatch.sinks.workspace import Stage, run_together, scratch_tables
 from lidowatch.streaming.job import StreamJob
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
+def _latest_runs(payloads: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("site_id").orderBy(F.desc("issued_on")))
+    return payloads.withColumn("age", age).where("age = 1").drop("age")
+
+
 @dataclass
 class DailyRefresh(StreamJob):
-    """The daily job on a stream of payloads. Each batch republishes only the sites that it has runs for.
+    """The daily job on a stream of payloads. Each batch republishes only the sites that it has news for.
 
-    A stored day is never revised, so all payloads of a run must land in one batch, and a site's runs must
-    land in order. A document is dated by its latest good run and has its site's newest sound forecast, however
-    the runs were split into batches. Sites, series and sample files are read from ``data_dir`` for every batch.
+    A site's runs must land in order, but batches may split them anywhere. The payloads of each site's latest run are
+    kept, and when more of them land, the run is assembled and applied again; its days are final once a later run has
+    added any. To publish nothing of a run before it is complete, feed this job from ``AssembleRuns``.
+
+    A document is dated by its latest good run and has its site's newest sound forecast. Documents and sample files
+    that were added or changed are taken in at every start and with every batch.
     """
 
     data_dir: str
     words: Vocabulary = ENGLISH
+    documents_dir: str | None = None
+    samples_dir: str | None = None
 
     feed = "payloads"
 
     @property
     def documents(self) -> KeyedTable:
-        """Every site's current document, republished or still the initial one."""
-        return open_documents(self.store, self.data_dir)
+        """Every site's current document, republished or carried over."""
+        return document_table(self.store)
+
+    @property
+    def open_runs(self) -> KeyedTable:
+        """The payloads of each site's latest run, and of earlier ones until their partition is compacted."""
+        return KeyedTable(self.store, "open_runs", TABLES[self.feed], [*RUN, "payload_id"], still_needed=_latest_runs)
+
+    def _refresh(self, stage: Stage) -> Refresh:
+        return Refresh(self.store, stage, self.data_dir, self.documents_dir, self.samples_dir, self.words)
+
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Take in what was mended while the job stood still, since there may be no new payload; then run."""
+        with scratch_tables(self.spark) as stage:
+            refresh = self._refresh(stage)
+            if self.last_batch() is not None and refresh.has_news():
+                with self.store.commit() as commit:
+                    refresh.apply(empty_table(self.spark, TABLES[self.feed]), commit)
+        return super().start(stream, every, partitions)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        sites, config = read_tables(self.spark, self.data_dir, "sites", "series_config")
-        active, progress = batch.select("site_id").distinct(), progress_table(self.store)
-        earlier, previous = progress.lookup(active), self.documents.lookup(active)
-        files = sample_files_of(self.spark, self.data_dir, active)
+        kept = _latest_runs(self.open_runs.lookup(batch.select("site_id")))
+        continued = kept.join(batch.select(RUN).distinct(), RUN, "left_semi")
+        assembled = batch.unionByName(without_keys(continued, batch, self.open_runs.keys))
         with scratch_tables(self.spark) as stage:
-            update = Update.from_raw(stage, sites, config, earlier, batch, previous, files, self.words)
             run_together(
                 self.spark,
-                lambda: self.documents.update(update.documents(), commit),
-                lambda: progress.update(update.progress(), commit),
-                lambda: update.rejects().write.parquet(commit.additions("rejects")),
+                lambda: self._refresh(stage).apply(assembled, commit),
+                lambda: self.open_runs.update(_latest_runs(batch), commit),
             )
 
     def result(self) -> DataFrame:
-        """The daily rows of the documents that the stream has republished."""
-        return daily_rows(self.documents.read().where("not is_carried_over"), self.words)
+        """The daily rows of the documents that the stream has republished and that are not held back since."""
+        return daily_rows(published_documents(self.store), self.words)
 
     def rejects(self) -> DataFrame:
-        """Every input that was not used, once, with the reason."""
+        """Every input that was not used when its batch was applied, once, with the reason."""
         return self.store.read_added("rejects", REJECT_SCHEMA).distinct()

@@ -99,3 +99,25 @@ def weather_answer(days: list[date], hours: dict[str, float | None] | None = Non
 def forecast_answer(days: list[date], **lists) -> dict:
     daily = {"time": [str(listed) for listed in days], **{field: [0] * len(days) for field in FORECAST_FIELDS}}
     return {"daily": daily | lists}
+
+
+def run_of(site_id: int, issued_on: date, rain: dict[date, float]) -> list[dict]:
+    """The weather and the forecast of a good run."""
+    return [
+        payload("weather", weather_answer(list(rain), precipitation_sum=list(rain.values())), site_id, issued_on),
+        payload("forecast", forecast_answer([issued_on]), site_id, issued_on),
+    ]
+
+
+def level_of(site_id: int, issued_on: date, level: float) -> list[dict]:
+    """The catalog and the values of a run's level series."""
+    values = [{"data": [[f"{issued_on}T12:00", level]]}]
+    return [
+        payload("catalog", [["id"], ["7"]], site_id, issued_on, prefix="level"),
+        payload("gauge", values, site_id, issued_on, prefix="level", series_id="7"),
+    ]
+
+
+def document_of(rain: dict[int, float]) -> str:
+    """A document with the rain of some days of October."""
+    return json.dumps({"daily": [{"day": str(day(number)), "precip_mm": mm} for number, mm in rain.items()]})

@@ -16,20 +16,13 @@ from lidowatch.sinks.store import Store
 from lidowatch.sources.tables import read_table
 from lidowatch.sql_files import load_sql
 from lidowatch.vocabulary import DUTCH
-from tests.building import day, forecast_answer, numbered, payload, site, weather_answer, write_tables
+from tests.building import day, numbered, payload, run_of, site, write_tables
 from tests.comparing import rows, run_sql
 
 CUT_OFF_DOCUMENT = '{\n  "daily": [\n    {"day": "2026-10-0'
 UNTOUCHED_DOCUMENT = '{\r\n  "daily": []\r\n}\r\n'
 
 
-def run_of(site_id: int, issued_on, rain: dict) -> list[dict]:
-    return [
-        payload("weather", weather_answer(list(rain), precipitation_sum=list(rain.values())), site_id, issued_on),
-        payload("forecast", forecast_answer([issued_on]), site_id, issued_on),
-    ]
-
-
 def released(spark, folder) -> dict[int, str]:
     return dict(rows(read_table(spark, str(Path(folder).parent), "site_documents")))
 
@@ -101,7 +94,7 @@ def test_a_stop_and_a_rerun_change_nothing(spark, four_sites, output, monkeypatc
 
     before = released(spark, output)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(maintained._Documents, "_save_changes", write_then_stop)
+        patch.setattr(maintained._Documents, "_save", write_then_stop)
         daily_refresh(spark, four_sites, output)
     assert released(spark, output) == before
 
