@@ -12,10 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lidowatch.llm.crf import Chain, train_chain
-from lidowatch.llm.texts import Texts, begins_run, is_space, ranges, scramble, slices
+from lidowatch.llm.texts import Texts, begins_run, is_space, ranges, scramble
 
-PIECE_BYTES = 2**18
-_SLICE_BYTES = 2**20
+PIECE_BYTES = 2**20
 _LOWER, _UPPER, _DIGIT, _FOREIGN = 1, 2, 4, 8
 _CLASSES = np.zeros(256, np.uint8)
 _CLASSES[0x61:0x7B], _CLASSES[0x41:0x5B], _CLASSES[0x30:0x3A], _CLASSES[0x80:] = _LOWER, _UPPER, _DIGIT, _FOREIGN
@@ -88,17 +87,16 @@ class Tagger(NamedTuple):
         Long texts are read in pieces, which changes nothing unless a single line exceeds ``PIECE_BYTES``. Such a
         line is cut at white space, or failing that between characters, and its chain starts anew there.
         """
-        cuts, found = texts.cut(PIECE_BYTES).offsets, [np.empty((3, 0), np.int64)]
-        for some in slices(np.diff(cuts), _SLICE_BYTES):
-            offsets = cuts[some.start : some.stop + 1]
-            tokens = _Tokens.of(Texts(texts.data[offsets[0] : offsets[-1]], offsets - offsets[0]))
+        found = [np.empty((3, 0), np.int64)]
+        for offset, piece in texts.pieces(PIECE_BYTES):
+            tokens = _Tokens.of(piece)
             states = self.chain.decode(tokens.features(self.vocabularies)[0], tokens.line_lengths)
             tagged = np.flatnonzero(states)
             kinds, inner = np.divmod(states[tagged] - 1, 2)
             lines = np.searchsorted(np.cumsum(tokens.line_lengths), tagged, "right")
             begins = begins_run(tagged - np.arange(len(tagged)), kinds, lines) | (inner == 0)
             first, last = tagged[begins], tagged[np.roll(begins, -1)]
-            found.append([kinds[begins], tokens.starts[first] + offsets[0], tokens.ends[last] + offsets[0]])
+            found.append([kinds[begins], tokens.starts[first] + offset, tokens.ends[last] + offset])
         return Tagged(*np.hstack(found))
 
 

@@ -97,6 +97,13 @@ class Texts(NamedTuple):
                 cuts.append([start])
         return Texts(self.data, np.sort(np.concatenate(cuts)))
 
+    def pieces(self, limit: int = SLICE_BYTES) -> Iterator[tuple[int, "Texts"]]:
+        """Portions of at most ``limit`` bytes with their offsets; a text that is longer is ``cut``."""
+        cuts = self.cut(limit).offsets
+        for some in slices(np.diff(cuts), limit):
+            offsets = cuts[some.start : some.stop + 1]
+            yield offsets[0], Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def runs(self, inside: np.ndarray) -> Spans:
         """The longest stretches of marked bytes that stay within one text."""
         marked = np.concatenate([[False], inside, [False]])

@@ -2,9 +2,14 @@
 
 A link that learned from the earlier links' verdicts on their own training texts would trust them too much, so
 it learns from out-of-fold probabilities, which are as fallible as those it will get later.
+
+The chain scores overlapping passages of a fixed size, and a text is as bad as its worst one. Among many clean passages
+one will look bad by chance, so the worst log-odds are lowered by what that many clean passages reach, which is also
+measured out of fold. Length alone therefore condemns no text, and a bad passage cannot hide in a long one.
 """
 
 from collections.abc import Sequence
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -13,66 +18,111 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.llm.corpus import utf8
-from lidowatch.llm.learning import Logistic, SparseRows, fit_logistic
+from lidowatch.llm.learning import Logistic, SparseRows, fit_logistic, sigmoid
 from lidowatch.llm.sampling import labelled_sample
-from lidowatch.llm.texts import Texts, is_alphanumeric, is_space, text_slices
+from lidowatch.llm.texts import Texts, begins_run, is_alphanumeric, is_space, offsets_of, text_slices
 
 # Beginnings of this many bytes stand in for stems, so that an unseen inflection of a known word counts.
 _STEM_BYTES = (4, 5, 6, 7)
 _SIEVE_MASK = 2**18 - 1
+# A passage is two neighbouring blocks of a text.
+_BLOCK_BYTES = 1500
+
+
+def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and hashes of the lower-cased words of texts, their beginnings, and the runs of punctuation."""
+    texts = texts.lowered()
+    in_word = is_alphanumeric(texts.data)
+    words, marks = texts.runs(in_word), texts.runs(~in_word & ~is_space(texts.data))
+    starts = [words.starts, marks.starts]
+    hashes = [texts.hashes(words.starts, words.lengths), texts.hashes(marks.starts, marks.lengths)]
+    for size in _STEM_BYTES:
+        starts.append(words.starts[words.lengths > size])
+        hashes.append(~texts.hashes(starts[-1], np.full(len(starts[-1]), size)))
+    return np.concatenate(starts), np.concatenate(hashes).view(np.int64)
 
 
 class _Terms(NamedTuple):
-    """Hashed terms with the text that each is in and how often, and the size in bytes of every text."""
+    """Each text's terms once, as the text's index and the term's hash."""
 
     owners: np.ndarray
     hashes: np.ndarray
-    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Terms":
+        portions = [(np.empty(0, np.int32), np.empty(0, np.int64))]
+        for rows, some in text_slices(texts):
+            starts, hashes = _terms(some)
+            encoded = pa.array(hashes).dictionary_encode()
+            cells = np.sort((np.searchsorted(some.offsets, starts, "right") - 1) << 32 | encoded.indices.to_numpy())
+            owners, columns = np.divmod(cells[begins_run(cells)], 2**32)
+            portions.append(((rows.start + owners).astype(np.int32), encoded.dictionary.to_numpy()[columns]))
+        return cls(*map(np.concatenate, zip(*portions)))
+
+
+class _Passages(NamedTuple):
+    """The passages of some texts: where each text's begin, and the passage and hash of each term that matters."""
+
+    offsets: np.ndarray
     sizes: np.ndarray
+    rows: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, vocabulary: np.ndarray) -> "_Passages":
+        """Long texts are read in pieces, of which little more than the terms of ``vocabulary`` is kept."""
+        sieve, found = np.zeros(_SIEVE_MASK + 1, bool), [np.empty((2, 0), np.int64)]
+        sieve[vocabulary & _SIEVE_MASK] = True
+        for offset, piece in texts.pieces():
+            starts, hashes = _terms(piece)
+            maybe = sieve[hashes & _SIEVE_MASK]
+            found.append([starts[maybe] + offset, hashes[maybe]])
+        (starts, hashes), sizes = np.hstack(found), np.diff(texts.offsets)
+        owners, counts = np.searchsorted(texts.offsets, starts, "right") - 1, np.maximum((sizes - 1) // _BLOCK_BYTES, 1)
+        places = (starts - texts.offsets[owners]) // _BLOCK_BYTES - np.array([[0], [1]])
+        offsets, exists = offsets_of(counts), (places >= 0) & (places < counts[owners])
+        sizes = np.repeat(np.minimum(sizes, 2 * _BLOCK_BYTES), counts)
+        return cls(offsets, sizes, (offsets[owners] + places)[exists], np.stack([hashes, hashes])[exists])
+
+    def owners(self) -> np.ndarray:
+        """The index of each passage's text."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
     def densities(self, vocabulary: np.ndarray) -> SparseRows:
-        """A row per text: for each term of the sorted ``vocabulary``, the root of its count per page, 2 at most.
+        """A row per passage: for each term of the sorted ``vocabulary``, the root of its count per page, 2 at most.
 
-        A text counts as one page and, by 1,500 bytes, as two. Never as more, so a passage cannot hide in a long one.
+        A passage counts as one page and, by the size of a block, as two.
         """
-        sieve = np.zeros(_SIEVE_MASK + 1, bool)
-        sieve[vocabulary & _SIEVE_MASK] = True
-        maybe = np.flatnonzero(sieve[self.hashes & _SIEVE_MASK])
-        columns = np.searchsorted(vocabulary, self.hashes[maybe], "right") - 1
-        known = vocabulary[columns] == self.hashes[maybe]
-        found = maybe[known]
-        cells, cell_of = np.unique(self.owners[found].astype(np.int64) << 32 | columns[known], return_inverse=True)
+        known = np.isin(self.hashes, vocabulary)
+        cells = self.rows[known] << 32 | np.searchsorted(vocabulary, self.hashes[known])
+        cells, counts = np.unique(cells, return_counts=True)
         rows, columns = np.divmod(cells, 2**32)
-        pages = np.minimum(1 + self.sizes[rows] / 1500, 2)
-        values = np.minimum(np.sqrt(np.bincount(cell_of, self.counts[found]) / pages), 2)
-        return SparseRows(rows, columns, values, (len(self.sizes), len(vocabulary)))
+        pages = np.minimum(1 + self.sizes[rows] / _BLOCK_BYTES, 2)
+        return SparseRows(rows, columns, np.minimum(np.sqrt(counts / pages), 2), (len(self.sizes), len(vocabulary)))
 
 
-def _terms(texts: Texts) -> _Terms:
-    """The lower-cased words of texts, their beginnings, and the runs of punctuation."""
-    texts = texts.lowered()
-    in_word = is_alphanumeric(texts.data)
-    words, marks = texts.runs(in_word), texts.runs(~in_word & ~is_space(texts.data))
-    owners = [words.owners(), marks.owners()]
-    hashes = [texts.hashes(words.starts, words.lengths), texts.hashes(marks.starts, marks.lengths)]
-    for size in _STEM_BYTES:
-        longer = np.flatnonzero(words.lengths > size)
-        owners.append(owners[0][longer])
-        hashes.append(~texts.hashes(words.starts[longer], np.full(len(longer), size)))
-    owners, hashes = np.concatenate(owners), np.concatenate(hashes).view(np.int64)
-    return _Terms(owners, hashes, np.ones(len(hashes), np.int32), np.diff(texts.offsets))
+class Tail(NamedTuple):
+    """How high clean passages score: a ``share`` reach the log-odds ``level``, e times fewer each ``scale`` more."""
+
+    share: float = 1.0
+    level: float = 0.0
+    scale: float = 0.0
 
+    @classmethod
+    def of(cls, clean: np.ndarray) -> "Tail":
+        """Fitted to the highest root of n of n scores, by their ninth decile, which a few wrong labels hardly move."""
+        if not len(clean):
+            return cls()
+        highest = np.sort(clean)[-isqrt(len(clean)) :]
+        return cls(len(highest) / len(clean), highest[0], (np.quantile(highest, 0.9) - highest[0]) / np.log(10))
 
-def _counted_terms(texts: pa.Array) -> _Terms:
-    """Each text's terms once."""
-    portions = [(np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32))]
-    for rows, some in text_slices(texts):
-        terms = _terms(some)
-        vocabulary, columns = np.unique(terms.hashes, return_inverse=True)
-        cells, counts = np.unique(terms.owners << 32 | columns, return_counts=True)
-        owners, columns = np.divmod(cells, 2**32)
-        portions.append(((rows.start + owners).astype(np.int32), vocabulary[columns], counts.astype(np.int32)))
-    return _Terms(*map(np.concatenate, zip(*portions)), np.diff(Texts.of(texts).offsets))
+    def allowance(self, passages: np.ndarray, false_alarms: float) -> np.ndarray:
+        """How much further above even odds the worst of that many clean passages gets than a single one does."""
+
+        def reached(count: np.ndarray | int) -> np.ndarray:
+            return np.maximum(self.level + self.scale * np.log(count * self.share / false_alarms), 0)
+
+        return reached(passages) - reached(1)
 
 
 class Link(NamedTuple):
@@ -80,10 +130,11 @@ class Link(NamedTuple):
 
     vocabulary: np.ndarray
     regression: Logistic
+    tail: Tail = Tail()
 
-    def probabilities(self, terms: _Terms, earlier: np.ndarray) -> np.ndarray:
-        """The category's probability for each text."""
-        return self.regression.probabilities(terms.densities(self.vocabulary).beside(earlier))
+    def log_odds(self, passages: _Passages, earlier: np.ndarray) -> np.ndarray:
+        """The category's log-odds for each passage."""
+        return passages.densities(self.vocabulary).beside(earlier).dot(self.regression.weights) + self.regression.bias
 
 
 def _telling_terms(
@@ -104,31 +155,54 @@ def _telling_terms(
     return vocabulary[best], lift[best]
 
 
-def _fit_link(terms: _Terms, earlier: np.ndarray, labels: np.ndarray, max_terms: int) -> Link:
-    """Fit on the texts whose label is not NaN. The more telling a term, the less its weight is held back."""
-    known = ~np.isnan(labels)
-    vocabulary, lift = _telling_terms(terms, labels == 1, labels == 0, max_terms)
-    rows, columns, values, (_, width) = terms.densities(vocabulary).beside(earlier)
-    used, new_row = known[rows], np.cumsum(known) - 1
-    features = SparseRows(new_row[rows[used]], columns[used], values[used], (known.sum(), width))
+def _fit_link(
+    passages: _Passages, earlier: np.ndarray, labels: np.ndarray, vocabulary: np.ndarray, lift: np.ndarray
+) -> Link:
+    """Fit on the most suspect passage of each text whose label is not NaN, holding telling terms back the least."""
+    densities = passages.densities(vocabulary)
+    suspects = np.lexsort([-densities.dot(lift), passages.owners()])[passages.offsets[:-1]][~np.isnan(labels)]
+    rows, columns, values, (_, width) = densities.beside(earlier)
+    used = np.isin(rows, suspects)
+    features = SparseRows(np.searchsorted(suspects, rows[used]), columns[used], values[used], (len(suspects), width))
     penalty = np.concatenate([20 / lift**4, np.ones(earlier.shape[1])])
-    return Link(vocabulary, fit_logistic(features, labels[known], penalty))
+    return Link(vocabulary, fit_logistic(features, labels[~np.isnan(labels)], penalty))
+
+
+def _fit_links(texts: pa.Array, labels: Sequence[np.ndarray], folds: int, max_terms: int) -> list[Link]:
+    """Each category's link. It is fitted once without each fold, and last on all texts."""
+    terms, fold_of = _Terms.of(texts), np.arange(len(texts)) % folds
+    visible = [[np.where(fold_of == fold, np.nan, marks) for fold in range(folds + 1)] for marks in labels]
+    chosen = [[_telling_terms(terms, marks == 1, marks == 0, max_terms) for marks in own] for own in visible]
+    passages = _Passages.of(Texts.of(texts), np.concatenate([vocabulary for own in chosen for vocabulary, _ in own]))
+    owners, links = passages.owners(), []
+    out_of_fold = np.empty((len(owners), len(labels)))
+    for place, marks in enumerate(labels):
+        earlier = sigmoid(out_of_fold[:, :place])
+        fits = [_fit_link(passages, earlier, seen, *telling) for seen, telling in zip(visible[place], chosen[place])]
+        out_of_fold[:, place] = np.choose(fold_of[owners], [link.log_odds(passages, earlier) for link in fits[:-1]])
+        links.append(fits[-1]._replace(tail=Tail.of(out_of_fold[marks[owners] == 0, place])))
+    return links
 
 
 class ToxicityChain(NamedTuple):
-    """The categories in the order in which they are predicted, and their models."""
+    """The categories in the order in which they are predicted, and their models.
+
+    ``false_alarms`` is the share of long clean texts that may score above 0.5.
+    """
 
     categories: list[str]
     links: list[Link]
+    false_alarms: float = 0.05
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row per text with the probability of each category; all 0 for an empty text."""
-        result = np.empty((len(texts), len(self.links)))
-        for rows, some in text_slices(texts):
-            terms = _terms(some)
-            for place, link in enumerate(self.links):
-                result[rows, place] = link.probabilities(terms, result[rows, :place]) * (terms.sizes > 0)
-        return result
+        passages = _Passages.of(Texts.of(texts), np.concatenate([link.vocabulary for link in self.links]))
+        log_odds, firsts = np.empty((len(passages.sizes), len(self.links))), passages.offsets[:-1]
+        for place, link in enumerate(self.links):
+            log_odds[:, place] = link.log_odds(passages, sigmoid(log_odds[:, :place]))
+        allowances = [link.tail.allowance(np.diff(passages.offsets), self.false_alarms) for link in self.links]
+        worst = np.maximum.reduceat(log_odds, firsts) - np.stack(allowances, axis=1)
+        return sigmoid(worst) * (passages.sizes[firsts, None] > 0)
 
 
 def fit_toxicity_chain(
@@ -139,24 +213,19 @@ def fit_toxicity_chain(
     max_bytes: int = 2**24,
     folds: int = 4,
     max_terms: int = 5000,
+    false_alarms: float = 0.05,
 ) -> ToxicityChain:
     """Learn the 0/1 columns ``categories`` of ``labels`` from at most ``max_rows`` documents and ``max_bytes``.
 
     A null label leaves the document out of that category alone. A category without any label scores 0.5.
-    Each link keeps its ``max_terms`` most telling terms, chosen anew within every fold.
+    Each link keeps its ``max_terms`` most telling terms, chosen anew within every fold. Where there are more labelled
+    documents than fit, the sample evens out the classes, and the probabilities are those of such a mix.
     """
+    if not 2 <= folds <= 32 or not 0 < false_alarms < 1:
+        raise ValueError("folds must be from 2 to 32, and false_alarms between 0 and 1")
     sample = labelled_sample(docs, labels, categories, max_rows, max_bytes)
-    terms = _counted_terms(sample.texts)
-    fold_of = np.arange(len(terms.sizes)) % folds
-    links, out_of_fold = [], np.empty((len(terms.sizes), len(categories)))
-    for place, column in enumerate(sample.labels.columns):
-        marks, earlier = np.sign(column.cast(pa.float64()).to_numpy()), out_of_fold[:, :place]
-        links.append(_fit_link(terms, earlier, marks, max_terms))
-        for fold in range(folds if place + 1 < len(categories) else 0):
-            hidden = fold_of == fold
-            link = _fit_link(terms, earlier, np.where(hidden, np.nan, marks), max_terms)
-            out_of_fold[hidden, place] = link.probabilities(terms, earlier)[hidden]
-    return ToxicityChain(list(categories), links)
+    marks = [np.sign(column.cast(pa.float64()).to_numpy()) for column in sample.labels.columns]
+    return ToxicityChain(list(categories), _fit_links(sample.texts, marks, folds, max_terms), false_alarms)
 
 
 def _scores(chain: ToxicityChain) -> dict[str, Column]:
@@ -182,8 +251,8 @@ def score_toxicity(
     """Add ``<category>_score`` for each category, and ``rejected``, to every row, without a shuffle.
 
     A row is rejected if any of the categories ``reject`` (by default all) scores above ``threshold``; a tie stays.
-    A null or empty text scores 0. A term counts wherever it stands in a text, however long. Repeated rows stay
-    repeated, and other columns, null or not, pass through unless they have one of the added names.
+    A null or empty text scores 0. A long one is read to its end, a megabyte at a time. Repeated rows stay repeated,
+    and other columns, null or not, pass through unless they have one of the added names.
     """
     scores = _scores(chain)
     named = {f"{category}_score": score for category, score in scores.items()}
