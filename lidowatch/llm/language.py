@@ -37,11 +37,17 @@ def _has_letter() -> Column:
 
 
 def fit_language_model(
-    docs: DataFrame, max_rows: int = 4000, max_bytes: int = 2**24, window: int = 96, steps: int = 500
+    docs: DataFrame,
+    max_rows: int = 4000,
+    max_bytes: int = 2**24,
+    window: int = 96,
+    steps: int = 500,
+    filters: int | None = None,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` on a sample of at most ``max_rows`` documents and ``max_bytes`` of text.
 
     Documents without an id, a language or a text teach nothing. With none left, the only language is ``und``.
+    There are ``filters`` of each width, by default one per language and at least 12.
     """
     if window < max(_WIDTHS):
         raise ValueError(f"a window must hold the widest filter, of {max(_WIDTHS)} bytes")
@@ -54,7 +60,7 @@ def fit_language_model(
         len(languages),
         window=window,
         widths=_WIDTHS,
-        filters_per_width=min(max(12, len(languages)), 64),
+        filters_per_width=filters or max(12, len(languages)),
         texts_per_step=64,
         windows_per_text=1,
         steps=steps,

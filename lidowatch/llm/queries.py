@@ -5,14 +5,17 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 ``.sql`` file of the same name beside this module states a query's result for DuckDB.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lidowatch.llm.chat import conversation_digests, format_conversations
 from lidowatch.llm.clustering import cluster_embeddings
 from lidowatch.llm.corpus import is_held_out, read_corpus_table, unique_documents, utf8
 from lidowatch.llm.decontamination import contamination_report
 from lidowatch.llm.divergence import divergence_audit
-from lidowatch.llm.jaccard import near_duplicate_groups
+from lidowatch.llm.jaccard import near_duplicate_groups, similar_pairs
 from lidowatch.llm.language import fit_language_model, identify_language
 from lidowatch.llm.lines import kept_text, line_keep_bitmaps
 from lidowatch.llm.mixing import Mix, cycled_weights
@@ -20,13 +23,14 @@ from lidowatch.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_p
 from lidowatch.llm.quality import fit_quality_model, score_quality
 from lidowatch.llm.recipes import exact_duplicate_groups
 from lidowatch.llm.toxicity import ToxicityChain, fit_toxicity_chain, score_toxicity
+from lidowatch.llm.urls import Rule, filter_urls, fit_url_model
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def moderation_chain(spark: SparkSession, data_dir: str) -> ToxicityChain:
     """The chain over the two categories that the labels offer: ``spam`` (quality 0), and then ``toxic``."""
-    labels = read_corpus_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality").try_cast("double"))
     return fit_toxicity_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["spam", "toxic"])
 
 
@@ -76,11 +80,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_report(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame) -> DataFrame:
+    """The verdict on every page's URL: the longest fitting rule's, or else that of a model fitted on ``labelled``."""
+    judged = filter_urls(pages, rules, fit_url_model(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of at least 0.8 Jaccard similarity on five-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def similar_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every such link between two classes of equal sets, named by their lowest ids, and the classes' sizes."""
+    links, members = similar_pairs(read_corpus_table(spark, data_dir, "documents"))
+    for end in ("high", "low"):
+        links = links.join(members.groupBy("class_id").count().toDF(end, f"{end}_documents"), end)
+    return links
+
+
+def chat_report(events: DataFrame) -> DataFrame:
+    """Digests of every conversation in a log of events, read back from its formatted text."""
+    return conversation_digests(format_conversations(events))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels that are not held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))

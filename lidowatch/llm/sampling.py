@@ -1,49 +1,51 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lidowatch.llm.corpus import utf8
+from lidowatch.sinks.workspace import scratch_tables
 
 
 class Sample(NamedTuple):
-    """Texts as bytes, a column for each label, and how many labelled documents share each text's labels."""
+    """Texts as bytes, and a column for each label."""
 
     texts: pa.Array
     labels: pa.Table
-    class_sizes: np.ndarray
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int, max_bytes: int) -> Sample:
     """At most ``max_rows`` whole, non-empty texts of ``max_bytes`` in all, with the label columns ``names``.
 
-    Every combination of labels gets about the same number of rows until it runs out, so rare classes are
-    learned too. The choice depends only on ids and labels. Rows without an id or any label are passed over, and
-    so is a text that would take more than a quarter of the bytes. Only the ``max_rows`` chosen ids are
-    broadcast, and only their texts meet in the one sort that applies the limit on bytes.
+    Every combination of labels gets about the same number of rows until it runs out, so rare classes are learned too,
+    and a model's probabilities are those of that even mix. Labels without an id, a value or a text are passed over
+    before the choice, and so is a text that would take more than a quarter of the bytes. Only the ``max_rows`` chosen
+    ids are broadcast, and only their texts meet in the one sort that applies the limit on bytes. The size is logged.
     """
-    label = F.struct(*[F.col(name) for name in names])
+    label, size = F.struct(*[F.col(name) for name in names]), F.length("text")
     rows = labels.dropna(subset="doc_id").dropna("all", subset=list(names)).select("doc_id", label.alias("label"))
-    class_sizes = rows.groupBy("label").agg(F.count("*").alias("class_size"))
+    texts = docs.select("doc_id", utf8().alias("text")).where(size.between(1, max_bytes // 4))
     place_in_class = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") * F.col("class_size")
     order = ["place", "doc_id", "label"]
-    chosen = rows.join(class_sizes, "label").withColumn("place", place_in_class).orderBy(*order).limit(max_rows)
-    size = F.length("text")
-    texts = docs.select("doc_id", utf8().alias("text")).where(size.between(1, max_bytes // 4))
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy(*order, "class_size")
-        .agg(F.max("text").alias("text"))
-        .withColumn("bytes", F.sum(size).over(so_far))
-        .where(F.col("bytes") <= max_bytes)
-        .select("text", "label", "class_size")
-        .toArrow()
-    )
-    label_table = pa.Table.from_struct_array(sample["label"].combine_chunks())
-    return Sample(sample["text"].combine_chunks(), label_table, sample["class_size"].to_numpy())
+    with scratch_tables(docs.sparkSession) as stage:
+        rows = stage(rows.join(texts.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").distinct())
+        class_sizes = rows.groupBy("label").agg(F.count("*").alias("class_size"))
+        chosen = rows.join(class_sizes, "label").withColumn("place", place_in_class).orderBy(*order).limit(max_rows)
+        sample = (
+            texts.join(F.broadcast(chosen), "doc_id")
+            .groupBy(*order)
+            .agg(F.max("text").alias("text"))
+            .withColumn("bytes", F.sum(size).over(so_far))
+            .where(F.col("bytes") <= max_bytes)
+            .select("text", "label")
+            .toArrow()
+        )
+    level = logging.INFO if len(sample) else logging.WARNING
+    logging.getLogger(__name__).log(level, "learning %s from %d texts", ", ".join(names), len(sample))
+    return Sample(sample["text"].combine_chunks(), pa.Table.from_struct_array(sample["label"].combine_chunks()))

@@ -1,6 +1,7 @@
 """URL filtering: allow and block rules first, and for the rest a logistic regression on character n-grams."""
 
 import string
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from lidowatch.llm.learning import Logistic, SparseRows, fit_logistic
 from lidowatch.llm.texts import Texts, ranges, slices
 
 ALLOW, BLOCK = "allow", "block"
-# The rules travel with every task, so their number is checked.
+# The rules are broadcast, so their number is checked.
 MAX_RULES = 1_000_000
 _GRAM_BYTES = (3, 4, 5)
 _COLUMNS_PER_PART = 2**16
@@ -29,34 +30,38 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
+def _lowered(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Add the ``host`` (A-Z lower-cased) and ``path`` of ``url``; both are empty if it is null or lacks ``://``."""
     host, path = (F.ifnull(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2))
-    return pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    return pages.withColumns({"host": _lowered(host), "path": path})
 
 
-def _fitting_rule(rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``, or nulls."""
+def _with_fitting_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``host``, ``path``, and as ``rule`` the ``name`` and ``verdict`` of the longest rule that fits, if any.
+
+    The rules for hosts of n labels are looked up by the last n labels of the page's host, so pages are not shuffled.
+    """
     if len(rules) > MAX_RULES or any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"give at most {MAX_RULES} rules, each with the verdict {ALLOW!r} or {BLOCK!r}")
-    by_host: dict[str, list[Rule]] = {}
-    for rule in rules:
-        by_host.setdefault(rule.host.encode().lower().decode(), []).append(rule)
-    most_labels = max((host.count(".") + 1 for host in by_host), default=0)
-
-    def best(host: str, path: str) -> dict[str, str]:
-        labels = host.rsplit(".", most_labels)
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = [rule for domain in domains for rule in by_host.get(domain, ()) if path.startswith(rule.path)]
-        rule = max(fitting, key=lambda rule: (len(rule.host + rule.path), rule.verdict == BLOCK), default=None)
-        return {"name": rule.host + rule.path, "verdict": rule.verdict} if rule else {}
-
-    @F.arrow_udf("name string, verdict string")
-    def fitting_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = list(map(best, hosts.to_pylist(), paths.to_pylist()))
-        return pa.array(found, pa.struct({"name": pa.string(), "verdict": pa.string()}))
-
-    return fitting_rule("host", "path")
+    listed = pa.table({name: pa.array([getattr(rule, name) for rule in rules], pa.string()) for name in Rule._fields})
+    table = pages.sparkSession.createDataFrame(listed).withColumn("name", F.concat("host", "path"))
+    entries = F.collect_list(F.struct(F.length("name").alias("length"), "verdict", "name", "path"))
+    # Names that no column of the pages can have.
+    domain, found = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    by_domain = table.groupBy(_lowered(F.col("host")).alias(domain)).agg(entries.alias(found))
+
+    no_rule = F.lit(None).cast(by_domain.schema[found].dataType.elementType)
+    judged = with_host_and_path(pages).withColumn("rule", no_rule)
+    for labels in sorted({rule.host.count(".") + 1 for rule in rules}):
+        of_depth = F.broadcast(by_domain.where(F.size(F.split(domain, r"\.")) == labels))
+        joined = judged.join(of_depth, F.substring_index("host", ".", -labels) == F.col(domain), "left")
+        fitting = F.filter(found, lambda rule: F.col("path").startswith(rule["path"]))
+        judged = joined.withColumn("rule", F.greatest("rule", F.array_max(fitting))).drop(domain, found)
+    return judged
 
 
 def _features(hosts: pa.Array, paths: pa.Array) -> SparseRows:
@@ -76,8 +81,7 @@ def _features(hosts: pa.Array, paths: pa.Array) -> SparseRows:
 
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``url`` and ``blocked`` of the rows that a rule decides, to learn what a curated list has in common."""
-    verdict = _fitting_rule(rules)["verdict"]
-    return with_host_and_path(pages).select("url", (verdict == BLOCK).alias("blocked")).dropna()
+    return _with_fitting_rule(pages, rules).select("url", (F.col("rule.verdict") == BLOCK).alias("blocked")).dropna()
 
 
 def fit_url_model(labelled: DataFrame, max_rows: int = 5000, max_url_bytes: int = 1024) -> Logistic:
@@ -108,6 +112,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: Logistic, thresh
             scores[rows] = model.probabilities(_features(hosts[rows], paths[rows]))
         return pa.array(scores.round(6))
 
-    rule, score = _fitting_rule(rules), block_score(utf8("host"), utf8("path"))
+    rule, score = F.col("rule"), block_score(utf8("host"), utf8("path"))
     verdict = F.coalesce(rule["verdict"], F.when(score > threshold, BLOCK).otherwise(ALLOW))
-    return with_host_and_path(pages).withColumns({"rule": rule["name"], "block_score": score, "verdict": verdict})
+    added = {"rule": rule["name"], "block_score": score, "verdict": verdict}
+    return _with_fitting_rule(pages, rules).withColumns(added)

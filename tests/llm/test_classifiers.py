@@ -1,16 +1,22 @@
 """Language, quality, toxicity and URL models. The languages, insults and addresses are made up for the tests."""
 
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lidowatch.llm import toxicity
+from lidowatch.llm.convnet import ByteConvNet
 from lidowatch.llm.corpus import is_held_out, read_corpus_table
-from lidowatch.llm.language import fit_language_model, identify_language
+from lidowatch.llm.language import LanguageModel, fit_language_model, identify_language
+from lidowatch.llm.learning import Logistic, sigmoid, softmax
 from lidowatch.llm.quality import fit_quality_model, score_quality
 from lidowatch.llm.queries import document_languages, document_quality
+from lidowatch.llm.texts import Texts
 from lidowatch.llm.toxicity import drop_toxic, fit_toxicity_chain, score_toxicity
 from lidowatch.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_rules
 from tests.comparing import data_dir, rows
@@ -75,9 +81,24 @@ def test_boolean_quality_labels_teach_the_same_as_numbers(spark):
     assert from_flags.output.any() and np.array_equal(from_flags.output, from_numbers.output)
 
 
-def test_toxicity_of_held_out_documents_is_recognised(spark):
+@pytest.fixture(scope="module")
+def moderated(spark):
     docs, labels = (read_corpus_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
-    chain = fit_toxicity_chain(docs, labels.where(~is_held_out()), ["toxic"])
+    return docs, labels, fit_toxicity_chain(docs, labels.where(~is_held_out()), ["toxic"])
+
+
+def test_clean_books_stay_and_one_toxic_passage_in_them_is_caught(moderated):
+    docs, labels, chain = moderated
+    known, random = rows(docs.where(is_held_out()).join(labels, "doc_id"), "text", "toxic"), Random(0)
+    clean, toxic = ([text for text, label in known if label == wanted] for wanted in (0, 1))
+    books = ["\n".join(random.sample(clean, 500)) for _ in range(20)]
+    spoiled = [f"{book[:500_000]}\n{random.choice(toxic)}\n{book[500_000:]}" for book in books]
+    rejected = [np.mean(chain.probabilities(pa.array(texts)) > 0.5) for texts in (books, spoiled)]
+    assert min(map(len, books)) > 900_000 and rejected[0] <= 0.05 and rejected[1] >= 0.7
+
+
+def test_toxicity_of_held_out_documents_is_recognised(moderated):
+    docs, labels, chain = moderated
     known = score_toxicity(docs.where(is_held_out()), chain).join(labels, "doc_id")
     rejected = dict(rows(known.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int")))))
     assert rejected[1] >= 0.88 and rejected[0] <= 0.01
@@ -96,16 +117,16 @@ def insults(spark):
 def test_later_links_learn_from_out_of_fold_probabilities(insults, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
-    def recording(terms, earlier, labels, max_terms):
-        fits.append((fit_link(terms, earlier, labels, max_terms), terms, earlier.copy(), labels))
+    def recording(passages, earlier, labels, *terms):
+        fits.append((fit_link(passages, earlier, labels, *terms), passages, earlier.copy(), labels))
         return fits[-1][0]
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
     chain = fit_toxicity_chain(insults[0], insults[1].dropna(), ["insult", "toxic"], folds=3)
     given = fits[-1][2][:, 0]
-    assert sum(np.isnan(labels).sum() for *_, labels in fits[1:-1]) == len(given)
-    for link, terms, earlier, labels in fits[1:-1]:
-        np.testing.assert_allclose(given[np.isnan(labels)], link.probabilities(terms, earlier)[np.isnan(labels)])
+    assert sum(np.isnan(labels).sum() for *_, labels in fits[:3]) == len(given)
+    for link, passages, earlier, labels in fits[:3]:
+        np.testing.assert_allclose(given[np.isnan(labels)], sigmoid(link.log_odds(passages, earlier))[np.isnan(labels)])
     assert chain.links[1].regression.weights[-1] > 0
 
 
@@ -123,6 +144,65 @@ def test_toxicity_of_odd_rows(spark, insults):
     assert drop_toxic(docs, fit_toxicity_chain(docs, insults[1].limit(0), ["insult", "toxic"])).count() == len(texts)
 
 
+def hashed(piece: bytes) -> int:
+    return int(Texts.of(pa.array([piece])).hashes(np.array([0]), np.array([len(piece)])).view(np.int64)[0])
+
+
+def test_toxicity_equals_a_plain_loop_over_passages(spark, insults):
+    def by_hand(text: bytes) -> list[float]:
+        terms = [(found.start(), hashed(found[0])) for found in re.finditer(rb"[a-z]+|[^a-z\s]+", text)]
+        words = list(re.finditer(rb"[a-z]+", text))
+        terms += [(word.start(), ~hashed(word[0][:n])) for word in words for n in range(4, min(8, len(word[0])))]
+        passages, pages = [], min(1 + len(text) / 1500, 2)
+        for first in range(0, max(len(text) - 1500, 1), 1500):
+            counts, log_odds = Counter(term for start, term in terms if first <= start < first + 3000), []
+            for vocabulary, (weights, bias), _ in chain.links:
+                densities = [min((counts[term] / pages) ** 0.5, 2) for term in vocabulary.tolist()]
+                log_odds.append(np.dot([*densities, *map(sigmoid, log_odds)], weights) + bias)
+            passages.append(log_odds)
+        return sigmoid(np.max(passages, axis=0) - 0.5 * np.log(len(passages)))
+
+    chain = fit_toxicity_chain(*insults, ["insult", "toxic"])
+    chain = chain._replace(links=[link._replace(tail=toxicity.Tail(scale=0.5)) for link in chain.links])
+    texts = [prose(Random(words), words, "ta ne ri " * 80 + "Grobnik zappow !?") for words in (3, 200, 600, 3000)]
+    scores = rows(score_toxicity(corpus(spark, texts), chain), "doc_id", "insult_score", "toxic_score")
+    np.testing.assert_allclose(np.array(scores)[:, 1:], [by_hand(text.lower().encode()) for text in texts], atol=1e-6)
+
+
+def test_language_and_quality_equal_a_plain_loop_over_windows(spark):
+    def logits(text: bytes, overlap: int) -> np.ndarray:
+        last, found = max(len(text) - 16, 0), []
+        for first in [*range(0, last, 16 - overlap), last]:
+            symbols = [*text[first : first + 16], *[256] * 16]
+            responses = [net.kernels @ net.embedding[symbols[place : place + 3]].ravel() for place in range(14)]
+            found.append(np.maximum(np.max(responses, axis=0) + net.kernel_bias, 0) @ net.output + net.output_bias)
+        return np.array(found)
+
+    random = np.random.default_rng(0)
+    net = ByteConvNet(16, *[random.normal(0, 0.4, shape) for shape in [(257, 8), (5, 24), 5, (5, 2), 2]])
+    texts = [prose(Random(words), words, OTHER_SYLLABLES) for words in (1, 3, 50)]
+    docs, texts = corpus(spark, texts), [text.encode() for text in texts]
+    language = [score for _, score in rows(identify_language(docs, LanguageModel(net, ["a", "b"])), "doc_id", "score")]
+    quality = [score for _, score in rows(score_quality(docs, net), "doc_id", "score")]
+    np.testing.assert_allclose(language, [softmax(logits(text, 4)).mean(axis=0).max() for text in texts], atol=1e-6)
+    np.testing.assert_allclose(quality, [softmax(logits(text, 8).mean(axis=0))[1] for text in texts], atol=1e-6)
+
+
+def test_url_scores_equal_a_plain_loop_and_rules_need_no_python(spark, capsys):
+    def log_odds(part: int, text: bytes) -> float:
+        grams = [[text[first : first + n] for first in range(max(len(text) - n + 1, 1))] for n in (3, 4, 5)]
+        weights = model.weights[part * 2**16 :]
+        return sum(weights[hashed(gram) % 2**16] / len(own) ** 0.5 for own in grams for gram in own)
+
+    model = Logistic(np.random.default_rng(0).normal(0, 0.3, 2**17), 0.1)
+    given = pages(spark, ["http://Shop.example/a/b/c?d", "ftp://é/", None])
+    for row in filter_urls(given, RULES, model).collect():
+        expected = sigmoid(log_odds(0, row.host.encode()) + log_odds(1, row.path.encode()) + model.bias)
+        assert row.block_score == pytest.approx(expected, abs=1e-6)
+    label_by_rules(given, RULES).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def pages(spark, urls):
     return with_clashing_columns(frame(spark, [(url, "extra") for url in urls], "url string, host string"))
 
