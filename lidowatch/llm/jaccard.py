@@ -7,21 +7,30 @@ in each fragment; a pair's overlap is counted in each fragment separately and th
 Pairs worth counting come from the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008), and the bitmap filter of Sandes et al. (2020), which lose none. Equal sets form one
 class, which its lowest id represents.
+
+Texts from one template share their prefixes without being similar enough, and no exact join can avoid comparing them
+all. So classes are put into blocks by family, and both the filter and the count work on two blocks at a time: a
+signature or segment is shuffled once per block that it meets, not once per partner.
 """
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidowatch.llm.corpus import join_by_id, phases, texts_of, unique_documents
-from lidowatch.llm.shingles import SIGNATURE_WORDS, linkable_sets, unique_shingle_counts
+from lidowatch.llm.shingles import linkable_sets, unique_shingle_counts
 from lidowatch.operators.components import lowest_reachable
 from lidowatch.sinks.workspace import Stage, materialize
 
 _PAIR = ["high", "low"]
-_POSTINGS_PER_BLOCK = 256
-_IN_REACH = "one.doc_id != other.doc_id and one.size <= other.reach and other.size <= one.reach"
+_CLASSES_PER_BLOCK = 256
+_SIGNATURE_WORDS_PER_BLOCK = 2**16
+_IN_REACH = "one.size <= other.reach and other.size <= one.reach"
+_CANDIDATES = "high bigint, low bigint, high_group bigint, low_group bigint, distance double"
 
 
 def _rank() -> Column:
@@ -34,10 +43,50 @@ def _within(low: int, high: int) -> Callable[[Column], Column]:
     return lambda rank: (rank > low) & (rank <= high)
 
 
-def _as_pairs(meetings: DataFrame, *more: Column) -> DataFrame:
-    """The distinct pairs among meetings of ``one`` and ``other`` posting, with ``more`` columns about each."""
-    ends = [F.col("one.doc_id"), F.col("other.doc_id")]
-    return meetings.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), *more).distinct()
+def _in_blocks(classes: DataFrame, *apart: str) -> DataFrame:
+    """Add a ``block``, whose classes have the same ``family``, length of signature and values of the columns ``apart``.
+
+    The longer the texts, the fewer share a block, so its bytes are bounded too.
+    """
+    classes = classes.withColumn("kin", F.xxhash64("family", F.size("signature"), *apart))
+    room = F.greatest(F.lit(1 / _CLASSES_PER_BLOCK), F.size("signature") / _SIGNATURE_WORDS_PER_BLOCK)
+    needed = classes.groupBy("kin").agg(F.ceil(F.sum(room)).alias("blocks")).where("blocks > 1")
+    block = F.xxhash64("kin", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return classes.join(needed, "kin", "left").withColumn("block", block).drop("kin", "blocks")
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many bits two signatures differ once the longer is folded to the length of the shorter."""
+    words, zero = F.least(F.size(one), F.size(other)), F.lit(0).cast("bigint")
+
+    def folded(signature: Column, place: Column) -> Column:
+        places = F.sequence(place, F.size(signature) - 1, words)
+        return F.aggregate(places, zero, lambda bits, at: bits.bitwiseXOR(signature[at]))
+
+    def add(total: Column, place: Column) -> Column:
+        return total + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), words - 1), zero, add)
+
+
+def _compare_signatures(classes: pa.Table, percent: int) -> pa.Table:
+    """The ``_CANDIDATES`` between two blocks, or within one, by the ``_differing_bits`` of all their pairs."""
+    words, names = pc.min(pc.list_value_length(classes["signature"])).as_py(), ["doc_id", "size", "group"]
+
+    def block(number: pa.Scalar) -> list[np.ndarray]:
+        own = classes.filter(pc.equal(classes["block"], number))
+        bits = pc.list_flatten(own["signature"]).to_numpy().view(np.uint64).reshape(len(own), -1, words)
+        return [*[own[name].to_numpy() for name in names], np.bitwise_xor.reduce(bits, axis=1)]
+
+    first, second = pc.min(classes["block"]), pc.max(classes["block"])
+    (ids, sizes, groups, bits), (other_ids, other_sizes, other_groups, other_bits) = block(first), block(second)
+    differing = np.array([np.bitwise_count(other_bits ^ row).sum(axis=1, dtype=np.int64) for row in bits])
+    differing, both = np.maximum(differing, np.abs(sizes[:, None] - other_sizes)), sizes[:, None] + other_sizes
+    is_pair = (groups[:, None] != other_groups) & ((ids[:, None] > other_ids) | (first != second))
+    one, other = np.nonzero(is_pair & (differing * (100 + percent) <= both * (100 - percent)))
+    ends = [np.sort(pair, axis=0)[::-1] for pair in ([ids[one], other_ids[other]], [groups[one], other_groups[other]])]
+    columns = [*ends[0], *ends[1], differing[one, other] / both[one, other]]
+    return pa.table(columns, names=[column.split()[0] for column in _CANDIDATES.split(", ")])
 
 
 class _Join:
@@ -46,7 +95,7 @@ class _Join:
     def __init__(self, docs: DataFrame, stage: Stage, words_per_shingle: int, percent: int, fragments: int):
         if words_per_shingle < 1 or fragments < 1 or not 0 < percent <= 100:
             raise ValueError("words_per_shingle and fragments must be at least 1, and percent from 1 to 100")
-        self.stage, self.percent = stage, percent
+        self.stage, self.percent, self.fragments = stage, percent, fragments
         texts = texts_of(unique_documents(docs))
         unique_counts = stage(unique_shingle_counts(texts, words_per_shingle))
         sets = stage(linkable_sets(texts, unique_counts, words_per_shingle, percent))
@@ -57,7 +106,8 @@ class _Join:
         )
         members = sets.join(classes.selectExpr("fingerprint", "doc_id as class_id"), "fingerprint", "left")
         self.members = members.selectExpr("doc_id", "size as n_shingles", "coalesce(class_id, doc_id) as class_id")
-        self.signatures = classes.select("doc_id", "signature")
+        # The more alike two sets are, the likelier they have the same lowest hash.
+        self.blocks = stage(_in_blocks(classes.select("doc_id", "signature", F.get("shingles", 0).alias("family"))))
         self.ordered = stage(self._in_global_order(classes))
         self.segments = stage(self._cut(fragments))
 
@@ -100,50 +150,81 @@ class _Join:
         centrality = F.struct(F.col("reach") / F.col("size"), F.bitwise_not("doc_id"))
         hubs = postings.groupBy("rank").agg(F.max_by(posting, centrality).alias("other"), F.count("*").alias("count"))
         hubs = self.stage(hubs.where("count > 1"))
-        return _as_pairs(postings.select("rank", posting.alias("one")).join(hubs, "rank").where(_IN_REACH))
+        meetings = postings.select("rank", posting.alias("one")).join(hubs, "rank").where(_IN_REACH)
+        ends, sizes = ["one.doc_id", "other.doc_id"], F.col("one.size") + F.col("other.size")
+        pairs = meetings.select(F.greatest(*ends), F.least(*ends), sizes).toDF(*_PAIR, "sizes").where("high > low")
+        distance = _differing_bits(F.col("high_signature"), F.col("low_signature"))
+        may_link = distance * (100 + self.percent) <= F.col("sizes") * (100 - self.percent)
+        return self._with_both(pairs.distinct(), "signature").where(may_link).select(_PAIR)
+
+    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
+        """Add the ``block`` or ``signature`` of both ends, as ``high_<column>`` and ``low_<column>``."""
+        for end in _PAIR:
+            pairs = pairs.join(self.blocks.selectExpr(f"doc_id as {end}", f"{column} as {end}_{column}"), end)
+        return pairs
 
     def candidates_between(self, postings: DataFrame) -> DataFrame:
         """Every pair that may link and whose postings differ in ``group``, with its ``groups`` and ``distance``.
 
-        Only postings outside a shingle's largest group look for partners, so that group is never paired with
-        itself. A long list of postings is split into blocks that different tasks search.
+        Two blocks are compared once, however many prefix shingles they share. Only postings outside a shingle's largest
+        group look for partners, so that group is never compared with itself.
         """
         groups = postings.groupBy("rank", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
         lists = groups.groupBy("rank").agg(
             F.count("*").alias("groups"),
             F.max_by("group", F.struct("count", "group")).alias("largest_group"),
             F.min("size").alias("least_size"),
-            F.ceil(F.sum("count") / _POSTINGS_PER_BLOCK).alias("blocks"),
         )
         mixed = self.stage(lists.where("groups > 1"))
-        postings = self.stage(postings.join(mixed, "rank").where("reach >= least_size").join(self.signatures, "doc_id"))
-        posting = F.struct("doc_id", "size", "reach", "group", "signature")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        probes = postings.where("group != largest_group").select("rank", every_block, posting.alias("one"))
-        listed = postings.select("rank", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), posting.alias("other"))
-        differing = [f"bit_count(one.signature[{word}] ^ other.signature[{word}])" for word in range(SIGNATURE_WORDS)]
-        distance, both_sizes = F.expr(" + ".join(differing)), F.col("one.size") + F.col("other.size")
+        postings = self.stage(postings.join(mixed, "rank").where("reach >= least_size"))
+        looks = F.bool_or(F.col("group") != F.col("largest_group")).alias("looks")
+        classes = postings.groupBy("doc_id", "size", "group").agg(looks).join(self.blocks, "doc_id")
+        classes = self.stage(_in_blocks(classes, "looks"))
+        extremes = ["min(size) as size", "max(reach) as reach", "min(group) as first_group", "max(group) as last_group"]
+        placed = postings.join(classes.select("doc_id", "block"), "doc_id")
+        listed = self.stage(placed.groupBy("rank", "block").agg(looks, *map(F.expr, extremes)))
         meetings = (
-            probes.join(listed, ["rank", "block"])
-            .where(f"one.group != other.group and {_IN_REACH}")
-            .where(distance * (100 + self.percent) <= both_sizes * (100 - self.percent))
+            listed.where("looks")
+            .alias("one")
+            .join(listed.alias("other"), "rank")
+            .where(f"{_IN_REACH} and (one.first_group != other.last_group or one.last_group != other.first_group)")
+            .selectExpr("least(one.block, other.block) as first", "greatest(one.block, other.block) as second")
+            .distinct()
+            .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
         )
-        groups = F.sort_array(F.array("one.group", "other.group"))
-        return _as_pairs(meetings, groups.alias("groups"), (distance / both_sizes).alias("distance"))
+        percent = self.percent
+
+        def compare(two_blocks: pa.Table) -> pa.Table:
+            return _compare_signatures(two_blocks, percent)
+
+        found = meetings.join(classes, "block").groupBy("first", "second").applyInArrow(compare, _CANDIDATES)
+        return found.select(*_PAIR, F.array("high_group", "low_group").alias("groups"), "distance")
+
+    def _with_segments(self, candidates: DataFrame) -> DataFrame:
+        """A row per two ``blocks`` and fragment, with their candidate ``pairs`` and the ``segments`` of those by id."""
+        blocks, pairs = F.sort_array(F.array("high_block", "low_block")), F.collect_list(F.struct(_PAIR)).alias("pairs")
+        meetings = self.stage(self._with_both(candidates, "block").groupBy(blocks.alias("blocks")).agg(pairs))
+        present = meetings.select("blocks", F.explode(F.array_union("pairs.high", "pairs.low")).alias("doc_id"))
+        by_id = F.expr("map_from_entries(collect_list(struct(doc_id, struct(size, segment)))) as segments")
+        segments = present.join(self.segments, "doc_id").groupBy("blocks", "fragment").agg(by_id)
+        everywhere = meetings.withColumn("fragment", F.explode(F.lit(list(range(self.fragments)))))
+        return segments.join(everywhere.hint("shuffle_hash"), ["blocks", "fragment"])
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link, with the ``intersection`` summed over fragments, and the ``union``."""
-        high, low = (
-            self.segments.selectExpr(f"doc_id as {end}", f"size as {end}_size", "fragment", f"segment as {end}_segment")
-            for end in _PAIR
-        )
-        partial_overlap = F.size(F.array_intersect("high_segment", "low_segment"))
+
+        def partial_overlap(pair: Column) -> Column:
+            high, low = (F.col("segments")[pair[end]] for end in _PAIR)
+            overlap = F.array_size(F.array_intersect(high["segment"], low["segment"]))
+            return pair.withField("sizes", high["size"] + low["size"]).withField("overlap", overlap)
+
         return (
-            candidates.join(high, "high")
-            .join(low, ["low", "fragment"])
-            .groupBy(*_PAIR, "high_size", "low_size")
-            .agg(F.sum(partial_overlap).alias("intersection"))
-            .select(*_PAIR, "intersection", F.expr("high_size + low_size - intersection").alias("union"))
+            self._with_segments(candidates)
+            .select(F.inline(F.transform("pairs", partial_overlap)))
+            .where("overlap > 0")
+            .groupBy(*_PAIR, "sizes")
+            .agg(F.sum("overlap").alias("intersection"))
+            .selectExpr(*_PAIR, "intersection", "sizes - intersection as union")
             .where(100 * F.col("intersection") >= self.percent * F.col("union"))
         )
 

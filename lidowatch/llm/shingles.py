@@ -1,5 +1,6 @@
 """Word shingles as 64-bit hashes, and how many of a document's shingles no other document has."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lidowatch.llm.corpus import shuffle_partitions
+from lidowatch.llm.corpus import join_by_id, shuffle_partitions
 from lidowatch.llm.texts import (
     Texts,
     as_blobs,
@@ -27,10 +28,17 @@ from lidowatch.llm.texts import (
 
 # 2**64 divided by the golden ratio, an odd number with well-mixed bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-SIGNATURE_WORDS = 16
 _TEXT_BYTES_PER_BUCKET = 2**24
+_BUCKETS_PER_TASK = 64
+_FAN_OUT = 512
 _CENSUS_SLICE_BYTES = 2**21
-_CENSUS_ROWS = "bucket int, slots binary, owners binary, repeated binary, doc_ids binary, claims binary"
+# The three kinds of entry in a census, each as the columns that hold its fields. The first says which bucket it is for.
+_ENTRIES = [
+    {"slot_buckets": np.uint32, "slots": np.uint32, "owners": np.int64},
+    {"repeated_buckets": np.uint32, "repeated": np.uint32},
+    {"doc_buckets": np.uint32, "doc_ids": np.int64, "claims": np.int64},
+]
+_CENSUS_ROWS = ", ".join(["bucket int", *[f"{name} binary" for fields in _ENTRIES for name in fields]])
 
 
 def _shingles(texts: Texts, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,18 +57,33 @@ def _shingles(texts: Texts, words_per_shingle: int) -> tuple[np.ndarray, np.ndar
     return scramble(rolled[ranges(firsts[:-1], counts)]), counts
 
 
-def _deal_shingles(batches: Iterator[pa.RecordBatch], words_per_shingle: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack a slice's shingles into one row per bucket, as 32-bit slots within it.
+def _packed(entries: list[list[np.ndarray]], width: int) -> pa.RecordBatch:
+    """The ``_ENTRIES`` in one row per ``width`` buckets, which is named by the first of them."""
+    firsts = [buckets.astype(np.int64) // width * width for buckets, *_ in entries]
+    rows = np.sort(pc.unique(np.concatenate(firsts)))
+    columns = {"bucket": rows.astype(np.int32)}
+    for fields, values, first in zip(_ENTRIES, entries, firsts):
+        ordered = np.sort(first << 32 | np.arange(len(first)))
+        offsets = np.append(np.searchsorted(ordered, rows << 32), len(ordered))
+        for place, (name, dtype) in enumerate(fields.items()):
+            is_needed = place > 0 or width > 1
+            columns[name] = as_blobs(values[place][ordered & 0xFFFFFFFF].astype(dtype), offsets * is_needed)
+    return pa.record_batch(columns)
+
+
+def _deal_again(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for rows in map(pa.table, batches):
+        yield _packed([[from_blobs(rows[name], dtype) for name, dtype in fields.items()] for fields in _ENTRIES], width)
+
+
+def _deal_shingles(
+    batches: Iterator[pa.RecordBatch], words_per_shingle: int, buckets: int, width: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack a slice's shingles, each as a bucket and a 32-bit slot within it.
 
     A slot that only one document of the slice has is that document's claim to a unique shingle. Any other slot is
     sent once, as ``repeated``, so a common passage costs one entry per slice. The claims' totals travel along.
     """
-
-    def by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-        offsets = offsets_of(np.bincount(bucket, minlength=buckets))
-        return [as_blobs(column[order], offsets) for column in columns]
-
     for doc_ids, texts in document_slices(batches, _CENSUS_SLICE_BYTES):
         hashes, counts = _shingles(texts, words_per_shingle)
         keys, owners = (hashes % (buckets << 32)).view(np.int64), np.repeat(np.arange(len(counts)), counts)
@@ -70,14 +93,12 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], words_per_shingle: int, bu
         contested[np.cumsum(begins)[begins_run(owners[order]) & ~begins] - 1] = True
         claimed, repeated = np.sort(order[begins][~contested]), keys[order[begins][contested]]
         claims = np.bincount(owners[claimed], minlength=len(counts))
-        blobs = [
-            *by_bucket(keys[claimed] >> 32, keys[claimed].astype(np.uint32), doc_ids[owners[claimed]]),
-            *by_bucket(repeated >> 32, repeated.astype(np.uint32)),
-            *by_bucket((scramble(doc_ids.view(np.uint64)) % buckets).view(np.int64), doc_ids, claims),
+        entries = [
+            [keys[claimed] >> 32, keys[claimed], doc_ids[owners[claimed]]],
+            [repeated >> 32, repeated],
+            [scramble(doc_ids.view(np.uint64)) % buckets, doc_ids, claims],
         ]
-        names = [column.split()[0] for column in _CENSUS_ROWS.split(", ")]
-        used = sum(pc.binary_length(blob).to_numpy() for blob in blobs) > 0
-        yield pa.record_batch([np.arange(buckets, dtype=np.int32), *blobs], names).filter(pa.array(used))
+        yield _packed(entries, width)
 
 
 def _settle_claims(bucket: pa.Table) -> pa.Table:
@@ -99,20 +120,33 @@ def unique_shingle_counts(texts: DataFrame, words_per_shingle: int) -> DataFrame
     """For each document, a number of its shingles that are certainly in no other document.
 
     About five bytes are shuffled per shingle. Two shingles in one slot both count as shared, which only lowers the
-    number. There are as many buckets as keep each one's size the same for any corpus.
+    number. There are as many buckets as keep each one's size the same for any corpus. Where they outnumber
+    ``_FAN_OUT``, the shingles are dealt in several shuffles, so that a slice never becomes more rows than that.
     """
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    partitions = max(shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
-    deal = partial(_deal_shingles, words_per_shingle=words_per_shingle, buckets=partitions)
+    buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
+    tasks = max(shuffle_partitions(texts.sparkSession), buckets // _BUCKETS_PER_TASK)
+    shuffles = max(1, math.ceil(math.log(buckets, _FAN_OUT)))
+    first, *narrower = [math.ceil(buckets ** (1 / shuffles)) ** left for left in reversed(range(shuffles))]
+    deal = partial(_deal_shingles, words_per_shingle=words_per_shingle, buckets=buckets, width=first)
     # A claim and its refutation go to different buckets, so a repeated task must cut exactly the same slices.
-    dealt = texts.sortWithinPartitions("doc_id").mapInArrow(deal, _CENSUS_ROWS).repartitionById(partitions, "bucket")
+    dealt = texts.sortWithinPartitions("doc_id").mapInArrow(deal, _CENSUS_ROWS)
+    for width, next_width in zip([first, *narrower], narrower):
+        # A row may go to any of the tasks that its buckets have between them.
+        task = F.expr(f"int((bucket + pmod(xxhash64(slots, repeated, doc_ids), {width})) * {tasks} div {buckets})")
+        dealt = dealt.repartitionById(tasks, task).mapInArrow(partial(_deal_again, width=next_width), _CENSUS_ROWS)
+    dealt = dealt.repartitionById(tasks, "bucket")
     settled = dealt.groupBy("bucket").applyInArrow(_settle_claims, "doc_id bigint, unique bigint")
     return settled.groupBy("doc_id").agg(F.sum("unique").alias("unique"))
 
 
 def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """For each set that is not empty, a row of bits of which each of its shingles has flipped one."""
-    offsets, bits = offsets_of((sizes > 0) * SIGNATURE_WORDS), (shingles >> 8) % (64 * SIGNATURE_WORDS)
+    """For each set that is not empty, a row of bits of which each of its shingles has flipped one.
+
+    Its length is a power of two with at least two bits per shingle, so it tells long texts apart as well as short ones.
+    """
+    lengths = (sizes > 0) * 2 ** np.ceil(np.log2(np.maximum(sizes / 32, 16))).astype(np.int64)
+    offsets, bits = offsets_of(lengths), (shingles >> 8) % np.repeat(64 * lengths, sizes)
     words = np.zeros(offsets[-1], np.int64)
     np.bitwise_xor.at(words, np.repeat(offsets[:-1], sizes) + bits // 64, 1 << bits % 64)
     return as_lists(words, offsets)
@@ -149,4 +183,4 @@ def linkable_sets(texts: DataFrame, unique_counts: DataFrame, words_per_shingle:
     """
     sets = partial(_sets, words_per_shingle=words_per_shingle, percent=percent)
     schema = "doc_id bigint, size bigint, fingerprint binary, shingles array<bigint>, signature array<bigint>"
-    return texts.join(unique_counts, "doc_id").mapInArrow(sets, schema)
+    return join_by_id(texts, unique_counts).mapInArrow(sets, schema)

@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from lidowatch.llm import jaccard
+from lidowatch.llm import shingles as census
+from lidowatch.llm.corpus import texts_of
 from lidowatch.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.comparing import rows
 from tests.llm.building import corpus, lower, prose, spaced_words
@@ -84,6 +86,29 @@ def test_a_large_family_costs_about_one_pair_per_member(spark, counted):
     assert sum(counted) < 10 * len(texts)
 
 
+def test_long_texts_from_one_template_are_told_apart_by_their_signatures(spark, counted, monkeypatch):
+    monkeypatch.setattr(jaccard, "_CLASSES_PER_BLOCK", 32)
+    random, texts = Random(0), []
+    for _ in range(150):
+        # Some sets are just small enough for a shorter signature.
+        places = range(random.randint(2040, 2070))
+        texts.append(" ".join(f"word{place}" + random.choice("ab") * (place % 15 == 7) for place in places))
+    texts += [f"{text} {prose(random, 30)}" for text in texts[:20]]
+    assert rows(near_duplicate_groups(corpus(spark, texts))) == groups_by_hand(texts)
+    assert sum(counted) < len(texts)
+
+
+def test_a_census_in_several_shuffles_counts_the_same_from_few_rows(spark, monkeypatch):
+    texts = texts_of(corpus(spark, drifting_texts(1)))
+    expected = rows(census.unique_shingle_counts(texts, 5))
+    monkeypatch.setattr(census, "_TEXT_BYTES_PER_BUCKET", 100)
+    monkeypatch.setattr(census, "_FAN_OUT", 8)
+    assert any(unique for _, unique in expected) and rows(census.unique_shingle_counts(texts, 5)) == expected
+    one_slice = texts.toArrow().combine_chunks().to_batches()
+    [dealt] = census._deal_shingles(one_slice, 5, buckets=200**3, width=200**2)
+    assert len(dealt) <= 200
+
+
 def test_near_duplicates_of_odd_rows(spark):
     start, end, other_end = (prose(Random(seed), 100_000) for seed in range(3))
     texts = [None, "", " ", " ", "a b", "A\tB", "a b c", start + end, start + other_end, f"x {start}{end}"]
