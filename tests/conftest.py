@@ -14,6 +14,7 @@ from tests.odd_tables import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny stages, on which the JVM's optimizing compiler costs more than it gains.
