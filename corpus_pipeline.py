@@ -30,8 +30,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents have. A document with nothing else goes; ``n_chars`` follows."""
-    cleaned = drop_common_lines(docs, keep_emptied=False)
+    """Keep only the first occurrence of each line that ten or more documents have, so that no text is lost altogether.
+
+    A document with nothing left goes, and ``n_chars`` follows.
+    """
+    cleaned = drop_common_lines(docs, keep_first=True, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
