@@ -1,13 +1,17 @@
 """The tables of a corpus, and what its operators share."""
 
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidowatch.session import temporary_settings
-from lidowatch.sinks.workspace import Stage, scratch_tables
+from lidowatch.sinks.folders import own_folder
+from lidowatch.sinks.workspace import Stage, scratch_tables, shared_folder
+
+MAX_BROADCAST_BYTES = 2**25
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +49,14 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 
 def join_by_id(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a narrow table that grows with the corpus: never broadcast, and without sorting the texts."""
-    return docs.join(decisions.hint("shuffle_hash"), "doc_id", how)
+    """Join a narrow table of numbers and bytes that grows with the corpus, without sorting the texts.
+
+    It is measured, and broadcast up to ``MAX_BROADCAST_BYTES``. Beyond that it is shuffled, and so are the texts unless
+    ``bucketed_tables`` wrote them.
+    """
+    sizes = [F.zeroifnull(F.length(name)) + 8 if kind == "binary" else 8 for name, kind in decisions.dtypes]
+    is_small = decisions.agg(F.zeroifnull(F.sum(sum(sizes, F.lit(16))))).first()[0] <= MAX_BROADCAST_BYTES
+    return docs.join(decisions.hint("broadcast" if is_small else "shuffle_hash"), "doc_id", how)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,3 +78,23 @@ def phases(spark: SparkSession) -> Iterator[Stage]:
     }
     with temporary_settings(spark, settings), scratch_tables(spark) as stage:
         yield stage
+
+
+@contextmanager
+def bucketed_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Scratch tables for successive versions of a corpus, bucketed by ``doc_id``.
+
+    Only the first is shuffled. Joins by id then bring the decisions to the texts, and what they keep is in place for
+    the next table.
+    """
+    buckets, names = shuffle_partitions(spark), []
+    with own_folder(spark, shared_folder(spark)) as folder, ExitStack() as registered:
+
+        def write(docs: DataFrame) -> DataFrame:
+            placed = docs if names else docs.repartition(buckets, "doc_id")
+            names.append(f"corpus_{uuid.uuid4().hex}")
+            placed.write.bucketBy(buckets, "doc_id").saveAsTable(names[-1], "parquet", path=f"{folder}/{names[-1]}")
+            registered.callback(spark.sql, f"drop table {names[-1]}")
+            return spark.table(names[-1])
+
+        yield write

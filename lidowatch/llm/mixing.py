@@ -113,6 +113,6 @@ class Mix:
 
     def rows(self) -> DataFrame:
         """The mix in order: a document's row for each draw, with ``epoch`` and ``position`` added or replaced."""
-        drawn = join_by_id(self.docs.select("doc_id", F.struct("*").alias("row")), self.schedule())
+        drawn = join_by_id(self.docs.select("doc_id", F.struct("*").alias("row")), materialize(self.schedule(), "mix"))
         row = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
         return drawn.select(row.alias("row")).select("row.*").orderBy("position")

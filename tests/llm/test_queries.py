@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from lidowatch.llm import queries
+from lidowatch.llm import corpus, queries
+from lidowatch.llm.urls import BLOCK, Rule
 from lidowatch.sinks.workspace import materialize
 from lidowatch.sql_files import load_sql, sql_paths
 from tests.comparing import assert_same_rows, data_dir, rows
@@ -56,11 +57,55 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
         assert kept.dtypes == docs.dtypes
         assert set(rows(docs, "doc_id")) - set(rows(kept, "doc_id")) == {(doc_id,) for doc_id in removed}
         docs = kept
+    clean[0] = texts[0]
     assert rows(docs, "doc_id", "text", "n_chars") == [(n, t, None if t is None else len(t)) for n, t in clean.items()]
     mixed = dict(rows(corpus_pipeline.mix_sources(spark, docs, folder), "doc_id", "text"))
     assert mixed and mixed.items() <= clean.items() and not {10, 11} & mixed.keys()
 
 
+def test_one_of_any_number_of_copies_reaches_the_mix(spark, planted):
+    articles = {copies: "\n".join(prose(Random(copies + n), 40) for n in (0, 0.5)) for copies in (9, 10, 1000)}
+    texts = [text for copies, text in articles.items() for _ in range(copies)]
+    docs = frame(spark, [(n, text, None, None, None) for n, text in enumerate(texts)], DOCUMENTS)
+    for stage in (corpus_pipeline.remove_common_lines, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, planted[0]), "stage")
+    assert rows(docs, "doc_id", "text") == list(zip([0, 9, 19], articles.values()))
+
+
+def test_decisions_too_large_to_broadcast_move_no_bucketed_text(spark, monkeypatch, capsys):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 10)
+    with corpus.bucketed_tables(spark) as write:
+        docs = write(write(spark.range(100).selectExpr("id as doc_id", "string(id) as text")).where("doc_id > 9"))
+        kept = corpus.join_by_id(docs, spark.range(98).toDF("doc_id"), "left_anti")
+        kept.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1 and rows(kept) == [(98, "98"), (99, "99")]
+    assert not spark.catalog.listTables(pattern="corpus_*")
+
+
+def test_the_toxicity_report_covers_every_document_and_takes_boolean_labels(spark, planted, tmp_path):
+    for name in ("documents", "labels"):
+        table = corpus.read_corpus_table(spark, planted[0], name)
+        flags = {column: table[column] == 1 for column in {"quality", "toxic"} & set(table.columns)}
+        table.withColumns(flags).write.parquet(f"{tmp_path}/{name}.parquet")
+    report = queries.document_toxicity(spark, str(tmp_path))
+    assert rows(report, "doc_id", "toxic") == [(number, number % 4 == 0) for number in range(100)]
+
+
+def test_the_mix_report_takes_each_sources_share(spark, planted):
+    taken = dict(rows(queries.source_mix(spark, planted[0]).groupBy("source").sum("taken")))
+    assert list(taken.values()) == pytest.approx([10_025 * weight / 8 for weight in (5, 2, 1)], abs=101)
+
+
+def test_the_url_and_chat_reports(spark):
+    pages = frame(spark, [(1, "http://A.example/x"), (2, None)], "page_id bigint, url string")
+    report = queries.url_report(pages, [Rule(BLOCK, "example")], frame(spark, [], "url string, blocked boolean"))
+    assert rows(report) == [(1, "a.example", "/x", "example/", "block", 0.5), (2, "", "", None, "allow", 0.5)]
+    # Turns made up for the test.
+    events = [(7, 0, 0, 0, "user", "delta", "hi"), *[(7, 1, 1, seq, "assistant", "delta", "ho") for seq in (0, 1)]]
+    schema = "conv_id bigint, turn int, message_id int, seq int, role string, kind string, text string"
+    assert rows(queries.chat_report(frame(spark, events, schema)), "conv_id", "n_turns", "loss_chars") == [(7, 2, 4)]
+
+
 def test_no_documents_pass_every_stage(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], DOCUMENTS), planted[0]).isEmpty()
