@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidowatch.llm.corpus import read_corpus_table
+from lidowatch.llm.corpus import bucketed_tables, read_corpus_table
 from lidowatch.llm.decontamination import drop_contaminated
 from lidowatch.llm.jaccard import drop_near_duplicates
 from lidowatch.llm.lines import drop_common_lines
@@ -21,7 +21,7 @@ from lidowatch.llm.mixing import Mix, cycled_weights
 from lidowatch.llm.queries import SOURCE_WEIGHTS, moderation_chain
 from lidowatch.llm.toxicity import drop_toxic
 from lidowatch.session import build_session
-from lidowatch.sinks.workspace import materialize, scratch_tables
+from lidowatch.sinks.workspace import new_work_folder, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with scratch_tables(spark) as write:
+    with bucketed_tables(spark) as write:
         for _, stage in filters:
             docs = write(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "mix")
+        return write_table(last(spark, docs, sf_dir), output_dir or new_work_folder(spark, "mix"))
 
 
 if __name__ == "__main__":
@@ -79,4 +79,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new Parquet folder for the mix")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).orderBy("position").write.parquet(options.output_dir)
+    run(build_session(), options.data_dir, options.output_dir)
