@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidowatch.llm.texts import Texts, as_blobs, begins_run, offsets_of, slices, text_slices
+from lidowatch.llm.texts import as_blobs, begins_run, offsets_of, slices, text_slices
 from lidowatch.session import temporary_settings
 from lidowatch.sinks.workspace import Stage
 

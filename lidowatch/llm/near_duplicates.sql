@@ -1,13 +1,6 @@
-WITH RECURSIVE worded AS (
-    SELECT doc_id,
-           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                              '[^\x20\x09-\x0D]+') AS words
-    FROM documents),
-shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM worded WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+-- uses: document_shingles
+WITH RECURSIVE shingles AS (FROM document_shingles),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
     SELECT one.doc_id AS one, other.doc_id AS other, count(*) AS common
     FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL),

@@ -94,9 +94,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every such link between two classes of equal sets, named by their lowest ids, and the classes' sizes."""
     links, members = similar_pairs(read_corpus_table(spark, data_dir, "documents"))
-    for end in ("high", "low"):
-        links = links.join(members.groupBy("class_id").count().toDF(end, f"{end}_documents"), end)
-    return links
+    high, low = (members.groupBy("class_id").count().toDF(end, f"{end}_documents") for end in ("high", "low"))
+    return links.join(high, "high").join(low, "low").select(*links.columns, "high_documents", "low_documents")
 
 
 def chat_report(events: DataFrame) -> DataFrame:

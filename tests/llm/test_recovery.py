@@ -16,12 +16,14 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql
 def split_dir(spark, tmp_path_factory):
     """The shared tables in several files each, so that some tasks' output survives."""
     folder = tmp_path_factory.mktemp("split")
-    for name in ("documents", "labels", "benchmark"):
+    for name in ("documents", "labels", "benchmark", "embeddings"):
         read_corpus_table(spark, data_dir("sf0.01"), name).repartition(4).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [queries.exact_duplicates, corpus_pipeline.run])
+@pytest.mark.parametrize(
+    "job", [queries.exact_duplicates, queries.source_divergence, queries.embedding_clusters, corpus_pipeline.run]
+)
 def test_lost_shuffle_output_changes_no_row(spark, split_dir, job):
     expected = job(spark, data_dir("sf0.01")).toArrow()
     with temporary_settings(spark, MANY_TASKS), losing_shuffle_output(spark) as damaged:
