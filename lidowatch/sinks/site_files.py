@@ -14,8 +14,9 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lidowatch.operators.shaping import empty_table, spread
 from lidowatch.sinks.folders import exists, list_names, qualified
@@ -25,6 +26,8 @@ from lidowatch.sinks.workspace import scratch_tables
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUCKETS = 256
+# A batch of short paths can stand for gigabytes, so a task hands the files on in small groups.
+_FILES_PER_BATCH = 64
 _MANIFEST = "site_id bigint, path string, md5 string, version string"
 _FILE_INFO = "path string, size bigint, modified bigint"
 _ARROW_FILE_INFO = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
@@ -62,24 +65,23 @@ def write_site_files(files: DataFrame, folder: str, subfolder: str, extension: s
     return placed.mapInArrow(write, placed.drop("content").schema)
 
 
-def _content_at_path(spark: SparkSession, folder: str) -> Column:
-    location = qualified(spark, folder)
-
-    @F.arrow_udf("binary")
-    def read(paths: pa.Array) -> pa.Array:
-        storage, contents = _open_folder(location), []
-        for path in paths.to_pylist():
-            with storage.open_input_stream(path) as file:
-                contents.append(file.readall())
-        return pa.array(contents, pa.binary())
-
-    return read("path").cast("string")
-
-
 def read_listed_files(manifest: DataFrame, folder: str, *keep: str) -> DataFrame:
     """``site_id``, ``path``, ``keep`` and the present ``content`` of each file that a manifest lists in ``folder``."""
+    location = qualified(manifest.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = _open_folder(location)
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                files, contents = batch.slice(start, _FILES_PER_BATCH), []
+                for path in files["path"].to_pylist():
+                    with storage.open_input_stream(path) as file:
+                        contents.append(file.readall())
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+
     listed = spread(manifest.select("site_id", "path", *keep), "site_id")
-    return listed.withColumn("content", _content_at_path(manifest.sparkSession, folder))
+    opened = listed.mapInArrow(read, StructType(list(listed.schema)).add("content", "binary"))
+    return opened.withColumn("content", F.col("content").cast("string"))
 
 
 def _described(entries: list[fs.FileInfo]) -> pa.RecordBatch:

@@ -5,7 +5,6 @@ beside it as its output, the table is read as that job left it, so every job and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lidowatch.operators.shaping import empty_table
 from lidowatch.schemas import TABLES

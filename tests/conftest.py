@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from lidowatch.session import build_session
+from lidowatch.session import build_session, temporary_settings
 from tests.building import make_table, write_tables
 from tests.comparing import data_dir
 from tests.odd_tables import odd_tables
@@ -27,6 +27,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def quick_plans(spark):
+    """For tests that run a job many times on a few rows, where replanning and compiling take most of the time."""
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.codegen.wholeStage": False,
+        "spark.sql.constraintPropagation.enabled": False,
+        "spark.sql.shuffle.partitions": 2,
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Builds an input table by name from dictionaries; columns that they leave out are null."""

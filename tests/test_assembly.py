@@ -18,6 +18,8 @@ from lidowatch.streaming.refresh import DailyRefresh
 from tests.building import at, day, document_of, land, level_of, numbered, payload, run_of, series, site, write_tables
 from tests.comparing import assert_same_rows, rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 RUN, LANDING = itemgetter("site_id", "issued_on"), itemgetter("landed_at", "payload_id")
 
 

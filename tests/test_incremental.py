@@ -18,6 +18,8 @@ from tests.building import day, document_of, level_of, numbered, run_of, series,
 from tests.comparing import assert_same_rows, rows, run_sql
 from tests.test_fetching import TOKEN, steady_services
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 CUT_OFF = '{"daily": [{"day": "2026-10-27", "precip_mm": 7}, {"day": "2026-1'
 
 

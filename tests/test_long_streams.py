@@ -2,12 +2,16 @@
 
 from collections import Counter
 
+import pytest
+
 from lidowatch.sources.tables import stream_table
 from lidowatch.streaming.gauges import LockPairs
 from lidowatch.streaming.samples import SampleUpserts
 from tests.building import at, day, land, numbered, reading, write_tables
 from tests.comparing import rows
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 
 def test_batches_for_one_site_never_rewrite_another_partition(spark, tmp_path):
     def submission(seq: int, site_id: int) -> dict:
