@@ -269,8 +269,8 @@ def near_duplicate_groups(
     candidates between the resulting groups are counted. Only links that could change no component are skipped.
 
     A text of fewer words than a shingle is one shingle. A null, empty or blank text has none and links with
-    nothing. Texts of any length are read whole. Null and repeated ids are treated as in ``unique_documents``, other
-    columns are ignored, and no documents give no rows.
+    nothing. Texts of any length are read whole; a task needs about ten times its longest in memory. Null and repeated
+    ids are treated as in ``unique_documents``, other columns are ignored, and no documents give no rows.
     """
     with phases(docs.sparkSession) as stage:
         join = _Join(docs, stage, words_per_shingle, percent, fragments)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from lidowatch.llm.crf import Chain, train_chain
 from lidowatch.llm.texts import Texts, begins_run, is_space, ranges, scramble
 
-PIECE_BYTES = 2**20
+PIECE_BYTES = 2**16
 _LOWER, _UPPER, _DIGIT, _FOREIGN = 1, 2, 4, 8
 _CLASSES = np.zeros(256, np.uint8)
 _CLASSES[0x61:0x7B], _CLASSES[0x41:0x5B], _CLASSES[0x30:0x3A], _CLASSES[0x80:] = _LOWER, _UPPER, _DIGIT, _FOREIGN
@@ -88,7 +88,7 @@ class Tagger(NamedTuple):
         line is cut at white space, or failing that between characters, and its chain starts anew there.
         """
         found = [np.empty((3, 0), np.int64)]
-        for offset, piece in texts.pieces(PIECE_BYTES):
+        for offset, piece in texts.cut(PIECE_BYTES).pieces():
             tokens = _Tokens.of(piece)
             states = self.chain.decode(tokens.features(self.vocabularies)[0], tokens.line_lengths)
             tagged = np.flatnonzero(states)
