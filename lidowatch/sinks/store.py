@@ -2,8 +2,8 @@
 
 Every run writes its tables into a new subfolder and then creates one marker file, whose name lists them. Readers
 only follow markers, so a stopped run is invisible, the previous output stays readable, and one listing tells where
-every table is. Nothing is overwritten or deleted, which also makes this safe on object stores. One writer per folder
-is assumed.
+every table is. Nothing is overwritten or deleted, which also makes this safe on object stores. A folder takes one
+writer at a time: a run that finds itself overtaken by another fails instead of undoing that one's work.
 """
 
 import json
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,31 +54,42 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._beneath_open: list[Commit] | None = None
+        self._read_notes = lru_cache(maxsize=1)(partial(read_text, spark))
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
+        """The finished commits, oldest first. They are not listed again while a commit is open."""
+        known = self._beneath_open
+        return self._list_commits() if known is None else known
+
+    def _list_commits(self) -> list[Commit]:
         markers = (marker.split("+") for marker in list_names(self.spark, f"{self.folder}/_commits"))
         return sorted(Commit(int(name.split("-")[0]), f"{self.folder}/{name}", held) for name, *held in markers)
 
     def latest(self) -> Commit | None:
         """The newest finished commit, if any."""
-        return max(self.commits(), default=None)
+        return next(reversed(self.commits()), None)
 
     def notes(self) -> dict:
         """The few values, such as how far the input has been read, that the newest finished commit left."""
         latest = self.latest()
-        return json.loads(read_text(self.spark, latest.path("_notes.json"))) if latest else {}
+        return json.loads(self._read_notes(latest.path("_notes.json"))) if latest else {}
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Give a new folder to write into, and make it visible if the block ends without an error."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 0
+        earlier = self._beneath_open = self._list_commits()
+        number = earlier[-1].number + 1 if earlier else 0
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        commit = Commit(number, f"{self.folder}/{name}", notes=self.notes())
-        yield commit
+        try:
+            commit = Commit(number, f"{self.folder}/{name}", notes=self.notes())
+            yield commit
+        finally:
+            self._beneath_open = None
         marker = "+".join([name, *commit.tables, *sorted(list_names(self.spark, commit.folder))])
         write_text(self.spark, commit.path("_notes.json"), json.dumps(commit.notes))
+        if any(other.number >= number for other in self._list_commits()):
+            raise RuntimeError(f"another run has written to {self.folder} meanwhile; this one is not committed")
         create_marker(self.spark, f"{self.folder}/_commits/{marker}")
 
     def paths(self, table: str) -> tuple[str | None, list[str]]:

@@ -87,6 +87,28 @@ def test_one_listing_finds_a_table_in_any_number_of_commits(spark, tmp_path, mon
     assert len(store.paths("numbers")[1]) == 2 and len(listed) == 1
 
 
+def test_a_commit_lists_the_earlier_ones_twice_however_many_tables_it_uses(spark, tmp_path, monkeypatch):
+    store, sites, listed = Store(spark, str(tmp_path)), spark.range(1).toDF("site_id"), []
+    tables = [KeyedTable(store, name, "site_id bigint", ["site_id"]) for name in ("one", "other")]
+    monkeypatch.setattr(store_module, "list_names", lambda *given: listed.append(given[1]) or list_names(*given))
+    for stored in ([], [(0,)]):
+        listed.clear()
+        with store.commit() as commit:
+            for table in tables:
+                table.update(sites, commit)
+                assert rows(table.lookup(sites)) == stored
+        assert listed.count(f"{tmp_path}/_commits") == 2
+
+
+def test_a_run_that_is_overtaken_by_another_is_not_committed(spark, tmp_path):
+    slow, quick = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="another run"), slow.commit() as overtaken:
+        overtaken.notes["writer"] = "slow"
+        with quick.commit() as commit:
+            commit.notes["writer"] = "quick"
+    assert len(slow.commits()) == 1 and slow.notes() == {"writer": "quick"}
+
+
 def test_compaction_keeps_untouched_documents_byte_for_byte(spark, table, tmp_path):
     # A damaged text, made up for the test.
     untouched = ' {\r\n"cut off'
