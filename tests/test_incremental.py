@@ -168,3 +168,17 @@ def test_the_schedule_shows_an_outage_takes_in_a_repair_and_survives_a_stop(spar
     ]
     assert json.loads(Path(out, before[1]).read_text())["generated_on"] == "2026-10-29"
     assert landing.read().count() == 2 * 8
+
+
+def test_an_earlier_date_cannot_replace_what_a_later_one_serves(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sites=[site(1)], site_documents=listed({1: document_of({28: 1})}))
+    out = str(tmp_path / "out")
+    landing = Landing(Store(spark, f"{out}/payloads"), steady_services)
+    log = rows(run_daily_schedule(landing, data, out, day(31), day(31)))
+    served = rows(read_manifest(spark, out))
+    with pytest.raises(ValueError, match="2026-10-31"):
+        fetch_and_publish(landing, data, out, day(30))
+    with pytest.raises(ValueError, match="2026-10-31"):
+        run_daily_schedule(landing, data, out, day(29), day(31))
+    assert rows(read_manifest(spark, out)) == served and set(rows(landing.read(), "issued_on")) == {(day(31),)}
+    assert rows(run_daily_schedule(landing, data, out, day(31), day(31))) == log
