@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lidowatch.fields import RUN
 from lidowatch.operators.merge import without_keys
-from lidowatch.operators.shaping import empty_table
+from lidowatch.operators.shaping import conform, empty_table
 from lidowatch.plans.refresh.incremental import Refresh, published_documents
 from lidowatch.plans.refresh.update import REJECT_SCHEMA
 from lidowatch.schemas import TABLES
@@ -21,18 +21,15 @@ from lidowatch.streaming.job import StreamJob
 from lidowatch.vocabulary import ENGLISH, Vocabulary
 
 
-def _latest_runs(payloads: DataFrame) -> DataFrame:
-    age = F.rank().over(Window.partitionBy("site_id").orderBy(F.desc("issued_on")))
-    return payloads.withColumn("age", age).where("age = 1").drop("age")
-
-
 @dataclass
 class DailyRefresh(StreamJob):
     """The daily job on a stream of payloads. Each batch republishes only the sites that it has news for.
 
-    A site's runs must land in order, but batches may split them anywhere. The payloads of each site's latest run are
-    kept, and when more of them land, the run is assembled and applied again; its days are final once a later run has
-    added any. To publish nothing of a run before it is complete, feed this job from ``AssembleRuns``.
+    Batches may split runs anywhere, and a site's runs may overlap. A run is *open* until its site has one that was
+    issued more than ``open_days`` later. Its payloads are kept that long, and when more of them land, it is assembled
+    and applied again; its days are final once a later run has added any. A payload of a closed run is rejected as
+    ``closed_run``, so no run is ever judged by a straggler alone. To publish nothing of a run before it is complete,
+    feed this job from ``AssembleRuns``.
 
     A document is dated by its latest good run and has its site's newest sound forecast. Documents and sample files
     that were added or changed are taken in at every start and with every batch.
@@ -42,6 +39,7 @@ class DailyRefresh(StreamJob):
     words: Vocabulary = ENGLISH
     documents_dir: str | None = None
     samples_dir: str | None = None
+    open_days: int = 2
 
     feed = "payloads"
 
@@ -52,8 +50,18 @@ class DailyRefresh(StreamJob):
 
     @property
     def open_runs(self) -> KeyedTable:
-        """The payloads of each site's latest run, and of earlier ones until their partition is compacted."""
-        return KeyedTable(self.store, "open_runs", TABLES[self.feed], [*RUN, "payload_id"], still_needed=_latest_runs)
+        """The payloads of the open runs, and of closed ones until their partition is compacted."""
+        keys = [*RUN, "payload_id"]
+        return KeyedTable(self.store, "open_runs", TABLES[self.feed], keys, still_needed=self._still_open)
+
+    def _with_is_closed(self, payloads: DataFrame, known: DataFrame) -> DataFrame:
+        """Add whether the ``known`` payloads have closed each one's run."""
+        first_open = known.groupBy("site_id").agg(F.date_sub(F.max("issued_on"), self.open_days).alias("first_open"))
+        is_closed = F.expr("first_open is not null and issued_on < first_open").alias("is_closed")
+        return payloads.join(first_open, "site_id", "left").select(*payloads.columns, is_closed)
+
+    def _still_open(self, payloads: DataFrame) -> DataFrame:
+        return self._with_is_closed(payloads, payloads).where("not is_closed").drop("is_closed")
 
     def _refresh(self, stage: Stage) -> Refresh:
         return Refresh(self.store, stage, self.data_dir, self.documents_dir, self.samples_dir, self.words)
@@ -68,20 +76,28 @@ class DailyRefresh(StreamJob):
         return super().start(stream, every, partitions)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        kept = _latest_runs(self.open_runs.lookup(batch.select("site_id")))
-        continued = kept.join(batch.select(RUN).distinct(), RUN, "left_semi")
-        assembled = batch.unionByName(without_keys(continued, batch, self.open_runs.keys))
+        kept = self.open_runs.lookup(batch.select("site_id"))
         with scratch_tables(self.spark) as stage:
+            closed = stage(self._with_is_closed(batch.select(RUN).distinct(), kept).where("is_closed"))
+            timely, late = (batch.join(closed, RUN, how).select(batch.columns) for how in ("left_anti", "left_semi"))
+            continued = kept.join(timely.select(RUN).distinct(), RUN, "left_semi")
+            assembled = timely.unionByName(without_keys(continued, batch, self.open_runs.keys))
             run_together(
                 self.spark,
                 lambda: self._refresh(stage).apply(assembled, commit),
-                lambda: self.open_runs.update(_latest_runs(batch), commit),
+                lambda: self.open_runs.update(self._still_open(timely), commit),
+                lambda: late.write.parquet(commit.additions("late")),
             )
 
+    def late_payloads(self) -> DataFrame:
+        """The payloads that landed when their run was closed, unchanged."""
+        return self.store.read_added("late", TABLES[self.feed])
+
     def result(self) -> DataFrame:
         """The daily rows of the documents that the stream has republished and that are not held back since."""
         return daily_rows(published_documents(self.store), self.words)
 
     def rejects(self) -> DataFrame:
         """Every input that was not used when its batch was applied, once, with the reason."""
-        return self.store.read_added("rejects", REJECT_SCHEMA).distinct()
+        late = self.late_payloads().withColumns({"input": F.lit("payload"), "reason": F.lit("closed_run")})
+        return self.store.read_added("rejects", REJECT_SCHEMA).union(conform(late, REJECT_SCHEMA)).distinct()

@@ -106,6 +106,23 @@ def test_a_refresh_of_runs_that_are_cut_in_two_equals_the_daily_job(spark, odd_d
     assert_same_rows(daily, run_sql(load_sql("daily_refresh"), odd_dir))
 
 
+def test_a_straggler_completes_an_open_run_and_leaves_a_closed_one_alone(spark, tmp_path):
+    runs = {1: day(29), 2: day(28)}
+    data = write_tables(tmp_path / "data", sites=list(map(site, runs)), series_config=list(map(series, runs)))
+    good = [part for site_id, issued_on in runs.items() for part in run_of(site_id, issued_on, {issued_on: 4})]
+    failed = [part | {"error": "HTTP 500"} for site_id in runs for part in run_of(site_id, day(31), {})]
+    gauges = [part for site_id, issued_on in runs.items() for part in level_of(site_id, issued_on, 2.5)]
+    payloads = numbered([*good, *failed, *gauges], "payload_id")
+    for batch in (payloads[: -len(gauges)], payloads[-len(gauges) :]):
+        land(tmp_path / "feed", "payloads", batch)
+
+    job = DailyRefresh(spark, str(tmp_path / "out"), data, open_days=2)
+    daily = job.catch_up(stream_table(spark, str(tmp_path / "feed"), job.feed, files_per_batch=1))
+    assert rows(daily, "site_id", "precip_mm", "level_mean") == [(1, 4, 2.5), (2, 4, None)]
+    assert rows(job.rejects().where("reason = 'closed_run'"), "site_id", "issued_on") == [(2, day(28))] * 2
+    assert rows(job.late_payloads(), "kind") == [("catalog",), ("gauge",)]
+
+
 def test_a_stream_takes_in_a_mended_document_without_any_new_payload(spark, tmp_path):
     data = write_tables(tmp_path / "data", sites=[site(1)])
     job = DailyRefresh(spark, str(tmp_path / "out"), data, documents_dir=data)
