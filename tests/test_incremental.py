@@ -67,6 +67,24 @@ def test_added_and_mended_documents_are_taken_in(spark, tmp_path, parsed):
     assert rows(rejects, "site_id", "input", "reason") == [(2, "document", "not_json")]
 
 
+def test_a_site_that_is_renamed_moved_or_struck_off_is_noticed_without_a_new_run(spark, tmp_path, parsed):
+    def refresh(*sites: dict) -> dict[int, dict]:
+        parsed.clear()
+        data = write_tables(tmp_path, sites=list(sites), payloads=payloads)
+        assert_same_rows(daily_refresh(spark, data, store.folder), run_sql(load_sql("daily_refresh"), data))
+        documents = rows(incremental.published_documents(store), "site_id", "body")
+        return {site_id: json.loads(body)["site"] for site_id, body in documents}
+
+    store = Store(spark, str(tmp_path / "out"))
+    payloads = numbered([part for n in (1, 2, 3, 4) for part in run_of(n, day(31), {day(31): n})], "payload_id")
+    first = refresh(*map(site, (1, 2, 3, 4)))
+    edited = [site(1), site(2, name="East bank"), site(3, lat=52.5)]
+    second = refresh(*edited)
+    assert second == {1: first[1], 2: first[2] | {"name": "East bank"}, 3: first[3] | {"lat": 52.5}}
+    assert sorted(parsed) == [2, 3]
+    assert refresh(*edited, site(4)) == second | {4: first[4]} and parsed == [4]
+
+
 def test_days_wait_while_a_site_is_held_back_and_a_repair_releases_them(spark, tmp_path):
     def refresh(documents: dict[int, str], sample_file: str):
         files = [{"site_id": 1, "content": sample_file}]
