@@ -65,19 +65,29 @@ def write_site_files(files: DataFrame, folder: str, subfolder: str, extension: s
     return placed.mapInArrow(write, placed.drop("content").schema)
 
 
-def read_listed_files(manifest: DataFrame, folder: str, *keep: str) -> DataFrame:
-    """``site_id``, ``path``, ``keep`` and the present ``content`` of each file that a manifest lists in ``folder``."""
+def read_listed_files(manifest: DataFrame, folder: str, *keep: str, may_vanish: bool = False) -> DataFrame:
+    """``site_id``, ``path``, ``keep`` and the present ``content`` of each file that a manifest lists in ``folder``.
+
+    A missing file is an error, unless other people keep the folder and its files ``may_vanish``; then it has no row.
+    """
     location = qualified(manifest.sparkSession, folder)
 
+    def content(storage: fs.FileSystem, path: str) -> bytes | None:
+        try:
+            with storage.open_input_stream(path) as file:
+                return file.readall()
+        except FileNotFoundError:
+            if may_vanish:
+                return None
+            raise
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = _open_folder(location)
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
-                files, contents = batch.slice(start, _FILES_PER_BATCH), []
-                for path in files["path"].to_pylist():
-                    with storage.open_input_stream(path) as file:
-                        contents.append(file.readall())
-                yield files.append_column("content", pa.array(contents, pa.binary()))
+                files = batch.slice(start, _FILES_PER_BATCH)
+                contents = pa.array([content(storage, path) for path in files["path"].to_pylist()], pa.binary())
+                yield files.append_column("content", contents).filter(contents.is_valid())
 
     listed = spread(manifest.select("site_id", "path", *keep), "site_id")
     opened = listed.mapInArrow(read, StructType(list(listed.schema)).add("content", "binary"))
