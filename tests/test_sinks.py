@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from lidowatch.plans.steps.publishing import sink_samples_csv, sink_site_documents
 from lidowatch.session import temporary_settings
@@ -87,6 +88,18 @@ def test_one_listing_finds_a_table_in_any_number_of_commits(spark, tmp_path, mon
     assert len(store.paths("numbers")[1]) == 2 and len(listed) == 1
 
 
+def test_a_listing_keeps_odd_names_and_makes_no_call_per_entry(spark, tmp_path, monkeypatch):
+    assert list_names(spark, str(tmp_path)) == list_names(spark, str(tmp_path / "absent")) == []
+    names = [*map(str, range(500)), "a, b", "day=2026-10-31+t", "é%20 #?", "two\nlines"]
+    for name in names:
+        (tmp_path / name).touch()
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *given, **named: commands.append(given) or send(*given, **named))
+    assert sorted(list_names(spark, str(tmp_path))) == sorted(names)
+    assert 0 < sum(command.startswith(CALL_COMMAND_NAME) for command, *_ in commands) < 20
+
+
 def test_a_commit_lists_the_earlier_ones_twice_however_many_tables_it_uses(spark, tmp_path, monkeypatch):
     store, sites, listed = Store(spark, str(tmp_path)), spark.range(1).toDF("site_id"), []
     tables = [KeyedTable(store, name, "site_id bigint", ["site_id"]) for name in ("one", "other")]
