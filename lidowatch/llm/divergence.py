@@ -21,6 +21,7 @@ from lidowatch.sinks.workspace import materialize
 _GROUP = ["lang", "source"]
 _UNITS = 10**9
 _COUNTS_PER_BUCKET = 2**18
+_PAIRS_PER_BLOCK = 2**22
 
 
 def _share(count: str, total: str) -> Column:
@@ -31,17 +32,23 @@ def _share(count: str, total: str) -> Column:
 
 
 def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every source of every language with the smoothed ``total`` of both, and the language's number of ``buckets``."""
+    """Every source of every language with the smoothed ``total`` of both.
+
+    The language's terms are dealt into ``buckets`` and its sources into ``blocks``, which bounds what a task reads and
+    how many pairs it writes.
+    """
     sums = counts.groupBy(_GROUP).agg(
         F.sum("count").alias("words"), F.count_if("is_first").alias("terms"), F.count("*").alias("counts")
     )
     groups = docs.select(_GROUP).distinct().join(sums, _GROUP, "left").fillna(0)
-    words, terms, cells = (F.sum(name).over(Window.partitionBy("lang")) for name in ("words", "terms", "counts"))
+    language = Window.partitionBy("lang")
+    words, terms, cells, sources = (F.sum(column).over(language) for column in ("words", "terms", "counts", F.lit(1)))
     return groups.select(
         *_GROUP,
         F.greatest(F.col("words") + terms, F.lit(1)).alias("total"),
         (words + terms).alias("lang_total"),
         (F.floor(cells / _COUNTS_PER_BUCKET) + 1).alias("buckets"),
+        F.least(F.ceil(sources * sources / _PAIRS_PER_BLOCK), sources).alias("blocks"),
     )
 
 
@@ -50,7 +57,7 @@ def _apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def _compare_sources(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The divergence of every source from every other over one bucket of a language's terms.
+    """The divergence of every source that is ``in_block`` from every other, over one bucket of a language's terms.
 
     A row without a term gives the share that its source has for all terms that it lacks. Terms that only one of two
     sources uses are summed from a histogram of its shares, so only those that both use are visited one by one.
@@ -64,7 +71,9 @@ def _compare_sources(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatc
     users, used = np.bincount(term_of), np.bincount(source_of, minlength=len(sources))
     firsts, (levels, repeats) = offsets_of(users), np.unique(source_of << 32 | shares, return_counts=True)
 
-    for source, own in enumerate(np.split(np.argsort(source_of), np.cumsum(used)[:-1])):
+    by_source, starts = np.argsort(source_of), offsets_of(used)
+    for source in pc.indices_nonzero(listed["in_block"]).to_pylist():
+        own = by_source[starts[source] : starts[source + 1]]
         # First as if this source used no term, then as if no other used its terms, and then as they do.
         values = (len(terms.dictionary) - used - len(own)) * _apart(unused[source], unused)
         np.add.at(values, levels >> 32, repeats * _apart(unused[source], levels & 0xFFFFFFFF))
@@ -79,11 +88,13 @@ def _compare_sources(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatc
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    used = shares.select(*_GROUP, F.pmod(F.xxhash64("term"), "buckets").alias("bucket"), "term", "p")
+    used = shares.select(*_GROUP, F.pmod(F.xxhash64("term"), "buckets").alias("bucket"), "term", "p", "blocks")
     every_bucket = F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
-    unused = groups.select(*_GROUP, every_bucket, F.lit(None), _share("0", "total"))
+    unused = groups.select(*_GROUP, every_bucket, F.lit(None), _share("0", "total"), "blocks")
+    dealt = used.union(unused).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("in_block", F.pmod(F.xxhash64("source"), "blocks") == F.col("block")).drop("blocks")
     schema = "lang string, source string, item string, value bigint"
-    partial_sums = used.union(unused).groupBy("lang", "bucket").applyInArrow(_compare_sources, schema)
+    partial_sums = dealt.groupBy("lang", "bucket", "block").applyInArrow(_compare_sources, schema)
     return partial_sums.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
 
 

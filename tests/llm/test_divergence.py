@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from lidowatch.llm import divergence
@@ -50,6 +52,23 @@ def test_the_audit_is_the_same_across_portions_and_buckets(spark, monkeypatch, o
     assert rows(divergence_audit(frame(spark, records, DOCUMENTS), *options)) == audit_by_hand(records, *options)
 
 
+def test_the_pairs_of_many_sources_are_shared_out_between_tasks(spark, monkeypatch):
+    compare = divergence._compare_sources
+
+    def bounded(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = list(compare(key, batches))
+        if sum(map(len, written)) > 600:
+            raise OverflowError("one task wrote too many of the 3,540 pairs")
+        yield from written
+
+    monkeypatch.setattr(divergence, "_PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(divergence, "_COUNTS_PER_BUCKET", 100)
+    monkeypatch.setattr(divergence, "_compare_sources", bounded)
+    random = Random(1)
+    records = [(n, "en", f"host {n % 60}", prose(random, random.randrange(6), "a b c d e f g")) for n in range(120)]
+    assert rows(divergence_audit(frame(spark, records, DOCUMENTS))) == audit_by_hand(records)
+
+
 def test_a_prefix_counts_each_document_once_and_a_rare_one_is_not_extended(spark):
     texts = ["rarest rarely rarefied " * 9 + "shared", "rarefied shared commonplace", "sharpen commonly", "commoner"]
     docs = frame(spark, [(n, "en", "web", text) for n, text in enumerate([*texts, "shared"])], DOCUMENTS)
