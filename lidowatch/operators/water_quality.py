@@ -86,9 +86,10 @@ def rain_correlations(samples: DataFrame, history: DataFrame, max_lag: int = 5,
     lagged = samples.select(*SITE_DAY, *FOCUS_COUNTS, F.explode(F.lit(list(range(max_lag + 1)))).alias("lag_days"))
     rain = history.select(*SITE_DAY, "precip_mm").where(F.isnotnull("precip_mm"))
     germs = rows_of({"germ": germ, "log_count": log_count(f"focus_{germ}")} for germ in GERMS)
+    # Both sides grow with the sites and the years, however small a few columns of their files look to the planner.
     return (
         lagged.withColumn("day", F.date_sub("day", "lag_days"))
-        .join(rain, SITE_DAY)
+        .join(rain.hint("merge"), SITE_DAY)
         .select("site_id", "lag_days", "precip_mm", germs)
         .where(F.isnotnull("log_count"))
         .groupBy("site_id", "germ", "lag_days")
