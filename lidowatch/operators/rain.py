@@ -49,6 +49,7 @@ def with_faded_sum(rows: DataFrame, name: str, amount: str, step: Column, decay:
 
     The recursion is a running sum of amounts scaled to a common step. That scale would overflow over
     years, so it restarts in every block of steps, and the earlier blocks' sums are faded and added back.
+    Rows that are partitioned by site are not shuffled again.
     """
     if not 0 < decay < 1:
         raise ValueError("decay must be between 0 and 1")
@@ -65,7 +66,6 @@ def with_faded_sum(rows: DataFrame, name: str, amount: str, step: Column, decay:
     scaled = F.zeroifnull(amount) * F.pow(decay, block - now)
     summed = (
         rows.withColumn("_step", step)
-        .repartition("site_id")
         .withColumn("_block", floor_to(now, block_steps))
         .withColumn("_own", faded(F.sum(scaled).over(in_block), block))
         .withColumn("_end", F.when(F.lead(block).over(in_order) != block, F.struct("_step", "_own")))
@@ -77,5 +77,5 @@ def with_faded_sum(rows: DataFrame, name: str, amount: str, step: Column, decay:
 
 def antecedent_index(days: DataFrame, daily_decay: float = 0.85) -> DataFrame:
     """``rain_index`` per site and day: its whole rain history, faded by ``daily_decay`` per calendar day."""
-    indexed = with_faded_sum(days, "rain_index", "precip_mm", F.unix_date("day"), daily_decay)
+    indexed = with_faded_sum(days.repartition("site_id"), "rain_index", "precip_mm", F.unix_date("day"), daily_decay)
     return indexed.select("site_id", "day", "rain_index")
