@@ -175,3 +175,20 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_failure_of_one_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_known_editions_are_read_without_earlier_commits_also_after_compaction(spark, table, tmp_path):
+    store, current = Store(spark, str(tmp_path)), {}
+    documents = replace(document_table(store), part="0", compact_every=3)
+
+    def read(*site_ids: int):
+        editions = [(site_id, current[site_id]) for site_id in site_ids]
+        return documents.of_editions(spark.createDataFrame(editions, "site_id bigint, edition int"))
+
+    for site_ids in ([1, 2, 3], [1, 2], [1], [2]):
+        with store.commit() as commit:
+            bodies = [{"site_id": n, "body": f'{{"site_id":{n},"edition":{commit.number}}}'} for n in site_ids]
+            documents.update(republished(table("site_documents", bodies)), commit)
+        current |= dict.fromkeys(site_ids, commit.number)
+        assert [(n, json.loads(body)["edition"]) for n, body, _ in rows(read(1, 2, 3))] == list(current.items())
+    assert all(commit.folder in path for path in read(2).inputFiles()) and read().isEmpty()
