@@ -1,6 +1,7 @@
 """Comparing results with each other and with the SQL files, whatever the order of their rows."""
 
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -51,3 +52,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order with nulls first."""
     chosen = result.select(*columns) if columns else result
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def writing_tasks(folder: str) -> int:
+    """How many tasks wrote the documents below a folder, going by the names of their files."""
+    return len({file.name.split("-")[1] for file in Path(folder).rglob("part-*.txt")})

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lidowatch.operators import documents as document_operators
 from lidowatch.plans.payloads.fetching import Landing, fetch_payloads
 from lidowatch.plans.refresh import incremental, progress, routine, update
 from lidowatch.plans.refresh.jobs import daily_refresh, publish_site_documents, restore_damaged_documents
@@ -12,10 +13,11 @@ from lidowatch.plans.refresh.routine import fetch_and_publish, run_daily_schedul
 from lidowatch.sinks.site_files import read_manifest
 from lidowatch.sinks.store import Store
 from lidowatch.sources.services import Answer
-from lidowatch.sources.tables import read_table
+from lidowatch.sources.tables import read_table, stream_table
 from lidowatch.sql_files import load_sql
-from tests.building import day, document_of, level_of, numbered, run_of, series, site, write_tables
-from tests.comparing import assert_same_rows, rows, run_sql
+from lidowatch.streaming.refresh import DailyRefresh
+from tests.building import day, document_of, land, level_of, numbered, run_of, series, site, write_tables
+from tests.comparing import assert_same_rows, rows, run_sql, writing_tasks
 from tests.test_fetching import TOKEN, steady_services
 
 pytestmark = pytest.mark.usefixtures("quick_plans")
@@ -200,3 +202,17 @@ def test_an_earlier_date_cannot_replace_what_a_later_one_serves(spark, tmp_path)
         run_daily_schedule(landing, data, out, day(29), day(31))
     assert rows(read_manifest(spark, out)) == served and set(rows(landing.read(), "issued_on")) == {(day(31),)}
     assert rows(run_daily_schedule(landing, data, out, day(31), day(31))) == log
+
+
+def test_the_stream_builds_more_days_in_more_tasks_and_sorts_no_old_documents(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(document_operators, "_ENTRIES_PER_TASK", 10)
+    data = write_tables(tmp_path / "data", sites=list(map(site, range(40))))
+    for number in (30, 31):
+        runs = [part for site_id in range(40) for part in run_of(site_id, day(number), {day(number): 1})]
+        land(tmp_path / "feed", "payloads", [part | {"payload_id": 100 * number + n} for n, part in enumerate(runs)])
+    job = DailyRefresh(spark, str(tmp_path / "out"), data)
+    job.start(stream_table(spark, str(tmp_path / "feed"), "payloads", 1), partitions=2).awaitTermination()
+    job.result().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows(job.result(), "site_id", "day") == [(site_id, day(n)) for site_id in range(40) for n in (30, 31)]
+    assert [writing_tasks(commit.folder) for commit in job.store.commits()] == [4, 8]
