@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidowatch.fields import SITE_DAY
-from lidowatch.operators.documents import document_parts, serialize
+from lidowatch.fields import FORECAST_DAYS, SITE_DAY
+from lidowatch.operators.documents import document_parts, document_tasks, serialize
 from lidowatch.operators.forecasts import latest_issue, published_values
 from lidowatch.operators.history import combined_days
 from lidowatch.operators.salvage import salvaged
@@ -122,9 +122,11 @@ class StoredTables(NamedTuple):
         return cls(sites.select("site_id", "name", "lat", "lon"), history, samples, forecast)
 
     def parts(self, run_date: date, words: Vocabulary = ENGLISH) -> DataFrame:
-        """Each site's document as a nested row."""
-        daily = combined_days(self.history, self.samples)
-        return document_parts(self.sites, daily, self.samples, self.forecast, F.lit(run_date), words)
+        """Each site's document as a nested row. All tables are dealt out alike, so no document is shuffled."""
+        entries = self.history.count() + self.samples.count() + FORECAST_DAYS * self.sites.count()
+        tasks = document_tasks(self.sites.sparkSession, entries)
+        sites, history, samples, forecast = (rows.repartition(tasks, "site_id") for rows in self)
+        return document_parts(sites, combined_days(history, samples), samples, forecast, F.lit(run_date), words)
 
     def contents(self, sites: DataFrame | None, run_date: date, words: Vocabulary = ENGLISH) -> DataFrame:
         """The ``content`` of the document files of some sites, or of all."""

@@ -17,7 +17,7 @@ from lidowatch.sources.tables import read_table
 from lidowatch.sql_files import load_sql
 from lidowatch.vocabulary import DUTCH
 from tests.building import day, numbered, payload, run_of, site, write_tables
-from tests.comparing import rows, run_sql
+from tests.comparing import rows, run_sql, writing_tasks
 
 CUT_OFF_DOCUMENT = '{\n  "daily": [\n    {"day": "2026-10-0'
 UNTOUCHED_DOCUMENT = '{\r\n  "daily": []\r\n}\r\n'
@@ -217,3 +217,12 @@ def test_nan_is_published_as_null_and_text_is_left_alone(spark, tmp_path):
     sample = {"site_id": 1, "day": day(1), "focus_temp_c": float("nan"), "notes": "probe: NaN"}
     record = json.loads(records_to_json(spark, write_tables(tmp_path, water_samples=[sample])).first().record)
     assert (record["focus_temp_c"], record["notes"]) == (None, "probe: NaN")
+
+
+@pytest.mark.parametrize("days, tasks", [(10, 4), (30, 8)])
+def test_longer_histories_are_published_by_more_tasks(spark, quick_plans, tmp_path, monkeypatch, days, tasks):
+    monkeypatch.setattr("lidowatch.operators.documents._ENTRIES_PER_TASK", 200)
+    history = [{"site_id": site_id, "day": day(number)} for site_id in range(40) for number in range(days)]
+    data, out = write_tables(tmp_path, sites=list(map(site, range(40))), site_history=history), str(tmp_path / "out")
+    assert rows(publish_site_documents(spark, data, out), "daily_count") == [(days,)] * 40
+    assert writing_tasks(out) == tasks
