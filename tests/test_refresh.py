@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lidowatch.fields import SAMPLE_FIELDS
 from lidowatch.plans.history.jobs import import_published_history
 from lidowatch.plans.refresh import update
-from lidowatch.plans.refresh.jobs import daily_refresh, publish_site_documents, run_summary
+from lidowatch.plans.refresh.jobs import daily_refresh, publish_dutch_documents, publish_site_documents, run_summary
 from lidowatch.plans.steps.publishing import nest_records, records_to_json
 from lidowatch.sinks import maintained
 from lidowatch.sinks.store import Store
@@ -226,3 +226,12 @@ def test_longer_histories_are_published_by_more_tasks(spark, quick_plans, tmp_pa
     data, out = write_tables(tmp_path, sites=list(map(site, range(40))), site_history=history), str(tmp_path / "out")
     assert rows(publish_site_documents(spark, data, out), "daily_count") == [(days,)] * 40
     assert writing_tasks(out) == tasks
+
+
+@pytest.mark.parametrize("days, tasks", [(10, 4), (30, 8)])
+def test_longer_dutch_histories_are_published_by_more_tasks(spark, quick_plans, tmp_path, monkeypatch, days, tasks):
+    monkeypatch.setattr("lidowatch.operators.documents._ENTRIES_PER_TASK", 200)
+    history = [{"site_id": site_id, "day": day(number)} for site_id in range(40) for number in range(days)]
+    data, out = write_tables(tmp_path, sites=list(map(site, range(40))), site_history=history), str(tmp_path / "out")
+    assert rows(publish_dutch_documents(spark, data, out), "site_id", "day") == [(*row.values(),) for row in history]
+    assert writing_tasks(out) == tasks
