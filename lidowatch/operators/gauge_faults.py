@@ -1,6 +1,6 @@
 """Finding silent, stuck and spiking gauges.
 
-Readings are first reduced or windowed per series and three-hour block. A per-series window then sees a
+Readings are first reduced or windowed per series and block of time. A per-series window then sees a
 fixed number of rows per block, however often the sensor reports.
 """
 
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from lidowatch.fields import SERIES
 from lidowatch.functions.arrays import has_null
-from lidowatch.functions.clock import HOUR, MINUTE, floor_to, from_micros
+from lidowatch.functions.clock import DAY, HOUR, MINUTE, floor_to, from_micros
 from lidowatch.functions.numbers import exact
 from lidowatch.operators.blocks import with_neighbourhood
 from lidowatch.operators.readings import corrected, usable
-from lidowatch.operators.shaping import compute_once
+from lidowatch.operators.shaping import compute_once, task_count
 
 _BLOCK = 3 * HOUR
+_READINGS_PER_TASK = 1_000_000
 
 
 def outages(readings: DataFrame, max_silence: int = 3 * HOUR) -> DataFrame:
@@ -45,14 +46,21 @@ def outages(readings: DataFrame, max_silence: int = 3 * HOUR) -> DataFrame:
 def flatlines(readings: DataFrame, min_readings: int = 4, min_duration: int = 6 * HOUR) -> DataFrame:
     """The stretches in which a series repeats one value for at least ``min_duration`` microseconds.
 
-    Stretches are found inside each block, and those that touch a block's end are joined up afterwards.
+    Stretches are found inside each day, and those that touch a day's end are joined up afterwards. The readings are
+    counted first, so that a task sorts no more of them as the feed grows.
     """
     value, lasts_long = F.col("value"), F.col("last_at") - F.col("first_at") >= min_duration
+    tasks = task_count(readings.sparkSession, readings.count(), _READINGS_PER_TASK)
     in_block = Window.partitionBy(*SERIES, "block").orderBy("at")
+    changes = {"differs": value != F.lag(value).over(in_block), "next_differs": value != F.lead(value).over(in_block)}
+    # Most readings differ from both neighbours, and such a stretch lasts no time.
+    is_too_short = F.expr("(differs and next_differs) is true") & F.lit(min_duration > 0)
     pieces = (
         corrected(readings)
-        .withColumn("block", floor_to("at", _BLOCK))
-        .withColumns({"differs": value != F.lag(value).over(in_block), "next_at": F.lead("at").over(in_block)})
+        .withColumn("block", floor_to("at", DAY))
+        .repartition(tasks, *SERIES, "block")
+        .withColumns(changes)
+        .where(~is_too_short)
         .withColumn("piece", F.count_if("differs").over(in_block))
         .groupBy(*SERIES, "block", "piece")
         .agg(
@@ -60,13 +68,14 @@ def flatlines(readings: DataFrame, min_readings: int = 4, min_duration: int = 6
             F.max("at").alias("last_at"),
             F.count("*").alias("readings"),
             F.max(value).alias("value"),
-            F.bool_or(F.isnull("next_at")).alias("ends_block"),
+            F.bool_or(F.isnull("next_differs")).alias("ends_block"),
         )
     )
     starts_block = F.col("piece") == 0
     in_series = Window.partitionBy(SERIES).orderBy("first_at")
     stretches = (
         pieces.where(starts_block | F.col("ends_block") | lasts_long)
+        .repartition(tasks, *SERIES)
         .withColumn("differs", ~starts_block | (value != F.lag(value).over(in_series)))
         .withColumn("stretch", F.count_if("differs").over(in_series))
         .groupBy(*SERIES, "stretch")

@@ -1,14 +1,18 @@
 """Gauge operators at the ends of their blocks and limits, and the error bounds of the estimates."""
 
 import math
+import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from lidowatch.operators import gauge_curves, gauge_days, gauge_faults
 from lidowatch.plans.gauges.reports import approx_delivery_delay, approx_gauge_coverage, approx_gauge_quantiles
+from lidowatch.session import temporary_settings
+from lidowatch.sources import tables
 from lidowatch.sql_files import load_sql
-from tests.building import at, day, numbered, reading
+from tests.building import arrow_table, at, day, numbered, reading
 from tests.comparing import rows, run_sql
 
 TICK = timedelta(microseconds=1)
@@ -48,6 +52,31 @@ def test_a_blip_inside_one_block_ends_a_flatline(feed):
     assert rows(flatlines, "started_at", "ended_at", "readings") == [(at(1), at(1, 7), 8), (at(1, 8), at(1, 19), 12)]
 
 
+def test_flatlines_are_found_across_midnight_by_more_tasks_for_more_readings(feed, quick_plans, monkeypatch, capsys):
+    monkeypatch.setattr(gauge_faults, "_READINGS_PER_TASK", 20)
+    # Equal stretches with one other reading between them: inside a day, at its end and at its start.
+    stuck = [(2, 9), (11, 22), (24, 47), (49, 100), (110, 116)]
+    values = [-1 if any(first <= hour <= last for first, last in stuck) else hour for hour in range(120)]
+    found = gauge_faults.flatlines(feed([reading(at(1, hour), value) for hour, value in enumerate(values)]))
+    expected = [(at(1, first), at(1, last), last - first + 1) for first, last in stuck]
+    assert rows(found, "started_at", "ended_at", "readings") == expected
+    found.explain()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == ["8", "8"]
+
+
+def test_a_large_feed_is_read_in_small_splits_within_the_callers_session(spark, tmp_path, monkeypatch):
+    file = tmp_path / "gauge_readings.parquet"
+    readings = numbered([reading(at(1, hour), hour) for hour in range(800)], "reading_id")
+    pq.write_table(arrow_table("gauge_readings", readings), file, row_group_size=50)
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.minPartitionNum": 1}):
+        whole, settings = tables.read_table(spark, str(tmp_path), "gauge_readings"), spark.conf.getAll
+        monkeypatch.setitem(tables._SPLIT_BYTES, "gauge_readings", file.stat().st_size // 8)
+        split = tables.read_table(spark, str(tmp_path), "gauge_readings")
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() >= 8
+        assert split.sparkSession is spark and spark.conf.getAll == settings
+        assert split.schema == whole.schema and rows(split) == rows(whole)
+
+
 @pytest.mark.parametrize("minutes_apart", [1, 25, 500])
 def test_spikes_are_found_wherever_the_blocks_end(feed, minutes_apart):
     values = [9 if index % 7 == 2 else 1.1 if index % 7 == 5 else 1 for index in range(1402)]
