@@ -213,6 +213,7 @@ def test_the_stream_builds_more_days_in_more_tasks_and_sorts_no_old_documents(sp
     job = DailyRefresh(spark, str(tmp_path / "out"), data)
     job.start(stream_table(spark, str(tmp_path / "feed"), "payloads", 1), partitions=2).awaitTermination()
     job.result().explain()
-    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    above_the_documents, _ = capsys.readouterr().out.split("FileScan text")
+    assert "Exchange" not in above_the_documents and "Sort" not in above_the_documents
     assert rows(job.result(), "site_id", "day") == [(site_id, day(n)) for site_id in range(40) for n in (30, 31)]
     assert [writing_tasks(commit.folder) for commit in job.store.commits()] == [4, 8]
