@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,12 +12,13 @@ from lidowatch.plans.history.jobs import import_published_history
 from lidowatch.plans.refresh import update
 from lidowatch.plans.refresh.jobs import daily_refresh, publish_dutch_documents, publish_site_documents, run_summary
 from lidowatch.plans.steps.publishing import nest_records, records_to_json
+from lidowatch.session import temporary_settings
 from lidowatch.sinks import maintained
 from lidowatch.sinks.store import Store
-from lidowatch.sources.tables import read_table
+from lidowatch.sources.tables import _SPLIT_BYTES, read_table
 from lidowatch.sql_files import load_sql
 from lidowatch.vocabulary import DUTCH
-from tests.building import day, numbered, payload, run_of, site, write_tables
+from tests.building import arrow_table, at, day, numbered, payload, run_of, site, write_tables
 from tests.comparing import rows, run_sql, writing_tasks
 
 CUT_OFF_DOCUMENT = '{\n  "daily": [\n    {"day": "2026-10-0'
@@ -235,3 +237,34 @@ def test_longer_dutch_histories_are_published_by_more_tasks(spark, quick_plans,
     data, out = write_tables(tmp_path, sites=list(map(site, range(40))), site_history=history), str(tmp_path / "out")
     assert rows(publish_dutch_documents(spark, data, out), "site_id", "day") == [(*row.values(),) for row in history]
     assert writing_tasks(out) == tasks
+
+
+def test_large_stored_tables_are_read_in_small_splits_and_give_the_same_documents(
+    spark, quick_plans, tmp_path, monkeypatch
+):
+    days = [{"site_id": site_id, "day": day(number)} for site_id in range(40) for number in range(1, 21)]
+    stored = {
+        "site_history": [row | {"precip_mm": row["site_id"]} for row in days],
+        "water_samples": [row | {"focus_ecoli": row["day"].day} for row in days],
+        "forecast_issues": [row | {"issued_at": at(row["day"].day // 2)} for row in days],
+    }
+    data = write_tables(tmp_path, sites=list(map(site, range(40))))
+    for name, records in stored.items():
+        pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet", row_group_size=50)
+    eighth = min((tmp_path / f"{name}.parquet").stat().st_size for name in stored) // 8
+
+    def published(folder: str) -> tuple[list[tuple], list[tuple]]:
+        daily = rows(publish_dutch_documents(spark, data, str(tmp_path / folder)))
+        return daily, rows(maintained.document_table(Store(spark, str(tmp_path / folder))).read())
+
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.minPartitionNum": 1}):
+        whole = published("whole")
+        for name in _SPLIT_BYTES:
+            monkeypatch.setitem(_SPLIT_BYTES, name, eighth)
+        assert [name for name in stored if read_table(spark, data, name).rdd.getNumPartitions() < 8] == []
+        assert published("split") == whole and list(map(len, whole)) == [800, 40]
+
+
+@pytest.mark.parametrize("name", ["site_history", "water_samples"])
+def test_a_new_folder_may_lack_a_stored_table_that_is_read_in_splits(spark, tmp_path, name):
+    assert read_table(spark, str(tmp_path), name).isEmpty()
