@@ -55,13 +55,15 @@ class DailyRefresh(StreamJob):
         return KeyedTable(self.store, "open_runs", TABLES[self.feed], keys, still_needed=self._still_open)
 
     def _with_is_closed(self, payloads: DataFrame, known: DataFrame) -> DataFrame:
-        """Add whether the ``known`` payloads have closed each one's run."""
-        first_open = known.groupBy("site_id").agg(F.date_sub(F.max("issued_on"), self.open_days).alias("first_open"))
-        is_closed = F.expr("first_open is not null and issued_on < first_open").alias("is_closed")
-        return payloads.join(first_open, "site_id", "left").select(*payloads.columns, is_closed)
+        """Add the ``last_run`` of each one's site among the ``known`` payloads, and whether it has closed the run."""
+        last_runs = known.groupBy("site_id").agg(F.max("issued_on").alias("last_run"))
+        is_closed = F.isnotnull("last_run") & (F.col("issued_on") < F.date_sub("last_run", self.open_days))
+        return payloads.join(last_runs, "site_id", "left").withColumn("is_closed", is_closed)
 
-    def _still_open(self, payloads: DataFrame) -> DataFrame:
-        return self._with_is_closed(payloads, payloads).where("not is_closed").drop("is_closed")
+    def _still_open(self, payloads: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+        """The payloads whose run no other of them closes. Given their ``runs``, they are read only once."""
+        known = payloads if runs is None else runs
+        return self._with_is_closed(payloads, known).where("not is_closed").select(payloads.columns)
 
     def _refresh(self, stage: Stage) -> Refresh:
         return Refresh(self.store, stage, self.data_dir, self.documents_dir, self.samples_dir, self.words)
@@ -76,16 +78,19 @@ class DailyRefresh(StreamJob):
         return super().start(stream, every, partitions)
 
     def write_batch(self, batch: DataFrame, commit: Commit) -> None:
-        kept = self.open_runs.lookup(batch.select("site_id"))
         with scratch_tables(self.spark) as stage:
-            closed = stage(self._with_is_closed(batch.select(RUN).distinct(), kept).where("is_closed"))
+            # Spark reads a batch anew, bodies and all, for each use, so its runs are listed once and judged alone.
+            runs = stage(batch.select(RUN).distinct())
+            judged = self._with_is_closed(runs, self.open_runs.lookup(runs.select("site_id")))
+            not_new = stage(judged.where("is_closed or issued_on <= last_run"))
+            closed = not_new.where("is_closed")
             timely, late = (batch.join(closed, RUN, how).select(batch.columns) for how in ("left_anti", "left_semi"))
-            continued = kept.join(timely.select(RUN).distinct(), RUN, "left_semi")
+            continued = self.open_runs.lookup(not_new.where("not is_closed").select(RUN))
             assembled = timely.unionByName(without_keys(continued, batch, self.open_runs.keys))
             run_together(
                 self.spark,
                 lambda: self._refresh(stage).apply(assembled, commit),
-                lambda: self.open_runs.update(self._still_open(timely), commit),
+                lambda: self.open_runs.update(self._still_open(timely, runs), commit),
                 lambda: late.write.parquet(commit.additions("late")),
             )
 

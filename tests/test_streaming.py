@@ -31,6 +31,7 @@ from tests.building import (
     numbered,
     payload,
     reading,
+    run_of,
     site,
     weather_answer,
     write_tables,
@@ -51,6 +52,20 @@ def records(odd_dir):
     return lambda name: pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path):
+    """Runs a job with one batch per delivery, and gives the number of rows that each batch read from the feed."""
+
+    def run(job, *deliveries: list[dict]) -> list[int]:
+        for delivery in deliveries:
+            land(tmp_path / "feed", job.feed, delivery)
+        query = job.start(stream_table(spark, str(tmp_path / "feed"), job.feed, files_per_batch=1), partitions=2)
+        query.awaitTermination()
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    return run
+
+
 @pytest.fixture
 def run_roughly(spark, tmp_path, monkeypatch):
     """Runs a job over three deliveries; the second crashes just before and then just after its commit."""
@@ -119,6 +134,24 @@ def test_a_batch_for_one_site_brings_its_forecast_and_opens_no_other_sites_files
     assert rows(rewritten, "site_id", "generated_on", "forecast.day") == [(1, "2026-10-30", ["2026-10-31"])]
 
 
+def test_a_batch_of_new_runs_is_read_only_to_list_decode_and_keep_them(spark, tmp_path, rows_read):
+    job = DailyRefresh(spark, str(tmp_path / "out"), write_tables(tmp_path / "data", sites=[site(1)]))
+    payloads = numbered([*run_of(1, day(1), {day(1): 1.0}), *run_of(1, day(2), {day(2): 2.0})], "payload_id")
+    assert rows_read(job, payloads[:2], payloads[2:]) == [3 * 2, 3 * 2]
+    assert rows(job.result(), "day", "precip_mm") == [(day(1), 1), (day(2), 2)]
+
+
+def test_repeated_payloads_and_those_without_a_site_or_date_disturb_no_run(spark, tmp_path, rows_read, quick_plans):
+    job = DailyRefresh(spark, str(tmp_path / "out"), write_tables(tmp_path / "data", sites=[site(1)]))
+    runs = [*run_of(1, day(9), {day(9): 1.0}), *run_of(1, day(6), {day(6): 2.0})]
+    strays = [payload("forecast", "<html>", None, day(1)), payload("forecast", "<html>") | {"issued_on": None}]
+    weather, forecast, closed, _, *strays = numbered([*runs, *strays], "payload_id")
+    rows_read(job, [weather, weather, *strays], [forecast, forecast, closed, closed, *strays], [])
+    assert rows(job.result(), "day", "precip_mm") == [(day(9), 1)]
+    assert rows(job.late_payloads(), "payload_id") == [(3,), (3,)]
+    assert rows(job.rejects(), "payload_id", "reason") == [(3, "closed_run"), (5, "not_json"), (6, "not_json")]
+
+
 def test_a_running_stream_picks_up_samples_saved_in_the_meantime(spark, tmp_path):
     entry = {"seq": 1, "site_id": 1, "day": "2026-10-30", "focus_ecoli": "120"}
     data = write_tables(tmp_path, sites=[site(1)], submissions=[entry])
