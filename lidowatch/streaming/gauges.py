Read each batch of lock levels twice, not nine times

Symptom: stream_lock_pairs read and parsed every batch of gauge readings up to nine times.
Evidence: Spark computes a batch anew for both lookups of stored state, for the sites' clocks and for the late readings. On 6,975,619 readings the query read 85,760,710 rows, and its largest task took 169 MB.
Fix: One pass reduces the batch to its sites and days, and the lookups and clocks use that small table. The levels themselves are joined to the clocks only if that table shows that one is late.
Effect: at 1 GB of input CPU 1506 -> 1300 s, shuffle 4.63 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 387 -> 235 MB; at 6 GB of input CPU 7209 -> 5393 s, shuffle 28.58 -> 27.45 GB, spill 1.87 -> 2.06 GB, read 41.73 -> 27.65 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -197,25 +197,45 @@ class LockPairs(StreamJob):
         placed = levels.withColumns({"day": self._utc_day(F.col("at")), "received": to_micros("received_at")})
         return conform(placed, _LEVELS)
 
-    def write_batch(self, batch: DataFrame, commit: Commit) -> None:
+    def _days_reached(self, levels: DataFrame) -> DataFrame:
+        """The days on which a site's levels may have partners, with the earliest time that those were ``received``.
+
+        Levels without that time have rows of their own, since they are timely only while their site has no horizon.
+        """
         days = F.array(*[self._utc_day(F.col("at") + shift) for shift in (-self.MAX_APART, self.MAX_APART)])
-        stored, clocks = run_together(
-            self.spark,
-            lambda: self.levels.lookup(batch.select("site_id", F.explode(days).alias("day"))),
-            lambda: self.clocks.lookup(batch.select("site_id")),
-        )
-        timed = batch.join(clocks, "site_id", "left")
-        timely, late = timed.where("horizon is null or received >= horizon"), timed.where("received < horizon")
+        reached = levels.select("site_id", F.explode(days).alias("day"), "received")
+        earliest = reached.groupBy(*SITE_DAY, F.isnull("received")).agg(F.min("received").alias("received"))
+        return earliest.select(reached.columns)
+
+    def _moved_clocks(self, timely: DataFrame) -> DataFrame:
+        """Each site's next clock, from the times at which timely levels were ``received`` and its clock so far."""
         earliest, before = F.min("received"), F.max("earliest")
         moved = F.when(before.isNotNull(), F.least(earliest, before) - round(self.lateness_hours * HOUR))
         horizon = F.greatest(F.max("horizon"), moved)
-        clocks = timely.groupBy("site_id").agg(earliest.alias("earliest"), horizon.alias("horizon"))
+        return timely.groupBy("site_id").agg(earliest.alias("earliest"), horizon.alias("horizon"))
+
+    def write_batch(self, batch: DataFrame, commit: Commit) -> None:
+        is_timely = F.expr("(horizon is null or received >= horizon) is true")
         with scratch_tables(self.spark) as stage:
+            # Spark reads and parses a batch anew for each use, so lookups and clocks start from its days.
+            days = stage(self._days_reached(batch))
+            stored, clocks = run_together(
+                self.spark,
+                lambda: self.levels.lookup(days.select(SITE_DAY)),
+                lambda: self.clocks.lookup(days.select("site_id")),
+            )
+            timed = stage(days.join(clocks, "site_id", "left"))
+            if timed.where(~is_timely).isEmpty():
+                timely, late = batch, batch.limit(0)
+            else:
+                # Only the levels themselves tell which are late, and when the first of the others was received.
+                timed = stage(batch.join(clocks, "site_id", "left"))
+                timely, late = timed.where(is_timely), timed.where("received < horizon")
             levels = stage(stack(stored, timely).groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored")))
             run_together(
                 self.spark,
                 lambda: self.levels.update(levels.where("not is_stored").drop("is_stored"), commit),
-                lambda: self.clocks.update(clocks, commit),
+                lambda: self.clocks.update(self._moved_clocks(timed.where(is_timely)), commit),
                 lambda: self._new_pairs(levels).write.parquet(commit.additions("pairs")),
                 lambda: late.select(batch.columns).write.parquet(commit.additions("late")),
             )

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lidowatch.functions.clock import from_micros
 from lidowatch.operators.forecasts import latest_issue
 from lidowatch.operators.gauge_days import daily_statistics
 from lidowatch.operators.hourly_rain import current_hours, span_totals, with_spans
@@ -237,6 +238,33 @@ def test_a_wrong_clock_at_one_lock_loses_no_pair_at_another(spark, tmp_path):
     assert rows(pairs, "upstream_id", "downstream_id") == [(0, 1), (2, 3), (4, 5)]
 
 
+def lock_level(reading_id: int, side: str, received: int | None, site_id: int | None = 1) -> dict:
+    """A level measured at noon of the first day and received on the given one."""
+    received_at = None if received is None else at(received)
+    return reading(at(1, 12), 1, f"{side}stream_level", site_id, reading_id=reading_id, received_at=received_at)
+
+
+def test_a_batch_of_lock_levels_is_read_twice_whether_or_not_one_is_late(spark, tmp_path, rows_read):
+    job = LockPairs(spark, str(tmp_path / "out"))
+    deliveries = [[lock_level(1, "up", 10)], [lock_level(2, "down", 10)], [lock_level(3, "down", 1)]]
+    assert rows_read(job, *deliveries) == [2, 2, 2]
+    assert rows(job.result(), "upstream_id", "downstream_id") == [(1, 2)]
+    assert rows(job.late_readings(), "reading_id") == [(3,)]
+
+
+@pytest.mark.parametrize(("received", "late"), [(None, []), (1, [(6,)])])
+def test_odd_lock_levels_neither_pair_twice_nor_set_a_clock(spark, tmp_path, rows_read, quick_plans, received, late):
+    job, up, down = LockPairs(spark, str(tmp_path / "out")), lock_level(1, "up", 10), lock_level(2, "down", 11)
+    without_site = [lock_level(3, "up", 10, None), lock_level(4, "down", 10, None)]
+    before_any_horizon = [up, up, lock_level(5, "down", None), *without_site]
+    rows_read(job, before_any_horizon, [down, down], [down, lock_level(6, "down", received), lock_level(7, "up", 12)])
+    assert rows(job.result(), "upstream_id", "downstream_id") == [(1, 2), (7, 2)]
+    assert rows(job.late_readings(), "reading_id") == late
+    assert rows(job.levels.read().where("site_id = 1"), "reading_id") == [(1,), (2,), (5,), (7,)]
+    clock = job.clocks.read().where("site_id = 1").select(from_micros("earliest"), from_micros("horizon"))
+    assert rows(clock.toDF("earliest", "horizon")) == [(at(11), at(8))]
+
+
 def test_rain_totals_follow_revisions_in_any_order(spark, run_roughly, records, odd_dir):
     job = run_roughly(RainTotals, thirds(shuffled(records("weather_hourly"))))
     totals = span_totals(with_spans(current_hours(read_table(spark, odd_dir, "weather_hourly"))))
