@@ -38,13 +38,18 @@ def with_quantile_blocks(rows: DataFrame, order: str, sample: DataFrame | None =
     return Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
 
 
-def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: str, value: str, reach: int) -> DataFrame:
-    """Add ``neighbourhood``: the array of ``value`` from ``reach`` rows before to ``reach`` rows after.
+def with_neighbourhood(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, reach: int, wanted: Column
+) -> DataFrame:
+    """The rows that are ``wanted``, judged with ``neighbourhood``: each ``value`` from ``reach`` rows before to after.
 
     ``rows`` needs a ``block`` column that rises with ``order``. Beyond a series' ends the array has nulls.
+    Only the wanted rows and those near the ends of a block are shuffled a second time.
     """
+    known, is_open, is_needed = F.col("neighbourhood"), F.col("_open"), F.col("_needed")
     in_block = Window.partitionBy(*keys, "block").orderBy(order)
-    in_series = Window.partitionBy(*keys).orderBy(order)
+    # Rows from the middle of a block only pass through. They stay apart by block, however many are wanted.
+    in_series = Window.partitionBy(*keys, F.when(~is_needed, F.col("block"))).orderBy(order)
 
     def around(window: WindowSpec) -> Column:
         return F.array(*[F.lead(value, step).over(window) for step in range(-reach, reach + 1)])
@@ -55,8 +60,9 @@ def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: str, value:
     marked = rows.withColumns(
         {"neighbourhood": around(in_block), "_open": near_block_end(reach), "_needed": near_block_end(2 * reach)}
     )
-    stitched = marked.where("_needed").withColumn("neighbourhood", around(in_series)).where("_open")
-    return marked.where(~F.col("_open")).unionByName(stitched).drop("_open", "_needed")
+    kept = marked.withColumn("neighbourhood", F.when(~is_open & wanted, known)).where(is_needed | known.isNotNull())
+    stitched = kept.withColumn("neighbourhood", F.when(is_open, around(in_series)).otherwise(known))
+    return stitched.where(known.isNotNull() & wanted).drop("_open", "_needed")
 
 
 def with_succession(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:

Shuffle fewer readings to find spikes at the ends of blocks

Symptom: gauge_spikes wrote 470 MB and read 644 MB of shuffle for 41 MB of readings.
Evidence: With blocks of three hours, 6.1 of 6.8 million readings lay near a block's end and were shuffled a third time. The ends and the middles were separate branches, so the 173 MB shuffle by block was read and windowed twice.
Fix: Blocks are a day long and are windowed once. Readings in the middle of a block are judged there, and only spikes and block ends are shuffled again. Nothing is broadcast.
Effect: at 1 GB of input CPU 1391 -> 901 s, shuffle 9.20 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.39 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6449 -> 3813 s, shuffle 56.72 -> 28.17 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.37 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 268 -> 436 MB; with hot keys, at 1 GB of input CPU 1397 -> 747 s, shuffle 7.80 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -15,7 +15,8 @@ from lidowatch.operators.blocks import with_neighbourhood
 from lidowatch.operators.readings import corrected, usable
 from lidowatch.operators.shaping import compute_once, task_count
 
-_BLOCK = 3 * HOUR
+# The ends of a block are shuffled twice, so a short one is costly; a long one puts much of a busy sensor in one task.
+_BLOCK = DAY
 _READINGS_PER_TASK = 1_000_000
 
 
@@ -104,16 +105,15 @@ def spikes(readings: DataFrame, reach: int = 3, min_jump: float = 0.1, spreads:
     def median(values: Column) -> Column:
         return F.get(F.sort_array(values), reach)
 
-    blocks = corrected(readings).withColumn("block", floor_to("at", _BLOCK))
-    around, centre = F.col("neighbourhood"), F.col("local_median")
-    centred = compute_once(with_neighbourhood(blocks, SERIES, "at", "value", reach), local_median=median(around))
+    around = F.col("neighbourhood")
+    centre = median(around)
+    jump = F.abs(exact("value") - exact(centre))
+    spread = median(F.transform(around, lambda value: F.abs(exact(value) - exact(centre))))
     # Doubles rule out nearly every reading with room to spare; decimals decide the rest.
-    suspects = centred.where(F.abs(F.col("value") - centre) > min_jump / 2).where(~has_null(around))
-    deviations = F.transform(around, lambda value: F.abs(exact(value) - exact(centre)))
-    jump, spread = F.abs(exact("value") - exact(centre)), F.col("spread")
-    found = compute_once(suspects, spread=median(deviations)).where(
-        (jump > exact(F.lit(min_jump))) & (jump > spread * spreads)
-    )
-    return found.select(
-        "reading_id", *SERIES, from_micros("at").alias("instant"), "value", centre, spread.cast("double")
+    is_suspect = (F.abs(F.col("value") - centre) > min_jump / 2) & ~has_null(around)
+    is_spike = F.when(is_suspect, (jump > exact(F.lit(min_jump))) & (jump > spread * spreads))
+    blocks = corrected(readings).withColumn("block", floor_to("at", _BLOCK))
+    found = with_neighbourhood(blocks, SERIES, "at", "value", reach, wanted=is_spike)
+    return compute_once(found, local_median=centre, spread=spread.cast("double")).select(
+        "reading_id", *SERIES, from_micros("at").alias("instant"), "value", "local_median", "spread"
     )

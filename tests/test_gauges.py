@@ -2,7 +2,11 @@
 
 import math
 import re
+from collections import defaultdict
 from datetime import timedelta
+from itertools import accumulate
+from random import Random
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +89,29 @@ def test_spikes_are_found_wherever_the_blocks_end(feed, minutes_apart):
     assert rows(gauge_faults.spikes(feed(readings)), "reading_id") == expected
 
 
+@pytest.mark.parametrize("reach", [1, 3])
+def test_spikes_among_uneven_repeated_and_unusable_readings_are_those_of_a_plain_search(feed, reach):
+    random, texts, readings = Random(reach), [1, 1, 1, 2, 9, "--", None], []
+    for site_id, prefix in [(1, "level"), (None, "level"), (1, None)]:
+        hours = accumulate(random.choice([0, 1, 1, 1, 2, 9, 60]) for _ in range(600))
+        readings += [reading(at(1, hour), random.choice(texts), prefix, site_id) for hour in hours]
+    readings = numbered([*readings, reading(None, 9), reading(at(2), 9, utc_offset_min=None)], "reading_id")
+
+    series, expected = defaultdict(dict), []
+    for sent in readings:
+        if sent["ts_local"] and sent["utc_offset_min"] == 0 and sent["value_text"] not in ("--", None):
+            series[sent["site_id"], sent["prefix"]][sent["ts_local"]] = sent["reading_id"], int(sent["value_text"])
+    for last_sent in series.values():
+        ids, values = zip(*last_sent.values())
+        for index in range(reach, len(values) - reach):
+            around = values[index - reach : index + reach + 1]
+            spread = median(abs(value - median(around)) for value in around)
+            if abs(values[index] - median(around)) > 5 * spread:
+                expected.append((ids[index], median(around), spread))
+    found = gauge_faults.spikes(feed(readings + readings[::3]), reach, spreads=5)
+    assert len(expected) > 50 and rows(found, "reading_id", "local_median", "spread") == sorted(expected)
+
+
 def test_held_time_is_capped_and_split_at_midnight(feed):
     means = gauge_curves.time_weighted_means(feed([reading(at(1, 22), 1), reading(at(1, 23), 4), reading(at(3), 7)]))
     assert rows(means, "utc_day", "covered_seconds", "weighted_mean") == [(day(1), 7200, 2.5), (day(2), 7200, 4)]
